@@ -1,0 +1,134 @@
+"""Answering tables of questions from indexed chunks: retrieve, build the prompt, generate."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.execution import lookup_table
+from lakelore.functions.templates import render_prompt
+from lakelore.functions.text import strip
+from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
+from lakelore.operators.calls import CALL_TYPE, embed_text, generate_text
+from lakelore.operators.search import TOP_K, in_rank_order, nearest
+
+ANSWER_TEMPLATE = "Context: {context}\n\nQuestion: {question}\nAnswer:"
+
+CHUNK_KEY = ("doc_id", "chunk_no")
+# The columns that answering adds to a question.
+ANSWER_SCHEMA = f"""
+    answer string, error string, sources string,
+    hits array<struct<doc_id:bigint, chunk_no:int, score:double, text:string,
+                      metadata:map<string,string>>>,
+    embedding_call {CALL_TYPE}, generation_call {CALL_TYPE}"""
+
+
+def real_questions(lines: DataFrame) -> DataFrame:
+    """Strip each ``question`` of outer white space, and drop the null and blank ones."""
+    return lines.withColumn("question", strip("question")).where(F.col("question") != "")
+
+
+def context_of(hits: str = "hits") -> Column:
+    """The texts of an array of hits, best first, joined by line feeds."""
+    return F.array_join(F.col(hits)["text"], "\n")
+
+
+@dataclass(frozen=True)
+class Answerer:
+    """Answers questions from ``chunks``, whose vectors must come from the same ``embedder``.
+
+    Questions have a unique ``question_id`` and look only in their own ``collection_name``. They are
+    read more than once, so pass a scan or something materialized. ``options`` are the model's
+    sampling options.
+    """
+
+    chunks: DataFrame
+    embedder: Embedder = STAND_IN_EMBEDDER
+    model: LanguageModel = STAND_IN_MODEL
+    k: int = TOP_K
+    template: str = ANSWER_TEMPLATE
+    options: Mapping[str, float] = field(default_factory=dict)
+
+    def retrieve(
+        self,
+        questions: DataFrame,
+        text: Column | str = "question",
+        payload: Sequence[str] = ("text", "metadata"),
+        keep_unmatched: bool = False,
+    ) -> DataFrame:
+        """One row per question and hit: rank, score, and the chunk's key and ``payload`` columns."""
+        embedded = embed_text(questions, text, self.embedder)
+        return nearest(
+            embedded.select("question_id", "collection_name", "vector", "embedding_call"),
+            self.chunks.select("collection_name", *CHUNK_KEY, "vector", *payload),
+            ["question_id"],
+            CHUNK_KEY,
+            self.k,
+            keep_unmatched=keep_unmatched,
+        )
+
+    def with_hits(self, questions: DataFrame, text: Column | str = "question") -> DataFrame:
+        """Add each question's ``hits``, and ``sources``, which lists them as ``doc_id:chunk_no``."""
+        found = (
+            self.retrieve(questions, text, keep_unmatched=True)
+            .groupBy("question_id")
+            .agg(
+                in_rank_order(F.struct(*CHUNK_KEY, "score", "text", "metadata")).alias("hits"),
+                F.first("embedding_call").alias("embedding_call"),
+            )
+        )
+        cited = F.transform("hits", lambda hit: F.concat_ws(":", hit["doc_id"], hit["chunk_no"]))
+        return questions.join(found, "question_id").withColumn("sources", F.array_join(cited, ","))
+
+    def complete(self, df: DataFrame, prompt: Column) -> DataFrame:
+        """Send a prompt column to the language model, with the sampling options."""
+        settings = [F.lit(value).alias(name) for name, value in self.options.items()]
+        return generate_text(df, prompt, self.model, options=F.struct(*settings))
+
+    def with_answer(self, retrieved: DataFrame, text: Column | str = "question") -> DataFrame:
+        """Add the ``answer`` that the model gives from the ``hits``, or the ``error`` instead.
+
+        A question without hits is still answered. One that could not be embedded is not.
+        """
+        question = F.col(text) if isinstance(text, str) else text
+        prompt = render_prompt(self.template, context=context_of(), question=question)
+        return (
+            self.complete(retrieved, F.when(F.col("embedding_call.error").isNull(), prompt))
+            .withColumnRenamed("response", "answer")
+            .withColumn("error", F.coalesce("embedding_call.error", "generation_call.error"))
+        )
+
+    def answer_questions(self, questions: DataFrame, text: Column | str = "question") -> DataFrame:
+        """Retrieve and answer: add the columns of ``ANSWER_SCHEMA`` to every question."""
+        return self.with_answer(self.with_hits(questions, text), text)
+
+    def refresh(self, answers: DataFrame, revisions: DataFrame) -> DataFrame:
+        """New rows for the stored answers whose hits changed now that ``chunks`` has the revisions.
+
+        The model is called only where the context text differs, and ``replaced`` then holds the
+        former sources and answer. If the same texts merely come from other chunks, the answer stays.
+        """
+        cited = answers.select("collection_name", F.explode("hits.doc_id").alias("doc_id")).distinct()
+        touched = (
+            cited.join(revisions, "doc_id", "semi")
+            .select("collection_name")
+            .union(revisions.select("collection_name"))
+            .distinct()
+        )
+        kept = ("answer", "error", "generation_call")
+        old = F.struct("sources", "replaced", *kept, context_of().alias("context")).alias("old")
+        suspects = answers.join(lookup_table(touched), "collection_name", "semi")
+        retrieved = self.with_hits(suspects.select("question_id", "collection_name", "question", old))
+
+        is_stale = context_of() != F.col("old.context")
+        changed = retrieved.where(
+            F.isnull("embedding_call.error") & (is_stale | (F.col("sources") != F.col("old.sources")))
+        )
+        fresh = {name: F.col(name) for name in kept} | {"replaced": F.struct("old.sources", "old.answer")}
+        return self.with_answer(changed, F.when(is_stale, F.col("question"))).withColumns(
+            {
+                name: F.when(is_stale, value).otherwise(F.col("old")[name])
+                for name, value in fresh.items()
+            }
+        )

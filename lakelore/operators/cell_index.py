@@ -1,0 +1,169 @@
+"""Approximate search through an inverted file index (Jégou, Douze and Schmid, TPAMI 2011).
+
+A large collection is divided into cells around k-means centroids, and a query is compared only with
+the points of the cells nearest to it. How many cells that takes is measured for each collection
+when the index is built. A small collection is a single cell, and so is searched exactly.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakelore.execution import lookup_table, materialize, run_together
+from lakelore.operators.arrays import to_matrix, to_vectors, unit_rows
+from lakelore.operators.kmeans import lloyd
+from lakelore.operators.ordering import top_per_group
+from lakelore.operators.points import POINT_KEY, searchable
+from lakelore.operators.search import TOP_K, nearest
+from lakelore.sources.lake import read_parquet, write_parquet
+
+_CELL = ["collection_name", "cell"]
+_POINTS = "collection_name string, point_id bigint, vector array<float>, cell int"
+_CENTROIDS = "collection_name string, cell int, vector array<float>"
+
+
+@dataclass(frozen=True)
+class IndexSettings:
+    """How an index is built.
+
+    Collections of more than ``exact_up_to`` points get cells of about ``cell_points``, but no more
+    than ``max_cells``, trained on about ``training_points``. Searches probe as many cells as it took
+    ``trial_queries`` stored points to find the share ``recall`` of their ``trial_k`` neighbours.
+    """
+
+    recall: float = 0.97
+    exact_up_to: int = 4096
+    cell_points: int = 512
+    max_cells: int = 2048
+    training_points: int = 32_768
+    trial_queries: int = 200
+    trial_k: int = 10
+    seed: int = 42
+
+
+DEFAULT_SETTINGS = IndexSettings()
+
+
+def _train_centroids(large: DataFrame, settings: IndexSettings) -> DataFrame:
+    def train(sample: pa.Table) -> pa.Table:
+        cells = min(-(-sample["size"][0].as_py() // settings.cell_points), settings.max_cells)
+        rows = unit_rows(to_matrix(sample.sort_by("point_id")["vector"])).astype(np.float32)
+        seeds = rows[np.random.default_rng(settings.seed).permutation(len(rows))[:cells]]
+        means = lloyd(rows, seeds, steps=8)[1].astype(np.float32)
+        # Opposite vectors can cancel out, and a centroid without direction would attract nothing.
+        centroids = np.where(means.any(axis=1, keepdims=True), means, seeds[0])
+        return pa.table(
+            {
+                "collection_name": pa.repeat(sample["collection_name"][0], len(centroids)),
+                "cell": np.arange(len(centroids), dtype=np.int32),
+                "vector": to_vectors(centroids),
+            }
+        )
+
+    draw = F.pmod(F.xxhash64("point_id", F.lit(settings.seed)), F.col("size"))
+    sample = large.where(draw < settings.training_points)
+    return materialize(sample.groupBy("collection_name").applyInArrow(train, _CENTROIDS))
+
+
+def _measure_probes(points: DataFrame, centroids: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Per collection, how many cells trial queries had to probe to reach the wanted recall."""
+    trial = ["collection_name", "trial_id"]
+    trials = materialize(
+        top_per_group(points, ["collection_name"], [F.hash("point_id")], settings.trial_queries)
+        .withColumnRenamed("point_id", "trial_id")
+        .select(*trial, "vector")
+    )
+    neighbours = nearest(trials, points, trial, ["point_id"], settings.trial_k + 1)
+    cell_order = nearest(trials, centroids, trial, ["cell"], settings.max_cells)
+    return (
+        neighbours.where(F.col("point_id") != F.col("trial_id"))
+        .select(*trial, "cell")
+        .join(cell_order, [*trial, "cell"])
+        .groupBy("collection_name")
+        .agg(F.ceil(F.percentile("rank", settings.recall)).cast("int").alias("probes"))
+    )
+
+
+class CellIndex:
+    """A stored index: the points with their cells, and the centroids of the large collections."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.points = read_parquet(spark, f"{path}/points", _POINTS)
+        self.centroids = read_parquet(spark, f"{path}/centroids", f"{_CENTROIDS}, probes int")
+
+    @classmethod
+    def build(
+        cls, points: DataFrame, path: str, settings: IndexSettings = DEFAULT_SETTINGS
+    ) -> "CellIndex":
+        """Index all non-zero points under ``path``, replacing an earlier index there."""
+        spark, points = points.sparkSession, searchable(points)
+        sizes = points.groupBy("collection_name").agg(F.count("*").alias("size"))
+        sizes = lookup_table(sizes.where(F.col("size") > settings.exact_up_to))
+        in_one_cell = points.join(sizes, "collection_name", "anti").withColumn("cell", F.lit(0))
+        if sizes.isEmpty():
+            no_centroids = in_one_cell.select(*_CELL, "vector", F.lit(1).alias("probes")).limit(0)
+            run_together(
+                spark,
+                lambda: write_parquet(in_one_cell, f"{path}/points"),
+                lambda: write_parquet(no_centroids, f"{path}/centroids"),
+            )
+            return cls(spark, path)
+
+        large = materialize(points.join(sizes, "collection_name"))
+        centroids = _train_centroids(large, settings)
+        placed = nearest(large, centroids, POINT_KEY, ["cell"], k=1, keep_vector=True)
+        stored = write_parquet(in_one_cell.union(placed.select(in_one_cell.columns)), f"{path}/points")
+
+        stored = stored.join(sizes, "collection_name", "semi")
+        occupied = centroids.join(lookup_table(stored.select(*_CELL).distinct()), _CELL)
+        probes = _measure_probes(stored, occupied, settings)
+        write_parquet(occupied.join(probes, "collection_name"), f"{path}/centroids")
+        return cls(spark, path)
+
+    def search(
+        self, queries: DataFrame, query_key: Sequence[str], k: int | Column = TOP_K
+    ) -> DataFrame:
+        """As many hits as exact search gives, with their true scores, though not always the best.
+
+        No cell is empty, so probing at least ``k`` of them finds ``k`` points if there are so many.
+        """
+        probes = lookup_table(self.centroids.select("collection_name", "probes").distinct())
+        visits = queries.join(probes, "collection_name", "anti").withColumn("cell", F.lit(0))
+        if not probes.isEmpty():
+            probing = nearest(
+                queries.join(probes, "collection_name"),
+                self.centroids.drop("probes"),
+                query_key,
+                ["cell"],
+                F.greatest("probes", F.lit(k)),
+                keep_vector=True,
+            )
+            visits = visits.union(materialize(probing.select(visits.columns)))
+        return nearest(visits, self.points, query_key, ["point_id"], k, within=_CELL).drop("cell")
+
+
+def related_points(
+    points: DataFrame, path: str, k: int = TOP_K, settings: IndexSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """About the ``k`` most similar other points of each non-zero point's collection.
+
+    Equal vectors tie and ties go to the smaller id, so only the first ``k + 1`` copies of a vector
+    can be anyone's neighbour. Only those are indexed, at ``path``; every point is searched for.
+    """
+    points = materialize(searchable(points))
+    candidates = top_per_group(points, ["collection_name", "vector"], ["point_id"], k + 1)
+    index = CellIndex.build(candidates, path, settings)
+    origin = ["collection_name", "origin_id"]
+    hits = index.search(points.withColumnRenamed("point_id", "origin_id"), origin, k + 1)
+    others = hits.where(F.col("point_id") != F.col("origin_id"))
+    return top_per_group(others, origin, [F.desc("score"), "point_id"], k).select(
+        "collection_name",
+        F.col("origin_id").alias("point_id"),
+        "rank",
+        F.col("point_id").alias("neighbour_id"),
+        "score",
+    )

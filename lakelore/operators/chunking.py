@@ -1,0 +1,140 @@
+"""Splitting documents into overlapping chunks, and measuring the result.
+
+Where a chunk ends depends on where the one before it began, which no built-in function can
+express. So one Arrow function lists each document's chunks, and Spark does the rest with no shuffle.
+"""
+
+import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.functions.text import WHITE_SPACE
+
+
+@dataclass(frozen=True)
+class Splitter:
+    """Chunks of at most ``size`` characters that overlap by up to ``overlap``.
+
+    Text is cut before the coarsest of the ``separators`` that it contains. A piece that is still
+    too long is cut at the finer ones, and in the end between any two characters.
+    """
+
+    size: int = 1000
+    overlap: int = 200
+    separators: Sequence[str] = ("\n\n", "\n", " ")
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.overlap < self.size:
+            raise ValueError("overlap must be at least 0 and less than size")
+
+    def split(self, text: str) -> list[tuple[int, str]]:
+        """The offset and text of each chunk, stripped of outer white space and never empty."""
+        chunks = []
+        for start, end in self._spans(text, 0, len(text), self.separators):
+            if chunk := text[start:end].lstrip(WHITE_SPACE):
+                chunks.append((end - len(chunk), chunk.rstrip(WHITE_SPACE)))
+        return chunks
+
+    def _spans(
+        self, text: str, start: int, end: int, separators: Sequence[str]
+    ) -> Iterator[tuple[int, int]]:
+        if end - start <= self.size:
+            yield start, end
+            return
+        cuts, finer = range(start, end + 1), ()
+        for place, separator in enumerate(separators):
+            matches = re.compile(re.escape(separator)).finditer(text, start, end)
+            if found := [match.start() for match in matches]:
+                cuts, finer = sorted({start, *found, end}), separators[place + 1 :]
+                break
+
+        first, final = 0, len(cuts) - 1
+        while first < final:
+            last = max(bisect_right(cuts, cuts[first] + self.size) - 1, first + 1)
+            yield from self._spans(text, cuts[first], cuts[last], finer)
+            if last == final:
+                return
+            # Step back as far as the overlap allows while the next piece still fits.
+            earliest = max(cuts[last] - self.overlap, cuts[last + 1] - self.size)
+            first = min(bisect_left(cuts, earliest), last)
+
+    def chunks_of(self, text: Column | str) -> Column:
+        """A text column's chunks as an array of ``start_index`` and ``text``; empty for null."""
+
+        @F.arrow_udf("array<struct<start_index:int, text:string>>")
+        def split_text(texts: pa.Array) -> pa.Array:
+            chunk = pa.struct([("start_index", pa.int32()), ("text", pa.string())])
+            return pa.array([self.split(text or "") for text in texts.to_pylist()], pa.list_(chunk))
+
+        return split_text(text)
+
+
+DEFAULT_SPLITTER = Splitter()
+
+
+def chunk_documents(
+    documents: DataFrame, splitter: Splitter = DEFAULT_SPLITTER, keep_empty: bool = False
+) -> DataFrame:
+    """Replace ``page_content`` with one row per chunk: ``chunk_no``, ``start_index`` and ``text``.
+
+    All other columns are repeated. With ``keep_empty``, a document without chunks keeps one row in
+    which the three are null.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    others = [column for column in documents.columns if column != "page_content"]
+    chunks = explode(splitter.chunks_of("page_content")).alias("chunk_no", "chunk")
+    return documents.select(*others, chunks).select(*others, "chunk_no", "chunk.*")
+
+
+def chunk_stats(documents: DataFrame, splitter: Splitter = DEFAULT_SPLITTER) -> DataFrame:
+    """The number and the mean, least and greatest length of every document's chunks."""
+    lengths = F.transform(splitter.chunks_of("page_content"), lambda chunk: F.length(chunk["text"]))
+    total = F.aggregate("lengths", F.lit(0.0), lambda so_far, length: so_far + length)
+    return documents.withColumn("lengths", lengths).select(
+        "doc_id",
+        F.length("page_content").alias("doc_length"),
+        F.size("lengths").cast("long").alias("chunk_count"),
+        F.try_divide(total, F.size("lengths")).alias("avg_length"),
+        F.array_min("lengths").alias("min_length"),
+        F.array_max("lengths").alias("max_length"),
+    )
+
+
+def chunk_overlap(
+    documents: DataFrame, splitter: Splitter = DEFAULT_SPLITTER, longest: int = 300, slack: int = 50
+) -> DataFrame:
+    """How much each chunk shares with the one before it.
+
+    ``offset_overlap`` is the true figure. ``detected_overlap`` is what the texts alone suggest: the
+    longest ending of the earlier chunk, up to ``longest``, that starts within ``slack`` characters
+    of the later one's beginning.
+    """
+
+    def longest_shared(before: str, after: str) -> int:
+        lengths = range(min(longest, len(before)), 0, -1)
+        return next((n for n in lengths if after.find(before[-n:], 0, n + slack) >= 0), 0)
+
+    @F.arrow_udf("int")
+    def detect_overlap(before: pa.Array, after: pa.Array) -> pa.Array:
+        return pa.array(map(longest_shared, before.to_pylist(), after.to_pylist()), pa.int32())
+
+    chunks = F.col("chunks")
+    neighbours = F.arrays_zip(chunks.alias("before"), F.slice(chunks, 2, F.size(chunks)).alias("after"))
+    before, after = F.col("pair.before"), F.col("pair.after")
+    shared = before["start_index"] + F.length(before["text"]) - after["start_index"]
+    return (
+        documents.select("doc_id", splitter.chunks_of("page_content").alias("chunks"))
+        .select("doc_id", F.posexplode(neighbours).alias("place", "pair"))
+        .where(after.isNotNull())
+        .select(
+            "doc_id",
+            (F.col("place") + 1).alias("chunk_no"),
+            detect_overlap(before["text"], after["text"]).alias("detected_overlap"),
+            F.greatest(shared, F.lit(0)).alias("offset_overlap"),
+        )
+    )

@@ -1,0 +1,176 @@
+"""Answering questions in the light of their chat sessions."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.execution import materialize
+from lakelore.functions.templates import render_prompt
+from lakelore.functions.text import or_empty, preview, strip
+from lakelore.operators.answering import Answerer, real_questions
+from lakelore.operators.memory import MESSAGE_KEY, transcripts
+from lakelore.operators.ordering import first_per_group, running_totals
+from lakelore.sources.layers import LayeredTable
+
+# The lines that steer a chat instead of asking something.
+QUIT = "quit"
+SHOW_MEMORY = "memory"
+
+REWRITE_TEMPLATE = (
+    "Conversation so far:\n{history}\n\nNext question: {question}\n\n"
+    "Restate the next question so that it can be understood without the conversation."
+)
+SOURCE_PREVIEW_WIDTH = 250
+
+# A question, its answer, and the state of its session afterwards.
+EXCHANGE_SCHEMA = """
+    session_id bigint, question_id bigint, asked_at timestamp_ntz, question string,
+    standalone_question string, sources string, answer string, error string,
+    history string, memory_size bigint, last_turn bigint"""
+_SESSION_STATE = ("session_id", "history", "memory_size", "last_turn")
+
+
+def with_history(questions: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add the state of each question's session. Only the sessions that are asked are gathered."""
+    sessions = questions.select("session_id").distinct()
+    states = transcripts(messages.join(sessions, "session_id", "semi"))
+    return questions.join(states, "session_id", "left").fillna({"memory_size": 0, "last_turn": -1})
+
+
+def _answer_standalone(asked: DataFrame, answerer: Answerer, rewrite: bool) -> DataFrame:
+    """Make each question stand without its ``history``, and answer that.
+
+    By default the history is put in front of it. With ``rewrite``, the language model restates it,
+    and the default remains for first questions and failed calls.
+    """
+    standalone = F.concat_ws("\n", "history", "question")
+    if rewrite:
+        prompt = render_prompt(REWRITE_TEMPLATE, history=F.col("history"), question=F.col("question"))
+        restated = F.coalesce("response", standalone).alias("standalone_question")
+        asked = materialize(answerer.complete(asked, prompt).select(*asked.columns, restated))
+    else:
+        asked = asked.withColumn("standalone_question", standalone)
+    return answerer.answer_questions(asked, strip("standalone_question"))
+
+
+def answer_conversations(asked: DataFrame, answerer: Answerer, rewrite: bool = False) -> DataFrame:
+    """Answer one question per session, given with its session's state, and return the exchanges.
+
+    An exchange whose answer failed leaves the state of its session as it was.
+    """
+    answered = F.col("answer").isNotNull()
+    added = F.when(answered, 2).otherwise(0)
+    longer = F.concat_ws("\n", "history", "question", "answer")
+    return _answer_standalone(asked, answerer, rewrite).withColumns(
+        {
+            "history": F.when(answered, longer).otherwise(F.col("history")),
+            "memory_size": F.col("memory_size") + added,
+            "last_turn": F.col("last_turn") + added,
+        }
+    )
+
+
+def next_questions(lines: DataFrame) -> DataFrame:
+    """The first real question of every chat session."""
+    in_session = real_questions(lines).where(F.col("session_id").isNotNull())
+    return first_per_group(in_session, ["session_id"], ["question_id"])
+
+
+def messages_of(exchanges: DataFrame) -> DataFrame:
+    """The two chat messages that each answered exchange adds to its session."""
+    turn, sent_at = F.col("last_turn").cast("int"), F.col("asked_at")
+    said = F.stack(
+        F.lit(2),
+        *(turn - 1, F.lit("user"), F.col("question"), sent_at),
+        *(turn, F.lit("assistant"), F.col("answer"), sent_at),
+    ).alias("turn", "role", "content", "sent_at")
+    return exchanges.where(F.col("answer").isNotNull()).select("session_id", said)
+
+
+def memory_after(messages: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """The stored messages and those of the exchanges, every turn once."""
+    return messages.unionByName(messages_of(exchanges)).distinct()
+
+
+def answer_question_set(
+    lines: DataFrame, messages: DataFrame, answerer: Answerer, rewrite: bool = False
+) -> DataFrame:
+    """Answer every real question, with stored history where it is wanted; one row per source.
+
+    The questions don't see each other. One without hits has a single row, with ``source_no`` 0.
+    """
+    session = F.when(F.col("use_conversational"), F.col("session_id"))
+    questions = real_questions(lines).withColumn("session_id", session)
+    simple = questions.where(F.col("session_id").isNull()).withColumn("mode", F.lit("simple"))
+    in_session = with_history(questions.where(F.col("session_id").isNotNull()), messages)
+    routed = in_session.withColumn("mode", F.lit("conversational")).unionByName(simple, True)
+    return (
+        _answer_standalone(materialize(routed), answerer, rewrite)
+        .select("*", F.posexplode_outer("hits").alias("place", "hit"))
+        .select(
+            "question_id",
+            F.zeroifnull(F.col("place") + 1).alias("source_no"),
+            "category",
+            "mode",
+            "answer",
+            "hit.doc_id",
+            "hit.chunk_no",
+            preview("hit.text", SOURCE_PREVIEW_WIDTH).alias("preview"),
+        )
+    )
+
+
+def script_sessions(lines: DataFrame) -> DataFrame:
+    """Give each chat line its ``action``, and as ``step`` the session's questions up to there."""
+    lines = lines.where(F.col("session_id").isNotNull()).withColumn("question", strip("question"))
+    command = F.lower("question")
+    ends = lines.where(command == QUIT).groupBy("session_id").agg(F.min("question_id").alias("end"))
+    action = (
+        F.when(F.col("question_id") > F.col("end"), "ignored")
+        .when(or_empty("question") == "", "blank")
+        .when(command.isin(QUIT, SHOW_MEMORY), command)
+        .otherwise("answered")
+    )
+    acted = lines.join(ends, "session_id", "left").withColumn("action", action).drop("end")
+    is_question = (F.col("action") == "answered").cast("int")
+    return running_totals(acted, ["session_id"], [F.col("question_id")], {"step": is_question})
+
+
+def replay_sessions(
+    lines: DataFrame,
+    messages: DataFrame,
+    answerer: Answerer,
+    exchanges: LayeredTable,
+    rewrite: bool = False,
+) -> DataFrame:
+    """Play all chat sessions, and return each line's action, answer and memory size.
+
+    An answer needs the one before it, but sessions are independent: step *n* answers the *n*-th
+    question of all sessions at once. Each step is committed as layer *n* of ``exchanges``, and a
+    stopped replay of the same lines goes on after the last one.
+    """
+    script = materialize(script_sessions(lines))
+    sessions = script.select("session_id").distinct()
+    state = opening = materialize(with_history(sessions, messages))
+    is_question = F.col("action") == "answered"
+
+    done = exchanges.last_layer()
+    for step in range(1, (script.agg(F.max("step")).first()[0] or 0) + 1):
+        if step > done:
+            asked = script.where(is_question & (F.col("step") == step)).join(state, "session_id")
+            exchanges.append(answer_conversations(asked, answerer, rewrite), layer=step)
+        state = exchanges.read_layer(step).select(*_SESSION_STATE)
+
+    outcomes = (
+        exchanges.read()
+        .join(script.select("question_id", "step"), "question_id")
+        .select("session_id", "step", "memory_size", "sources", "answer")
+        .unionByName(opening.select("session_id", F.lit(0).alias("step"), "memory_size"), True)
+    )
+    return script.join(outcomes, ["session_id", "step"]).select(
+        "question_id",
+        "session_id",
+        "action",
+        F.when(is_question, F.col("sources")).alias("sources"),
+        F.when(is_question, F.col("answer")).alias("answer"),
+        "memory_size",
+    )

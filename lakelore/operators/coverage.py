@@ -1,0 +1,37 @@
+"""Reports on retrieval: how well questions are served, and which documents serve them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def category_report(questions: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per question category: hits, documents cited and the scores of the best hits."""
+    is_top, unmatched = F.col("rank") == 1, F.col("rank").isNull()
+    top_score = F.when(is_top, F.col("score"))
+    return (
+        questions.select("question_id", "category")
+        .join(hits, "question_id", "left")
+        .groupBy("category")
+        .agg(
+            F.count_if(is_top | unmatched).alias("questions"),
+            F.count_if(unmatched).alias("without_hits"),
+            F.count("rank").alias("hits"),
+            F.count_distinct("doc_id").alias("documents_cited"),
+            F.avg(top_score).alias("avg_top_score"),
+            F.min(top_score).alias("min_top_score"),
+        )
+    )
+
+
+def source_usage(indexed: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per indexed document, unused and empty ones included: how often and how well it was hit."""
+    held = indexed.groupBy("doc_id", "collection_name").agg(F.count("chunk_no").alias("chunks"))
+    used = hits.groupBy("doc_id").agg(
+        F.count_distinct("chunk_no").alias("chunks_used"),
+        F.count("*").alias("hits"),
+        F.count_if(F.col("rank") == 1).alias("top_hits"),
+        F.count_distinct("question_id").alias("questions"),
+        F.max("score").alias("best_score"),
+    )
+    counts = ["chunks_used", "hits", "top_hits", "questions"]
+    return held.join(used, "doc_id", "left").fillna(0, counts)

@@ -1,0 +1,55 @@
+"""Profiling documents: sizes, headings and metadata. None of it shuffles or leaves the JVM."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.functions.text import line_count, preview, strip, word_count
+
+# The standard metadata fields besides the source, and what a missing source reads as.
+DESCRIPTIVE_FIELDS = ("title", "author", "created_at", "document_type")
+UNKNOWN_SOURCE = "Unknown"
+
+
+def source_of(metadata: Column | str = "metadata") -> Column:
+    """The ``source`` that a metadata map names."""
+    named = F.try_element_at(metadata, F.lit("source"))
+    return F.coalesce(named, F.lit(UNKNOWN_SOURCE)).alias("source")
+
+
+def with_metadata(documents: DataFrame, **fields: Column) -> DataFrame:
+    """Build the ``metadata`` map of a plain corpus from columns or literals."""
+    values = F.array(*[value.cast("string") for value in fields.values()])
+    return documents.withColumn("metadata", F.map_from_arrays(F.lit(list(fields)), values))
+
+
+def document_metadata(documents: DataFrame) -> DataFrame:
+    """The five standard metadata fields of every document, as columns."""
+    fields = [F.try_element_at("metadata", F.lit(key)).alias(key) for key in DESCRIPTIVE_FIELDS]
+    return documents.select("doc_id", "collection_name", source_of(), *fields)
+
+
+def document_stats(documents: DataFrame, preview_width: int = 500) -> DataFrame:
+    """The characters, words and lines of every document's whole text, and a preview."""
+    return documents.select(
+        "doc_id",
+        F.length("page_content").alias("char_count"),
+        word_count("page_content").alias("word_count"),
+        line_count("page_content").alias("line_count"),
+        preview("page_content", preview_width).alias("preview"),
+    )
+
+
+def document_outline(documents: DataFrame, limit: int = 10) -> DataFrame:
+    """The first lines of every document that start with ``#``.
+
+    Only line feeds end a line here, and the level counts every ``#`` of the line.
+    """
+    headings = F.regexp_extract_all("page_content", F.lit(r"(?md)^#.*"), 0)
+    return documents.select(
+        "doc_id", F.posexplode(F.slice(headings, 1, limit)).alias("place", "line")
+    ).select(
+        "doc_id",
+        (F.col("place") + 1).alias("heading_no"),
+        F.regexp_count("line", F.lit("#")).alias("level"),
+        strip(F.btrim("line", F.lit("#"))).alias("title"),
+    )

@@ -1,0 +1,56 @@
+"""Distinct counts and quantiles from mergeable sketches, whose size is fixed per group."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# 2**14 HyperLogLog registers give a standard error of about 0.8%.
+SKETCH_BITS = 14
+# An estimate's rank is off by at most one part in this many.
+QUANTILE_ACCURACY = 1000
+
+
+def quantile_estimates(column: str, quantiles: Mapping[str, float]) -> list[Column]:
+    """Aggregates: one named estimate per quantile, all read from the same sketch."""
+    estimates = F.percentile_approx(column, list(quantiles.values()), QUANTILE_ACCURACY)
+    return [estimates[place].alias(name) for place, name in enumerate(quantiles)]
+
+
+def approx_amount_quantiles(enriched: DataFrame) -> DataFrame:
+    """The median and upper quantiles of each state's purchase amounts."""
+    return enriched.groupBy("state").agg(
+        F.count("total_amount").alias("amounts"),
+        *quantile_estimates("total_amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99}),
+    )
+
+
+def approx_unique_customers(transactions: DataFrame) -> DataFrame:
+    """Distinct customers per city, per state and overall.
+
+    The table is sketched once, by city; the higher levels merge those sketches.
+    """
+    customer = F.col("customer_id")
+    # Ids are hashed first because the sketch would ignore an empty string.
+    sketch = F.hll_sketch_agg(F.when(customer.isNotNull(), F.xxhash64(customer)), SKETCH_BITS)
+    cities = transactions.groupBy("state", "city").agg(
+        F.count("*").alias("transactions"), sketch.alias("customers")
+    )
+    levels = cities.rollup("state", "city").agg(
+        F.when(F.grouping("state") == 1, "all")
+        .when(F.grouping("city") == 1, "state")
+        .otherwise("city")
+        .alias("level"),
+        F.sum("transactions").alias("transactions"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("unique_customers"),
+    )
+    # A rollup of nothing has no grand total, so an empty table gets its row of zeros here.
+    no_sales = (
+        transactions.limit(1)
+        .agg(F.count("*").alias("transactions"))
+        .where(F.col("transactions") == 0)
+        .withColumns({"level": F.lit("all"), "unique_customers": F.col("transactions")})
+    )
+    return levels.unionByName(no_sales, allowMissingColumns=True).select(
+        "level", "state", "city", "transactions", "unique_customers"
+    )

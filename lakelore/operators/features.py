@@ -1,0 +1,102 @@
+"""Model-ready features of transactions.
+
+The label encodings are a table rather than a fitted ``StringIndexer``. They can be queried, stored
+as Parquet and grow beyond one machine's memory, and a label they lack marks its row instead of
+failing the job.
+"""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.execution import lookup_table, run_together
+from lakelore.operators.ordering import running_totals
+from lakelore.sources.lake import write_parquet
+
+# The feature vector holds these numbers, then the indices of these labels.
+NUMERIC_FEATURES = ("price", "quantity", "discount", "customer_satisfaction")
+INDEX_COLUMNS = {
+    "category": "category_idx",
+    "payment_method": "payment_idx",
+    "channel": "channel_idx",
+    "age_group": "age_group_idx",
+}
+FEATURE_COLUMNS = (*NUMERIC_FEATURES, *INDEX_COLUMNS.values())
+FEATURE_INPUTS = (*NUMERIC_FEATURES, *INDEX_COLUMNS)
+
+
+def _any_null(columns: Sequence[str]) -> Column:
+    return reduce(or_, map(F.isnull, columns))
+
+
+def index_categories(df: DataFrame, columns: Sequence[str] = tuple(INDEX_COLUMNS)) -> DataFrame:
+    """Fit the encodings: number each column's labels from 0.0, most frequent first.
+
+    Equally frequent labels are numbered in code point order. Null gets no index.
+    """
+    counts = (
+        df.unpivot([], list(columns), "column_name", "label")
+        .where(F.col("label").isNotNull())
+        .groupBy("column_name", "label")
+        .agg(F.count("*").alias("frequency"))
+    )
+    order = [-F.col("frequency"), F.col("label")]
+    numbered = running_totals(lookup_table(counts), ["column_name"], order, {"place": F.lit(1)})
+    return numbered.withColumn("label_index", F.col("place") - 1.0).drop("place")
+
+
+def encode_labels(
+    df: DataFrame, encodings: DataFrame, outputs: Mapping[str, str] = INDEX_COLUMNS
+) -> DataFrame:
+    """Add the index of each label; it is null for a null label and for one the fit never saw."""
+    encodings = lookup_table(encodings)
+    encoded = df
+    for column, output in outputs.items():
+        indices = encodings.where(F.col("column_name") == column).select(
+            F.col("label").alias(column), F.col("label_index").alias(output)
+        )
+        encoded = encoded.join(indices, column, "left")
+    return encoded.select(*df.columns, *outputs.values())
+
+
+def assemble_features(df: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+    """Add ``features``, the columns as an array of doubles; null if any of them is."""
+    values = F.array(*[F.col(column).cast("double") for column in columns])
+    return df.withColumn("features", F.when(~_any_null(columns), values))
+
+
+def prepare_features(transactions: DataFrame, encodings: DataFrame | None = None) -> DataFrame:
+    """Add the four indices, ``features`` and a ``status`` that says why a row has none.
+
+    Without ``encodings``, they are fitted on these transactions.
+    """
+    if encodings is None:
+        encodings = index_categories(transactions)
+    status = (
+        F.when(_any_null(FEATURE_INPUTS), "missing_value")
+        .when(F.col("features").isNull(), "unseen_label")
+        .otherwise("ok")
+    )
+    return assemble_features(encode_labels(transactions, encodings)).withColumn("status", status)
+
+
+def write_features(enriched: DataFrame, path: str, files: int | None = None) -> DataFrame:
+    """Fit, encode and store transactions, and return the stored feature table.
+
+    ``path`` gets ``table`` (all columns, the indices and an MLlib vector), ``encodings`` and
+    ``set_aside`` (the rows with a null input).
+    """
+    incomplete = _any_null(FEATURE_INPUTS)
+    encodings = write_parquet(index_categories(enriched), f"{path}/encodings")
+    table = assemble_features(encode_labels(enriched.where(~incomplete), encodings))
+    table = table.withColumn("features", array_to_vector(F.col("features")))
+    stored, _ = run_together(
+        enriched.sparkSession,
+        lambda: write_parquet(table, f"{path}/table", files),
+        lambda: write_parquet(enriched.where(incomplete), f"{path}/set_aside"),
+    )
+    return stored

@@ -1,0 +1,106 @@
+"""Validating raw JSON Lines and discovering what they hold."""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from lakelore.execution import with_computed
+from lakelore.functions import strict_json
+from lakelore.functions.numbers import finite
+from lakelore.functions.text import or_empty
+from lakelore.sources.layers import LayeredTable, newest_wins
+from lakelore.sources.tables import TRANSACTION_SCHEMA
+
+QUARANTINE_SCHEMA = "line_id bigint, file_name string, json_line string, reason string"
+_DELIVERY = ("file_name", "received_at", "json_line")
+
+
+def _has_wrong_type(field: StructField) -> Column:
+    given = strict_json.probed(F.col("_probe"), field.name)
+    value = F.col("_record")[field.name]
+    if isinstance(field.dataType, StringType):
+        return given.isNotNull() & ~strict_json.is_string(given)
+    if isinstance(field.dataType, DoubleType):
+        value = finite(value)
+    return given.isNotNull() & (strict_json.is_string(given) | value.isNull())
+
+
+def parse_feed(feed: DataFrame, schema: str = TRANSACTION_SCHEMA) -> DataFrame:
+    """Add a ``status`` and the declared fields to each ``json_line``.
+
+    The status is ``blank``, ``malformed`` (not exactly one JSON object), ``bad_type`` (a declared
+    field holds something else) or ``ok``. A line keeps its fields if it is ``ok``, else its text.
+    """
+    declared = StructType.fromDDL(schema)
+    line, is_ok = F.col("json_line"), F.col("status") == "ok"
+    status = (
+        F.when(or_empty(line).rlike(r"\A[ \t\r\n]*\z"), "blank")
+        .when(F.col("_probe").isNull(), "malformed")
+        .when(reduce(or_, map(_has_wrong_type, declared)), "bad_type")
+        .otherwise("ok")
+    )
+    parsed = with_computed(
+        feed,
+        _probe=strict_json.probe_fields(line, declared.names),
+        _record=strict_json.decode(line, declared),
+    )
+    return (
+        with_computed(parsed, status=status)
+        .withColumns({"_record": F.when(is_ok, F.col("_record")), "json_line": F.when(~is_ok, line)})
+        .select(*feed.columns, "status", "_record.*")
+    )
+
+
+def accepted_lines(parsed: DataFrame) -> DataFrame:
+    """The good lines as records: ``line_id`` and the declared fields."""
+    return parsed.where(F.col("status") == "ok").drop("status", *_DELIVERY)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines to quarantine, with their file, text and reason. Blank lines hold nothing to fix."""
+    return parsed.where(F.col("status").isin("malformed", "bad_type")).select(
+        "line_id", "file_name", "json_line", F.col("status").alias("reason")
+    )
+
+
+def quarantine(spark: SparkSession, path: str) -> LayeredTable:
+    """A table that gathers the rejected lines of many loads, each line once."""
+    return LayeredTable(spark, path, QUARANTINE_SCHEMA, newest_wins("line_id"))
+
+
+def line_statuses(parsed: DataFrame) -> DataFrame:
+    """Every line's ``line_id``, status and declared fields."""
+    return parsed.drop(*_DELIVERY)
+
+
+def discover_schema(feed: DataFrame) -> DataFrame:
+    """Each top-level field of the feed's objects: its type, how often it occurs and is null.
+
+    Whole numbers mixed with fractions are ``double``; any other mixture is ``string``.
+    """
+    line = F.col("json_line")
+    objects = with_computed(
+        feed.select(line), names=strict_json.field_names(line), values=strict_json.probe_values(line)
+    )
+    fields = (
+        objects.where(F.col("values").isNotNull())
+        .withColumn("field_name", F.explode(F.array_distinct("names")))
+        .withColumn("value", F.col("values")[F.array_position("names", F.col("field_name")) - 1])
+    )
+    kinds = F.array_sort(F.collect_set("kind"))
+    return (
+        fields.groupBy("field_name", strict_json.kind_of(F.col("value")).alias("kind"))
+        .agg(F.count("*").alias("lines"))
+        .groupBy("field_name")
+        .agg(
+            F.when(F.size(kinds) == 1, F.get(kinds, 0))
+            .when(kinds == F.lit(["bigint", "double"]), "double")
+            .otherwise("string")
+            .alias("inferred_type"),
+            F.sum("lines").alias("lines_present"),
+            F.sum(F.when(F.col("kind").isNull(), F.col("lines")).otherwise(0)).alias("null_values"),
+        )
+    )

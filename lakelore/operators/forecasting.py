@@ -1,0 +1,59 @@
+"""Forecasting daily revenue from a recent level and a weekly pattern."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.execution import lookup_table
+
+WEEK = 7
+
+
+def forecast_revenue(
+    enriched: DataFrame,
+    start: date,
+    days: int = 28,
+    level_half_life_weeks: float = 8,
+    pattern_half_life_weeks: float = 52,
+) -> DataFrame:
+    """Per state with sales before ``start`` and per day from then on: ``forecast`` and ``actual``.
+
+    The forecast is the state's weekly revenue, smoothed exponentially over past weeks, times the
+    weekday's share of a week. The shares are pooled over all states, since a small state's own are
+    mostly noise. ``baseline`` repeats the last week before ``start``.
+    """
+    revenue, weeks_ago = F.col("revenue"), F.floor((F.datediff(F.lit(start), "date") - 1) / WEEK)
+    daily = lookup_table(
+        enriched.where(F.col("state").isNotNull())
+        .groupBy("state", "date")
+        .agg(F.zeroifnull(F.sum("total_amount")).alias("revenue"))
+    )
+    past = daily.where(F.col("date") < start).withColumn("weekday", F.weekday("date"))
+
+    # Weeks without sales count as zeros, back to the state's first sale.
+    decay = 0.5 ** (1 / level_half_life_weeks)
+    total_weight = (1 - F.pow(decay, F.max(weeks_ago) + 1)) / (1 - decay)
+    last_week = F.when(weeks_ago == 0, F.struct("weekday", revenue))
+    levels = past.groupBy("state").agg(
+        (F.sum(revenue * F.pow(decay, weeks_ago)) / total_weight).alias("level"),
+        F.map_from_entries(F.collect_list(last_week)).alias("last_week"),
+    )
+    weighted = F.greatest(revenue, F.lit(0)) * F.pow(0.5, weeks_ago / pattern_half_life_weeks)
+    pattern = past.groupBy("weekday").agg(F.sum(weighted).alias("weight"))
+    share = F.try_divide("weight", pattern.agg(F.sum("weight")).scalar())
+
+    horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
+    return (
+        levels.withColumn("date", F.explode(horizon))
+        .withColumn("weekday", F.weekday("date"))
+        .join(pattern, "weekday", "left")
+        .join(daily, ["state", "date"], "left")
+        .select(
+            "state",
+            "date",
+            F.zeroifnull(revenue).alias("actual"),
+            F.greatest(F.col("level") * share, F.lit(0)).alias("forecast"),
+            F.zeroifnull(F.try_element_at("last_week", "weekday")).alias("baseline"),
+        )
+    )

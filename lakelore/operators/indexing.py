@@ -1,0 +1,136 @@
+"""Filling vector collections from documents, and keeping them current."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.execution import lookup_table
+from lakelore.models import STAND_IN_EMBEDDER, Embedder
+from lakelore.operators.calls import EMBEDDING_BATCH, embed_text
+from lakelore.operators.chunking import DEFAULT_SPLITTER, Splitter, chunk_documents
+from lakelore.operators.ordering import first_per_group
+from lakelore.operators.search import nearest
+from lakelore.functions.vectors import all_zero
+from lakelore.sources.vector_store import VectorStore, collections_for
+
+_DOCUMENT = ("doc_id", "collection_name", "revision_id", "metadata", "page_content")
+
+
+@dataclass(frozen=True)
+class Indexer:
+    """Splits, embeds and stores documents. Every update is committed whole or not at all."""
+
+    store: VectorStore
+    embedder: Embedder = STAND_IN_EMBEDDER
+    splitter: Splitter = DEFAULT_SPLITTER
+    batch_size: int = EMBEDDING_BATCH
+
+    def open_collections(self, documents: DataFrame, reindex: bool = False) -> DataFrame:
+        """Decide for each of the documents' collections whether it is to be indexed.
+
+        ``connection`` is ``existing`` or ``new``. ``action`` is ``skipped`` for a collection that
+        holds points, unless ``reindex`` is set; ``mismatch`` for one that can't take this model's
+        vectors; else ``indexed``.
+        """
+        holds_points = F.col("points").isNotNull()
+        other_model = holds_points & (F.col("embedding_model") != self.embedder.name)
+        action = (
+            F.when(holds_points & F.lit(not reindex), "skipped")
+            .when(other_model | (F.col("dimension") != self.embedder.dimension), "mismatch")
+            .otherwise("indexed")
+        )
+        return lookup_table(
+            documents.select("collection_name")
+            .distinct()
+            .join(self.store.collections.read(), "collection_name", "left")
+            .join(self.store.point_counts(), "collection_name", "left")
+            .select(
+                "collection_name",
+                F.nvl2("dimension", F.lit("existing"), F.lit("new")).alias("connection"),
+                F.coalesce("dimension", F.lit(self.embedder.dimension)).alias("dimension"),
+                action.alias("action"),
+            )
+        )
+
+    def index_documents(self, documents: DataFrame, reindex: bool = False) -> DataFrame:
+        """Index the collections that are still empty, and return what was decided for each.
+
+        In the other collections, only documents whose embedding failed earlier are done again.
+        """
+        decisions = self.open_collections(documents, reindex)
+        chosen = decisions.where(F.col("action") == "indexed")
+        if not chosen.isEmpty():
+            self.store.collections.append(collections_for(chosen, self.embedder))
+        candidates = (
+            documents.withColumn("revision_id", F.lit(None).cast("long"))
+            .join(decisions.where(F.col("action") != "mismatch"), "collection_name")
+            .withColumn("wanted", F.col("action") == "indexed")
+        )
+        self._put(candidates, replace_equal=reindex)
+        return decisions
+
+    def apply_revisions(self, revisions: DataFrame) -> None:
+        """Replace each document by its latest revision, unless the store has that or a later one."""
+        latest = first_per_group(revisions, ["doc_id"], [F.desc("revision_id")])
+        self.store.require_model(revisions, self.embedder)
+        self.store.ensure_collections(collections_for(revisions, self.embedder))
+        self._put(latest.withColumn("wanted", F.lit(True)), replace_equal=False)
+
+    def _put(self, documents: DataFrame, replace_equal: bool) -> None:
+        """Store the ``wanted`` documents that are new or newer, and any whose embedding failed."""
+        stored = self.store.documents.read()
+        versions = stored.groupBy("doc_id").agg(
+            F.struct(F.max("revision_id").alias("revision_id")).alias("held"),
+            F.bool_or(F.col("embedding_call.error").isNotNull()).alias("failed"),
+        )
+        # In a struct, the null revision of a first delivery compares as the oldest.
+        offered, held = F.struct("revision_id"), F.col("held")
+        newer = held.isNull() | (offered >= held if replace_equal else offered > held)
+        due = (F.col("wanted") & newer) | (F.col("failed") & (offered == held))
+        pending = documents.join(versions, "doc_id", "left").where(due).select(*_DOCUMENT)
+        if self.store.documents.exists() and pending.isEmpty():
+            return
+        known = stored.join(pending.select("doc_id"), "doc_id", "semi")
+        self.store.documents.append(self._embed_chunks(pending, known))
+
+    def _embed_chunks(self, documents: DataFrame, known: DataFrame) -> DataFrame:
+        """Chunk documents, and embed the chunks whose text isn't among their ``known`` ones."""
+        vectors = (
+            known.where(F.col("vector").isNotNull())
+            .select("doc_id", "text", F.col("vector").alias("known_vector"))
+            .dropDuplicates(["doc_id", "text"])
+        )
+        chunks = (
+            chunk_documents(documents, self.splitter, keep_empty=True)
+            .join(vectors, ["doc_id", "text"], "left")
+            .withColumn("reused", F.col("known_vector").isNotNull())
+        )
+        is_new = F.col("text").isNotNull() & ~F.col("reused")
+        embedded = embed_text(chunks, F.when(is_new, F.col("text")), self.embedder, self.batch_size)
+        return embedded.withColumns(
+            {
+                "vector": F.coalesce("known_vector", "vector"),
+                "embedding_call": F.when(is_new, F.col("embedding_call")),
+            }
+        )
+
+    def verify(self, k: int = 3) -> None:
+        """Search for the text of one stored chunk, and raise unless the best of ``k`` hits is it."""
+        chunks = self.store.chunks()
+        sample = chunks.where(~all_zero("vector")).select("collection_name", "text").first()
+        if sample is None:
+            return
+        probe = self.store.spark.range(1, numPartitions=1).select(
+            "id", F.lit(sample.collection_name).alias("collection_name")
+        )
+        points = chunks.where(F.col("collection_name") == sample.collection_name)
+        hits = nearest(
+            embed_text(probe, F.lit(sample.text), self.embedder),
+            points.select("collection_name", "doc_id", "chunk_no", "vector"),
+            ["id"],
+            ["doc_id", "chunk_no"],
+            k,
+        )
+        if not any(hit.score > 0.99 for hit in hits.select("score").collect()):
+            raise RuntimeError(f"a test search in {sample.collection_name!r} missed a stored text")

@@ -1,0 +1,201 @@
+"""K-means for many groups at once, whatever their sizes.
+
+MLlib fits one model per Spark job, which doesn't suit thousands of collections. Here each group is
+hashed into blocks of bounded size and seeded on its first block, inside a task. That already
+settles a group of one block. Larger groups are then refined over all their rows by Lloyd passes,
+in which a block sends back only its sums per cluster.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lakelore.execution import lookup_table, materialize
+from lakelore.operators.arrays import squared_norms, to_matrix, to_vectors, unit_rows
+
+# A cluster's members are the rows nearest to its anchor. Its centre is their mean.
+_CENTRES = """
+    group string, blocks int, cluster int, anchor array<double>, centre array<double>,
+    settled boolean"""
+_SUMS = """
+    group string, blocks int, cluster int, anchor array<double>, total array<double>,
+    members bigint, moved bigint"""
+
+
+def nearest_centres(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of the centre nearest to each row."""
+    return (squared_norms(centres) - 2 * rows @ centres.T).argmin(axis=1)
+
+
+def _sums(rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The labels that occur, with the sum and the number of their rows."""
+    counts = np.bincount(labels)
+    used = np.flatnonzero(counts)
+    starts = (np.cumsum(counts) - counts)[used]
+    return used, np.add.reduceat(rows[labels.argsort(kind="stable")], starts), counts[used]
+
+
+def _spread_seeds(rows: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Up to ``k`` distinct rows, by k-means++ (Arthur and Vassilvitskii, SODA 2007)."""
+    seeds = [rows[random.integers(len(rows))]]
+    gaps = squared_norms(rows - seeds[0])
+    while len(seeds) < k and gaps.any():
+        weights = np.cumsum(gaps)
+        seeds.append(rows[weights.searchsorted(random.random() * weights[-1], side="right")])
+        gaps = np.minimum(gaps, squared_norms(rows - seeds[-1]))
+    return np.array(seeds)
+
+
+def lloyd(rows: np.ndarray, centres: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Improve centres on one block. Returns anchors, centres and the variance that they explain."""
+    for _ in range(steps):
+        used, totals, counts = _sums(rows, nearest_centres(rows, centres))
+        anchors, centres = centres[used], totals / counts[:, None]
+        if np.array_equal(anchors, centres):
+            break
+    return anchors, centres, counts @ squared_norms(centres)
+
+
+def in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Add each row's ``block`` by its ``id``, and its ``group``'s ``size`` and number of ``blocks``."""
+    sizes = lookup_table(rows.groupBy("group").agg(F.count("*").alias("size")))
+    return (
+        rows.join(sizes, "group")
+        .withColumn("blocks", F.ceil(F.col("size") / block_rows).cast("int"))
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    )
+
+
+def _per_cluster(block: pa.Table, clusters: np.ndarray, **columns: object) -> pa.Table:
+    labelled = block.select(["group", "blocks"]).take(np.zeros(len(clusters), np.int64))
+    shared = dict(zip(labelled.column_names, labelled.columns))
+    return pa.table({**shared, "cluster": clusters.astype(np.int32), **columns})
+
+
+@dataclass(frozen=True)
+class GroupedKMeans:
+    """Divides each ``group`` of rows, which have an ``id`` and a ``vector``, into ``k`` clusters.
+
+    A group with fewer distinct vectors gets fewer. Passes stop once at most ``tolerance`` of a
+    group's rows change cluster. The result doesn't depend on how the input is partitioned.
+    """
+
+    k: int
+    seed: int = 42
+    unit_length: bool = False
+    restarts: int = 3
+    block_rows: int = 8192
+    tolerance: float = 0.01
+    max_passes: int = 30
+
+    def fit(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return the centres, and each row's ``cluster`` and squared ``distance`` to its centre."""
+        blocked = in_blocks(rows, self.block_rows)
+        centres = self._seed(blocked)
+        for _ in range(self.max_passes):
+            moving = centres.where(~F.col("settled"))
+            if moving.isEmpty():
+                break
+            moved = self._move(blocked.join(lookup_table(moving.select("group")), "group", "semi"), moving)
+            centres = materialize(centres.where("settled").unionByName(moved))
+        members = self._by_block(
+            blocked, centres, self._assign_block, "group string, id bigint, cluster int, distance double"
+        )
+        return centres.select("group", "cluster", "centre"), members
+
+    def _seed(self, blocked: DataFrame) -> DataFrame:
+        def from_first_blocks(rows: DataFrame) -> DataFrame:
+            first = rows.where(F.col("block") == 0).groupBy("group")
+            return first.applyInArrow(lambda block: self._seed_block(block), _CENTRES)
+
+        centres = materialize(from_first_blocks(blocked))
+
+        # A first block full of copies can miss rare vectors. Such a group is seeded again from its
+        # distinct vectors.
+        sizes = centres.where(~F.col("settled")).groupBy("group").count()
+        short = sizes.where(F.col("count") < self.k).select("group")
+        if short.isEmpty():
+            return centres
+        distinct = (
+            blocked.join(short, "group")
+            .groupBy("group", "vector")
+            .agg(F.min("id").alias("id"), F.max("blocks").alias("all_blocks"))
+        )
+        reblocked = in_blocks(distinct, self.block_rows).withColumn("blocks", F.col("all_blocks"))
+        reseeded = from_first_blocks(reblocked)
+        return materialize(centres.join(short, "group", "anti").unionByName(reseeded))
+
+    def _move(self, blocked: DataFrame, centres: DataFrame) -> DataFrame:
+        """One Lloyd pass: the centres become the anchors, and their members' means the centres."""
+        cluster, group = ["group", "blocks", "cluster"], Window.partitionBy("group")
+        coordinates = F.posexplode(F.arrays_zip("anchor", "total")).alias("axis", "on_axis")
+        mean = (F.col("total") / F.col("members")).alias("centre")
+        return (
+            self._by_block(blocked, centres, self._sum_block, _SUMS)
+            .select(*cluster, "members", "moved", coordinates)
+            .groupBy(*cluster, "axis", "on_axis.anchor")
+            .agg(*[F.sum(name).alias(name.rpartition(".")[2]) for name in ("on_axis.total", "members", "moved")])
+            .groupBy(*cluster, "members", "moved")
+            .agg(F.sort_array(F.collect_list(F.struct("axis", "anchor", mean))).alias("axes"))
+            .select(
+                "group",
+                "blocks",
+                (F.row_number().over(group.orderBy("cluster")) - 1).alias("cluster"),
+                "axes.anchor",
+                "axes.centre",
+                (F.sum("moved").over(group) <= self.tolerance * F.sum("members").over(group)).alias("settled"),
+            )
+        )
+
+    @staticmethod
+    def _by_block(blocked: DataFrame, centres: DataFrame, work: Callable, schema: str) -> DataFrame:
+        """Run ``work`` on each block together with a copy of its group's centres."""
+        block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+        copies = centres.select("group", block, "cluster", "anchor", "centre")
+        paired = blocked.groupBy("group", "block").cogroup(copies.groupBy("group", "block"))
+        return paired.applyInArrow(lambda rows, own: work(rows, own.sort_by("cluster")), schema)
+
+    def _matrix(self, block: pa.Table) -> np.ndarray:
+        rows = to_matrix(block["vector"])
+        return unit_rows(rows) if self.unit_length else rows
+
+    def _seed_block(self, block: pa.Table) -> pa.Table:
+        rows, random = self._matrix(block.sort_by("id")), np.random.default_rng(self.seed)
+        tries = self.restarts if len(rows) > self.k else 1
+        fits = [lloyd(rows, _spread_seeds(rows, self.k, random), 100) for _ in range(tries)]
+        anchors, centres, _ = max(fits, key=lambda fit: fit[2])
+        return _per_cluster(
+            block,
+            np.arange(len(centres)),
+            anchor=to_vectors(anchors),
+            centre=to_vectors(centres),
+            settled=np.full(len(centres), block["blocks"][0].as_py() == 1),
+        )
+
+    def _sum_block(self, block: pa.Table, own: pa.Table) -> pa.Table:
+        rows, centres = self._matrix(block.sort_by("id")), to_matrix(own["centre"])
+        labels = nearest_centres(rows, centres)
+        moved = labels[labels != nearest_centres(rows, to_matrix(own["anchor"]))]
+        used, totals, counts = _sums(rows, labels)
+        return _per_cluster(
+            block,
+            used,
+            anchor=to_vectors(centres[used]),
+            total=to_vectors(totals),
+            members=counts,
+            moved=np.bincount(moved, minlength=len(centres))[used],
+        )
+
+    def _assign_block(self, block: pa.Table, own: pa.Table) -> pa.Table:
+        rows = self._matrix(block)
+        labels = nearest_centres(rows, to_matrix(own["anchor"]))
+        distances = squared_norms(rows - to_matrix(own["centre"])[labels])
+        return (
+            block.select(["group", "id"])
+            .append_column("cluster", pa.array(labels, pa.int32()))
+            .append_column("distance", pa.array(distances))
+        )

@@ -1,0 +1,116 @@
+"""Views of stored chat messages. Order follows ``turn`` alone, and a repeated row counts once."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lakelore.functions.text import or_empty, preview
+from lakelore.operators.ordering import top_per_group
+
+MESSAGE_KEY = ["session_id", "turn"]
+RECENT_MESSAGES = 6
+PREVIEW_WIDTH = 100
+PAGE_TURNS = 128
+
+DIGEST_SCHEMA = """
+    session_id bigint, messages bigint, recent array<struct<turn:int, role:string, preview:string>>"""
+
+
+def _pages(messages: DataFrame, line: Column) -> DataFrame:
+    """Gather each session's distinct messages into pages of a bounded number of turns, in order."""
+    page = F.floor(F.col("turn") / PAGE_TURNS).alias("page")
+    entries = F.sort_array(F.collect_set(F.struct("turn", "role", line.alias("line"))))
+    return messages.groupBy("session_id", page).agg(entries.alias("entries"))
+
+
+def conversation_history(messages: DataFrame) -> DataFrame:
+    """For every message, all earlier ones of its session as ``role: content`` lines.
+
+    The output grows with the square of a session's length. So only one history per page is built
+    session by session, and the pages are dealt out again before each message gets its own.
+    """
+    line = F.concat("role", F.lit(": "), or_empty("content"))
+    before = Window.partitionBy("session_id").orderBy("page")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    on_page = F.slice("entries.line", 1, F.col("place"))
+    return (
+        _pages(messages, line)
+        .withColumns(
+            {
+                "earlier": F.collect_list(F.array_join("entries.line", "\n")).over(before),
+                "earlier_count": F.zeroifnull(F.sum(F.size("entries")).over(before)),
+            }
+        )
+        .repartition("session_id", "page")
+        .select("*", F.posexplode("entries").alias("place", "entry"))
+        .select(
+            "session_id",
+            "entry.turn",
+            "entry.role",
+            (F.col("earlier_count") + F.col("place")).alias("history_count"),
+            F.concat_ws("\n", "earlier", on_page).alias("history"),
+        )
+    )
+
+
+def transcripts(messages: DataFrame) -> DataFrame:
+    """Per session: its contents joined as ``history``, its ``memory_size`` and its ``last_turn``."""
+    page = F.struct("page", F.array_join("entries.line", "\n").alias("text"))
+    return (
+        _pages(messages, or_empty("content"))
+        .groupBy("session_id")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(page))["text"], "\n").alias("history"),
+            F.sum(F.size("entries")).alias("memory_size"),
+            F.max(F.array_max("entries.turn")).cast("long").alias("last_turn"),
+        )
+    )
+
+
+def _last_messages(messages: DataFrame, n: int, width: int) -> DataFrame:
+    """Per session, its last ``n`` messages as the array ``recent``, oldest first."""
+    shortened = preview(or_empty("content"), width).alias("preview")
+    distinct = messages.select(*MESSAGE_KEY, "role", shortened).distinct()
+    return (
+        top_per_group(distinct, ["session_id"], [F.desc("turn")], n)
+        .groupBy("session_id")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "preview"))).alias("recent"))
+    )
+
+
+def recent_messages(
+    messages: DataFrame, n: int = RECENT_MESSAGES, width: int = PREVIEW_WIDTH
+) -> DataFrame:
+    """The last ``n`` messages of every session, shortened and numbered from the oldest."""
+    return (
+        _last_messages(messages, n, width)
+        .select("session_id", F.posexplode("recent").alias("place", "message"))
+        .select("session_id", (F.col("place") + 1).alias("position"), "message.*")
+    )
+
+
+def digests(new_messages: DataFrame) -> DataFrame:
+    """Per session, the number of these distinct messages and the last few, as ``DIGEST_SCHEMA``."""
+    counts = new_messages.groupBy("session_id").agg(F.count("*").alias("messages"))
+    return counts.join(_last_messages(new_messages, RECENT_MESSAGES, PREVIEW_WIDTH), "session_id")
+
+
+def merge_digests(parts: DataFrame) -> DataFrame:
+    """Combine the digests of a few batches that share no message."""
+    newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
+    return parts.groupBy("session_id").agg(
+        F.sum("messages").alias("messages"),
+        F.reverse(F.slice(newest_first, 1, RECENT_MESSAGES)).alias("recent"),
+    )
+
+
+def describe_digests(sessions: DataFrame) -> DataFrame:
+    """Digests for reading: the last turn and role, and the recent messages as lines of text."""
+    last = F.element_at("recent", -1)
+    lines = F.transform("recent", lambda said: F.concat(said["role"], F.lit(": "), said["preview"]))
+    return sessions.select(
+        "session_id",
+        "messages",
+        last["turn"].alias("last_turn"),
+        last["role"].alias("last_role"),
+        F.array_join(lines, "\n").alias("recent"),
+    )

@@ -1,0 +1,67 @@
+"""Writes of vector points: which are valid, which win, and what became of them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.functions.vectors import all_finite, all_zero
+from lakelore.operators.ordering import first_per_group
+
+POINT_KEY = ("collection_name", "point_id")
+REJECTIONS = ("unknown_collection", "missing_id", "wrong_dimension", "bad_values")
+
+
+def check_writes(writes: DataFrame, collections: DataFrame) -> DataFrame:
+    """Add the first ``reason`` for which a write doesn't fit its collection; null if it fits."""
+    reason = (
+        F.when(F.col("dimension").isNull(), "unknown_collection")
+        .when(F.col("point_id").isNull(), "missing_id")
+        .when(~F.array_size("vector").eqNullSafe(F.col("dimension")), "wrong_dimension")
+        .when(~all_finite("vector"), "bad_values")
+    )
+    dimensions = collections.select("collection_name", "dimension")
+    return writes.join(dimensions, "collection_name", "left").withColumn("reason", reason)
+
+
+def latest_writes(points: DataFrame) -> DataFrame:
+    """The row with the greatest ``write_id`` of each point."""
+    return first_per_group(points, POINT_KEY, [F.desc("write_id")])
+
+
+def winning_points(checked: DataFrame) -> DataFrame:
+    """The points that checked writes leave. Repeats and the order of arrival don't matter."""
+    valid = checked.where(F.col("reason").isNull())
+    return latest_writes(valid.select(*POINT_KEY, "write_id", "vector", "payload.text"))
+
+
+def searchable(points: DataFrame) -> DataFrame:
+    """Key and vector of the points that have a direction, and so can be compared."""
+    return points.where(~all_zero("vector")).select(*POINT_KEY, "vector")
+
+
+def collection_status(writes: DataFrame, collections: DataFrame) -> DataFrame:
+    """Per collection, registered or only written to: points held, writes overwritten and rejected.
+
+    Vectors are reduced to two flags during the scan and never shuffled.
+    """
+    accepted = F.col("reason").isNull()
+
+    def writes_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("writes")))
+
+    outcomes = (
+        check_writes(writes, collections)
+        .select(*POINT_KEY, "write_id", "reason", all_zero("vector").alias("is_zero"))
+        .distinct()
+        .groupBy(*POINT_KEY, "reason")
+        .agg(F.count("*").alias("writes"), F.max_by("is_zero", "write_id").alias("is_zero"))
+        .groupBy("collection_name")
+        .agg(
+            F.sum("writes").alias("writes"),
+            *[writes_where(F.col("reason") == reason).alias(reason) for reason in REJECTIONS],
+            F.count_if(accepted).alias("points"),
+            (writes_where(accepted) - F.count_if(accepted)).alias("overwritten"),
+            F.count_if(accepted & F.col("is_zero")).alias("zero_vectors"),
+        )
+    )
+    register = collections.select("collection_name", "dimension")
+    return register.join(outcomes, "collection_name", "full").fillna(0, outcomes.columns[1:])

@@ -1,0 +1,135 @@
+"""MLlib models for satisfaction, churn and question categories.
+
+Each pipeline starts with the SQL that prepares its inputs, so a saved model applies to raw rows.
+"""
+
+from datetime import date
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import (
+    CountVectorizer,
+    IndexToString,
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexer,
+    VectorAssembler,
+)
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.operators.features import INDEX_COLUMNS
+
+LOWEST_SCORE, HIGHEST_SCORE = 1.0, 5.0
+CHURN_DAYS = 90
+
+_ACTIVITY_DAYS = (30, 90, 180)
+
+
+def _adding(*expressions: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {', '.join(expressions)} FROM __THIS__")
+
+
+def fit_satisfaction(scored: DataFrame) -> PipelineModel:
+    """Ridge regression from a purchase's price, quantity, discount and labels to its score.
+
+    The model adds ``predicted``, which stays on the scale also for null inputs and unseen labels.
+    Without training rows it is the middle of the scale.
+    """
+    if scored.isEmpty():
+        return PipelineModel([_adding(f"{(LOWEST_SCORE + HIGHEST_SCORE) / 2}D AS predicted")])
+    numbers = {
+        "log_price": "log1p(abs(coalesce(price, 0)))",
+        "root_price": "sqrt(abs(coalesce(price, 0)))",
+        "log_quantity": "log1p(greatest(quantity, 0))",
+        "given_discount": "coalesce(discount, 0)",
+        "no_price": "int(price IS NULL)",
+        "no_discount": "int(discount IS NULL)",
+    }
+    # The prefix keeps the empty label, which MLlib can't name a feature after, apart from null.
+    labels = {f"{name}_label": f"coalesce('=' || {name}, 'null')" for name in INDEX_COLUMNS}
+    indices, flags = list(INDEX_COLUMNS.values()), [f"{name}_flags" for name in INDEX_COLUMNS]
+    stages = [
+        _adding(*[f"{sql} AS {name}" for name, sql in {**numbers, **labels}.items()]),
+        StringIndexer(inputCols=list(labels), outputCols=indices, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indices, outputCols=flags),
+        VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
+        LinearRegression(labelCol="customer_satisfaction", regParam=1e-3),
+        _adding(f"least(greatest(prediction, {LOWEST_SCORE}D), {HIGHEST_SCORE}D) AS predicted"),
+    ]
+    return Pipeline(stages=stages).fit(scored)
+
+
+def customer_activity(enriched: DataFrame, *cutoffs: date) -> DataFrame:
+    """Per ``cutoff`` and customer who bought before it: what was known then, and if they churned.
+
+    A customer has ``churned`` if they bought nothing in the ``CHURN_DAYS`` from the cutoff on.
+    """
+
+    def seen_from(cutoff: date) -> Column:
+        age = F.datediff(F.lit(cutoff), "date")
+        return F.struct(
+            F.lit(cutoff).alias("cutoff"),
+            F.count_if(age > 0).alias("transactions"),
+            F.min(F.when(age > 0, age)).alias("recency_days"),
+            *[F.count_if(age.between(1, days)).alias(f"last_{days}") for days in _ACTIVITY_DAYS],
+            (F.count_if(age.between(1 - CHURN_DAYS, 0)) == 0).alias("churned"),
+        )
+
+    return (
+        enriched.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.array(*map(seen_from, cutoffs)).alias("views"))
+        .select("customer_id", F.inline("views"))
+        .where(F.col("transactions") > 0)
+    )
+
+
+def fit_churn(activity: DataFrame) -> PipelineModel:
+    """Logistic regression from recent activity to ``churned``; the model adds ``churn_probability``.
+
+    The inputs look back a fixed time, so they mean the same at a later cutoff with more history.
+    Without both outcomes among the customers, everyone gets the smoothed share that churned.
+    """
+    customers, churned = activity.agg(F.count("*"), F.count_if("churned")).first()
+    if churned in (0, customers):
+        return PipelineModel([_adding(f"{(churned + 1) / (customers + 2)}D AS churn_probability")])
+    inputs = {f"log_last_{days}": f"log1p(last_{days})" for days in _ACTIVITY_DAYS}
+    inputs["absence"] = f"least(recency_days, {max(_ACTIVITY_DAYS)}) / {CHURN_DAYS}"
+    stages = [
+        _adding(*[f"{sql} AS {name}" for name, sql in inputs.items()]),
+        VectorAssembler(inputCols=list(inputs), outputCol="features"),
+        # Reweighted least squares needs a handful of passes where L-BFGS needs dozens.
+        GeneralizedLinearRegression(
+            family="binomial", regParam=1e-3, tol=1e-2, predictionCol="churn_probability"
+        ),
+    ]
+    return Pipeline(stages=stages).fit(activity.withColumn("label", F.col("churned").cast("int")))
+
+
+def fit_question_categories(labelled: DataFrame) -> PipelineModel:
+    """Naive Bayes on a question's words and word pairs; the model adds ``predicted``.
+
+    Case and white space don't matter. Without training rows, the prediction is null.
+    """
+    if labelled.isEmpty():
+        return PipelineModel([_adding("string(NULL) AS predicted")])
+    terms = r"""
+        SELECT *, words || zip_with(words, array_prepend(words, '^'),
+                                    (word, before) -> concat_ws(' ', before, word)) AS terms
+        FROM (SELECT *, regexp_extract_all(lower(question), r'[\p{L}\p{N}]+', 0) AS words
+              FROM __THIS__)"""
+    categories = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
+    stages = [
+        SQLTransformer(statement=terms),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**16, binary=True),
+        NaiveBayes(smoothing=0.5),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=categories.labels),
+    ]
+    return Pipeline(stages=stages).fit(categories.transform(labelled))
+
+
+def root_mean_squared_error(estimate: Column, actual: str) -> Column:
+    """Aggregate: the error of an estimate over the rows that have the actual value."""
+    return F.sqrt(F.avg((estimate - F.col(actual)) ** 2))

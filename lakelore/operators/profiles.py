@@ -1,0 +1,101 @@
+"""Statistics and chart data of numeric columns. Nulls, NaN and infinities are left out."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.functions.numbers import finite
+from lakelore.functions.text import two_decimals
+
+BINS = 20
+_FIGURES = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
+
+
+def _statistics(column: str) -> Column:
+    value = finite(F.col(column))
+    return F.struct(
+        F.lit(column).alias("column_name"),
+        F.count(value).alias("value_count"),
+        *[aggregate(value).alias(name) for name, aggregate in _FIGURES.items()],
+    )
+
+
+def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum, one typed row per column."""
+    return df.agg(F.array(*map(_statistics, columns)).alias("rows")).select(F.inline("rows"))
+
+
+def summarize_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row: ``total_records``, and as ``data_summary`` a line of statistics for each column."""
+
+    def line(row: Column) -> Column:
+        figures = [two_decimals(row[name]) for name in _FIGURES]
+        return F.concat_ws(" ", row["column_name"], row["value_count"].cast("string"), *figures)
+
+    return df.agg(
+        F.count("*").alias("total_records"), F.array(*map(_statistics, columns)).alias("rows")
+    ).select("total_records", F.array_join(F.transform("rows", line), "\n").alias("data_summary"))
+
+
+def _extent(column: str) -> Column:
+    return F.struct(F.min(column).alias("low"), F.max(column).alias("high"))
+
+
+def _bin(value: str, extent: str, bins: int) -> Column:
+    low, high = F.col(extent)["low"], F.col(extent)["high"]
+    place = F.floor(bins * (F.col(value) - low) / (high - low)) + 1
+    return F.when(low == high, 1).otherwise(F.least(place, F.lit(bins))).cast("int")
+
+
+def histogram(df: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
+    """The ``count`` in each of a column's equal-width bins, empty ones included.
+
+    The maximum belongs to the last bin, and a constant column to the first.
+    """
+    cells = [
+        F.struct(F.lit(column).alias("column_name"), finite(F.col(column)).alias("value"))
+        for column in columns
+    ]
+    values = df.select(F.inline(F.array(*cells))).dropna()
+    extents = values.groupBy("column_name").agg(_extent("value").alias("extent"))
+    # One extent per column and one count per bin are broadcast, whatever the table's size.
+    counts = (
+        values.join(F.broadcast(extents), "column_name")
+        .groupBy("column_name", _bin("value", "extent", bins).alias("bin"))
+        .count()
+    )
+    low, width = F.col("extent.low"), F.col("extent.high") - F.col("extent.low")
+    return (
+        extents.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+        .join(F.broadcast(counts), ["column_name", "bin"], "left")
+        .select(
+            "column_name",
+            "bin",
+            (low + (F.col("bin") - 1) * width / bins).alias("lower_edge"),
+            (low + F.col("bin") * width / bins).alias("upper_edge"),
+            F.zeroifnull("count").alias("count"),
+        )
+    )
+
+
+def density_grid(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = BINS) -> DataFrame:
+    """The ``count`` in each occupied cell of a grid over two columns: a scatter plot of any size."""
+    cells = [
+        F.struct(
+            F.lit(x).alias("x_column"),
+            F.lit(y).alias("y_column"),
+            finite(F.col(x)).alias("x"),
+            finite(F.col(y)).alias("y"),
+        )
+        for x, y in pairs
+    ]
+    grid = ["x_column", "y_column"]
+    points = df.select(F.inline(F.array(*cells))).dropna()
+    extents = points.groupBy(*grid).agg(_extent("x").alias("xs"), _extent("y").alias("ys"))
+    # One row per grid is broadcast.
+    return (
+        points.join(F.broadcast(extents), grid)
+        .groupBy(*grid, _bin("x", "xs", bins).alias("x_bin"), _bin("y", "ys", bins).alias("y_bin"))
+        .count()
+    )

@@ -1,0 +1,92 @@
+"""Prompt chains: fill a template from a row, then ask a language model."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.functions.templates import render_prompt, render_template
+from lakelore.functions.text import two_decimals
+from lakelore.models import LanguageModel
+from lakelore.operators.calls import Pacing, generate_text
+from lakelore.operators.profiles import summarize_columns
+from lakelore.operators.reports import state_summary
+
+SQL_CHAIN = "sql_draft"
+
+TABLE_TEMPLATE = (
+    "Each line below describes one column of a table with {records} rows: its name, count, mean, "
+    "standard deviation, minimum and maximum.\n\n{data_summary}\n\n"
+    "Give three business insights that these figures support."
+)
+STATE_TEMPLATE = (
+    "State {state} had {transactions} transactions, revenue of {revenue} and a mean satisfaction "
+    "of {satisfaction}. Its most frequent product is {product} and its busiest channel is "
+    "{channel}.\n\nGive three insights for the manager of this state."
+)
+
+
+def with_default_options(requests: DataFrame, **defaults: float) -> DataFrame:
+    """Fill in the ``model_options`` that a request leaves open."""
+    options = [
+        F.coalesce(F.col("model_options")[name], F.lit(defaults.get(name))).alias(name)
+        for name in requests.schema["model_options"].dataType.names
+    ]
+    return requests.withColumn("model_options", F.struct(*options))
+
+
+def render_requests(requests: DataFrame) -> DataFrame:
+    """One row per ``request_id``, with its ``prompt`` or the ``error`` that prevented one."""
+    error = F.when(F.isnull("template"), "no_template").when(F.isnull("prompt"), "missing_value")
+    return (
+        requests.dropDuplicates(["request_id"])
+        .withColumn("prompt", render_template(F.col("template"), F.col("input_values")))
+        .withColumn("error", error)
+    )
+
+
+def run_chains(requests: DataFrame, model: LanguageModel, pacing: Pacing | None = None) -> DataFrame:
+    """Render each request and send it with its own model name and options.
+
+    Exactly one of ``response`` and ``error`` is set. A request that can't be rendered isn't sent.
+    """
+    rendered = render_requests(requests).fillna({"model_name": model.name})
+    replies = generate_text(
+        rendered, "prompt", model, F.col("model_name"), F.col("model_options"), pacing
+    )
+    return replies.withColumn("error", F.coalesce("error", "generation_call.error"))
+
+
+def generate_sql(requests: DataFrame, model: LanguageModel) -> DataFrame:
+    """The statement that the model drafts for each table and requirement. It is never run."""
+    return run_chains(requests.where(F.col("chain_name") == SQL_CHAIN), model).select(
+        "request_id",
+        F.try_element_at("input_values", F.lit("table")).alias("table_name"),
+        F.try_element_at("input_values", F.lit("requirement")).alias("requirement"),
+        "prompt",
+        F.col("response").alias("sql_text"),
+        "error",
+    )
+
+
+def table_insights(df: DataFrame, columns: Sequence[str], model: LanguageModel) -> DataFrame:
+    """One row: a table's statistics as text, the prompt that holds them, and the model's reply."""
+    prompt = render_prompt(
+        TABLE_TEMPLATE, records=F.col("total_records"), data_summary=F.col("data_summary")
+    )
+    return generate_text(summarize_columns(df, columns).withColumn("prompt", prompt), "prompt", model)
+
+
+def state_insights(enriched: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per state: its sales summary, the prompt that holds it, and the model's reply."""
+    unknown = F.lit("unknown")
+    prompt = render_prompt(
+        STATE_TEMPLATE,
+        state=F.coalesce("state", unknown),
+        transactions=F.col("transactions"),
+        revenue=two_decimals("revenue"),
+        satisfaction=two_decimals("avg_satisfaction"),
+        product=F.coalesce("top_product", unknown),
+        channel=F.coalesce("top_channel", unknown),
+    )
+    return generate_text(state_summary(enriched).withColumn("prompt", prompt), "prompt", model)

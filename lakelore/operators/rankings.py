@@ -1,0 +1,87 @@
+"""Rankings and running totals within states, none of which sorts a whole state in one task."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lakelore.execution import materialize
+from lakelore.operators.ordering import join_groups, running_totals, top_per_group
+from lakelore.operators.transactions import HIGH_VALUE, exact_amount, high_value
+
+
+def largest_purchases(enriched: DataFrame, n: int = 3, rank: str = "rank") -> DataFrame:
+    """The ``n`` largest purchases of each state, ranked; equal amounts are ordered by their ids."""
+    tie_breaks = ("transaction_id", "customer_id", "customer_satisfaction")
+    order = [F.desc("total_amount"), *map(F.asc_nulls_last, tie_breaks)]
+    return top_per_group(enriched, ["state"], order, n, rank)
+
+
+def top_customers_per_state(enriched: DataFrame, n: int = 3) -> DataFrame:
+    """The customers behind each state's largest single purchases; one may appear several times."""
+    rank = "customer_rank_in_state"
+    return (
+        largest_purchases(enriched, n, rank)
+        .select("state", "customer_id", "total_amount", rank, "customer_satisfaction")
+        .orderBy(F.asc_nulls_last("state"), rank)
+    )
+
+
+def top_spenders_per_state(enriched: DataFrame, n: int = 3) -> DataFrame:
+    """The customers with the highest total spending in each state, to the cent."""
+    spending = (
+        enriched.where(F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull())
+        .groupBy("state", "customer_id")
+        .agg(F.count("*").alias("transactions"), exact_amount().rounded_sum(2).alias("revenue"))
+    )
+    ranked = top_per_group(spending, ["state"], [F.desc("revenue"), "customer_id"], n)
+    return ranked.select("state", "rank", "customer_id", "transactions", "revenue")
+
+
+def cumulative_revenue(enriched: DataFrame) -> DataFrame:
+    """Each state's running revenue, purchase by purchase in date order."""
+    order = ["date", "transaction_id", "customer_id", "total_amount"]
+    return running_totals(
+        enriched.select("state", *order),
+        ["state"],
+        [*map(F.col, order)],
+        {"position": F.lit(1), "cumulative_revenue": F.col("total_amount")},
+    ).select("state", "position", *order, "cumulative_revenue")
+
+
+def _state_averages(purchases: DataFrame) -> DataFrame:
+    return purchases.groupBy("state").agg(exact_amount().rounded_mean(2).alias("state_avg_amount"))
+
+
+def ranked_purchases(
+    enriched: DataFrame, threshold: float = HIGH_VALUE, limit: int = 15
+) -> DataFrame:
+    """The first lines of the state-by-state ranking of high-value purchases.
+
+    Everything that outranks one of these lines is among them, so they are picked first and only
+    they are ranked. The averages still cover every high-value purchase of the state.
+    """
+    purchases = high_value(enriched, threshold)
+    order = [F.asc_nulls_last("state"), F.desc("total_amount"), F.asc_nulls_last("product")]
+    rank = F.rank().over(Window.partitionBy("state").orderBy(F.desc("total_amount")))
+    lines = (
+        purchases.select("state", "product", "total_amount")
+        .orderBy(*order)
+        .limit(limit)
+        .withColumn("rank_in_state", rank.cast("long"))
+    )
+    return join_groups(lines, _state_averages(purchases), ["state"]).orderBy(*order).limit(limit)
+
+
+def ranked_purchases_all(enriched: DataFrame, threshold: float = HIGH_VALUE) -> DataFrame:
+    """Every high-value purchase with its rank in its state, ties sharing one, and the average.
+
+    Only the distinct amounts of a state are put in order. The purchases then look their rank up.
+    """
+    purchases = high_value(enriched, threshold)
+    key = ["state", "total_amount"]
+    amounts = materialize(purchases.groupBy(*key).agg(F.count("*").alias("tied")))
+    ranks = running_totals(
+        amounts, ["state"], [-F.col("total_amount")], {"at_least": F.col("tied")}
+    ).select(*key, (F.col("at_least") - F.col("tied") + 1).alias("rank_in_state"))
+    standings = join_groups(ranks, _state_averages(purchases), ["state"])
+    lines = purchases.select("state", "product", "transaction_id", "total_amount")
+    return join_groups(lines, standings, key)

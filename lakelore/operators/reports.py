@@ -1,0 +1,201 @@
+"""Grouped sales reports over enriched transactions.
+
+Every row counts, repeats included. Labels compare exactly and null is a group. Sums and means skip
+nulls. Each report aggregates within tasks first, so a dominant label costs no more than another.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.functions.numbers import finite
+from lakelore.operators.transactions import customer_code, exact_amount, exact_satisfaction
+
+Report = Callable[[DataFrame], DataFrame]
+
+
+def row_count(name: str = "transactions") -> Column:
+    """Aggregate: the number of rows."""
+    return F.count("*").alias(name)
+
+
+def revenue(name: str = "revenue") -> Column:
+    """Aggregate: the unrounded sum of the amounts."""
+    return F.sum("total_amount").alias(name)
+
+
+def satisfaction(name: str = "satisfaction") -> Column:
+    """Aggregate: the unrounded mean satisfaction."""
+    return F.avg("customer_satisfaction").alias(name)
+
+
+def record_count(df: DataFrame) -> DataFrame:
+    """One row with ``total_records``."""
+    return df.agg(row_count("total_records"))
+
+
+def customer_segments(enriched: DataFrame) -> DataFrame:
+    """Revenue and satisfaction by age group and premium status, highest revenue first."""
+    return (
+        enriched.groupBy("age_group", "is_premium")
+        .agg(
+            row_count("transaction_count"),
+            F.avg("total_amount").alias("avg_transaction"),
+            revenue("total_revenue"),
+            satisfaction("avg_satisfaction"),
+        )
+        .orderBy(F.desc("total_revenue"))
+    )
+
+
+def product_performance(enriched: DataFrame) -> DataFrame:
+    """Sales, units, discount and satisfaction by product and category, highest revenue first."""
+    return (
+        enriched.groupBy("product", "category")
+        .agg(
+            row_count("sales_count"),
+            revenue(),
+            satisfaction(),
+            F.sum("quantity").alias("units_sold"),
+            F.avg("discount").alias("avg_discount"),
+        )
+        .withColumn("revenue_per_unit", F.try_divide("revenue", "units_sold"))
+        .orderBy(F.desc("revenue"))
+    )
+
+
+def geographic_revenue(enriched: DataFrame) -> DataFrame:
+    """Revenue and the exact number of customers by state and city, highest revenue first."""
+    return (
+        enriched.groupBy("state", "city")
+        .agg(
+            row_count(),
+            revenue(),
+            F.count_distinct("customer_id").alias("unique_customers"),
+            satisfaction("avg_satisfaction"),
+        )
+        .withColumn("revenue_per_customer", F.try_divide("revenue", "unique_customers"))
+        .orderBy(F.desc("revenue"))
+    )
+
+
+def time_trends(enriched: DataFrame) -> DataFrame:
+    """Revenue and satisfaction month by month, undated rows first."""
+    return (
+        enriched.groupBy("year", "quarter", "month")
+        .agg(
+            row_count(),
+            revenue(),
+            F.avg("total_amount").alias("avg_transaction_value"),
+            satisfaction(),
+        )
+        .orderBy("year", "month")
+    )
+
+
+def channel_performance(enriched: DataFrame) -> DataFrame:
+    """Revenue, satisfaction and discount by channel and payment method, highest revenue first."""
+    return (
+        enriched.groupBy("channel", "payment_method")
+        .agg(row_count(), revenue(), satisfaction(), F.avg("discount").alias("avg_discount"))
+        .orderBy(F.desc("revenue"))
+    )
+
+
+def daily_revenue(enriched: DataFrame) -> DataFrame:
+    """Revenue and satisfaction per day and channel. Works on a stream as well."""
+    return enriched.groupBy("date", "channel").agg(row_count(), revenue(), satisfaction())
+
+
+def top_states(enriched: DataFrame, limit: int = 10) -> DataFrame:
+    """The states with the highest revenue, to the cent."""
+    amount = exact_amount()
+    return (
+        enriched.groupBy("state")
+        .agg(
+            row_count(),
+            amount.rounded_sum(2).alias("total_revenue"),
+            amount.rounded_mean(2).alias("avg_transaction"),
+        )
+        .orderBy(F.desc("total_revenue"), F.asc_nulls_last("state"))
+        .limit(limit)
+    )
+
+
+def top_products(enriched: DataFrame, limit: int = 8) -> DataFrame:
+    """The product and category pairs with the highest revenue, to the cent."""
+    return (
+        enriched.groupBy("product", "category")
+        .agg(
+            row_count("sales_count"),
+            exact_amount().rounded_sum(2).alias("revenue"),
+            exact_satisfaction().rounded_mean(1).alias("avg_satisfaction"),
+        )
+        .orderBy(F.desc("revenue"), F.asc_nulls_last("product"), F.asc_nulls_last("category"))
+        .limit(limit)
+    )
+
+
+def recent_months(enriched: DataFrame, limit: int = 6) -> DataFrame:
+    """Revenue and satisfaction of the latest months, latest first; undated rows come last."""
+    return (
+        enriched.groupBy("year", "month")
+        .agg(
+            F.monthname(F.make_date("year", "month", F.lit(1))).alias("month_name"),
+            row_count(),
+            exact_amount().rounded_sum(2).alias("revenue"),
+            exact_satisfaction().rounded_mean(1).alias("satisfaction"),
+        )
+        .orderBy(F.desc("year"), F.desc("month"))
+        .limit(limit)
+    )
+
+
+def state_summary(enriched: DataFrame) -> DataFrame:
+    """Each state's totals with its most frequent product and channel, from a single scan."""
+    state, product, channel = F.col("state"), F.col("product"), F.col("channel")
+    counts = enriched.groupingSets([[state, product], [state, channel]], state, product, channel).agg(
+        (F.grouping(product) == 1).alias("per_channel"),
+        row_count(),
+        revenue(),
+        F.sum("customer_satisfaction").alias("score_total"),
+        F.count("customer_satisfaction").alias("scores"),
+    )
+
+    def total(measure: str) -> Column:
+        return F.sum(F.when(F.col("per_channel"), F.col(measure)))
+
+    def most_frequent(label: Column) -> Column:
+        standing = F.struct(-F.col("transactions"), label.alias("label"))
+        return F.min(F.when(label.isNotNull(), standing))["label"]
+
+    return counts.groupBy("state").agg(
+        total("transactions").alias("transactions"),
+        total("revenue").alias("revenue"),
+        F.try_divide(total("score_total"), total("scores")).alias("avg_satisfaction"),
+        most_frequent(product).alias("top_product"),
+        most_frequent(channel).alias("top_channel"),
+    )
+
+
+def customer_value_profile(profiles: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Each profile beside its spending. Purchases are summed first, so the join is one to one."""
+    spending = enriched.groupBy(F.col("customer_id").alias("code")).agg(
+        row_count(),
+        revenue(),
+        satisfaction("avg_satisfaction"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+    coded = profiles.withColumn("code", customer_code(F.col("customer_id")))
+    return coded.join(spending, "code", "left").select(
+        "customer_id",
+        "age",
+        finite(F.col("income")).alias("income"),
+        F.zeroifnull("transactions").alias("transactions"),
+        "revenue",
+        "avg_satisfaction",
+        "first_date",
+        "last_date",
+    )

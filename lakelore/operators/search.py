@@ -1,0 +1,214 @@
+"""Exact nearest-neighbour search by cosine similarity, for many queries over many collections.
+
+Each collection's queries and points are hashed into blocks of bounded size. A *tile*, one block of
+each, is scored in one task by matrix products and gives back only its best points per query. So no
+pair is ever a row, no vector is broadcast, and a large collection is spread over the cluster.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lakelore.execution import lookup_table
+from lakelore.operators.arrays import squared_norms, to_matrix
+
+TOP_K = 4
+SCORE_STEPS = 1e6
+
+_SCORES_AT_ONCE = 2**17
+_TILE = ("_query_block", "_point_block")
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """About how many queries and points one task compares at a time."""
+
+    queries: int = 2048
+    points: int = 8192
+
+
+DEFAULT_TILING = Tiling()
+
+
+def _comparable(vectors: pa.ChunkedArray, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers and values of the vectors that are complete, finite and not zero."""
+    rows = np.flatnonzero(pc.list_value_length(vectors).fill_null(-1).to_numpy() == dimension)
+    if not dimension or not len(rows):
+        return rows[:0], np.empty((0, dimension))
+    matrix = to_matrix(vectors.take(rows))
+    norms = squared_norms(matrix)
+    usable = np.isfinite(norms) & (norms > 0)
+    return rows[usable], matrix[usable]
+
+
+def best_matches(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the places and rounded scores of its ``k`` best points; ties go to the earlier."""
+    count = len(points)
+    point_norms, tie_break = squared_norms(points), np.arange(count - 1.0, -1, -1)
+    best = np.empty((len(queries), k))
+    step = max(_SCORES_AT_ONCE // count, 16)
+    for start in range(0, len(queries), step):
+        some = queries[start : start + step]
+        scores = some @ points.T
+        scores *= SCORE_STEPS
+        scores /= np.sqrt(np.outer(squared_norms(some), point_norms))
+        # The rounded score and the place share one whole number, so one selection settles ties too.
+        standings = np.trunc(scores + np.copysign(0.5, scores)) * count + tie_break
+        standings.partition(count - k)
+        best[start : start + step] = standings[:, count - k :]
+    steps, reversed_places = np.divmod(np.sort(best)[:, ::-1].astype(np.int64), count)
+    return count - 1 - reversed_places, steps / SCORE_STEPS
+
+
+def _tile_hits(queries: pa.Table, points: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The query row, point row and score of each of a tile's hits."""
+    dimension = pc.max(pc.list_value_length(points["vector"])).as_py() or 0
+    query_rows, query_matrix = _comparable(queries["vector"], dimension)
+    point_rows, point_matrix = _comparable(points["vector"], dimension)
+    wanted = np.minimum(queries["_k"].to_numpy()[query_rows], len(point_rows))
+    k = wanted.max(initial=0)
+    if not k:
+        return query_rows[:0], point_rows[:0], np.empty(0)
+    places, scores = best_matches(query_matrix, point_matrix, k)
+    kept = np.arange(k) < wanted[:, None]
+    return query_rows[kept.nonzero()[0]], point_rows[places[kept]], scores[kept]
+
+
+def _block_counts(
+    queries: DataFrame, points: DataFrame, within: list[str], tiling: Tiling
+) -> DataFrame:
+    """Into how many blocks the queries and the points of each searched group are cut."""
+
+    def blocks(side: Column, rows: int) -> Column:
+        return F.ceil(F.count_if(side) / rows).cast("int")
+
+    is_query = F.col("is_query")
+    return lookup_table(
+        queries.select(*within, F.lit(True).alias("is_query"))
+        .union(points.select(*within, F.lit(False)))
+        .groupBy(*within)
+        .agg(
+            blocks(is_query, tiling.queries).alias("_query_blocks"),
+            F.greatest(blocks(~is_query, tiling.points), F.lit(1)).alias("_point_blocks"),
+        )
+        .where(F.col("_query_blocks") > 0)
+    )
+
+
+def _in_tiles(rows: DataFrame, key: Sequence[str], own: str, other: str) -> DataFrame:
+    """Put each row into one block of its own side, and repeat it for every block of the other."""
+    return (
+        rows.withColumn(own, F.pmod(F.xxhash64(*key), F.col(f"{own}s")).cast("int"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        .drop(f"{own}s", f"{other}s")
+    )
+
+
+def nearest(
+    queries: DataFrame,
+    points: DataFrame,
+    query_key: Sequence[str],
+    point_key: Sequence[str],
+    k: int | Column = TOP_K,
+    within: Sequence[str] = ("collection_name",),
+    keep_unmatched: bool = False,
+    keep_vector: bool = False,
+    tiling: Tiling = DEFAULT_TILING,
+) -> DataFrame:
+    """For each query, the ``k`` most similar of the points that share its ``within`` columns.
+
+    Both sides have a ``vector``; their other columns must differ in name and are carried to the
+    hits, which also get a ``score`` (rounded to 6 places) and a ``rank`` from 1. Ties go to the
+    smaller ``point_key``. Several query rows with one ``query_key`` share one ranking.
+
+    Vectors that are null, zero, not finite or not of the points' length neither find nor are
+    found. With ``keep_unmatched`` a query without hits keeps one row, of rank 0; with
+    ``keep_vector`` the hits hold the query's vector.
+    """
+    within, tile = list(within), [*within, *_TILE]
+    counts = _block_counts(queries, points, within, tiling)
+    queries = queries.withColumn("_k", F.lit(k))
+    query_columns = [name for name in queries.columns if keep_vector or name != "vector"]
+    point_columns = [name for name in points.columns if name not in ("vector", *within)]
+    fields = [queries.schema[name] for name in query_columns]
+    fields += [points.schema[name] for name in point_columns]
+    schema = StructType(fields).add("score", "double").toNullable()
+    point_order = [(name, "ascending") for name in point_key]
+
+    def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
+        held = held.sort_by(point_order)
+        query_rows, point_rows, scores = _tile_hits(asked, held)
+        hits = held.select(point_columns).take(point_rows).append_column("score", pa.array(scores))
+        if keep_unmatched:
+            unmatched = np.flatnonzero(np.bincount(query_rows, minlength=len(asked)) == 0)
+            query_rows = np.concatenate([query_rows, unmatched])
+            hits = pa.concat_tables([hits, hits.take(pa.nulls(len(unmatched), pa.int64()))])
+        askers = asked.select(query_columns).take(query_rows)
+        return pa.table([*askers.columns, *hits.columns], names=schema.names)
+
+    asked = _in_tiles(queries.join(counts, within), query_key, *_TILE)
+    held = _in_tiles(points.join(counts, within), point_key, *reversed(_TILE))
+    found = asked.groupBy(*tile).cogroup(held.groupBy(*tile)).applyInArrow(search_tile, schema)
+
+    rank, is_hit = F.col("rank"), F.col("score").isNotNull()
+    standing = Window.partitionBy(*query_key).orderBy(F.desc("score"), *point_key)
+    return (
+        found.withColumn("rank", F.row_number().over(standing))
+        .where((rank == 1) | (is_hit & (rank <= F.col("_k"))))
+        .withColumn("rank", F.when(is_hit, rank).otherwise(0))
+        .drop("_k")
+    )
+
+
+def in_rank_order(value: Column) -> Column:
+    """Aggregate: a query's hits as an array of ``value``, best first; empty without hits."""
+    hit = F.when(F.col("rank") > 0, F.struct("rank", value.alias("value")))
+    return F.array_sort(F.collect_list(hit), lambda one, other: one["rank"] - other["rank"])["value"]
+
+
+def as_queries(requests: DataFrame) -> DataFrame:
+    """Search requests in the shape that :func:`nearest` takes, each with its ``top_k`` filled in."""
+    return requests.select(
+        "search_id",
+        "collection_name",
+        F.col("query_vector").alias("vector"),
+        F.coalesce("top_k", F.lit(TOP_K)).alias("top_k"),
+    )
+
+
+def similarity_search(
+    requests: DataFrame, points: DataFrame, tiling: Tiling = DEFAULT_TILING
+) -> DataFrame:
+    """The ``top_k`` most similar points of each request's collection, with no score threshold."""
+    candidates = points.select("collection_name", "point_id", "vector")
+    hits = nearest(
+        as_queries(requests), candidates, ["search_id"], ["point_id"], F.col("top_k"), tiling=tiling
+    )
+    return hits.select("search_id", "rank", "point_id", "score")
+
+
+def build_context(requests: DataFrame, points: DataFrame, separator: str = "\n") -> DataFrame:
+    """For every request, its hits' texts joined best first. Hits without text only count."""
+    candidates = points.select("collection_name", "point_id", "vector", "text")
+    hits = nearest(
+        as_queries(requests),
+        candidates,
+        ["search_id"],
+        ["point_id"],
+        F.col("top_k"),
+        keep_unmatched=True,
+    )
+    return (
+        hits.groupBy("search_id")
+        .agg(
+            F.max("rank").alias("hit_count"),
+            F.array_join(in_rank_order(F.col("text")), separator).alias("context"),
+        )
+        .withColumn("context_length", F.length("context"))
+    )

@@ -1,0 +1,58 @@
+"""Topics of vector collections and segments of customers, both by k-means."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.execution import lookup_table, materialize
+from lakelore.functions.numbers import finite
+from lakelore.operators.kmeans import GroupedKMeans
+from lakelore.operators.points import searchable
+from lakelore.operators.profiles import describe_columns
+
+
+class Topics(NamedTuple):
+    """Each collection's cluster ``centres``, and the cluster and distance of its ``members``."""
+
+    centres: DataFrame
+    members: DataFrame
+
+
+class Segments(NamedTuple):
+    """The columns' ``scaling``, the ``centres`` on that scale, and the segments' ``members``."""
+
+    scaling: DataFrame
+    centres: DataFrame
+    members: DataFrame
+
+
+def collection_topics(points: DataFrame, k: int = 8, seed: int = 42) -> Topics:
+    """Cluster each collection's non-zero points by direction into at most ``k`` topics."""
+    rows = materialize(searchable(points).toDF("group", "id", "vector"))
+    fitted = GroupedKMeans(k, seed, unit_length=True).fit(rows)
+    names = {"group": "collection_name", "id": "point_id"}
+    return Topics(*(table.withColumnsRenamed(names) for table in fitted))
+
+
+def segment_customers(
+    profiles: DataFrame, columns: Sequence[str], k: int = 5, seed: int = 42
+) -> Segments:
+    """Cluster the customers who have all the columns, standardised so that none dominates."""
+    complete = profiles.select(
+        "customer_id", *[finite(F.col(column)).alias(column) for column in columns]
+    ).dropna()
+    scaling = lookup_table(describe_columns(complete, columns))
+    standardised = [
+        (F.col(row.column_name) - row.mean) / row.stddev if row.min != row.max else F.lit(0.0)
+        for row in scaling.collect()
+    ]
+    rows = complete.select(F.lit("customers"), "customer_id", F.array(*standardised))
+    centres, members = GroupedKMeans(k, seed, restarts=8).fit(rows.toDF("group", "id", "vector"))
+    names = {"id": "customer_id", "cluster": "segment"}
+    return Segments(
+        scaling.select("column_name", "mean", "stddev"),
+        centres.drop("group").withColumnsRenamed(names),
+        members.drop("group").withColumnsRenamed(names),
+    )

@@ -1,0 +1,150 @@
+"""Recording model and store calls as trace spans, in the layout that the trace reports read."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakelore.models import Embedder, LanguageModel
+from lakelore.sources.layers import LayeredTable, newest_wins
+from lakelore.sources.tables import SCHEMAS
+
+PROJECT = "lakelore"
+
+
+@dataclass(frozen=True)
+class Span:
+    """A span to record for each row of a result. ``call`` is null where the call wasn't made."""
+
+    name: str
+    kind: str
+    call: Column
+    parent: str | None = None
+    attributes: Mapping[str, Column] = field(default_factory=dict)
+
+
+def moment() -> Column:
+    """The present, in UTC, for timing a step that runs as a whole Spark job."""
+    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
+def call_between(start: Column, end: Column, error: Column | None = None) -> Column:
+    """The record of a call that wasn't timed inside a task."""
+    failure = F.lit(error).cast("string").alias("error")
+    return F.struct(failure, start.alias("start_time"), end.alias("end_time"))
+
+
+def to_spans(results: DataFrame, job: str, item: Column, *spans: Span) -> DataFrame:
+    """One trace for each ``item`` of a job, made of the given spans."""
+
+    def described(span: Span) -> Column:
+        attributes = {
+            "job.name": F.lit(job),
+            "job.item": item,
+            "parent.name": F.lit(span.parent),
+            "error": span.call["error"],
+            **span.attributes,
+        }
+        values = F.array(*[value.cast("string") for value in attributes.values()])
+        return F.struct(
+            F.concat_ws("/", F.lit(job), item).alias("trace"),
+            F.lit(span.name).alias("span_name"),
+            F.lit(span.parent).cast("string").alias("parent_name"),
+            F.lit(span.kind).alias("span_kind"),
+            span.call.alias("call"),
+            F.map_from_arrays(F.lit(list(attributes)), values).alias("attributes"),
+        )
+
+    return results.select(F.inline(F.array(*map(described, spans)))).where(F.isnotnull("call"))
+
+
+class TraceLog:
+    """A table of spans. Ids follow from project, job and item, so a retry replaces its span."""
+
+    def __init__(self, spark: SparkSession, path: str, project: str = PROJECT):
+        self.project = project
+        self.table = LayeredTable(
+            spark, path, SCHEMAS["trace_spans"], newest_wins("trace_id", "span_id")
+        )
+
+    def record(self, *spans: DataFrame) -> None:
+        """Append the results of :func:`to_spans` under this log's project."""
+
+        def identifier(name: Column) -> Column:
+            return F.md5(F.concat(F.lit(f"{self.project}/"), "trace", F.lit("/"), name))
+
+        self.table.append(
+            reduce(DataFrame.union, spans).withColumns(
+                {
+                    "trace_id": identifier(F.lit("")),
+                    "span_id": identifier(F.col("span_name")),
+                    "parent_id": identifier(F.col("parent_name")),
+                    "project_name": F.lit(self.project),
+                    "start_time": F.col("call.start_time"),
+                    "end_time": F.col("call.end_time"),
+                    "status_code": F.nvl2("call.error", F.lit("ERROR"), F.lit("OK")),
+                }
+            )
+        )
+
+
+def generation_span(model_name: Column, parent: str | None = None) -> Span:
+    """The span of a row's ``generation_call``."""
+    return Span("llm", "LLM", F.col("generation_call"), parent, {"llm.model": model_name})
+
+
+def embedding_span(embedder: Embedder, parent: str | None = None) -> Span:
+    """The span of a row's ``embedding_call``."""
+    call = F.col("embedding_call")
+    attributes = {
+        "embedding.model": F.lit(embedder.name),
+        "embedding.dimension": F.lit(embedder.dimension),
+        "embedding.success": call["error"].isNull(),
+    }
+    return Span("embedding", "EMBEDDING", call, parent, attributes)
+
+
+def store_span(name: str, call: Column, **details: Column) -> Span:
+    """The span of a call to a row's collection."""
+    attributes = {
+        "collection": F.col("collection_name"),
+        "dimension": F.col("dimension"),
+        "success": call["error"].isNull(),
+        **details,
+    }
+    named = {f"vector_store.{key}": value for key, value in attributes.items()}
+    return Span(name, "STORE", call, attributes=named)
+
+
+def chain_spans(completions: DataFrame) -> DataFrame:
+    """Per prompt request: a ``chain`` span and, if the model was called, an ``llm`` span in it."""
+    model_name, now = F.col("model_name"), moment()
+    call = F.coalesce("generation_call", call_between(now, now, F.col("error")))
+    attributes = {"llm.model": model_name, "chain.name": F.col("chain_name")}
+    chain = Span("chain", "CHAIN", call, attributes=attributes)
+    model_call = generation_span(model_name, chain.name)
+    return to_spans(completions, "generate", F.col("request_id"), chain, model_call)
+
+
+def answer_spans(answers: DataFrame, embedder: Embedder, model: LanguageModel) -> DataFrame:
+    """Per question: an ``answer`` span with spans for embedding, retrieval and generation in it.
+
+    Retrieval is a shuffle shared by all questions, so its span is the time between the two calls.
+    """
+    embedded = F.col("embedding_call.end_time")
+    retrieved = F.coalesce("generation_call.start_time", embedded)
+    ended = F.coalesce("generation_call.end_time", embedded)
+    whole = call_between(F.col("embedding_call.start_time"), ended, F.col("error"))
+    found = {"vector_store.collection": F.col("collection_name"), "retrieval.hits": F.size("hits")}
+    return to_spans(
+        answers,
+        "answer",
+        F.col("question_id"),
+        Span("answer", "CHAIN", whole),
+        embedding_span(embedder, "answer"),
+        Span("retrieval", "RETRIEVER", call_between(embedded, retrieved), "answer", found),
+        generation_span(F.lit(model.name), "answer"),
+    )

@@ -1,0 +1,63 @@
+"""Synthetic tables of any size. The same size and seed give the same rows on any cluster."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lakelore.execution import lookup_table
+from lakelore.functions.draws import Draws
+from lakelore.operators.features import index_categories
+from lakelore.operators.transactions import customer_code
+from lakelore.sources.tables import TRANSACTION_SCHEMA
+
+SEED = 42
+LABEL_COLUMNS = ("product", "category", "city", "state", "payment_method", "age_group", "channel")
+
+
+def generate_customers(spark: SparkSession, n: int = 1000, seed: int = SEED) -> DataFrame:
+    """Customers 1 to ``n`` with independent age, income, purchases and satisfaction."""
+    draws = Draws(F.col("id"), seed)
+    return spark.range(1, n + 1).select(
+        F.col("id").alias("customer_id"),
+        draws.integer("age", 18, 79).alias("age"),
+        draws.normal("income", 50_000, 15_000).alias("income"),
+        draws.poisson("purchases", 5).alias("purchases"),
+        draws.uniform("satisfaction_score", 1, 10).alias("satisfaction_score"),
+    )
+
+
+def generate_transactions(
+    examples: DataFrame, as_of: datetime, n: int = 50_000, seed: int = SEED
+) -> DataFrame:
+    """``n`` purchases of the year up to ``as_of``, each by a customer of its own.
+
+    All columns are independent and uniform. Labels are drawn from the distinct values of the same
+    column of ``examples``.
+    """
+    draws = Draws(F.col("id"), seed)
+    day = F.date_sub(F.lit(as_of.date()), draws.integer("timestamp", 0, 365).cast("int"))
+    receipt = draws.integer("transaction_id", 100_000, 999_999)
+    rows = examples.sparkSession.range(n).withColumns(
+        {
+            "customer_id": customer_code(F.col("id")),
+            "transaction_id": F.concat(F.lit("TXN_"), receipt.cast("string")),
+            "price": F.rint(draws.uniform("price", 29.99, 2999.99) * 100) / 100,
+            "quantity": draws.integer("quantity", 1, 5).cast("int"),
+            "discount": F.rint(draws.uniform("discount", 0, 0.3) * 100) / 100,
+            "timestamp": F.concat(day.cast("string"), F.lit(f"T{as_of.time().isoformat()}")),
+            "customer_satisfaction": F.rint(draws.uniform("satisfaction", 1, 5) * 10) / 10,
+            "is_premium": draws.uniform("is_premium") < 0.5,
+        }
+    )
+
+    labels = lookup_table(index_categories(examples, LABEL_COLUMNS))
+    choices = dict(labels.groupBy("column_name").count().collect())
+    for column in LABEL_COLUMNS:
+        options = labels.where(F.col("column_name") == column).select(
+            F.col("label_index").cast("long").alias("choice"), F.col("label").alias(column)
+        )
+        choice = draws.integer(column, 0, choices.get(column, 1) - 1)
+        rows = rows.withColumn("choice", choice).join(options, "choice", "left")
+    return rows.select(StructType.fromDDL(TRANSACTION_SCHEMA).names)

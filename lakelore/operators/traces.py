@@ -1,0 +1,219 @@
+"""Reports over exported trace spans. A span that was delivered twice counts once.
+
+Spans are cut down to the few values that a report needs before repeats are removed, so attribute
+maps and reply bodies stay out of the shuffle.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.execution import materialize
+from lakelore.functions import strict_json
+from lakelore.functions.times import hour_start, milliseconds_between
+from lakelore.models.served import BAD_REPLY, CONNECTION_ERROR, STATUS_ERROR
+from lakelore.operators.estimates import quantile_estimates
+from lakelore.operators.ordering import join_groups, running_totals
+
+SPAN_KEY = ["trace_id", "span_id"]
+
+
+def attribute(name: str) -> Column:
+    """One of a span's attributes; null if it is absent."""
+    return F.try_element_at("attributes", F.lit(name))
+
+
+def distinct_spans(spans: DataFrame, *columns: Column | str) -> DataFrame:
+    """The key and the given columns of each span, once."""
+    return spans.select(*SPAN_KEY, *columns).distinct()
+
+
+def _duration() -> Column:
+    return milliseconds_between(F.col("start_time"), F.col("end_time")).alias("duration")
+
+
+def _failed() -> Column:
+    return F.col("status_code").eqNullSafe("ERROR").alias("failed")
+
+
+def _day() -> Column:
+    return F.col("start_time").cast("date").alias("day")
+
+
+def _is_generation() -> Column:
+    return F.col("span_kind") == "LLM"
+
+
+def model_replies(spans: DataFrame) -> DataFrame:
+    """The ``response`` in each language-model call's raw reply, or the ``error`` that left none."""
+    status, body = attribute("http.status"), attribute("http.body")
+    given = strict_json.probed(strict_json.probe_fields(body, ["response"]), "response")
+    text = strict_json.decode(body, "response string")["response"]
+    calls = distinct_spans(
+        spans.where(_is_generation()),
+        attribute("llm.model").alias("model_name"),
+        F.when((status == "200") & strict_json.is_string(given), text).alias("response"),
+        status.alias("status"),
+    )
+    error = (
+        F.when(F.col("status").isNull(), CONNECTION_ERROR)
+        .when(F.col("status") != "200", F.concat(F.lit(STATUS_ERROR), "status"))
+        .when(F.col("response").isNull(), BAD_REPLY)
+    )
+    return calls.withColumn("error", error).drop("status")
+
+
+def latency_report(spans: DataFrame) -> DataFrame:
+    """Calls, errors and exact latency percentiles per project and operation.
+
+    ``percentile`` would hold all of an operation's durations in one task. Here they are counted by
+    value, and a percentile is the first value at which the running count reaches its share.
+    """
+    operation = ["project_name", "span_kind", "span_name"]
+    duration, count = F.col("duration"), F.col("count")
+    counts = materialize(
+        distinct_spans(spans, *operation, _duration(), _failed())
+        .groupBy(*operation, duration)
+        .agg(F.count("*").alias("count"), F.count_if("failed").alias("errors"))
+    )
+    totals = counts.groupBy(*operation).agg(
+        F.sum(count).alias("spans"),
+        F.sum("errors").alias("errors"),
+        F.sum(F.nvl2(duration, count, F.lit(0))).alias("timed_spans"),
+        F.sum(duration * count).alias("total_ms"),
+    )
+    reached = running_totals(
+        counts.drop("errors"), operation, [duration], {"reached": F.when(duration.isNotNull(), count)}
+    )
+
+    def percentile(percent: int) -> Column:
+        enough = F.col("reached") * 100 >= F.col("timed_spans") * percent
+        return F.min(F.when(enough, duration)).alias(f"p{percent}_ms")
+
+    return (
+        join_groups(reached, totals, operation)
+        .groupBy(*operation, "spans", "errors", "timed_spans")
+        .agg(
+            F.try_divide(F.max("total_ms"), "timed_spans").alias("mean_ms"),
+            percentile(50),
+            percentile(95),
+            F.max(duration).alias("max_ms"),
+        )
+    )
+
+
+def approx_latency_percentiles(spans: DataFrame) -> DataFrame:
+    """Estimated daily latency percentiles of each language and embedding model."""
+    model = F.when(_is_generation(), attribute("llm.model")).otherwise(attribute("embedding.model"))
+    timed = spans.where(F.col("span_kind").isin("LLM", "EMBEDDING") & _duration().isNotNull())
+    return (
+        distinct_spans(timed, _day(), "span_kind", model.alias("model_name"), _duration())
+        .groupBy("day", "span_kind", "model_name")
+        .agg(
+            F.count("*").alias("calls"),
+            *quantile_estimates("duration", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}),
+        )
+    )
+
+
+def token_usage(spans: DataFrame) -> DataFrame:
+    """Daily language-model calls and tokens per project and model.
+
+    A call is ``unmetered`` if either of its counts is anything but one to nine digits.
+    """
+
+    def tokens(kind: str) -> Column:
+        text = attribute(f"llm.{kind}_tokens")
+        return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("long")).alias(kind)
+
+    calls = distinct_spans(
+        spans.where(_is_generation()),
+        "project_name",
+        attribute("llm.model").alias("model_name"),
+        _day(),
+        _failed(),
+        tokens("prompt"),
+        tokens("completion"),
+    )
+    return calls.groupBy("project_name", "model_name", "day").agg(
+        F.count("*").alias("calls"),
+        F.count_if("failed").alias("failed_calls"),
+        F.sum(F.zeroifnull("prompt")).alias("prompt_tokens"),
+        F.sum(F.zeroifnull("completion")).alias("completion_tokens"),
+        F.count_if(F.isnull("prompt") | F.isnull("completion")).alias("unmetered_calls"),
+    )
+
+
+def hourly_metrics(spans: DataFrame) -> DataFrame:
+    """Spans, errors and latency per hour, project and kind. Works on a stream as well."""
+    hour = hour_start(F.col("start_time")).alias("hour_start")
+    return (
+        spans.select(*SPAN_KEY, hour, "project_name", "span_kind", _duration(), _failed())
+        .dropDuplicates(SPAN_KEY)
+        .groupBy("hour_start", "project_name", "span_kind")
+        .agg(
+            F.count("*").alias("spans"),
+            F.count_if("failed").alias("errors"),
+            F.avg("duration").alias("mean_ms"),
+            F.max("duration").alias("max_ms"),
+        )
+    )
+
+
+def trace_summary(spans: DataFrame) -> DataFrame:
+    """Each trace's size, elapsed time, model calls and errors, and whether it is whole.
+
+    Orphans are found without joining spans to their parents, which would pile the children of one
+    span into one task: each span is counted under its own id and once more under its parent's.
+    """
+    own = distinct_spans(
+        spans,
+        "parent_id",
+        F.when(F.isnull("parent_id"), F.col("span_name")).alias("root_name"),
+        _is_generation().alias("is_generation"),
+        _failed(),
+        "start_time",
+        "end_time",
+    )
+    is_own, is_root = F.col("role") == 0, F.isnull("parent_id")
+    valid_end = F.when(F.col("end_time") >= F.col("start_time"), F.col("end_time"))
+    tallies = {
+        "spans": is_own,
+        "llm_calls": is_own & F.col("is_generation"),
+        "errors": is_own & F.col("failed"),
+        "roots": is_root,
+        "unended": F.isnull("end_time"),
+    }
+    ids = (
+        own.select("*", F.posexplode(F.array("span_id", "parent_id")).alias("role", "id"))
+        .where(F.col("id").isNotNull())
+        .groupBy("trace_id", "id")
+        .agg(
+            *[F.count_if(condition).alias(name) for name, condition in tallies.items()],
+            F.count_if(~is_own).alias("children"),
+            F.max("root_name").alias("root_name"),
+            F.min("start_time").alias("started_at"),
+            F.max(valid_end).alias("ended_at"),
+        )
+    )
+    one_root = F.col("roots") == 1
+    return (
+        ids.groupBy("trace_id")
+        .agg(
+            *[F.sum(name).alias(name) for name in tallies],
+            F.sum(F.when(F.col("spans") == 0, F.col("children")).otherwise(0)).alias("orphans"),
+            F.max("root_name").alias("root_name"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+        )
+        .select(
+            "trace_id",
+            F.when(one_root, F.col("root_name")).alias("root_name"),
+            "spans",
+            "llm_calls",
+            "errors",
+            "orphans",
+            "started_at",
+            milliseconds_between(F.col("started_at"), F.col("ended_at")).alias("elapsed_ms"),
+            (one_root & (F.col("orphans") == 0) & (F.col("unended") == 0)).alias("complete"),
+        )
+    )

@@ -1,0 +1,64 @@
+"""The columns that are derived from a raw transaction."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.functions.numbers import FixedPoint
+from lakelore.functions.text import zero_padded
+from lakelore.functions.times import leading_date
+
+# Profit margins by kind of customer, and the amount above which a purchase is of high value.
+PREMIUM_MARGIN = 0.4
+STANDARD_MARGIN = 0.25
+HIGH_VALUE = 1000.0
+
+
+def customer_code(number: Column) -> Column:
+    """The ``customer_id`` under which transactions file the customer with this number."""
+    return F.concat(F.lit("CUST_"), zero_padded(number, 6))
+
+
+def exact_amount() -> FixedPoint:
+    """``total_amount`` without floating-point error, for figures that are rounded to cents."""
+    cents = FixedPoint.of(F.col("price"), 2).units
+    percent_paid = 100 - FixedPoint.of(F.col("discount"), 2).units
+    return FixedPoint(cents.cast("decimal(19,0)") * (F.col("quantity") * percent_paid), 4)
+
+
+def exact_satisfaction() -> FixedPoint:
+    """``customer_satisfaction`` in tenths, for means that are rounded."""
+    return FixedPoint.of(F.col("customer_satisfaction"), 1)
+
+
+def with_total_amount(transactions: DataFrame) -> DataFrame:
+    """Add what was paid after the discount, unrounded; null if any factor is."""
+    paid = F.col("price") * F.col("quantity") * (1 - F.col("discount"))
+    return transactions.withColumn("total_amount", paid)
+
+
+def with_profit_margin(transactions: DataFrame) -> DataFrame:
+    """Add the margin; a customer of unknown status has the standard one."""
+    margin = F.when(F.col("is_premium"), PREMIUM_MARGIN).otherwise(STANDARD_MARGIN)
+    return transactions.withColumn("profit_margin", margin)
+
+
+def with_calendar(transactions: DataFrame) -> DataFrame:
+    """Add date, year, month and quarter; all are null if the timestamp starts with no valid day."""
+    return transactions.withColumn("date", leading_date(F.col("timestamp"))).withColumns(
+        {"year": F.year("date"), "month": F.month("date"), "quarter": F.quarter("date")}
+    )
+
+
+def enrich(transactions: DataFrame) -> DataFrame:
+    """Add all six derived columns. A bad value never drops a row or stops the job."""
+    return with_calendar(with_profit_margin(with_total_amount(transactions)))
+
+
+def high_value(enriched: DataFrame, threshold: float = HIGH_VALUE) -> DataFrame:
+    """The purchases worth strictly more than the threshold."""
+    return enriched.where(F.col("total_amount") > threshold)
+
+
+def high_value_transactions(enriched: DataFrame, threshold: float = HIGH_VALUE) -> DataFrame:
+    """State, product and amount of the purchases worth strictly more than the threshold."""
+    return high_value(enriched, threshold).select("state", "product", "total_amount")

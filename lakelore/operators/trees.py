@@ -1,0 +1,140 @@
+"""Rebuilding the call trees of traces, to any depth.
+
+Nearly all traces are small, and are walked inside one task after a single shuffle. A trace too
+large for that is resolved by pointer doubling with joins, in a number of passes that grows with
+the logarithm of its depth.
+"""
+
+from collections import defaultdict
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakelore.execution import lookup_table, materialize
+from lakelore.operators.traces import SPAN_KEY
+
+TASK_SPANS = 20_000
+
+_TREE = pa.schema(
+    {
+        "trace_id": pa.string(),
+        "span_id": pa.string(),
+        "top_span_id": pa.string(),
+        "depth": pa.int32(),
+        "path": pa.string(),
+        "descendants": pa.int64(),
+        "link": pa.string(),
+    }
+)
+_TREE_SCHEMA = """
+    trace_id string, span_id string, top_span_id string, depth int, path string,
+    descendants bigint, link string"""
+
+
+def span_tree(spans: DataFrame, task_spans: int = TASK_SPANS) -> DataFrame:
+    """Each span's top ancestor, depth, path of names and number of descendants.
+
+    ``link`` is ``rooted``, ``orphaned`` (the top names a parent that is missing) or ``cycle``
+    (there is no top, and the other columns are null).
+    """
+    links = spans.select(*SPAN_KEY, "parent_id", "span_name")
+    sizes = links.groupBy("trace_id").count()
+    large = lookup_table(sizes.where(F.col("count") > task_spans).select("trace_id"))
+
+    buckets = max(links.count() // task_spans, spans.sparkSession.sparkContext.defaultParallelism)
+    trees = (
+        links.join(large, "trace_id", "anti")
+        .withColumn("bucket", F.pmod(F.xxhash64("trace_id"), F.lit(buckets)))
+        .groupBy("bucket")
+        .applyInArrow(_walk_traces, _TREE_SCHEMA)
+    )
+    if large.isEmpty():
+        return trees
+    return trees.unionByName(_double_pointers(links.join(large, "trace_id", "semi").distinct()))
+
+
+def _walk_traces(links: pa.Table) -> pa.Table:
+    """Walk whole traces down from their tops. What the walk never reaches hangs on a cycle."""
+    columns = [*SPAN_KEY, "parent_id", "span_name"]
+    distinct = links.group_by(columns, use_threads=False).aggregate([])
+    traces, ids, parent_ids, names = (distinct[column].to_pylist() for column in columns)
+    rows = {key: row for row, key in enumerate(zip(traces, ids))}
+    parents = [rows.get(key) for key in zip(traces, parent_ids)]
+    children = defaultdict(list)
+    for row, parent in enumerate(parents):
+        children[parent].append(row)
+
+    top, depth, path, below = ([None] * len(ids) for _ in range(4))
+    link = ["cycle"] * len(ids)
+    reached = children[None]
+    for row in reached:
+        parent, below[row] = parents[row], 0
+        if parent is None:
+            top[row], depth[row], path[row] = ids[row], 0, names[row]
+            link[row] = "rooted" if parent_ids[row] is None else "orphaned"
+        else:
+            top[row], depth[row], link[row] = top[parent], depth[parent] + 1, link[parent]
+            path[row] = f"{path[parent]}/{names[row]}"
+        reached.extend(children.get(row, ()))
+    for row in reversed(reached):
+        if parents[row] is not None:
+            below[parents[row]] += below[row] + 1
+    return pa.table([traces, ids, top, depth, path, below, link], schema=_TREE)
+
+
+def _double_pointers(links: DataFrame) -> DataFrame:
+    """The same walk with joins.
+
+    After pass *n*, a span knows the stretch of up to ``2**n`` spans that ends in it: the stretch's
+    top, depth and path, and the id ``above`` it. It has also counted the spans whose stretch holds
+    it. A pass joins each stretch to the one above. Once a pass finishes no span, only cycles are
+    left.
+    """
+    above, upper = F.col("above"), F.col("upper")
+    spans = materialize(
+        links.select(
+            *SPAN_KEY,
+            F.col("parent_id").alias("above"),
+            F.col("span_id").alias("top_span_id"),
+            F.lit(0).alias("depth"),
+            F.col("span_name").alias("path"),
+            F.lit(1).cast("long").alias("size"),
+            F.when(F.isnull("parent_id"), "rooted").alias("link"),
+        )
+    )
+    before, climbing = None, spans.where(above.isNotNull()).count()
+    while climbing not in (0, before):
+        stretch = F.struct("above", "top_span_id", "depth", "path", "link")
+        uppers = spans.select("trace_id", F.col("span_id").alias("above"), stretch.alias("upper"))
+        gains = (
+            spans.where(above.isNotNull())
+            .groupBy("trace_id", above.alias("span_id"))
+            .agg(F.sum("size").alias("gain"))
+        )
+        longer = (
+            spans.where(above.isNotNull())
+            .join(uppers, ["trace_id", "above"], "left")
+            .withColumns(
+                {
+                    "above": upper["above"],
+                    "top_span_id": F.coalesce(upper["top_span_id"], "top_span_id"),
+                    "depth": F.col("depth") + F.zeroifnull(upper["depth"] + 1),
+                    "path": F.concat_ws("/", upper["path"], "path"),
+                    "link": F.nvl2(upper, upper["link"], F.lit("orphaned")),
+                }
+            )
+        )
+        spans = materialize(
+            spans.where(above.isNull())
+            .unionByName(longer.drop("upper"))
+            .join(gains, SPAN_KEY, "left")
+            .withColumn("size", F.col("size") + F.zeroifnull("gain"))
+            .drop("gain")
+        )
+        before, climbing = climbing, spans.where(above.isNotNull()).count()
+
+    spans = spans.withColumn("descendants", F.col("size") - 1).fillna({"link": "cycle"})
+    placed = ("top_span_id", "depth", "path", "descendants")
+    unless_cycle = [F.when(above.isNull(), F.col(name)).alias(name) for name in placed]
+    return spans.select(*SPAN_KEY, *unless_cycle, "link")

@@ -1,0 +1,10 @@
+"""Where a job writes."""
+
+from pyspark.sql import SparkSession
+
+from lakelore.execution import scratch_dir
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The caller's folder, or else a scratch folder that lasts as long as the application."""
+    return output_dir.rstrip("/") if output_dir else scratch_dir(spark)
