@@ -39,8 +39,9 @@ class FixedPoint:
 
     def rounded_mean(self, places: int) -> Column:
         """Aggregate: the exact mean, rounded half away from zero; null without values."""
-        # Decimal division would round once by itself, so the half is added before a truncating one.
+        # Decimal division rounds by itself. So the half is added and the remainder taken off first,
+        # which leaves a division that comes out even.
         total = self.total()
-        divisor = F.nullifzero(F.count(self.units)) * 10 ** (self.scale - places)
-        half = F.when(total < 0, -divisor).otherwise(divisor)
-        return F.call_function("div", total * 2 + half, divisor * 2) / 10**places
+        half = F.nullifzero(F.count(self.units)) * 10 ** (self.scale - places)
+        raised = total * 2 + F.when(total < 0, -half).otherwise(half)
+        return ((raised - raised % (half * 2)) / (half * 2 * 10**places)).cast("double")
