@@ -13,12 +13,11 @@ A probe tells the kind of each top-level value. The values themselves are read f
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import Column
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_TEXT_MAP = MapType(StringType(), StringType())
 _CHECKSUM = "checksum"
 
 
@@ -48,12 +47,7 @@ def probed(probe: Column, name: str) -> Column:
 
 def probe_values(text: Column) -> Column:
     """Probe all top-level values, in order; null unless the text is exactly one object."""
-    return F.map_values(_probe(text, _TEXT_MAP))
-
-
-def field_names(text: Column) -> Column:
-    """The top-level names of an object, in order and with repeats."""
-    return F.map_keys(F.from_json(text, _TEXT_MAP, _STRICT))
+    return F.map_values(_probe(text, MapType(StringType(), StringType())))
 
 
 def decode(text: Column, schema: StructType | str) -> Column:

@@ -2,7 +2,12 @@
 
 from lakelore.models.interfaces import Embedder, LanguageModel, ModelError
 from lakelore.models.served import ServedEmbedder, ServedModel
-from lakelore.models.stand_ins import STAND_IN_EMBEDDER, STAND_IN_MODEL, DigestModel, HashingEmbedder
+from lakelore.models.stand_ins import (
+    STAND_IN_EMBEDDER,
+    STAND_IN_MODEL,
+    DigestModel,
+    HashingEmbedder,
+)
 
 __all__ = [
     "STAND_IN_EMBEDDER",

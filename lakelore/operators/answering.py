@@ -3,24 +3,25 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from lakelore.execution import lookup_table
 from lakelore.functions.templates import render_prompt
 from lakelore.functions.text import strip
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
 from lakelore.operators.calls import CALL_TYPE, embed_text, generate_text
-from lakelore.operators.search import TOP_K, in_rank_order, nearest
+from lakelore.operators.chunking import CHUNK_KEY
+from lakelore.operators.search import DEFAULT_TILING, TOP_K, NearestPoints, Tiling
 
 ANSWER_TEMPLATE = "Context: {context}\n\nQuestion: {question}\nAnswer:"
 
-CHUNK_KEY = ("doc_id", "chunk_no")
+PAYLOAD = ("text", "metadata")
 # The columns that answering adds to a question.
 ANSWER_SCHEMA = f"""
     answer string, error string, sources string,
-    hits array<struct<doc_id:bigint, chunk_no:int, score:double, text:string,
-                      metadata:map<string,string>>>,
+    hits array<struct<doc_id:bigint, chunk_no:int, text:string, metadata:map<string,string>,
+                      score:double>>,
     embedding_call {CALL_TYPE}, generation_call {CALL_TYPE}"""
 
 
@@ -49,37 +50,26 @@ class Answerer:
     k: int = TOP_K
     template: str = ANSWER_TEMPLATE
     options: Mapping[str, float] = field(default_factory=dict)
+    tiling: Tiling = DEFAULT_TILING
 
-    def retrieve(
-        self,
-        questions: DataFrame,
-        text: Column | str = "question",
-        payload: Sequence[str] = ("text", "metadata"),
-        keep_unmatched: bool = False,
-    ) -> DataFrame:
-        """One row per question and hit: rank, score, and the chunk's key and ``payload`` columns."""
-        embedded = embed_text(questions, text, self.embedder)
-        return nearest(
-            embedded.select("question_id", "collection_name", "vector", "embedding_call"),
-            self.chunks.select("collection_name", *CHUNK_KEY, "vector", *payload),
-            ["question_id"],
-            CHUNK_KEY,
-            self.k,
-            keep_unmatched=keep_unmatched,
-        )
+    def _search(self, payload: Sequence[str]) -> NearestPoints:
+        points = self.chunks.select("collection_name", "vector", *CHUNK_KEY, *payload)
+        return NearestPoints(points, CHUNK_KEY, tiling=self.tiling)
 
-    def with_hits(self, questions: DataFrame, text: Column | str = "question") -> DataFrame:
+    def retrieve(self, questions: DataFrame, payload: Sequence[str] = PAYLOAD) -> DataFrame:
+        """One row per question and hit: the chunk's key and ``payload``, its score and its rank."""
+        embedded = embed_text(questions, "question", self.embedder)
+        queries = embedded.select("question_id", "collection_name", "vector")
+        return self._search(payload).ranked(queries, ["question_id"], self.k)
+
+    def with_hits(
+        self, questions: DataFrame, text: Column | str = "question", payload: Sequence[str] = PAYLOAD
+    ) -> DataFrame:
         """Add each question's ``hits``, and ``sources``, which lists them as ``doc_id:chunk_no``."""
-        found = (
-            self.retrieve(questions, text, keep_unmatched=True)
-            .groupBy("question_id")
-            .agg(
-                in_rank_order(F.struct(*CHUNK_KEY, "score", "text", "metadata")).alias("hits"),
-                F.first("embedding_call").alias("embedding_call"),
-            )
-        )
+        embedded = embed_text(questions, text, self.embedder)
+        found = self._search(payload).with_hits(embedded, ["question_id"], self.k)
         cited = F.transform("hits", lambda hit: F.concat_ws(":", hit["doc_id"], hit["chunk_no"]))
-        return questions.join(found, "question_id").withColumn("sources", F.array_join(cited, ","))
+        return found.withColumn("sources", F.array_join(cited, ","))
 
     def complete(self, df: DataFrame, prompt: Column) -> DataFrame:
         """Send a prompt column to the language model, with the sampling options."""

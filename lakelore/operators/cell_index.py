@@ -10,15 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakelore.execution import lookup_table, materialize, run_together
 from lakelore.operators.arrays import to_matrix, to_vectors, unit_rows
 from lakelore.operators.kmeans import lloyd
 from lakelore.operators.ordering import top_per_group
 from lakelore.operators.points import POINT_KEY, searchable
-from lakelore.operators.search import TOP_K, nearest
+from lakelore.operators.search import TOP_K, NearestPoints
 from lakelore.sources.lake import read_parquet, write_parquet
 
 _CELL = ["collection_name", "cell"]
@@ -77,8 +77,8 @@ def _measure_probes(points: DataFrame, centroids: DataFrame, settings: IndexSett
         .withColumnRenamed("point_id", "trial_id")
         .select(*trial, "vector")
     )
-    neighbours = nearest(trials, points, trial, ["point_id"], settings.trial_k + 1)
-    cell_order = nearest(trials, centroids, trial, ["cell"], settings.max_cells)
+    neighbours = NearestPoints(points, ["point_id"]).ranked(trials, trial, settings.trial_k + 1)
+    cell_order = NearestPoints(centroids, ["cell"]).ranked(trials, trial, settings.max_cells)
     return (
         neighbours.where(F.col("point_id") != F.col("trial_id"))
         .select(*trial, "cell")
@@ -115,8 +115,9 @@ class CellIndex:
 
         large = materialize(points.join(sizes, "collection_name"))
         centroids = _train_centroids(large, settings)
-        placed = nearest(large, centroids, POINT_KEY, ["cell"], k=1, keep_vector=True)
-        stored = write_parquet(in_one_cell.union(placed.select(in_one_cell.columns)), f"{path}/points")
+        placed = NearestPoints(centroids, ["cell"]).with_hits(large, POINT_KEY, 1, keep_vector=True)
+        placed = placed.select(*POINT_KEY, "vector", F.col("hits")[0]["cell"])
+        stored = write_parquet(in_one_cell.union(placed), f"{path}/points")
 
         stored = stored.join(sizes, "collection_name", "semi")
         occupied = centroids.join(lookup_table(stored.select(*_CELL).distinct()), _CELL)
@@ -134,16 +135,16 @@ class CellIndex:
         probes = lookup_table(self.centroids.select("collection_name", "probes").distinct())
         visits = queries.join(probes, "collection_name", "anti").withColumn("cell", F.lit(0))
         if not probes.isEmpty():
-            probing = nearest(
+            probing = NearestPoints(self.centroids.drop("probes"), ["cell"]).with_hits(
                 queries.join(probes, "collection_name"),
-                self.centroids.drop("probes"),
                 query_key,
-                ["cell"],
                 F.greatest("probes", F.lit(k)),
                 keep_vector=True,
             )
-            visits = visits.union(materialize(probing.select(visits.columns)))
-        return nearest(visits, self.points, query_key, ["point_id"], k, within=_CELL).drop("cell")
+            routes = materialize(probing.select(*queries.columns, F.col("hits.cell").alias("cell")))
+            visits = visits.unionByName(routes.withColumn("cell", F.explode("cell")))
+        search = NearestPoints(self.points, ["point_id"], within=_CELL)
+        return search.ranked(visits, query_key, k, repeated_keys=not probes.isEmpty()).drop("cell")
 
 
 def related_points(

@@ -1,13 +1,13 @@
 """Answering questions in the light of their chat sessions."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lakelore.execution import materialize
 from lakelore.functions.templates import render_prompt
 from lakelore.functions.text import or_empty, preview, strip
 from lakelore.operators.answering import Answerer, real_questions
-from lakelore.operators.memory import MESSAGE_KEY, transcripts
+from lakelore.operators.memory import transcripts
 from lakelore.operators.ordering import first_per_group, running_totals
 from lakelore.sources.layers import LayeredTable
 

@@ -1,22 +1,21 @@
 """Reports on retrieval: how well questions are served, and which documents serve them."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def category_report(questions: DataFrame, hits: DataFrame) -> DataFrame:
-    """Per question category: hits, documents cited and the scores of the best hits."""
-    is_top, unmatched = F.col("rank") == 1, F.col("rank").isNull()
-    top_score = F.when(is_top, F.col("score"))
+def category_report(retrieved: DataFrame) -> DataFrame:
+    """Per category of questions with ``hits``: hits, documents cited and the best hits' scores."""
+    is_top, unmatched = F.col("place") == 0, F.col("place").isNull()
+    top_score = F.when(is_top, F.col("hit.score"))
     return (
-        questions.select("question_id", "category")
-        .join(hits, "question_id", "left")
+        retrieved.select("category", F.posexplode_outer("hits").alias("place", "hit"))
         .groupBy("category")
         .agg(
             F.count_if(is_top | unmatched).alias("questions"),
             F.count_if(unmatched).alias("without_hits"),
-            F.count("rank").alias("hits"),
-            F.count_distinct("doc_id").alias("documents_cited"),
+            F.count("place").alias("hits"),
+            F.count_distinct("hit.doc_id").alias("documents_cited"),
             F.avg(top_score).alias("avg_top_score"),
             F.min(top_score).alias("min_top_score"),
         )

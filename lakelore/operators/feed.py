@@ -3,8 +3,8 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from lakelore.execution import with_computed
@@ -81,15 +81,14 @@ def discover_schema(feed: DataFrame) -> DataFrame:
 
     Whole numbers mixed with fractions are ``double``; any other mixture is ``string``.
     """
-    line = F.col("json_line")
+    line, names = F.col("json_line"), F.col("field_name")
     objects = with_computed(
-        feed.select(line), names=strict_json.field_names(line), values=strict_json.probe_values(line)
-    )
-    fields = (
-        objects.where(F.col("values").isNotNull())
-        .withColumn("field_name", F.explode(F.array_distinct("names")))
-        .withColumn("value", F.col("values")[F.array_position("names", F.col("field_name")) - 1])
+        feed.select(line), field_name=F.json_object_keys(line), value=strict_json.probe_values(line)
     )
+    pairs = F.arrays_zip("field_name", "value")
+    firsts = F.filter(pairs, lambda pair, n: F.array_position(names, pair["field_name"]) == n + 1)
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    fields = objects.select(F.inline(F.when(has_repeats, firsts).otherwise(pairs)))
     kinds = F.array_sort(F.collect_set("kind"))
     return (
         fields.groupBy("field_name", strict_json.kind_of(F.col("value")).alias("kind"))

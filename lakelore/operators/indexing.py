@@ -2,21 +2,34 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from lakelore.execution import lookup_table
+from lakelore.execution import lookup_table, materialize, spread
+from lakelore.functions.vectors import all_zero
 from lakelore.models import STAND_IN_EMBEDDER, Embedder
 from lakelore.operators.calls import EMBEDDING_BATCH, embed_text
-from lakelore.operators.chunking import DEFAULT_SPLITTER, Splitter, chunk_documents
+from lakelore.operators.chunking import CHUNK_KEY, DEFAULT_SPLITTER, Splitter, chunk_documents
 from lakelore.operators.ordering import first_per_group
-from lakelore.operators.search import nearest
-from lakelore.functions.vectors import all_zero
-from lakelore.sources.vector_store import VectorStore, collections_for
+from lakelore.operators.search import NearestPoints
+from lakelore.sources.vector_store import VectorStore
 
 _DOCUMENT = ("doc_id", "collection_name", "revision_id", "metadata", "page_content")
 
 
+def _due(documents: DataFrame, stored: DataFrame, wanted: Column, replace_equal: bool) -> DataFrame:
+    """The ``wanted`` documents that are newer than those stored, and any whose embedding failed."""
+    versions = stored.groupBy("doc_id").agg(
+        F.struct(F.max("revision_id").alias("revision_id")).alias("held"),
+        F.bool_or(F.isnotnull("embedding_call.error")).alias("failed"),
+    )
+    # In a struct, the null revision of a first delivery compares as the oldest.
+    offered, held = F.struct("revision_id"), F.col("held")
+    newer = held.isNull() | (offered >= held if replace_equal else offered > held)
+    due = (wanted & newer) | (F.col("failed") & (offered == held))
+    return documents.join(versions, "doc_id", "left").where(due).select(*_DOCUMENT)
+
+
 @dataclass(frozen=True)
 class Indexer:
     """Splits, embeds and stores documents. Every update is committed whole or not at all."""
@@ -50,6 +63,7 @@ class Indexer:
                 F.nvl2("dimension", F.lit("existing"), F.lit("new")).alias("connection"),
                 F.coalesce("dimension", F.lit(self.embedder.dimension)).alias("dimension"),
                 action.alias("action"),
+                "embedding_model",
             )
         )
 
@@ -59,40 +73,34 @@ class Indexer:
         In the other collections, only documents whose embedding failed earlier are done again.
         """
         decisions = self.open_collections(documents, reindex)
-        chosen = decisions.where(F.col("action") == "indexed")
-        if not chosen.isEmpty():
-            self.store.collections.append(collections_for(chosen, self.embedder))
+        is_chosen = F.col("action") == "indexed"
+        is_registered = F.col("embedding_model").eqNullSafe(self.embedder.name)
+        self.store.register_for(decisions.where(is_chosen & ~is_registered), self.embedder)
         candidates = (
-            documents.withColumn("revision_id", F.lit(None).cast("long"))
+            spread(documents)
+            .withColumn("revision_id", F.lit(None).cast("long"))
             .join(decisions.where(F.col("action") != "mismatch"), "collection_name")
-            .withColumn("wanted", F.col("action") == "indexed")
         )
-        self._put(candidates, replace_equal=reindex)
-        return decisions
+        stored = self.store.documents.read()
+        self._put(_due(candidates, stored, is_chosen, reindex), stored)
+        return decisions.drop("embedding_model")
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Replace each document by its latest revision, unless the store has that or a later one."""
+        self.store.open_for(revisions, self.embedder)
         latest = first_per_group(revisions, ["doc_id"], [F.desc("revision_id")])
-        self.store.require_model(revisions, self.embedder)
-        self.store.ensure_collections(collections_for(revisions, self.embedder))
-        self._put(latest.withColumn("wanted", F.lit(True)), replace_equal=False)
-
-    def _put(self, documents: DataFrame, replace_equal: bool) -> None:
-        """Store the ``wanted`` documents that are new or newer, and any whose embedding failed."""
         stored = self.store.documents.read()
-        versions = stored.groupBy("doc_id").agg(
-            F.struct(F.max("revision_id").alias("revision_id")).alias("held"),
-            F.bool_or(F.col("embedding_call.error").isNotNull()).alias("failed"),
-        )
-        # In a struct, the null revision of a first delivery compares as the oldest.
-        offered, held = F.struct("revision_id"), F.col("held")
-        newer = held.isNull() | (offered >= held if replace_equal else offered > held)
-        due = (F.col("wanted") & newer) | (F.col("failed") & (offered == held))
-        pending = documents.join(versions, "doc_id", "left").where(due).select(*_DOCUMENT)
-        if self.store.documents.exists() and pending.isEmpty():
-            return
-        known = stored.join(pending.select("doc_id"), "doc_id", "semi")
-        self.store.documents.append(self._embed_chunks(pending, known))
+        affected = stored.join(revisions.select("doc_id"), "doc_id", "semi")
+        self._put(_due(latest, affected, F.lit(True), replace_equal=False), stored)
+
+    def _put(self, documents: DataFrame, stored: DataFrame) -> None:
+        """Commit new versions of documents. If there are none, the store isn't touched."""
+        if self.store.documents.exists():
+            documents = materialize(documents)
+            if documents.isEmpty():
+                return
+        known = stored.join(documents.select("doc_id"), "doc_id", "semi")
+        self.store.documents.append(self._embed_chunks(documents, known))
 
     def _embed_chunks(self, documents: DataFrame, known: DataFrame) -> DataFrame:
         """Chunk documents, and embed the chunks whose text isn't among their ``known`` ones."""
@@ -125,12 +133,7 @@ class Indexer:
             "id", F.lit(sample.collection_name).alias("collection_name")
         )
         points = chunks.where(F.col("collection_name") == sample.collection_name)
-        hits = nearest(
-            embed_text(probe, F.lit(sample.text), self.embedder),
-            points.select("collection_name", "doc_id", "chunk_no", "vector"),
-            ["id"],
-            ["doc_id", "chunk_no"],
-            k,
-        )
+        search = NearestPoints(points.select("collection_name", *CHUNK_KEY, "vector"), CHUNK_KEY)
+        hits = search.ranked(embed_text(probe, F.lit(sample.text), self.embedder), ["id"], k)
         if not any(hit.score > 0.99 for hit in hits.select("score").collect()):
             raise RuntimeError(f"a test search in {sample.collection_name!r} missed a stored text")

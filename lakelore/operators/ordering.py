@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql.types import ArrayType
 
-from lakelore.execution import materialize
+from lakelore.execution import lookup_table, materialize
 
 RANGE_ROWS = 25_000
 MAX_RANGES = 50_000
 
+_DRAWS_PER_RANGE = 8
+
 
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str = "rank"
@@ -36,6 +39,25 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def contenders(df: DataFrame, keys: Sequence[str], value: str, n: int) -> DataFrame:
+    """Drop the rows that provably aren't among their group's ``n`` greatest in ``value``.
+
+    Each group is dealt into lots, and the ``n``-th greatest of the lots' maxima is a value that
+    ``n`` rows reach. That costs a narrow scan with a hash aggregate, and spares a following
+    :func:`top_per_group` the sorting of nearly all rows.
+    """
+    lot = F.pmod(F.monotonically_increasing_id(), F.lit(4 * n))
+    floors = (
+        df.withColumn("_lot", lot)
+        .groupBy(*keys, "_lot")
+        .agg(F.max(value).alias("_best"))
+        .groupBy(*keys)
+        .agg(F.get(F.sort_array(F.collect_list("_best"), asc=False), n - 1).alias("_floor"))
+    )
+    in_reach = F.isnull("_floor") | (F.col(value) >= F.col("_floor"))
+    return join_groups(df, lookup_table(floors), keys).where(in_reach).drop("_floor")
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -60,7 +82,7 @@ def running_totals(
     if rows <= range_rows:
         return summed(df, *keys)
 
-    ranged = _with_range(df, [*map(F.col, keys), *order], min(1 / range_rows, MAX_RANGES / rows))
+    ranged = _with_range(df, [*map(F.col, keys), *order], max(range_rows, rows / MAX_RANGES))
     part = ["_range", *keys]
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -80,32 +102,39 @@ def running_totals(
     return joined.withColumns(raised).select(*df.columns, *totals)
 
 
-def _with_range(df: DataFrame, sort_key: Sequence[Column], cut_share: float) -> DataFrame:
-    """Add ``_range``, which rises with the sort key. About ``cut_share`` of the rows start one."""
+def _with_range(df: DataFrame, sort_key: Sequence[Column], range_rows: float) -> DataFrame:
+    """Add ``_range``, a number that rises with the sort key about every ``range_rows`` rows.
+
+    The ranges start at sampled keys that are fixed in the plan, so every pass over the rows and
+    every retried task agrees on them. Those of ``repartitionByRange`` are drawn anew each time.
+    """
     key = F.struct(*[column.alias(f"key_{place}") for place, column in enumerate(sort_key)])
-    sample = df.select(key.alias("key")).sample(cut_share, seed=0).withColumn("tie", F.rand(1))
-    cuts = sample.agg(
-        F.to_json(F.collect_list(F.struct("key", "tie"))).alias("json"),
-        F.count("*").alias("size"),
-        F.size(F.collect_set("key")).alias("distinct"),
-    ).first()
-
-    # A key that was drawn twice has enough copies to fill ranges. They are dealt out at random,
-    # and the deal is stored so that every pass and every retried task sees the same one.
-    if cuts.distinct < cuts.size:
+    sample = df.select(key.alias("key")).sample(min(_DRAWS_PER_RANGE / range_rows, 1.0), seed=0)
+    sample = sample.withColumn("tie", F.rand(1))
+    drawn = F.sort_array(F.collect_list(F.struct("key", "tie")))
+    starts, distinct_keys = (
+        sample.agg(drawn.alias("drawn"))
+        .select(F.filter("drawn", lambda _, place: place % _DRAWS_PER_RANGE == 0).alias("starts"))
+        .select(
+            F.transform("starts", lambda start: F.to_json(start)),
+            F.size(F.array_distinct("starts.key")),
+        )
+        .first()
+    )
+
+    # A key that starts two ranges has more copies than one should hold. Its copies are dealt out at
+    # random, and the deal is stored so that it is made only once.
+    if distinct_keys < len(starts):
         df = materialize(df.withColumn("_tie", F.rand(2)))
     else:
         df = df.withColumn("_tie", F.lit(0.0))
 
-    starts = F.sort_array(F.from_json(F.lit(cuts.json), f"array<{sample.schema.simpleString()}>"))
-    strides = [2**power for power in reversed(range(max(cuts.size, 1).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.try_element_at(starts, passed + stride) <= F.col("_place")
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    return (
-        df.withColumn("_place", F.struct(key.alias("key"), F.col("_tie").alias("tie")))
-        .withColumn("_range", F.aggregate(F.lit(strides), F.lit(0), advance))
-        .drop("_place", "_tie")
-    )
+    # A binary search, one projection per level, so that it runs as generated code.
+    place = F.struct(key.alias("key"), F.col("_tie").alias("tie"))
+    df = df.withColumns({"_place": place, "_range": F.lit(0)})
+    for level in reversed(range(len(starts).bit_length())):
+        pivots = f"[{','.join(starts[2**level - 1 :: 2 ** (level + 1)])}]"
+        pivot = F.get(F.from_json(F.lit(pivots), ArrayType(sample.schema)), "_range")
+        passed = F.when(pivot <= F.col("_place"), 1).otherwise(0)
+        df = df.withColumn("_range", F.col("_range") * 2 + passed)
+    return df.drop("_place", "_tie")

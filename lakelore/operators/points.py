@@ -1,7 +1,7 @@
 """Writes of vector points: which are valid, which win, and what became of them."""
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from lakelore.functions.vectors import all_finite, all_zero
 from lakelore.operators.ordering import first_per_group
@@ -27,9 +27,9 @@ def latest_writes(points: DataFrame) -> DataFrame:
     return first_per_group(points, POINT_KEY, [F.desc("write_id")])
 
 
-def winning_points(checked: DataFrame) -> DataFrame:
-    """The points that checked writes leave. Repeats and the order of arrival don't matter."""
-    valid = checked.where(F.col("reason").isNull())
+def apply_writes(writes: DataFrame, collections: DataFrame) -> DataFrame:
+    """The points that the valid writes leave. Repeats and the order of arrival don't matter."""
+    valid = check_writes(writes, collections).where(F.col("reason").isNull())
     return latest_writes(valid.select(*POINT_KEY, "write_id", "vector", "payload.text"))
 
 

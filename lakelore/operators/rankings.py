@@ -1,10 +1,10 @@
 """Rankings and running totals within states, none of which sorts a whole state in one task."""
 
-from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Window
 
 from lakelore.execution import materialize
-from lakelore.operators.ordering import join_groups, running_totals, top_per_group
+from lakelore.operators.ordering import contenders, join_groups, running_totals, top_per_group
 from lakelore.operators.transactions import HIGH_VALUE, exact_amount, high_value
 
 
@@ -19,7 +19,7 @@ def top_customers_per_state(enriched: DataFrame, n: int = 3) -> DataFrame:
     """The customers behind each state's largest single purchases; one may appear several times."""
     rank = "customer_rank_in_state"
     return (
-        largest_purchases(enriched, n, rank)
+        largest_purchases(contenders(enriched, ["state"], "total_amount", n), n, rank)
         .select("state", "customer_id", "total_amount", rank, "customer_satisfaction")
         .orderBy(F.asc_nulls_last("state"), rank)
     )

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql.types import ArrayType, StructType
 
 from lakelore.execution import lookup_table
 from lakelore.operators.arrays import squared_norms, to_matrix
@@ -66,114 +66,161 @@ def best_matches(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.nd
     return count - 1 - reversed_places, steps / SCORE_STEPS
 
 
-def _tile_hits(queries: pa.Table, points: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query row, point row and score of each of a tile's hits."""
+def _search_tile(
+    queries: pa.Table, points: pa.Table, point_key: Sequence[str], payload: Sequence[str]
+) -> pa.Array:
+    """Per query of a tile, the list of its best points: their ``payload`` columns and score."""
+    points = points.sort_by([(name, "ascending") for name in point_key])
     dimension = pc.max(pc.list_value_length(points["vector"])).as_py() or 0
     query_rows, query_matrix = _comparable(queries["vector"], dimension)
     point_rows, point_matrix = _comparable(points["vector"], dimension)
-    wanted = np.minimum(queries["_k"].to_numpy()[query_rows], len(point_rows))
-    k = wanted.max(initial=0)
-    if not k:
-        return query_rows[:0], point_rows[:0], np.empty(0)
-    places, scores = best_matches(query_matrix, point_matrix, k)
-    kept = np.arange(k) < wanted[:, None]
-    return query_rows[kept.nonzero()[0]], point_rows[places[kept]], scores[kept]
-
 
-def _block_counts(
-    queries: DataFrame, points: DataFrame, within: list[str], tiling: Tiling
-) -> DataFrame:
-    """Into how many blocks the queries and the points of each searched group are cut."""
-
-    def blocks(side: Column, rows: int) -> Column:
-        return F.ceil(F.count_if(side) / rows).cast("int")
-
-    is_query = F.col("is_query")
-    return lookup_table(
-        queries.select(*within, F.lit(True).alias("is_query"))
-        .union(points.select(*within, F.lit(False)))
-        .groupBy(*within)
-        .agg(
-            blocks(is_query, tiling.queries).alias("_query_blocks"),
-            F.greatest(blocks(~is_query, tiling.points), F.lit(1)).alias("_point_blocks"),
-        )
-        .where(F.col("_query_blocks") > 0)
-    )
+    wanted = np.zeros(len(queries), np.int32)
+    wanted[query_rows] = queries["_k"].to_numpy()[query_rows].clip(0, len(point_rows))
+    found, scores = point_rows[:0], np.empty(0)
+    if k := wanted.max(initial=0):
+        places, scores = best_matches(query_matrix, point_matrix, k)
+        kept = np.arange(k) < wanted[query_rows, None]
+        found, scores = point_rows[places[kept]], scores[kept]
+    columns = [points[name].take(found).combine_chunks() for name in payload]
+    hits = pa.StructArray.from_arrays([*columns, pa.array(scores)], [*payload, "score"])
+    return pa.ListArray.from_arrays(np.append(0, wanted.cumsum()).astype(np.int32), hits)
 
 
 def _in_tiles(rows: DataFrame, key: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row into one block of its own side, and repeat it for every block of the other."""
-    return (
-        rows.withColumn(own, F.pmod(F.xxhash64(*key), F.col(f"{own}s")).cast("int"))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        .drop(f"{own}s", f"{other}s")
-    )
+    return rows.select(
+        "*",
+        F.pmod(F.xxhash64(*key), F.col(f"{own}s")).cast("int").alias(own),
+        F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+    ).drop(f"{own}s", f"{other}s")
 
 
-def nearest(
-    queries: DataFrame,
-    points: DataFrame,
-    query_key: Sequence[str],
-    point_key: Sequence[str],
-    k: int | Column = TOP_K,
-    within: Sequence[str] = ("collection_name",),
-    keep_unmatched: bool = False,
-    keep_vector: bool = False,
-    tiling: Tiling = DEFAULT_TILING,
-) -> DataFrame:
-    """For each query, the ``k`` most similar of the points that share its ``within`` columns.
+@dataclass(frozen=True)
+class NearestPoints:
+    """Finds for each query the ``k`` most similar of the points that share its ``within`` columns.
 
-    Both sides have a ``vector``; their other columns must differ in name and are carried to the
-    hits, which also get a ``score`` (rounded to 6 places) and a ``rank`` from 1. Ties go to the
-    smaller ``point_key``. Several query rows with one ``query_key`` share one ranking.
+    Queries and points have a ``vector``. A hit holds the point's other columns and a ``score``,
+    rounded to 6 places; ties go to the smaller ``point_key``. Vectors that are null, zero, not
+    finite or not of the points' length neither find nor are found.
 
-    Vectors that are null, zero, not finite or not of the points' length neither find nor are
-    found. With ``keep_unmatched`` a query without hits keeps one row, of rank 0; with
-    ``keep_vector`` the hits hold the query's vector.
+    Both sides are counted before they are searched. Where the points are costly to compute,
+    ``at_most`` can name cheaper rows to count, which must be at least as many in every group.
     """
-    within, tile = list(within), [*within, *_TILE]
-    counts = _block_counts(queries, points, within, tiling)
-    queries = queries.withColumn("_k", F.lit(k))
-    query_columns = [name for name in queries.columns if keep_vector or name != "vector"]
-    point_columns = [name for name in points.columns if name not in ("vector", *within)]
-    fields = [queries.schema[name] for name in query_columns]
-    fields += [points.schema[name] for name in point_columns]
-    schema = StructType(fields).add("score", "double").toNullable()
-    point_order = [(name, "ascending") for name in point_key]
-
-    def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
-        held = held.sort_by(point_order)
-        query_rows, point_rows, scores = _tile_hits(asked, held)
-        hits = held.select(point_columns).take(point_rows).append_column("score", pa.array(scores))
-        if keep_unmatched:
-            unmatched = np.flatnonzero(np.bincount(query_rows, minlength=len(asked)) == 0)
-            query_rows = np.concatenate([query_rows, unmatched])
-            hits = pa.concat_tables([hits, hits.take(pa.nulls(len(unmatched), pa.int64()))])
-        askers = asked.select(query_columns).take(query_rows)
-        return pa.table([*askers.columns, *hits.columns], names=schema.names)
-
-    asked = _in_tiles(queries.join(counts, within), query_key, *_TILE)
-    held = _in_tiles(points.join(counts, within), point_key, *reversed(_TILE))
-    found = asked.groupBy(*tile).cogroup(held.groupBy(*tile)).applyInArrow(search_tile, schema)
-
-    rank, is_hit = F.col("rank"), F.col("score").isNotNull()
-    standing = Window.partitionBy(*query_key).orderBy(F.desc("score"), *point_key)
-    return (
-        found.withColumn("rank", F.row_number().over(standing))
-        .where((rank == 1) | (is_hit & (rank <= F.col("_k"))))
-        .withColumn("rank", F.when(is_hit, rank).otherwise(0))
-        .drop("_k")
-    )
 
+    points: DataFrame
+    point_key: Sequence[str]
+    within: Sequence[str] = ("collection_name",)
+    tiling: Tiling = DEFAULT_TILING
+    at_most: DataFrame | None = None
+
+    def ranked(
+        self,
+        queries: DataFrame,
+        query_key: Sequence[str],
+        k: int | Column = TOP_K,
+        repeated_keys: bool = False,
+    ) -> DataFrame:
+        """One row per query and hit, with its ``rank`` from 1.
+
+        With ``repeated_keys`` a query may have a row in several groups, and they share one ranking.
+        """
+        found, split = self._search(queries, query_key, k, keep_vector=False)
+        rows = found.select("_query", "_k", F.posexplode("hits").alias("_place", "_hit"))
+        rank = self._standing(query_key, "_query.") if split or repeated_keys else F.col("_place") + 1
+        ranked = rows.withColumn("rank", rank).where(F.col("rank") <= _limit(k))
+        return ranked.select("_query.*", "_hit.*", "rank")
+
+    def with_hits(
+        self,
+        queries: DataFrame,
+        query_key: Sequence[str],
+        k: int | Column = TOP_K,
+        keep_vector: bool = False,
+    ) -> DataFrame:
+        """Every query with the array of its ``hits``, best first, in place of its vector."""
+        found, split = self._search(queries, query_key, k, keep_vector)
+        if not split:
+            return found.select("_query.*", "hits")
+
+        # Of a query's rows from all its tiles, only one carries its own columns to the merge.
+        is_carrier = (F.col("_point_block") == 0) & (F.zeroifnull("_place") == 0)
+        is_hit = F.isnotnull("_hit") & (F.col("rank") <= F.col("_k"))
+        hits = F.collect_list(F.when(is_hit, F.struct("rank", "_hit")))
+        return (
+            found.select("*", F.posexplode_outer("hits").alias("_place", "_hit"))
+            .select(
+                *[f"_query.{name}" for name in query_key],
+                F.when(is_carrier, F.col("_query")).alias("_query"),
+                "_k",
+                "_hit",
+            )
+            .withColumn("rank", self._standing(query_key))
+            .where(is_hit | F.isnotnull("_query"))
+            .groupBy(*query_key)
+            .agg(
+                F.first("_query", ignorenulls=True).alias("_query"),
+                F.array_sort(hits, lambda one, other: one["rank"] - other["rank"]).alias("hits"),
+            )
+            .select("_query.*", F.col("hits._hit").alias("hits"))
+        )
+
+    def _standing(self, query_key: Sequence[str], prefix: str = "") -> Column:
+        order = [F.desc("_hit.score"), *[f"_hit.{name}" for name in self.point_key]]
+        query = Window.partitionBy(*[prefix + name for name in query_key])
+        return F.row_number().over(query.orderBy(*order))
+
+    def _block_counts(self, queries: DataFrame) -> DataFrame:
+        """Into how many blocks the queries and the points of each searched group are cut."""
+
+        def blocks(side: Column, rows: int) -> Column:
+            return F.ceil(F.count_if(side) / rows).cast("int")
+
+        points = self.points if self.at_most is None else self.at_most
+        is_query = F.col("is_query")
+        return lookup_table(
+            queries.select(*self.within, F.lit(True).alias("is_query"))
+            .union(points.select(*self.within, F.lit(False)))
+            .groupBy(*self.within)
+            .agg(
+                blocks(is_query, self.tiling.queries).alias("_query_blocks"),
+                F.greatest(blocks(~is_query, self.tiling.points), F.lit(1)).alias("_point_blocks"),
+            )
+            .where(F.col("_query_blocks") > 0)
+        )
+
+    def _search(
+        self, queries: DataFrame, query_key: Sequence[str], k: int | Column, keep_vector: bool
+    ) -> tuple[DataFrame, bool]:
+        """Each query's hits in each of its tiles, and whether any query has more than one tile."""
+        within, tile, point_key = list(self.within), [*self.within, *_TILE], self.point_key
+        counts = self._block_counts(queries)
+        own = [name for name in queries.columns if keep_vector or name != "vector"]
+        payload = [name for name in self.points.columns if name not in ("vector", *within)]
+        asked = _in_tiles(queries.withColumn("_k", F.lit(k)).join(counts, within), query_key, *_TILE)
+        held = _in_tiles(self.points.join(counts, within), point_key, *reversed(_TILE))
+
+        passed = [*own, "_k", "_point_block"]
+        hit = StructType([held.schema[name] for name in payload]).add("score", "double")
+        schema = StructType([asked.schema[name] for name in passed]).add("hits", ArrayType(hit))
+
+        def search_tile(tile_queries: pa.Table, tile_points: pa.Table) -> pa.Table:
+            hits = _search_tile(tile_queries, tile_points, point_key, payload)
+            return tile_queries.select(passed).append_column("hits", hits)
 
-def in_rank_order(value: Column) -> Column:
-    """Aggregate: a query's hits as an array of ``value``, best first; empty without hits."""
-    hit = F.when(F.col("rank") > 0, F.struct("rank", value.alias("value")))
-    return F.array_sort(F.collect_list(hit), lambda one, other: one["rank"] - other["rank"])["value"]
+        tiles = asked.groupBy(*tile).cogroup(held.groupBy(*tile))
+        found = tiles.applyInArrow(search_tile, schema.toNullable())
+        split = not counts.where(F.col("_point_blocks") > 1).isEmpty()
+        return found.select(F.struct(*own).alias("_query"), "_k", "_point_block", "hits"), split
+
+
+def _limit(k: int | Column) -> Column:
+    # Against a constant, Spark cuts each query's rows to k before the shuffle.
+    return F.lit(k) if isinstance(k, int) else F.col("_k")
 
 
 def as_queries(requests: DataFrame) -> DataFrame:
-    """Search requests in the shape that :func:`nearest` takes, each with its ``top_k`` filled in."""
+    """Search requests as queries with a ``vector``, each with its ``top_k`` filled in."""
     return requests.select(
         "search_id",
         "collection_name",
@@ -183,32 +230,27 @@ def as_queries(requests: DataFrame) -> DataFrame:
 
 
 def similarity_search(
-    requests: DataFrame, points: DataFrame, tiling: Tiling = DEFAULT_TILING
+    requests: DataFrame, points: DataFrame, at_most: DataFrame | None = None
 ) -> DataFrame:
     """The ``top_k`` most similar points of each request's collection, with no score threshold."""
     candidates = points.select("collection_name", "point_id", "vector")
-    hits = nearest(
-        as_queries(requests), candidates, ["search_id"], ["point_id"], F.col("top_k"), tiling=tiling
-    )
+    search = NearestPoints(candidates, ["point_id"], at_most=at_most)
+    hits = search.ranked(as_queries(requests), ["search_id"], F.col("top_k"))
     return hits.select("search_id", "rank", "point_id", "score")
 
 
-def build_context(requests: DataFrame, points: DataFrame, separator: str = "\n") -> DataFrame:
+def build_context(
+    requests: DataFrame, points: DataFrame, at_most: DataFrame | None = None, separator: str = "\n"
+) -> DataFrame:
     """For every request, its hits' texts joined best first. Hits without text only count."""
     candidates = points.select("collection_name", "point_id", "vector", "text")
-    hits = nearest(
-        as_queries(requests),
-        candidates,
-        ["search_id"],
-        ["point_id"],
-        F.col("top_k"),
-        keep_unmatched=True,
-    )
+    search = NearestPoints(candidates, ["point_id"], at_most=at_most)
     return (
-        hits.groupBy("search_id")
-        .agg(
-            F.max("rank").alias("hit_count"),
-            F.array_join(in_rank_order(F.col("text")), separator).alias("context"),
+        search.with_hits(as_queries(requests), ["search_id"], F.col("top_k"))
+        .select(
+            "search_id",
+            F.size("hits").alias("hit_count"),
+            F.array_join("hits.text", separator).alias("context"),
         )
         .withColumn("context_length", F.length("context"))
     )

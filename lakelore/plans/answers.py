@@ -1,7 +1,7 @@
 """Retrieval and question answering over the knowledge base."""
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.execution import materialize, spread
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
@@ -12,8 +12,7 @@ from lakelore.operators.chunking import chunk_documents
 from lakelore.operators.documents import source_of, with_metadata
 from lakelore.operators.indexing import Indexer
 from lakelore.operators.search import TOP_K
-from lakelore.plans.indexing import index_corpus
-from lakelore.plans.outputs import output_folder
+from lakelore.plans.steps import index_corpus, output_folder
 from lakelore.sources.lake import write_parquet
 from lakelore.sources.layers import LayeredTable, newest_wins
 from lakelore.sources.tables import read_table
@@ -46,8 +45,7 @@ def retrieval_category_report(
     chunks = _embedded_chunks(read_table(spark, data_dir, "kb_documents"), embedder)
     vectors = materialize(chunks.drop("text", "metadata"))
     questions = real_questions(read_table(spark, data_dir, "kb_questions"))
-    hits = Answerer(vectors, embedder).retrieve(questions, payload=())
-    return coverage.category_report(questions, hits)
+    return coverage.category_report(Answerer(vectors, embedder).with_hits(questions, payload=()))
 
 
 def source_usage_report(
@@ -99,7 +97,7 @@ def store_and_query_corpus(
     """Store the plain ``documents`` as one collection, and answer the ``benchmark`` texts from it."""
     store = VectorStore(spark, f"{output_folder(spark, output_dir)}/store")
     name = F.lit(collection).alias("collection_name")
-    corpus = with_metadata(spread(read_table(spark, data_dir, "documents")), source=F.col("source"))
+    corpus = with_metadata(read_table(spark, data_dir, "documents"), source=F.col("source"))
     corpus = corpus.select("doc_id", name, F.col("text").alias("page_content"), "metadata")
     store.require_model(corpus, embedder)
     Indexer(store, embedder).index_documents(corpus, reindex=True)

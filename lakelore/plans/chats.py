@@ -4,16 +4,15 @@ With ``rewrite``, the language model restates a follow-up question so that it st
 it the session's history is put in front of the question, which needs no further call.
 """
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.execution import materialize, run_together
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
 from lakelore.operators import conversations, memory
 from lakelore.operators.answering import Answerer
 from lakelore.operators.conversations import EXCHANGE_SCHEMA
-from lakelore.plans.indexing import index_corpus
-from lakelore.plans.outputs import output_folder
+from lakelore.plans.steps import index_corpus, output_folder
 from lakelore.sources.lake import write_parquet
 from lakelore.sources.layers import LayeredTable, newest_wins
 from lakelore.sources.tables import read_table

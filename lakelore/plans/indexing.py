@@ -1,33 +1,14 @@
 """Turning the knowledge base's documents into searchable collections."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from lakelore.execution import spread
 from lakelore.models import STAND_IN_EMBEDDER, Embedder
 from lakelore.operators import spans
 from lakelore.operators.calls import EMBEDDING_BATCH
-from lakelore.operators.documents import source_of
 from lakelore.operators.indexing import Indexer
-from lakelore.plans.outputs import output_folder
-from lakelore.plans.vectors import load_store
+from lakelore.plans.steps import index_corpus, load_store, output_folder, stored_chunks
 from lakelore.sources.tables import read_table
-from lakelore.sources.vector_store import VectorStore
-
-
-def index_corpus(spark: SparkSession, data_dir: str, out: str, embedder: Embedder) -> Indexer:
-    """Index the documents into ``store`` under ``out``, as far as that isn't done yet."""
-    indexer = Indexer(VectorStore(spark, f"{out}/store"), embedder)
-    documents = read_table(spark, data_dir, "kb_documents")
-    indexer.store.require_model(documents, embedder)
-    indexer.index_documents(spread(documents))
-    return indexer
-
-
-def stored_chunks(store: VectorStore, *more: Column | str) -> DataFrame:
-    """A store's chunks as jobs report them: place, text, source, vector and any further columns."""
-    place = ("collection_name", "doc_id", "chunk_no", "start_index")
-    return store.chunks().select(*place, "text", source_of(), "vector", *more)
 
 
 def knowledge_base_index(
@@ -43,13 +24,10 @@ def knowledge_base_index(
 
     Collections that already hold points are left alone unless ``reindex`` is set.
     """
-    store = VectorStore(spark, f"{output_folder(spark, output_dir)}/store")
-    documents = read_table(spark, data_dir, "kb_documents")
-    store.require_model(documents, embedder)
-    indexer = Indexer(store, embedder, batch_size=batch_size)
-    indexer.index_documents(spread(documents), reindex)
+    out = output_folder(spark, output_dir)
+    indexer = index_corpus(spark, data_dir, out, embedder, batch_size, reindex)
     indexer.verify()
-    return stored_chunks(store)
+    return stored_chunks(indexer.store)
 
 
 def knowledge_base_reindex(
@@ -82,9 +60,9 @@ def ensure_collections(
     Returns what was done with each of the documents' collections, and logs it in ``spans``.
     """
     out = output_folder(spark, output_dir)
-    store = load_store(spark, data_dir, f"{out}/store")
+    store = load_store(spark, data_dir, out)
     started = spans.moment()
-    documents = spread(read_table(spark, data_dir, "kb_documents"))
+    documents = read_table(spark, data_dir, "kb_documents")
     decisions = Indexer(store, embedder).index_documents(documents)
 
     refusal = F.when(F.col("action") == "mismatch", "dimension_mismatch")

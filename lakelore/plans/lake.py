@@ -2,21 +2,18 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.execution import materialize, run_together, spread
 from lakelore.operators import feed, rankings, reports
 from lakelore.operators.features import write_features
 from lakelore.operators.ordering import join_groups
 from lakelore.operators.transactions import enrich
-from lakelore.plans.outputs import output_folder
 from lakelore.plans.sales import enrich_transactions
+from lakelore.plans.steps import output_folder, parsed_feed
 from lakelore.sources import catalog, folders, lake
-from lakelore.sources.tables import ENRICHED_SCHEMA, read_table, table_path
-
-# Rows that came from the feed keep their line_id, so that a line is recognised if it comes again.
-FED_LAKE_SCHEMA = f"line_id bigint, {ENRICHED_SCHEMA}"
+from lakelore.sources.tables import ENRICHED_SCHEMA, FED_LAKE_SCHEMA, read_table, table_path
 
 # Each report with its columns that are the two keys, the row count, revenue and satisfaction.
 _OVERVIEW = {
@@ -83,14 +80,10 @@ def processed_zone_copy(
     return lake.copy_dataset(spark, table_path(data_dir, "retail_transactions"), target)
 
 
-def _parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(feed.parse_feed(spread(read_table(spark, data_dir, "transaction_feed"))))
-
-
 def json_feed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the JSON feed into ``accepted`` and ``quarantine``; return every line's outcome."""
     out = output_folder(spark, output_dir)
-    parsed = _parsed_feed(spark, data_dir)
+    parsed = materialize(parsed_feed(spark, data_dir))
     run_together(
         spark,
         lambda: lake.write_parquet(feed.accepted_lines(parsed), f"{out}/accepted"),
@@ -120,7 +113,7 @@ def late_partition_refresh(
         if not folders.is_committed(spark, path):
             lake.write_partitioned(enrich_transactions(spark, data_dir), path)
 
-    parsed, _ = run_together(spark, lambda: _parsed_feed(spark, data_dir), load_once)
+    parsed, _ = run_together(spark, lambda: materialize(parsed_feed(spark, data_dir)), load_once)
     arrivals = enrich(feed.accepted_lines(parsed))
     months = arrivals.select(*lake.MONTH_FOLDERS).distinct()
     fed = lake.read_partitioned(spark, path, FED_LAKE_SCHEMA).where(F.isnotnull("line_id"))

@@ -4,19 +4,17 @@ from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from lakelore.execution import materialize, run_together, spread
+from lakelore.execution import materialize, run_together
 from lakelore.operators import features, feed, prediction, segments
 from lakelore.operators.answering import real_questions
 from lakelore.operators.forecasting import forecast_revenue
 from lakelore.operators.prediction import root_mean_squared_error
 from lakelore.plans.customers import MEASURES
-from lakelore.plans.outputs import output_folder
 from lakelore.plans.sales import enrich_transactions
-from lakelore.plans.vectors import current_points
+from lakelore.plans.steps import current_points, output_folder, parsed_feed
 from lakelore.sources.lake import write_parquet
 from lakelore.sources.tables import read_table
 
@@ -29,13 +27,9 @@ def transaction_features(
 ) -> DataFrame:
     """Store the model-ready table of all complete transactions under ``features``; read it back."""
     path = f"{output_folder(spark, output_dir)}/features"
-    return features.write_features(enrich_transactions(spark, data_dir), path).select(
-        "transaction_id",
-        "customer_id",
-        "timestamp",
-        *features.INDEX_COLUMNS.values(),
-        vector_to_array(F.col("features")).alias("features"),
-    )
+    stored = features.write_features(enrich_transactions(spark, data_dir), path)
+    indices = features.INDEX_COLUMNS.values()
+    return stored.select("transaction_id", "customer_id", "timestamp", *indices, "features")
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +43,7 @@ def features_for_new_rows(
     """Encode the feed's good lines with ``encodings`` fitted on, and saved from, the transactions."""
     path = f"{output_folder(spark, output_dir)}/encodings"
     saved = write_parquet(index_categories(spark, data_dir), path)
-    lines = feed.parse_feed(spread(read_table(spark, data_dir, "transaction_feed")))
-    encoded = features.prepare_features(feed.accepted_lines(lines), saved)
+    encoded = features.prepare_features(feed.accepted_lines(parsed_feed(spark, data_dir)), saved)
     return encoded.select("line_id", "status", "features")
 
 

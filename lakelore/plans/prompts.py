@@ -1,49 +1,19 @@
 """Jobs that put prompts to a language model."""
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.execution import run_together
 from lakelore.models import STAND_IN_MODEL, LanguageModel, ServedModel
 from lakelore.operators import prompts, spans
-from lakelore.operators.calls import CALL_TYPE, Pacing
+from lakelore.operators.calls import Pacing
 from lakelore.plans.customers import MEASURES, customer_density_grid, customer_histograms
-from lakelore.plans.outputs import output_folder
 from lakelore.plans.sales import enrich_transactions
+from lakelore.plans.steps import complete_requests, output_folder, prompt_requests
 from lakelore.sources.lake import write_parquet
-from lakelore.sources.layers import LayeredTable
 from lakelore.sources.tables import read_table
 
-CONTEXT_SIZE = 4096
-
 _RESULT = ("request_id", "chain_name", "model_name", "response", "error")
-_COMPLETIONS = f"""
-    request_id bigint, chain_name string, model_name string, response string, error string,
-    generation_call {CALL_TYPE}"""
-
-
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = read_table(spark, data_dir, "prompt_requests")
-    return prompts.with_default_options(requests, num_ctx=CONTEXT_SIZE)
-
-
-def complete_requests(
-    spark: SparkSession,
-    data_dir: str,
-    out: str,
-    model: LanguageModel,
-    pacing: Pacing | None = None,
-    commits: int = 1,
-) -> DataFrame:
-    """Send the requests that have no result in ``completions`` yet, and return that table."""
-    completions = LayeredTable(spark, f"{out}/completions", _COMPLETIONS)
-    completions.append_missing(
-        _requests(spark, data_dir),
-        ["request_id"],
-        lambda pending: prompts.run_chains(pending, model, pacing),
-        commits,
-    )
-    return completions.read()
 
 
 def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +70,7 @@ def generate_sql(
     spark: SparkSession, data_dir: str, *, model: LanguageModel = STAND_IN_MODEL
 ) -> DataFrame:
     """The SQL that the model drafts for each request for a statement. Nothing is run."""
-    return prompts.generate_sql(_requests(spark, data_dir), model)
+    return prompts.generate_sql(prompt_requests(spark, data_dir), model)
 
 
 def customer_insights_run(

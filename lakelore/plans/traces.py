@@ -1,7 +1,7 @@
 """Tracing model and store calls, and reporting on the traces."""
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.execution import run_together
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
@@ -9,9 +9,7 @@ from lakelore.operators import spans, traces, trees
 from lakelore.operators.calls import embed_text
 from lakelore.operators.points import check_writes
 from lakelore.operators.traces import attribute
-from lakelore.plans.outputs import output_folder
-from lakelore.plans.prompts import complete_requests
-from lakelore.plans.vectors import load_store
+from lakelore.plans.steps import complete_requests, load_store, output_folder
 from lakelore.sources.lake import write_parquet
 from lakelore.sources.tables import read_table
 
@@ -42,7 +40,7 @@ def model_call_spans(
 
     def store() -> DataFrame:
         started = spans.moment()
-        register = load_store(spark, data_dir, f"{out}/store").collections.read()
+        register = load_store(spark, data_dir, out).collections.read()
         call = spans.call_between(started, spans.moment(), F.when(F.isnotnull("reason"), "rejected"))
         checked = check_writes(read_table(spark, data_dir, "point_upserts"), register)
         writes = checked.select("write_id", "collection_name", "dimension", "reason").distinct()

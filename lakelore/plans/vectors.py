@@ -1,34 +1,19 @@
 """Collections of points with vectors from outside: writing, auditing, searching and moving them."""
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.models import STAND_IN_EMBEDDER, Embedder
 from lakelore.operators import cell_index, points, search
 from lakelore.operators.calls import embed_text
-from lakelore.plans.outputs import output_folder
+from lakelore.plans.steps import current_points, load_store, output_folder
 from lakelore.sources.tables import read_table
-from lakelore.sources.vector_store import VectorStore, collections_for
-
-
-def current_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points that the writes leave, worked out without storing them."""
-    writes = read_table(spark, data_dir, "point_upserts")
-    collections = read_table(spark, data_dir, "vector_collections")
-    return points.winning_points(points.check_writes(writes, collections))
-
-
-def load_store(spark: SparkSession, data_dir: str, path: str) -> VectorStore:
-    """Register the collections and apply the writes to the store at ``path``."""
-    store = VectorStore(spark, path)
-    store.ensure_collections(read_table(spark, data_dir, "vector_collections"))
-    store.upsert_points(read_table(spark, data_dir, "point_upserts"))
-    return store
+from lakelore.sources.vector_store import VectorStore
 
 
 def vector_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the writes into ``store``, quarantining those that don't fit; return its points."""
-    return load_store(spark, data_dir, f"{output_folder(spark, output_dir)}/store").points.read()
+    return load_store(spark, data_dir, output_folder(spark, output_dir)).points.read()
 
 
 def collection_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +46,7 @@ def collection_reembed(
     old = old.drop("vector")
 
     target = VectorStore(spark, f"{output_folder(spark, output_dir)}/reembedded")
-    target.require_model(register, embedder)
-    target.ensure_collections(collections_for(register, embedder))
+    target.open_for(register, embedder)
     target.points.append_missing(
         old.where(F.isnotnull("text")),
         [*points.POINT_KEY, "write_id"],
@@ -86,13 +70,17 @@ def collection_reembed(
 def similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact nearest points of every search request, by cosine similarity."""
     requests = read_table(spark, data_dir, "search_requests")
-    return search.similarity_search(requests, current_points(spark, data_dir))
+    writes = read_table(spark, data_dir, "point_upserts")
+    stored = points.apply_writes(writes, read_table(spark, data_dir, "vector_collections"))
+    return search.similarity_search(requests, stored, at_most=writes)
 
 
 def build_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every search request, the texts of its hits as one context for a prompt."""
     requests = read_table(spark, data_dir, "search_requests")
-    return search.build_context(requests, current_points(spark, data_dir))
+    writes = read_table(spark, data_dir, "point_upserts")
+    stored = points.apply_writes(writes, read_table(spark, data_dir, "vector_collections"))
+    return search.build_context(requests, stored, at_most=writes)
 
 
 def approx_similarity_search(

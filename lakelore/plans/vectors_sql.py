@@ -7,7 +7,7 @@ def _count(vector: str, condition: str) -> str:
     return f"len(list_filter({vector}, lambda x: {condition}))"
 
 
-_CHECKED_WRITES = f"""
+CHECKED_WRITES = f"""
     SELECT DISTINCT ON (write_id) *,
         CASE WHEN dimension IS NULL THEN 'unknown_collection'
             WHEN point_id IS NULL THEN 'missing_id'
@@ -17,7 +17,7 @@ _CHECKED_WRITES = f"""
 
 STORED_POINTS = f"""
     SELECT collection_name, point_id, write_id, vector, payload.text AS text
-    FROM ({_CHECKED_WRITES}) WHERE reason IS NULL
+    FROM ({CHECKED_WRITES}) WHERE reason IS NULL
     QUALIFY write_id = max(write_id) OVER (PARTITION BY collection_name, point_id)"""
 
 COLLECTION_STATUS = f"""
@@ -30,7 +30,7 @@ COLLECTION_STATUS = f"""
         count(write_id) - count(reason) - count(is_zero) AS overwritten,
         count(*) FILTER (is_zero) AS zero_vectors
     FROM vector_collections AS register
-    FULL JOIN ({_CHECKED_WRITES}) USING (collection_name)
+    FULL JOIN ({CHECKED_WRITES}) USING (collection_name)
     LEFT JOIN (SELECT write_id, {_count("vector", "x <> 0")} = 0 AS is_zero FROM ({STORED_POINTS}))
         USING (write_id)
     GROUP BY ALL"""

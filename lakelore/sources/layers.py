@@ -5,9 +5,11 @@ write was committed, so a stopped job leaves the table as it was. One writer at
 """
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, StructType
 
 from lakelore.execution import materialize
 from lakelore.operators.ordering import first_per_group
@@ -27,17 +29,17 @@ def newest_wins(*key: str) -> Merge:
 class LayeredTable:
     """The rows under ``path``: the last compacted layer and the updates written after it.
 
-    ``merge`` folds the rows of several layers, which carry their number in the ``layer`` column,
-    into the current ones. Each layer must be merged in itself. Without a rule rows only add up.
+    ``merge`` folds the rows of several layers into the current ones. It sees a ``layer`` column
+    that is 0 for the oldest and rises. Each layer must be merged in itself. Without a rule, rows
+    only add up.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None):
         self.spark, self.path, self.schema, self.merge = spark, path, schema, merge
-        self._empty = spark.range(1).select(F.inline(F.lit(None).cast(self._row_array))).limit(0)
 
-    @property
-    def _row_array(self) -> str:
-        return f"array<struct<{self.schema}>>"
+    @cached_property
+    def _columns(self) -> StructType:
+        return StructType.fromDDL(self.schema)
 
     def _folder(self, kind: str, layer: int) -> str:
         return f"{self.path}/kind={kind}/{LAYER}={layer}"
@@ -74,20 +76,22 @@ class LayeredTable:
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them when later layers are added."""
-        paths = list(self.live_layers().values())
-        if not paths:
-            return self._empty
-        rows = self._scan(paths)
-        if self.merge and len(paths) > 1:
-            rows = self.merge(rows)
-        return rows.select(self._empty.columns)
+        live = self.live_layers()
+        if not live:
+            # Spark knows that this is empty, and so drops joins with it from a plan.
+            no_rows = F.lit(None).cast(ArrayType(self._columns))
+            return self.spark.range(1).select(F.inline(no_rows)).limit(0)
+        rows = self._scan(list(live.values()))
+        if self.merge and len(live) > 1:
+            rows = self.merge(rows.withColumn(LAYER, F.col(LAYER) - min(live)))
+        return rows.selectExpr(*self._columns.names)
 
     def read_layer(self, layer: int) -> DataFrame:
         """The rows that one update wrote."""
         return self._scan([self._folder("update", layer)]).drop(LAYER)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.to(self._empty.schema).write
+        writer = rows.to(self._columns).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode="overwrite")
 

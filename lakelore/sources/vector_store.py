@@ -1,12 +1,12 @@
 """Vector collections as Parquet tables under one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from lakelore.execution import run_together
+from lakelore.execution import lookup_table, run_together
 from lakelore.models import Embedder
 from lakelore.operators.calls import CALL_TYPE
-from lakelore.operators.points import check_writes, latest_writes, winning_points
+from lakelore.operators.points import apply_writes, check_writes, latest_writes
 from lakelore.sources.layers import LAYER, LayeredTable, newest_wins
 from lakelore.sources.tables import SCHEMAS
 
@@ -25,8 +25,7 @@ def _newest_versions(chunks: DataFrame) -> DataFrame:
 
     The first layer, usually by far the largest, takes no part in finding that layer.
     """
-    updates = chunks.where(F.col(LAYER) > chunks.agg(F.min(LAYER)).scalar())
-    newest = updates.groupBy("doc_id").agg(F.max(LAYER).alias("newest"))
+    newest = chunks.where(F.col(LAYER) > 0).groupBy("doc_id").agg(F.max(LAYER).alias("newest"))
     is_current = F.col("newest").isNull() | (F.col("newest") == F.col(LAYER))
     return chunks.join(newest, "doc_id", "left").where(is_current)
 
@@ -72,37 +71,46 @@ class VectorStore:
                 return
         self.collections.append(collections)
 
-    def require_model(self, users: DataFrame, embedder: Embedder) -> None:
-        """Raise if one of the collections that ``users`` names was made for another model.
-
-        Vectors of different models can't be compared, even where their lengths agree.
-        """
-        if not self.collections.exists():
-            return
-        same = (F.col("embedding_model") == embedder.name) & (F.col("dimension") == embedder.dimension)
+    def _registered(self, users: DataFrame, embedder: Embedder) -> DataFrame:
         names = users.select("collection_name").distinct()
-        if other := self.collections.read().where(~same).join(names, "collection_name").first():
+        found = lookup_table(names.join(self.collections.read(), "collection_name", "left"))
+        model, dimension = F.col("embedding_model"), F.col("dimension")
+        if other := found.where((model != embedder.name) | (dimension != embedder.dimension)).first():
             raise ValueError(
                 f"collection {other.collection_name!r} holds vectors of {other.embedding_model!r} "
                 f"({other.dimension}), not of {embedder.name!r} ({embedder.dimension})"
             )
+        return found
+
+    def require_model(self, users: DataFrame, embedder: Embedder) -> None:
+        """Raise if one of the collections that ``users`` names was made for another model.
+
+        Vectors of different models can't be compared, even where their lengths agree.
+        """
+        if self.collections.exists():
+            self._registered(users, embedder)
+
+    def open_for(self, users: DataFrame, embedder: Embedder) -> None:
+        """Like :meth:`require_model`, and register the missing collections for this model."""
+        missing = self._registered(users, embedder).where(F.isnull("dimension"))
+        self.register_for(missing, embedder)
+
+    def register_for(self, names: DataFrame, embedder: Embedder) -> None:
+        """Record that these distinct collections hold this model's vectors."""
+        if not names.isEmpty():
+            settings = F.lit(embedder.name), F.lit(embedder.dimension), F.lit(METRIC)
+            columns = dict(zip(("embedding_model", "dimension", "metric"), settings))
+            self.collections.append(names.withColumns(columns))
 
     def upsert_points(self, writes: DataFrame) -> None:
         """Insert or replace points by id, and quarantine the writes that don't fit.
 
         The greatest ``write_id`` wins across batches too, so a batch may be applied again or late.
         """
-        checked = check_writes(writes, self.collections.read())
-        invalid = checked.where(F.col("reason").isNotNull()).dropDuplicates(["write_id"])
+        register = self.collections.read()
+        invalid = check_writes(writes, register).where(F.isnotnull("reason"))
         run_together(
             self.spark,
-            lambda: self.points.append(winning_points(checked)),
-            lambda: self.rejected.append(invalid),
+            lambda: self.points.append(apply_writes(writes, register)),
+            lambda: self.rejected.append(invalid.dropDuplicates(["write_id"])),
         )
-
-
-def collections_for(users: DataFrame, embedder: Embedder) -> DataFrame:
-    """Register rows for the collections that ``users`` names, to hold this model's vectors."""
-    settings = {"embedding_model": embedder.name, "dimension": embedder.dimension, "metric": METRIC}
-    names = users.select("collection_name").distinct()
-    return names.withColumns({column: F.lit(value) for column, value in settings.items()})

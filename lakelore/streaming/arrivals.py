@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakelore.sources import folders
-from lakelore.sources.lake import write_parquet
 from lakelore.sources.tables import SCHEMAS, read_table, table_path
 
 BATCHES = 3
 
+_FILE_ROWS = 20_000
+
 
 def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the table's declared schema."""
@@ -27,12 +28,22 @@ def replay_table(
     up by the next run. A batch can't be less than a file, so a table of fewer files is first split
     into ``staging_dir``, once.
     """
-    path, files = table_path(data_dir, table), folders.count_data_files(spark, table_path(data_dir, table))
-    if files < max(batches, 2):
-        path, files = staging_dir, batches
+    path = table_path(data_dir, table)
+    if folders.count_data_files(spark, path) < max(batches, 2):
+        path = staging_dir
         if not folders.is_committed(spark, path):
-            write_parquet(read_table(spark, data_dir, table), path, files)
-    return read_arrivals(spark, path, table, math.ceil(files / batches))
+            _split_into_files(read_table(spark, data_dir, table), path, batches)
+    files_per_batch = math.ceil(folders.count_data_files(spark, path) / batches)
+    return read_arrivals(spark, path, table, files_per_batch)
+
+
+def _split_into_files(rows: DataFrame, path: str, batches: int) -> None:
+    """Write the rows, without a shuffle, as enough files for every batch to be read in parallel."""
+    batch_rows = max(math.ceil(rows.count() / batches), 1)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files_per_batch = min(math.ceil(batch_rows / _FILE_ROWS), cores)
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / files_per_batch))
+    writer.parquet(path, mode="overwrite")
 
 
 def catch_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
 from lakelore.operators import feed, memory
 from lakelore.operators.answering import Answerer
-from lakelore.plans.indexing import index_corpus, stored_chunks
-from lakelore.plans.lake import FED_LAKE_SCHEMA
-from lakelore.plans.outputs import output_folder
+from lakelore.plans.steps import index_corpus, output_folder, stored_chunks
 from lakelore.sources.lake import read_partitioned
-from lakelore.sources.tables import read_table
+from lakelore.sources.tables import FED_LAKE_SCHEMA, read_table
 from lakelore.sources.vector_store import VectorStore
 from lakelore.streaming import sinks
 from lakelore.streaming.arrivals import BATCHES, catch_up, replay_table

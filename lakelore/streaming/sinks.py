@@ -5,9 +5,10 @@ harmless: a batch either has a folder of its own or is merged by a rule that ign
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakelore.execution import cached, run_together
@@ -22,16 +23,23 @@ from lakelore.sources.vector_store import VectorStore
 
 
 def _into_layers(
-    stream: DataFrame, table: LayeredTable, prepare: Callable[[DataFrame], DataFrame] | None = None
+    stream: DataFrame,
+    table: LayeredTable,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    cache: bool = False,
 ) -> DataStreamWriter:
-    """Commit each batch's new or changed rows as the table's layer of that number."""
+    """Commit each batch's new or changed rows as the table's layer of that number.
+
+    Set ``cache`` if the stream is stateful and ``prepare`` reads a batch more than once.
+    """
 
     def commit(batch: DataFrame, number: int) -> None:
-        if number > table.last_layer():
-            table.append(prepare(batch) if prepare else batch, number)
-        else:
+        if number <= table.last_layer():
             # Spark's own state for a repeated batch is saved only if the batch is computed.
             batch.write.format("noop").mode("append").save()
+            return
+        with cached(batch) if cache else nullcontext(batch) as rows:
+            table.append(prepare(rows) if prepare else rows, number)
 
     return stream.writeStream.outputMode("update").foreachBatch(commit)
 
@@ -106,7 +114,8 @@ def keep_chat_memory(messages: DataFrame, digests: LayeredTable) -> DataStreamWr
     Spark's state remembers the turns seen, keyed by session and turn, so a long session's state is
     spread out like any other rows.
     """
-    return _into_layers(messages.dropDuplicates(memory.MESSAGE_KEY), digests, memory.digests)
+    unseen = messages.dropDuplicates(memory.MESSAGE_KEY)
+    return _into_layers(unseen, digests, memory.digests, cache=True)
 
 
 def span_metrics_table(spark: SparkSession, path: str) -> LayeredTable:
