@@ -5,6 +5,8 @@ are and never scanned again.
 """
 
 import re
+from collections.abc import Iterator, Mapping
+from typing import Any
 
 from pyspark.sql import functions as F
 from pyspark.sql import Column
@@ -14,15 +16,23 @@ _PIECE = r"\{\{|\}\}|\{[A-Za-z0-9_]+\}|[^{}]+|[{}]"
 _DOUBLED = ("{{", "}}")
 
 
-def render_prompt(template: str, /, **values: Column) -> Column:
-    """Fill one fixed template from columns. The prompt is null where a value is."""
-
-    def fill(piece: str) -> Column:
+def _pieces(template: str, values: Mapping[str, Any]) -> Iterator[Any]:
+    for piece in re.findall(_PIECE, template):
         if piece.startswith("{") and len(piece) > 2:
-            return values[piece[1:-1]].cast("string")
-        return F.lit(piece[0] if piece in _DOUBLED else piece)
+            yield values[piece[1:-1]]
+        else:
+            yield piece[0] if piece in _DOUBLED else piece
+
 
-    return F.concat(*map(fill, re.findall(_PIECE, template)))
+def fill_template(template: str, /, **values: str) -> str:
+    """Fill a template from texts."""
+    return "".join(_pieces(template, values))
+
+
+def render_prompt(template: str, /, **values: Column) -> Column:
+    """Fill one fixed template from columns. The prompt is null where a value is."""
+    texts = {name: value.cast("string") for name, value in values.items()}
+    return F.concat(*map(F.lit, _pieces(template, texts)))
 
 
 def render_template(template: Column, values: Column) -> Column:

@@ -6,9 +6,10 @@ filter. A result that several outputs need should still be written once and read
 
 import json
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import batched
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -36,7 +37,9 @@ class Pacing:
     pause_seconds: float = 1.0
 
 
-class _Outcome(NamedTuple):
+class Outcome(NamedTuple):
+    """A call's value or error, and its times in microseconds. All are None if none was made."""
+
     value: Any = None
     error: str | None = None
     start_time: int | None = None
@@ -47,7 +50,7 @@ def _now() -> int:
     return time.time_ns() // 1000
 
 
-def _with_calls(values: pa.Array, outcomes: Sequence[_Outcome]) -> pa.StructArray:
+def _with_calls(values: pa.Array, outcomes: Sequence[Outcome]) -> pa.StructArray:
     starts = pa.array([outcome.start_time for outcome in outcomes], pa.timestamp("us"))
     ends = pa.array([outcome.end_time for outcome in outcomes], pa.timestamp("us"))
     errors = pa.array([outcome.error for outcome in outcomes], pa.string())
@@ -62,7 +65,7 @@ def _unpack(df: DataFrame, outcome: Column, value: str, call: str) -> DataFrame:
     return df.withColumn("_outcome", outcome).withColumns(parts).drop("_outcome")
 
 
-def _embed_batch(embedder: Embedder, texts: list[str]) -> list[_Outcome]:
+def _embed_batch(embedder: Embedder, texts: list[str]) -> list[Outcome]:
     started = _now()
     try:
         vectors = np.asarray(embedder.embed(texts), np.float32)
@@ -73,9 +76,25 @@ def _embed_batch(embedder: Embedder, texts: list[str]) -> list[_Outcome]:
     except Exception as failure:
         if len(texts) > 1:
             return [outcome for text in texts for outcome in _embed_batch(embedder, [text])]
-        return [_Outcome(None, describe_failure(failure), started, _now())]
+        return [Outcome(None, describe_failure(failure), started, _now())]
     ended = _now()
-    return [_Outcome(vector, None, started, ended) for vector in vectors]
+    return [Outcome(vector, None, started, ended) for vector in vectors]
+
+
+def embed_texts(
+    embedder: Embedder, texts: Sequence[str | None], batch_size: int = EMBEDDING_BATCH
+) -> tuple[pa.Array, list[Outcome]]:
+    """Inside a task: the texts' vectors, null where there is none, and how each call went."""
+    present = [row for row, text in enumerate(texts) if text is not None]
+    outcomes = [Outcome(None, "no_text", _now(), _now())] * len(texts)
+    matrix = np.zeros((len(texts), embedder.dimension), np.float32)
+    for rows in batched(present, batch_size):
+        for row, outcome in zip(rows, _embed_batch(embedder, [texts[row] for row in rows])):
+            outcomes[row] = outcome
+            if outcome.error is None:
+                matrix[row] = outcome.value
+    failed = np.array([outcome.error is not None for outcome in outcomes], bool)
+    return to_vectors(matrix, failed), outcomes
 
 
 def embed_text(
@@ -88,42 +107,34 @@ def embed_text(
 
     @F.arrow_udf(f"value array<float>, call {CALL_TYPE}")
     def embed(column: pa.Array) -> pa.Array:
-        texts = column.to_pylist()
-        present = [row for row, text in enumerate(texts) if text is not None]
-        outcomes = [_Outcome(None, "no_text", _now(), _now())] * len(texts)
-        matrix = np.zeros((len(texts), embedder.dimension), np.float32)
-        for start in range(0, len(present), batch_size):
-            rows = present[start : start + batch_size]
-            for row, outcome in zip(rows, _embed_batch(embedder, [texts[row] for row in rows])):
-                outcomes[row] = outcome
-                if outcome.error is None:
-                    matrix[row] = outcome.value
-        failed = np.array([outcome.error is not None for outcome in outcomes], bool)
-        return _with_calls(to_vectors(matrix, failed), outcomes)
+        return _with_calls(*embed_texts(embedder, column.to_pylist(), batch_size))
 
     return _unpack(df, embed.asNondeterministic()(text), "vector", "embedding_call")
 
 
-def _complete(model: LanguageModel, prompt: str | None, name: str, options: str) -> _Outcome:
+def complete_prompt(
+    model: LanguageModel, prompt: str | None, model_name: str, options: Mapping[str, Any]
+) -> Outcome:
+    """Inside a task: send one prompt, unless it is None."""
     if prompt is None:
-        return _Outcome()
+        return Outcome()
     started = _now()
     try:
-        reply = model.complete(prompt, name, json.loads(options))
+        reply = model.complete(prompt, model_name, options)
         if not isinstance(reply, str):
             raise ModelError("no_reply")
-        return _Outcome(reply.encode(), None, started, _now())
+        # A reply that was cut inside a surrogate pair could not be stored as it is.
+        return Outcome(reply.encode(errors="replace").decode(), None, started, _now())
     except Exception as failure:
-        return _Outcome(None, describe_failure(failure), started, _now())
+        return Outcome(None, describe_failure(failure), started, _now())
 
 
 def _complete_paced(
-    model: LanguageModel, requests: Sequence[tuple], pacing: Pacing
-) -> Iterator[_Outcome]:
+    model: LanguageModel, requests: Iterable[tuple], pacing: Pacing
+) -> Iterator[Outcome]:
     with ThreadPoolExecutor(pacing.batch_size) as pool:
-        for start in range(0, len(requests), pacing.batch_size):
-            batch = requests[start : start + pacing.batch_size]
-            yield from pool.map(lambda request: _complete(model, *request), batch)
+        for batch in batched(requests, pacing.batch_size):
+            yield from pool.map(lambda request: complete_prompt(model, *request), batch)
             time.sleep(pacing.pause_seconds)
 
 
@@ -143,11 +154,11 @@ def generate_text(
 
     @F.arrow_udf(f"value string, call {CALL_TYPE}")
     def generate(prompts: pa.Array, names: pa.Array, settings: pa.Array) -> pa.Array:
-        requests = list(zip(prompts.to_pylist(), names.to_pylist(), settings.to_pylist()))
+        requests = zip(prompts.to_pylist(), names.to_pylist(), map(json.loads, settings.to_pylist()))
         if pacing:
             outcomes = list(_complete_paced(model, requests, pacing))
         else:
-            outcomes = [_complete(model, *request) for request in requests]
+            outcomes = [complete_prompt(model, *request) for request in requests]
         return _with_calls(pa.array([outcome.value for outcome in outcomes], pa.string()), outcomes)
 
     name = F.lit(model.name) if model_name is None else model_name

@@ -13,26 +13,26 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from lakelore.execution import lookup_table, materialize, run_together
+from lakelore.execution import lookup_table, materialize
 from lakelore.operators.arrays import to_matrix, to_vectors, unit_rows
 from lakelore.operators.kmeans import lloyd
+from lakelore.operators.matching import best_matches
 from lakelore.operators.ordering import top_per_group
 from lakelore.operators.points import POINT_KEY, searchable
 from lakelore.operators.search import TOP_K, NearestPoints
 from lakelore.sources.lake import read_parquet, write_parquet
 
-_CELL = ["collection_name", "cell"]
-_POINTS = "collection_name string, point_id bigint, vector array<float>, cell int"
-_CENTROIDS = "collection_name string, cell int, vector array<float>"
+_POINTS = "collection_name string, point_id bigint, vector array<float>"
+_CENTROIDS = "collection_name string, cell int, vector array<float>, probes int"
 
 
 @dataclass(frozen=True)
 class IndexSettings:
     """How an index is built.
 
-    Collections of more than ``exact_up_to`` points get cells of about ``cell_points``, but no more
-    than ``max_cells``, trained on about ``training_points``. Searches probe as many cells as it took
-    ``trial_queries`` stored points to find the share ``recall`` of their ``trial_k`` neighbours.
+    A collection of more than ``exact_up_to`` points gets cells of about ``cell_points``, but at
+    most ``max_cells``, trained on about ``training_points``. Searches probe as many cells as it
+    took ``trial_queries`` held-out points to find the share ``recall`` of ``trial_k`` neighbours.
     """
 
     recall: float = 0.97
@@ -40,7 +40,7 @@ class IndexSettings:
     cell_points: int = 512
     max_cells: int = 2048
     training_points: int = 32_768
-    trial_queries: int = 200
+    trial_queries: int = 400
     trial_k: int = 10
     seed: int = 42
 
@@ -48,103 +48,98 @@ class IndexSettings:
 DEFAULT_SETTINGS = IndexSettings()
 
 
-def _train_centroids(large: DataFrame, settings: IndexSettings) -> DataFrame:
-    def train(sample: pa.Table) -> pa.Table:
-        cells = min(-(-sample["size"][0].as_py() // settings.cell_points), settings.max_cells)
-        rows = unit_rows(to_matrix(sample.sort_by("point_id")["vector"])).astype(np.float32)
-        seeds = rows[np.random.default_rng(settings.seed).permutation(len(rows))[:cells]]
-        means = lloyd(rows, seeds, steps=8)[1].astype(np.float32)
-        # Opposite vectors can cancel out, and a centroid without direction would attract nothing.
-        centroids = np.where(means.any(axis=1, keepdims=True), means, seeds[0])
-        return pa.table(
-            {
-                "collection_name": pa.repeat(sample["collection_name"][0], len(centroids)),
-                "cell": np.arange(len(centroids), dtype=np.int32),
-                "vector": to_vectors(centroids),
-            }
-        )
-
-    draw = F.pmod(F.xxhash64("point_id", F.lit(settings.seed)), F.col("size"))
-    sample = large.where(draw < settings.training_points)
-    return materialize(sample.groupBy("collection_name").applyInArrow(train, _CENTROIDS))
-
-
-def _measure_probes(points: DataFrame, centroids: DataFrame, settings: IndexSettings) -> DataFrame:
-    """Per collection, how many cells trial queries had to probe to reach the wanted recall."""
-    trial = ["collection_name", "trial_id"]
-    trials = materialize(
-        top_per_group(points, ["collection_name"], [F.hash("point_id")], settings.trial_queries)
-        .withColumnRenamed("point_id", "trial_id")
-        .select(*trial, "vector")
-    )
-    neighbours = NearestPoints(points, ["point_id"]).ranked(trials, trial, settings.trial_k + 1)
-    cell_order = NearestPoints(centroids, ["cell"]).ranked(trials, trial, settings.max_cells)
-    return (
-        neighbours.where(F.col("point_id") != F.col("trial_id"))
-        .select(*trial, "cell")
-        .join(cell_order, [*trial, "cell"])
-        .groupBy("collection_name")
-        .agg(F.ceil(F.percentile("rank", settings.recall)).cast("int").alias("probes"))
+def _train(sample: pa.Table, settings: IndexSettings) -> pa.Table:
+    """One collection's centroids, and how many of their cells a search has to probe."""
+    rows = to_matrix(sample.sort_by("point_id")["vector"])
+    np.random.default_rng(settings.seed).shuffle(rows)
+    trials, known = np.split(rows, [min(settings.trial_queries, len(rows) // 2)])
+
+    cells = min(-(-sample["size"][0].as_py() // settings.cell_points), settings.max_cells)
+    directions = unit_rows(known)
+    means = lloyd(directions, directions[:cells], steps=8).centres.astype(np.float32)
+    # Opposite vectors can cancel out, and a centroid without direction would attract nothing.
+    centroids = np.where(means.any(axis=1, keepdims=True), means, known[0])
+    occupied, cell_of = np.unique(best_matches(known, centroids, 1)[0][:, 0], return_inverse=True)
+    centroids = centroids[occupied]
+
+    neighbours, _ = best_matches(trials, known, min(settings.trial_k, len(known)))
+    probe_order, _ = best_matches(trials, centroids, len(centroids))
+    needed = np.take_along_axis(probe_order.argsort(), cell_of[neighbours], axis=1) + 1
+    probes = np.quantile(needed, settings.recall, method="higher")
+    return pa.table(
+        {
+            "collection_name": pa.repeat(sample["collection_name"][0], len(centroids)),
+            "cell": np.arange(len(centroids), dtype=np.int32),
+            "vector": to_vectors(centroids.astype(np.float32)),
+            "probes": np.full(len(centroids), probes, np.int32),
+        }
     )
 
 
 class CellIndex:
-    """A stored index: the points with their cells, and the centroids of the large collections."""
+    """An index that is stored under ``path``.
+
+    ``points`` holds all points. For the large collections, ``centroids`` describes the cells and
+    ``cells`` holds the points again, each with its cell.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.points = read_parquet(spark, f"{path}/points", _POINTS)
-        self.centroids = read_parquet(spark, f"{path}/centroids", f"{_CENTROIDS}, probes int")
+        self.spark, self.path = spark, path
+        self.centroids = read_parquet(spark, f"{path}/centroids", _CENTROIDS)
+        one_per_collection = self.centroids.where(F.col("cell") == 0)
+        self._divided = lookup_table(one_per_collection.select("collection_name", "probes"))
+        self._nearest_cells = NearestPoints(self.centroids.drop("probes"), ["cell"])
 
     @classmethod
     def build(
         cls, points: DataFrame, path: str, settings: IndexSettings = DEFAULT_SETTINGS
     ) -> "CellIndex":
         """Index all non-zero points under ``path``, replacing an earlier index there."""
-        spark, points = points.sparkSession, searchable(points)
+        points = write_parquet(searchable(points), f"{path}/points")
         sizes = points.groupBy("collection_name").agg(F.count("*").alias("size"))
         sizes = lookup_table(sizes.where(F.col("size") > settings.exact_up_to))
-        in_one_cell = points.join(sizes, "collection_name", "anti").withColumn("cell", F.lit(0))
-        if sizes.isEmpty():
-            no_centroids = in_one_cell.select(*_CELL, "vector", F.lit(1).alias("probes")).limit(0)
-            run_together(
-                spark,
-                lambda: write_parquet(in_one_cell, f"{path}/points"),
-                lambda: write_parquet(no_centroids, f"{path}/centroids"),
-            )
-            return cls(spark, path)
-
-        large = materialize(points.join(sizes, "collection_name"))
-        centroids = _train_centroids(large, settings)
-        placed = NearestPoints(centroids, ["cell"]).with_hits(large, POINT_KEY, 1, keep_vector=True)
-        placed = placed.select(*POINT_KEY, "vector", F.col("hits")[0]["cell"])
-        stored = write_parquet(in_one_cell.union(placed), f"{path}/points")
-
-        stored = stored.join(sizes, "collection_name", "semi")
-        occupied = centroids.join(lookup_table(stored.select(*_CELL).distinct()), _CELL)
-        probes = _measure_probes(stored, occupied, settings)
-        write_parquet(occupied.join(probes, "collection_name"), f"{path}/centroids")
-        return cls(spark, path)
+        large = points.join(sizes, "collection_name")
+
+        draw = F.pmod(F.xxhash64("point_id", F.lit(settings.seed)), F.col("size"))
+        samples = large.where(draw < settings.training_points).groupBy("collection_name")
+        centroids = samples.applyInArrow(lambda sample: _train(sample, settings), _CENTROIDS)
+        write_parquet(centroids, f"{path}/centroids")
+
+        index = cls(points.sparkSession, path)
+        if not sizes.isEmpty():
+            placed = index._nearest_cells.with_hits(large, POINT_KEY, 1, keep_vector=True)
+            cell = F.col("hits")[0]["cell"].alias("cell")
+            write_parquet(placed.select(*points.columns, cell), f"{path}/cells")
+        return index
 
     def search(
         self, queries: DataFrame, query_key: Sequence[str], k: int | Column = TOP_K
     ) -> DataFrame:
         """As many hits as exact search gives, with their true scores, though not always the best.
 
-        No cell is empty, so probing at least ``k`` of them finds ``k`` points if there are so many.
+        No cell is empty, so probing at least ``k`` cells finds ``k`` points if there are so many.
         """
-        probes = lookup_table(self.centroids.select("collection_name", "probes").distinct())
-        visits = queries.join(probes, "collection_name", "anti").withColumn("cell", F.lit(0))
-        if not probes.isEmpty():
-            probing = NearestPoints(self.centroids.drop("probes"), ["cell"]).with_hits(
-                queries.join(probes, "collection_name"),
-                query_key,
-                F.greatest("probes", F.lit(k)),
-                keep_vector=True,
-            )
-            routes = materialize(probing.select(*queries.columns, F.col("hits.cell").alias("cell")))
-            visits = visits.unionByName(routes.withColumn("cell", F.explode("cell")))
-        search = NearestPoints(self.points, ["point_id"], within=_CELL)
-        return search.ranked(visits, query_key, k, repeated_keys=not probes.isEmpty()).drop("cell")
+        points = self._undivided(read_parquet(self.spark, f"{self.path}/points", _POINTS))
+        visits = self._undivided(queries)
+        has_cells = not self._divided.isEmpty()
+        if has_cells:
+            cells = read_parquet(self.spark, f"{self.path}/cells", f"{_POINTS}, cell int")
+            points = points.unionByName(cells)
+            visits = visits.unionByName(self._probes(queries, query_key, k))
+        search = NearestPoints(points, ["point_id"], within=["collection_name", "cell"])
+        return search.ranked(visits, query_key, k, repeated_keys=has_cells).drop("cell")
+
+    def _undivided(self, rows: DataFrame) -> DataFrame:
+        """The rows of the small collections, in their only cell."""
+        return rows.join(self._divided, "collection_name", "anti").withColumn("cell", F.lit(0))
+
+    def _probes(self, queries: DataFrame, query_key: Sequence[str], k: int | Column) -> DataFrame:
+        """The queries of the large collections, once for each cell that they visit."""
+        probing = queries.join(self._divided, "collection_name")
+        wanted = F.greatest("probes", F.lit(k))
+        routed = self._nearest_cells.with_hits(probing, query_key, wanted, keep_vector=True)
+        routes = materialize(routed.select(*queries.columns, "hits.cell"))
+        return routes.withColumn("cell", F.explode("cell"))
 
 
 def related_points(
@@ -156,8 +151,11 @@ def related_points(
     can be anyone's neighbour. Only those are indexed, at ``path``; every point is searched for.
     """
     points = materialize(searchable(points))
-    candidates = top_per_group(points, ["collection_name", "vector"], ["point_id"], k + 1)
+    # Leading with a hash spares the sort most comparisons of whole vectors.
+    hashed = points.withColumn("hash", F.xxhash64("vector"))
+    candidates = top_per_group(hashed, ["hash", "collection_name", "vector"], ["point_id"], k + 1)
     index = CellIndex.build(candidates, path, settings)
+
     origin = ["collection_name", "origin_id"]
     hits = index.search(points.withColumnRenamed("point_id", "origin_id"), origin, k + 1)
     others = hits.where(F.col("point_id") != F.col("origin_id"))

@@ -5,15 +5,10 @@ from pyspark.sql import DataFrame
 
 from lakelore.execution import materialize
 from lakelore.functions.templates import render_prompt
-from lakelore.functions.text import or_empty, preview, strip
+from lakelore.functions.text import preview, strip
 from lakelore.operators.answering import Answerer, real_questions
 from lakelore.operators.memory import transcripts
-from lakelore.operators.ordering import first_per_group, running_totals
-from lakelore.sources.layers import LayeredTable
-
-# The lines that steer a chat instead of asking something.
-QUIT = "quit"
-SHOW_MEMORY = "memory"
+from lakelore.operators.ordering import first_per_group
 
 REWRITE_TEMPLATE = (
     "Conversation so far:\n{history}\n\nNext question: {question}\n\n"
@@ -26,7 +21,6 @@ EXCHANGE_SCHEMA = """
     session_id bigint, question_id bigint, asked_at timestamp_ntz, question string,
     standalone_question string, sources string, answer string, error string,
     history string, memory_size bigint, last_turn bigint"""
-_SESSION_STATE = ("session_id", "history", "memory_size", "last_turn")
 
 
 def with_history(questions: DataFrame, messages: DataFrame) -> DataFrame:
@@ -117,60 +111,3 @@ def answer_question_set(
             preview("hit.text", SOURCE_PREVIEW_WIDTH).alias("preview"),
         )
     )
-
-
-def script_sessions(lines: DataFrame) -> DataFrame:
-    """Give each chat line its ``action``, and as ``step`` the session's questions up to there."""
-    lines = lines.where(F.col("session_id").isNotNull()).withColumn("question", strip("question"))
-    command = F.lower("question")
-    ends = lines.where(command == QUIT).groupBy("session_id").agg(F.min("question_id").alias("end"))
-    action = (
-        F.when(F.col("question_id") > F.col("end"), "ignored")
-        .when(or_empty("question") == "", "blank")
-        .when(command.isin(QUIT, SHOW_MEMORY), command)
-        .otherwise("answered")
-    )
-    acted = lines.join(ends, "session_id", "left").withColumn("action", action).drop("end")
-    is_question = (F.col("action") == "answered").cast("int")
-    return running_totals(acted, ["session_id"], [F.col("question_id")], {"step": is_question})
-
-
-def replay_sessions(
-    lines: DataFrame,
-    messages: DataFrame,
-    answerer: Answerer,
-    exchanges: LayeredTable,
-    rewrite: bool = False,
-) -> DataFrame:
-    """Play all chat sessions, and return each line's action, answer and memory size.
-
-    An answer needs the one before it, but sessions are independent: step *n* answers the *n*-th
-    question of all sessions at once. Each step is committed as layer *n* of ``exchanges``, and a
-    stopped replay of the same lines goes on after the last one.
-    """
-    script = materialize(script_sessions(lines))
-    sessions = script.select("session_id").distinct()
-    state = opening = materialize(with_history(sessions, messages))
-    is_question = F.col("action") == "answered"
-
-    done = exchanges.last_layer()
-    for step in range(1, (script.agg(F.max("step")).first()[0] or 0) + 1):
-        if step > done:
-            asked = script.where(is_question & (F.col("step") == step)).join(state, "session_id")
-            exchanges.append(answer_conversations(asked, answerer, rewrite), layer=step)
-        state = exchanges.read_layer(step).select(*_SESSION_STATE)
-
-    outcomes = (
-        exchanges.read()
-        .join(script.select("question_id", "step"), "question_id")
-        .select("session_id", "step", "memory_size", "sources", "answer")
-        .unionByName(opening.select("session_id", F.lit(0).alias("step"), "memory_size"), True)
-    )
-    return script.join(outcomes, ["session_id", "step"]).select(
-        "question_id",
-        "session_id",
-        "action",
-        F.when(is_question, F.col("sources")).alias("sources"),
-        F.when(is_question, F.col("answer")).alias("answer"),
-        "memory_size",
-    )

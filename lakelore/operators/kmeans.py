@@ -8,6 +8,7 @@ in which a block sends back only its sums per cluster.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,26 +18,34 @@ from pyspark.sql import DataFrame, Window
 from lakelore.execution import lookup_table, materialize
 from lakelore.operators.arrays import squared_norms, to_matrix, to_vectors, unit_rows
 
-# A cluster's members are the rows nearest to its anchor. Its centre is their mean.
-_CENTRES = """
-    group string, blocks int, cluster int, anchor array<double>, centre array<double>,
-    settled boolean"""
-_SUMS = """
-    group string, blocks int, cluster int, anchor array<double>, total array<double>,
-    members bigint, moved bigint"""
+_CLUSTER = "group string, blocks int, cluster int, anchor array<double>"
+_CENTRES = f"{_CLUSTER}, centre array<double>, settled boolean"
+_SUMS = f"{_CLUSTER}, total array<double>, members bigint, moved bigint"
+_MEMBERS = "group string, id bigint, cluster int, distance double"
+_ROWS_AT_ONCE = 2048
 
 
-def nearest_centres(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+class Fit(NamedTuple):
+    """A cluster's members are the rows nearest to its anchor, and its centre is their mean."""
+
+    anchors: np.ndarray
+    centres: np.ndarray
+    explained: float
+
+
+def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of the centre nearest to each row."""
-    return (squared_norms(centres) - 2 * rows @ centres.T).argmin(axis=1)
+    halves = squared_norms(centres) / 2
+    slabs = (rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE))
+    return np.concatenate([(slab @ centres.T - halves).argmax(axis=1) for slab in slabs])
 
 
 def _sums(rows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The labels that occur, with the sum and the number of their rows."""
-    counts = np.bincount(labels)
-    used = np.flatnonzero(counts)
-    starts = (np.cumsum(counts) - counts)[used]
-    return used, np.add.reduceat(rows[labels.argsort(kind="stable")], starts), counts[used]
+    counts, width = np.bincount(labels), rows.shape[1]
+    used = counts.nonzero()[0]
+    slots = labels[:, None] * width + np.arange(width)
+    return used, np.bincount(slots.ravel(), rows.ravel()).reshape(-1, width)[used], counts[used]
 
 
 def _spread_seeds(rows: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
@@ -44,38 +53,35 @@ def _spread_seeds(rows: np.ndarray, k: int, random: np.random.Generator) -> np.n
     seeds = [rows[random.integers(len(rows))]]
     gaps = squared_norms(rows - seeds[0])
     while len(seeds) < k and gaps.any():
-        weights = np.cumsum(gaps)
+        weights = gaps.cumsum()
         seeds.append(rows[weights.searchsorted(random.random() * weights[-1], side="right")])
         gaps = np.minimum(gaps, squared_norms(rows - seeds[-1]))
     return np.array(seeds)
 
 
-def lloyd(rows: np.ndarray, centres: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Improve centres on one block. Returns anchors, centres and the variance that they explain."""
+def lloyd(rows: np.ndarray, centres: np.ndarray, steps: int = 100) -> Fit:
+    """Improve centres on the rows of one block, dropping any that lose all their members."""
     for _ in range(steps):
-        used, totals, counts = _sums(rows, nearest_centres(rows, centres))
+        used, totals, counts = _sums(rows, _nearest(rows, centres))
         anchors, centres = centres[used], totals / counts[:, None]
-        if np.array_equal(anchors, centres):
+        if (anchors == centres).all():
             break
-    return anchors, centres, counts @ squared_norms(centres)
-
-
-def in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Add each row's ``block`` by its ``id``, and its ``group``'s ``size`` and number of ``blocks``."""
-    sizes = lookup_table(rows.groupBy("group").agg(F.count("*").alias("size")))
-    return (
-        rows.join(sizes, "group")
-        .withColumn("blocks", F.ceil(F.col("size") / block_rows).cast("int"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    )
+    return Fit(anchors, centres, counts @ squared_norms(centres))
 
 
 def _per_cluster(block: pa.Table, clusters: np.ndarray, **columns: object) -> pa.Table:
-    labelled = block.select(["group", "blocks"]).take(np.zeros(len(clusters), np.int64))
-    shared = dict(zip(labelled.column_names, labelled.columns))
+    shared = {name: pa.repeat(block[name][0], len(clusters)) for name in ("group", "blocks")}
     return pa.table({**shared, "cluster": clusters.astype(np.int32), **columns})
 
 
+def _by_block(blocked: DataFrame, centres: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """Run ``work`` on each block together with a copy of its group's centres."""
+    block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    copies = centres.select("group", block, "cluster", "anchor", "centre")
+    paired = blocked.groupBy("group", "block").cogroup(copies.groupBy("group", "block"))
+    return paired.applyInArrow(lambda rows, own: work(rows, own.sort_by("cluster")), schema)
+
+
 @dataclass(frozen=True)
 class GroupedKMeans:
     """Divides each ``group`` of rows, which have an ``id`` and a ``vector``, into ``k`` clusters.
@@ -87,26 +93,30 @@ class GroupedKMeans:
     k: int
     seed: int = 42
     unit_length: bool = False
-    restarts: int = 3
+    restarts: int = 2
     block_rows: int = 8192
     tolerance: float = 0.01
     max_passes: int = 30
 
     def fit(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Return the centres, and each row's ``cluster`` and squared ``distance`` to its centre."""
-        blocked = in_blocks(rows, self.block_rows)
+        blocked = self._in_blocks(rows)
         centres = self._seed(blocked)
         for _ in range(self.max_passes):
             moving = centres.where(~F.col("settled"))
-            if moving.isEmpty():
+            groups = lookup_table(moving.where(F.col("cluster") == 0).select("group"))
+            if groups.isEmpty():
                 break
-            moved = self._move(blocked.join(lookup_table(moving.select("group")), "group", "semi"), moving)
+            moved = self._move(blocked.join(groups, "group"), moving)
             centres = materialize(centres.where("settled").unionByName(moved))
-        members = self._by_block(
-            blocked, centres, self._assign_block, "group string, id bigint, cluster int, distance double"
-        )
+        members = _by_block(blocked, centres, self._assign_block, _MEMBERS)
         return centres.select("group", "cluster", "centre"), members
 
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        blocks = F.ceil(F.count("*") / self.block_rows).cast("int").alias("blocks")
+        counted = rows.join(lookup_table(rows.groupBy("group").agg(blocks)), "group")
+        return counted.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+
     def _seed(self, blocked: DataFrame) -> DataFrame:
         def from_first_blocks(rows: DataFrame) -> DataFrame:
             first = rows.where(F.col("block") == 0).groupBy("group")
@@ -125,40 +135,33 @@ class GroupedKMeans:
             .groupBy("group", "vector")
             .agg(F.min("id").alias("id"), F.max("blocks").alias("all_blocks"))
         )
-        reblocked = in_blocks(distinct, self.block_rows).withColumn("blocks", F.col("all_blocks"))
-        reseeded = from_first_blocks(reblocked)
-        return materialize(centres.join(short, "group", "anti").unionByName(reseeded))
+        reblocked = self._in_blocks(distinct).withColumn("blocks", F.col("all_blocks"))
+        others = centres.join(short, "group", "anti")
+        return materialize(others.unionByName(from_first_blocks(reblocked)))
 
     def _move(self, blocked: DataFrame, centres: DataFrame) -> DataFrame:
         """One Lloyd pass: the centres become the anchors, and their members' means the centres."""
         cluster, group = ["group", "blocks", "cluster"], Window.partitionBy("group")
         coordinates = F.posexplode(F.arrays_zip("anchor", "total")).alias("axis", "on_axis")
-        mean = (F.col("total") / F.col("members")).alias("centre")
+        mean = (F.sum("on_axis.total") / F.sum("members")).alias("centre")
+        settled = F.sum("moved").over(group) <= self.tolerance * F.sum("members").over(group)
         return (
-            self._by_block(blocked, centres, self._sum_block, _SUMS)
+            _by_block(blocked, centres, self._sum_block, _SUMS)
             .select(*cluster, "members", "moved", coordinates)
             .groupBy(*cluster, "axis", "on_axis.anchor")
-            .agg(*[F.sum(name).alias(name.rpartition(".")[2]) for name in ("on_axis.total", "members", "moved")])
+            .agg(mean, F.sum("members").alias("members"), F.sum("moved").alias("moved"))
             .groupBy(*cluster, "members", "moved")
-            .agg(F.sort_array(F.collect_list(F.struct("axis", "anchor", mean))).alias("axes"))
+            .agg(F.sort_array(F.collect_list(F.struct("axis", "anchor", "centre"))).alias("axes"))
             .select(
                 "group",
                 "blocks",
                 (F.row_number().over(group.orderBy("cluster")) - 1).alias("cluster"),
                 "axes.anchor",
                 "axes.centre",
-                (F.sum("moved").over(group) <= self.tolerance * F.sum("members").over(group)).alias("settled"),
+                settled.alias("settled"),
             )
         )
 
-    @staticmethod
-    def _by_block(blocked: DataFrame, centres: DataFrame, work: Callable, schema: str) -> DataFrame:
-        """Run ``work`` on each block together with a copy of its group's centres."""
-        block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-        copies = centres.select("group", block, "cluster", "anchor", "centre")
-        paired = blocked.groupBy("group", "block").cogroup(copies.groupBy("group", "block"))
-        return paired.applyInArrow(lambda rows, own: work(rows, own.sort_by("cluster")), schema)
-
     def _matrix(self, block: pa.Table) -> np.ndarray:
         rows = to_matrix(block["vector"])
         return unit_rows(rows) if self.unit_length else rows
@@ -166,8 +169,8 @@ class GroupedKMeans:
     def _seed_block(self, block: pa.Table) -> pa.Table:
         rows, random = self._matrix(block.sort_by("id")), np.random.default_rng(self.seed)
         tries = self.restarts if len(rows) > self.k else 1
-        fits = [lloyd(rows, _spread_seeds(rows, self.k, random), 100) for _ in range(tries)]
-        anchors, centres, _ = max(fits, key=lambda fit: fit[2])
+        fits = [lloyd(rows, _spread_seeds(rows, self.k, random)) for _ in range(tries)]
+        anchors, centres, _ = max(fits, key=lambda fit: fit.explained)
         return _per_cluster(
             block,
             np.arange(len(centres)),
@@ -178,8 +181,8 @@ class GroupedKMeans:
 
     def _sum_block(self, block: pa.Table, own: pa.Table) -> pa.Table:
         rows, centres = self._matrix(block.sort_by("id")), to_matrix(own["centre"])
-        labels = nearest_centres(rows, centres)
-        moved = labels[labels != nearest_centres(rows, to_matrix(own["anchor"]))]
+        labels = _nearest(rows, centres)
+        moved = labels[labels != _nearest(rows, to_matrix(own["anchor"]))]
         used, totals, counts = _sums(rows, labels)
         return _per_cluster(
             block,
@@ -192,7 +195,7 @@ class GroupedKMeans:
 
     def _assign_block(self, block: pa.Table, own: pa.Table) -> pa.Table:
         rows = self._matrix(block)
-        labels = nearest_centres(rows, to_matrix(own["anchor"]))
+        labels = _nearest(rows, to_matrix(own["anchor"]))
         distances = squared_norms(rows - to_matrix(own["centre"])[labels])
         return (
             block.select(["group", "id"])

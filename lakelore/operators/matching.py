@@ -1,0 +1,90 @@
+"""Scoring one block of queries against one block of points, inside a task."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from lakelore.operators.arrays import squared_norms, to_matrix, unit_rows
+
+# Scores are rounded to 6 places before they are compared.
+SCORE_STEPS = 1e6
+
+_QUERIES_AT_ONCE = 64
+_LOTS_PER_HIT = 8
+
+
+def comparable(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers and values of the vectors that are complete, finite and not zero."""
+    rows = np.flatnonzero(pc.list_value_length(vectors).fill_null(-1).to_numpy() == dimension)
+    if not dimension or not len(rows):
+        return rows[:0], np.empty((0, dimension))
+    matrix = to_matrix(vectors.take(rows))
+    norms = squared_norms(matrix)
+    usable = np.isfinite(norms) & (norms > 0)
+    return rows[usable], matrix[usable]
+
+
+def _shortlist(rough: np.ndarray, k: int, dimension: int) -> np.ndarray:
+    """The points that can be among some query's best ``k``, given single-precision scores.
+
+    ``k`` points reach the ``k``-th greatest maximum of a row's lots. A point that falls short of
+    it by more than single precision and rounding can explain is out.
+    """
+    count = rough.shape[1]
+    lots = np.arange(0, count, max(count // (k * _LOTS_PER_HIT), 1))
+    reached = np.partition(np.maximum.reduceat(rough, lots, axis=1), -k)[:, -k, None]
+    doubt = 2 * (dimension + 2) * np.finfo(np.float32).eps + 1 / SCORE_STEPS
+    return np.flatnonzero((rough >= reached - doubt).any(axis=0))
+
+
+def _exact_best(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    count = len(points)
+    lengths = np.sqrt(np.outer(squared_norms(queries), squared_norms(points)))
+    scores = queries @ points.T * SCORE_STEPS / lengths
+    # The rounded score and the place share one whole number, so one selection settles ties too.
+    standings = np.arange(count) - np.trunc(scores + np.copysign(0.5, scores)) * count
+    best = np.sort(np.partition(standings, k - 1)[:, :k]).astype(np.int64)
+    steps, places = np.divmod(best, count)
+    return places, -steps / SCORE_STEPS
+
+
+def best_matches(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the places and cosine scores of its ``k`` best points; ties go to the earlier.
+
+    All pairs are scored in single precision, which only decides what is scored again in double.
+    """
+    places, scores = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
+    rough_queries, rough_points = (unit_rows(side).astype(np.float32) for side in (queries, points))
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = slice(start, start + _QUERIES_AT_ONCE)
+        shortlist = _shortlist(rough_queries[some] @ rough_points.T, k, points.shape[1])
+        chosen, scores[some] = _exact_best(queries[some], points[shortlist], k)
+        places[some] = shortlist[chosen]
+    return places, scores
+
+
+class PointBlock:
+    """Points that one task holds. A hit is a point's ``payload`` columns and its score."""
+
+    def __init__(self, points: pa.Table, key: Sequence[str], payload: Sequence[str]):
+        points = points.sort_by([(name, "ascending") for name in key])
+        self.dimension = pc.max(pc.list_value_length(points["vector"])).as_py() or 0
+        self.rows, self.matrix = comparable(points["vector"], self.dimension)
+        self.payload = points.select(payload)
+
+    def search(self, vectors: pa.Array, k: np.ndarray) -> pa.ListArray:
+        """For each vector, the list of its ``k`` best hits."""
+        rows, matrix = comparable(vectors, self.dimension)
+        wanted = np.zeros(len(vectors), np.int32)
+        wanted[rows] = k[rows].clip(0, len(self.rows))
+        found, scores = self.rows[:0], np.empty(0)
+        if most := wanted.max(initial=0):
+            places, scores = best_matches(matrix, self.matrix, most)
+            kept = np.arange(most) < wanted[rows, None]
+            found, scores = self.rows[places[kept]], scores[kept]
+        hits = self.payload.take(found).append_column("score", pa.array(scores))
+        columns = [column.combine_chunks() for column in hits.columns]
+        offsets = np.append(0, wanted.cumsum()).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, hits.schema.names))

@@ -1,0 +1,180 @@
+"""Playing chat sessions line by line, so that each answer builds on the ones before it.
+
+A session is sequential, but sessions are independent. One that keeps to a collection of bounded
+size is played to its end inside a task, beside that collection's chunks. The others advance
+together: step *n* is a distributed search for the *n*-th question of all of them.
+"""
+
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from lakelore.execution import lookup_table, materialize, run_together
+from lakelore.functions.templates import fill_template
+from lakelore.functions.text import WHITE_SPACE, or_empty, strip
+from lakelore.operators.answering import Answerer
+from lakelore.operators.calls import complete_prompt, embed_texts
+from lakelore.operators.chunking import CHUNK_KEY
+from lakelore.operators.conversations import EXCHANGE_SCHEMA, answer_conversations, with_history
+from lakelore.operators.matching import PointBlock
+from lakelore.operators.ordering import running_totals
+from lakelore.sources.layers import LayeredTable
+
+# The lines that steer a chat instead of asking something.
+QUIT = "quit"
+SHOW_MEMORY = "memory"
+
+REPLAY_SCHEMA = f"{EXCHANGE_SCHEMA}, step bigint"
+TASK_CHUNKS = 32_768
+TASK_QUESTIONS = 1024
+
+_STATE = ("history", "memory_size", "last_turn")
+
+
+def script_sessions(lines: DataFrame) -> DataFrame:
+    """Give each chat line its ``action``, and as ``step`` the session's questions up to there."""
+    lines = lines.withColumn("question", strip("question"))
+    command = F.lower("question")
+    ends = lines.where(command == QUIT).groupBy("session_id").agg(F.min("question_id").alias("end"))
+    action = (
+        F.when(F.col("question_id") > F.col("end"), "ignored")
+        .when(or_empty("question") == "", "blank")
+        .when(command.isin(QUIT, SHOW_MEMORY), command)
+        .otherwise("answered")
+    )
+    acted = lines.join(ends, "session_id", "left").withColumn("action", action).drop("end")
+    is_question = (F.col("action") == "answered").cast("int")
+    return running_totals(acted, ["session_id"], [F.col("question_id")], {"step": is_question})
+
+
+def replay_sessions(
+    lines: DataFrame,
+    messages: DataFrame,
+    answerer: Answerer,
+    exchanges: LayeredTable,
+    rewrite: bool = False,
+    task_chunks: int = TASK_CHUNKS,
+) -> DataFrame:
+    """Play all chat sessions, and return each line's action, answer and memory size.
+
+    ``exchanges`` gets the sessions played in tasks as layer 0 and step *n* as layer *n*, so a
+    stopped replay of the same input goes on after its last layer. With ``rewrite``, all sessions
+    are played in steps.
+    """
+    lines = lines.where(F.isnotnull("session_id"))
+    script, opening = run_together(
+        lines.sparkSession,
+        lambda: materialize(script_sessions(lines)),
+        lambda: materialize(with_history(lines.select("session_id").distinct(), messages)),
+    )
+    is_question = F.col("action") == "answered"
+    questions = script.where(is_question)
+
+    if not rewrite:
+        contained = _contained_sessions(questions, answerer.chunks, task_chunks)
+        in_tasks = questions.join(contained.select("session_id"), "session_id")
+        exchanges.append(_play_in_tasks(in_tasks, contained, opening, answerer), layer=0)
+        questions = questions.join(contained, "session_id", "anti")
+
+    state = opening
+    for step in range(1, (questions.agg(F.max("step")).first()[0] or 0) + 1):
+        if step > exchanges.last_layer():
+            asked = questions.where(F.col("step") == step).join(state, "session_id")
+            exchanges.append(answer_conversations(asked, answerer, rewrite), layer=step)
+        state = exchanges.read_layer(step).select("session_id", *_STATE)
+
+    at_start = opening.withColumn("step", F.lit(0))
+    outcomes = exchanges.read().unionByName(at_start, allowMissingColumns=True).drop("question_id")
+    return script.join(outcomes, ["session_id", "step"]).select(
+        "question_id",
+        "session_id",
+        "action",
+        F.when(is_question, F.col("sources")).alias("sources"),
+        F.when(is_question, F.col("answer")).alias("answer"),
+        "memory_size",
+    )
+
+
+def _contained_sessions(questions: DataFrame, chunks: DataFrame, task_chunks: int) -> DataFrame:
+    """The sessions that one task can play: few questions, all to one collection that fits."""
+    sizes = chunks.groupBy("collection_name").agg(F.count("*").alias("chunks"))
+    return lookup_table(
+        questions.groupBy("session_id")
+        .agg(
+            F.count("*").alias("questions"),
+            F.min("collection_name").alias("collection_name"),
+            (F.min("collection_name") == F.max("collection_name")).alias("stays"),
+        )
+        .where(F.col("stays") & (F.col("questions") <= TASK_QUESTIONS))
+        .join(sizes.where(F.col("chunks") > task_chunks), "collection_name", "anti")
+    )
+
+
+def _play_in_tasks(
+    questions: DataFrame, sessions: DataFrame, opening: DataFrame, answerer: Answerer
+) -> DataFrame:
+    """Hash each collection's sessions into blocks, and play each beside a copy of its chunks."""
+    blocks = F.ceil(F.sum("questions") / TASK_QUESTIONS).alias("blocks")
+    counts = lookup_table(sessions.groupBy("collection_name").agg(blocks))
+    asked = (
+        questions.join(opening, "session_id")
+        .join(counts, "collection_name")
+        .withColumn("block", F.pmod(F.xxhash64("session_id"), "blocks"))
+    )
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    held = answerer.chunks.join(counts, "collection_name").select(
+        "collection_name", every_block, *CHUNK_KEY, "text", "vector"
+    )
+    player, tile = _Player(answerer), ["collection_name", "block"]
+    paired = asked.groupBy(*tile).cogroup(held.groupBy(*tile))
+    return paired.applyInArrow(lambda lines, chunks: player.play(lines, chunks), REPLAY_SCHEMA)
+
+
+class _Player:
+    """Does inside a task what ``answer_conversations`` does with DataFrames, step after step."""
+
+    def __init__(self, answerer: Answerer):
+        self.embedder, self.model, self.k = answerer.embedder, answerer.model, answerer.k
+        self.template, self.options = answerer.template, dict(answerer.options)
+        self.schema = to_arrow_schema(StructType.fromDDL(REPLAY_SCHEMA))
+
+    def play(self, lines: pa.Table, chunks: pa.Table) -> pa.Table:
+        """The exchanges of a block of sessions. Every line comes with its opening state."""
+        points = PointBlock(chunks, CHUNK_KEY, [*CHUNK_KEY, "text"])
+        exchanges, states = [], {}
+        for _, step in groupby(lines.sort_by("step").to_pylist(), itemgetter("step")):
+            asked = [line | states.get(line["session_id"], {}) for line in step]
+            for line in asked:
+                earlier = "" if line["history"] is None else line["history"] + "\n"
+                line["standalone_question"] = earlier + line["question"]
+            texts = [line["standalone_question"].strip(WHITE_SPACE) for line in asked]
+            vectors, calls = embed_texts(self.embedder, texts)
+            found = points.search(vectors, np.full(len(asked), self.k)).to_pylist()
+            for line, text, call, hits in zip(asked, texts, calls, found):
+                exchange = line | self._answer(line, text, hits, call.error)
+                states[line["session_id"]] = {name: exchange[name] for name in _STATE}
+                exchanges.append(exchange)
+        return pa.Table.from_pylist(exchanges, self.schema)
+
+    def _answer(self, line: dict, text: str, hits: list[dict], embedding_error: str | None) -> dict:
+        sources = ",".join(f"{hit['doc_id']}:{hit['chunk_no']}" for hit in hits)
+        if embedding_error is not None:
+            return {"sources": sources, "error": embedding_error}
+        context = "\n".join(hit["text"] for hit in hits)
+        prompt = fill_template(self.template, context=context, question=text)
+        reply = complete_prompt(self.model, prompt, self.model.name, self.options)
+        if reply.error is not None:
+            return {"sources": sources, "error": reply.error}
+        return {
+            "sources": sources,
+            "answer": reply.value,
+            "history": f"{line['standalone_question']}\n{reply.value}",
+            "memory_size": line["memory_size"] + 2,
+            "last_turn": line["last_turn"] + 2,
+        }

@@ -8,90 +8,39 @@ pair is ever a row, no vector is broadcast, and a large collection is spread ove
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql.types import ArrayType, StructType
 
 from lakelore.execution import lookup_table
-from lakelore.operators.arrays import squared_norms, to_matrix
+from lakelore.operators.matching import PointBlock
 
 TOP_K = 4
-SCORE_STEPS = 1e6
 
-_SCORES_AT_ONCE = 2**17
 _TILE = ("_query_block", "_point_block")
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how many queries and points one task compares at a time."""
+    """About how many queries and points one task compares at a time.
+
+    A group that would give fewer tiles than there are cores gets blocks down to ``least_points``.
+    """
 
     queries: int = 2048
-    points: int = 8192
+    points: int = 16_384
+    least_points: int = 4096
 
 
 DEFAULT_TILING = Tiling()
 
 
-def _comparable(vectors: pa.ChunkedArray, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers and values of the vectors that are complete, finite and not zero."""
-    rows = np.flatnonzero(pc.list_value_length(vectors).fill_null(-1).to_numpy() == dimension)
-    if not dimension or not len(rows):
-        return rows[:0], np.empty((0, dimension))
-    matrix = to_matrix(vectors.take(rows))
-    norms = squared_norms(matrix)
-    usable = np.isfinite(norms) & (norms > 0)
-    return rows[usable], matrix[usable]
-
-
-def best_matches(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, the places and rounded scores of its ``k`` best points; ties go to the earlier."""
-    count = len(points)
-    point_norms, tie_break = squared_norms(points), np.arange(count - 1.0, -1, -1)
-    best = np.empty((len(queries), k))
-    step = max(_SCORES_AT_ONCE // count, 16)
-    for start in range(0, len(queries), step):
-        some = queries[start : start + step]
-        scores = some @ points.T
-        scores *= SCORE_STEPS
-        scores /= np.sqrt(np.outer(squared_norms(some), point_norms))
-        # The rounded score and the place share one whole number, so one selection settles ties too.
-        standings = np.trunc(scores + np.copysign(0.5, scores)) * count + tie_break
-        standings.partition(count - k)
-        best[start : start + step] = standings[:, count - k :]
-    steps, reversed_places = np.divmod(np.sort(best)[:, ::-1].astype(np.int64), count)
-    return count - 1 - reversed_places, steps / SCORE_STEPS
-
-
-def _search_tile(
-    queries: pa.Table, points: pa.Table, point_key: Sequence[str], payload: Sequence[str]
-) -> pa.Array:
-    """Per query of a tile, the list of its best points: their ``payload`` columns and score."""
-    points = points.sort_by([(name, "ascending") for name in point_key])
-    dimension = pc.max(pc.list_value_length(points["vector"])).as_py() or 0
-    query_rows, query_matrix = _comparable(queries["vector"], dimension)
-    point_rows, point_matrix = _comparable(points["vector"], dimension)
-
-    wanted = np.zeros(len(queries), np.int32)
-    wanted[query_rows] = queries["_k"].to_numpy()[query_rows].clip(0, len(point_rows))
-    found, scores = point_rows[:0], np.empty(0)
-    if k := wanted.max(initial=0):
-        places, scores = best_matches(query_matrix, point_matrix, k)
-        kept = np.arange(k) < wanted[query_rows, None]
-        found, scores = point_rows[places[kept]], scores[kept]
-    columns = [points[name].take(found).combine_chunks() for name in payload]
-    hits = pa.StructArray.from_arrays([*columns, pa.array(scores)], [*payload, "score"])
-    return pa.ListArray.from_arrays(np.append(0, wanted.cumsum()).astype(np.int32), hits)
-
-
 def _in_tiles(rows: DataFrame, key: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row into one block of its own side, and repeat it for every block of the other."""
     return rows.select(
         "*",
-        F.pmod(F.xxhash64(*key), F.col(f"{own}s")).cast("int").alias(own),
+        F.pmod(F.xxhash64(*key), F.col(f"{own}s")).alias(own),
         F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
     ).drop(f"{own}s", f"{other}s")
 
@@ -126,10 +75,12 @@ class NearestPoints:
         With ``repeated_keys`` a query may have a row in several groups, and they share one ranking.
         """
         found, split = self._search(queries, query_key, k, keep_vector=False)
-        rows = found.select("_query", "_k", F.posexplode("hits").alias("_place", "_hit"))
-        rank = self._standing(query_key, "_query.") if split or repeated_keys else F.col("_place") + 1
-        ranked = rows.withColumn("rank", rank).where(F.col("rank") <= _limit(k))
-        return ranked.select("_query.*", "_hit.*", "rank")
+        rows = found.select("_query.*", "_k", F.posexplode("hits").alias("_place", "_hit"))
+        rank = self._standing(query_key) if split or repeated_keys else F.col("_place") + 1
+        # Against a constant, Spark cuts each query's rows to k before the shuffle.
+        limit = k if isinstance(k, int) else F.col("_k")
+        ranked = rows.select("*", "_hit.*", rank.alias("rank")).where(F.col("rank") <= limit)
+        return ranked.drop("_k", "_place", "_hit")
 
     def with_hits(
         self,
@@ -165,27 +116,23 @@ class NearestPoints:
             .select("_query.*", F.col("hits._hit").alias("hits"))
         )
 
-    def _standing(self, query_key: Sequence[str], prefix: str = "") -> Column:
+    def _standing(self, query_key: Sequence[str]) -> Column:
         order = [F.desc("_hit.score"), *[f"_hit.{name}" for name in self.point_key]]
-        query = Window.partitionBy(*[prefix + name for name in query_key])
-        return F.row_number().over(query.orderBy(*order))
+        return F.row_number().over(Window.partitionBy(*query_key).orderBy(*order))
 
     def _block_counts(self, queries: DataFrame) -> DataFrame:
         """Into how many blocks the queries and the points of each searched group are cut."""
-
-        def blocks(side: Column, rows: int) -> Column:
-            return F.ceil(F.count_if(side) / rows).cast("int")
-
         points = self.points if self.at_most is None else self.at_most
-        is_query = F.col("is_query")
+        asked, held = F.count_if("is_query"), F.count_if(~F.col("is_query"))
+        query_blocks = F.ceil(asked / self.tiling.queries)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        to_fill_cores = F.least(F.try_divide(F.lit(cores), query_blocks), held / self.tiling.least_points)
+        point_blocks = F.ceil(F.greatest(held / self.tiling.points, to_fill_cores, F.lit(1)))
         return lookup_table(
             queries.select(*self.within, F.lit(True).alias("is_query"))
             .union(points.select(*self.within, F.lit(False)))
             .groupBy(*self.within)
-            .agg(
-                blocks(is_query, self.tiling.queries).alias("_query_blocks"),
-                F.greatest(blocks(~is_query, self.tiling.points), F.lit(1)).alias("_point_blocks"),
-            )
+            .agg(query_blocks.alias("_query_blocks"), point_blocks.alias("_point_blocks"))
             .where(F.col("_query_blocks") > 0)
         )
 
@@ -205,7 +152,8 @@ class NearestPoints:
         schema = StructType([asked.schema[name] for name in passed]).add("hits", ArrayType(hit))
 
         def search_tile(tile_queries: pa.Table, tile_points: pa.Table) -> pa.Table:
-            hits = _search_tile(tile_queries, tile_points, point_key, payload)
+            block = PointBlock(tile_points, point_key, payload)
+            hits = block.search(tile_queries["vector"], tile_queries["_k"].to_numpy())
             return tile_queries.select(passed).append_column("hits", hits)
 
         tiles = asked.groupBy(*tile).cogroup(held.groupBy(*tile))
@@ -214,11 +162,6 @@ class NearestPoints:
         return found.select(F.struct(*own).alias("_query"), "_k", "_point_block", "hits"), split
 
 
-def _limit(k: int | Column) -> Column:
-    # Against a constant, Spark cuts each query's rows to k before the shuffle.
-    return F.lit(k) if isinstance(k, int) else F.col("_k")
-
-
 def as_queries(requests: DataFrame) -> DataFrame:
     """Search requests as queries with a ``vector``, each with its ``top_k`` filled in."""
     return requests.select(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.execution import materialize, run_together
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
-from lakelore.operators import conversations, memory
+from lakelore.operators import conversations, memory, replay
 from lakelore.operators.answering import Answerer
 from lakelore.operators.conversations import EXCHANGE_SCHEMA
 from lakelore.plans.steps import index_corpus, output_folder
@@ -101,14 +101,14 @@ def chat_session_replay(
 ) -> DataFrame:
     """Play every session's lines in order, honouring ``quit`` and ``memory``.
 
-    Each step's exchanges are committed to ``replay``, so a stopped run goes on where it was.
+    Exchanges are committed to ``replay`` as they are done, so a stopped run goes on from there.
     ``memory`` holds all sessions' messages afterwards.
     """
     out = output_folder(spark, output_dir)
     messages = read_table(spark, data_dir, "chat_messages")
     chunks = index_corpus(spark, data_dir, out, embedder).store.chunks()
-    exchanges = LayeredTable(spark, f"{out}/replay", EXCHANGE_SCHEMA)
-    played = conversations.replay_sessions(
+    exchanges = LayeredTable(spark, f"{out}/replay", replay.REPLAY_SCHEMA)
+    played = replay.replay_sessions(
         read_table(spark, data_dir, "kb_questions"),
         messages,
         Answerer(chunks, embedder, model),

@@ -5,9 +5,14 @@ from pathlib import Path
 import pytest
 
 from lakelore.models import HashingEmbedder
+from lakelore.operators import replay
+from lakelore.operators.answering import Answerer
 from lakelore.operators.indexing import Indexer
 from lakelore.operators.spans import TraceLog
 from lakelore.plans import answers, chats, indexing, vectors, vectors_sql
+from lakelore.plans.steps import index_corpus
+from lakelore.sources.layers import LayeredTable
+from lakelore.sources.tables import read_table
 from lakelore.sources.vector_store import VectorStore
 from tests import brute_force, odd_rows
 from tests.fakes import WatchedEmbedder, WatchedModel, leave_half_written
@@ -174,14 +179,41 @@ def test_the_model_can_restate_follow_up_questions(spark, handmade, tmp_path):
     assert standalone[2] == "école emoji"
 
 
-def test_a_stopped_replay_goes_on_after_its_last_step(spark, handmade, tmp_path, out):
-    played = tuples(chats.chat_session_replay(spark, handmade.path, out))
-    memory = tuples(memory_of(spark, out))
-    answered = [row for row in played if row[2] == "answered"]
-    assert len(memory) == len(set(odd_rows.MESSAGES)) + 2 * len(answered)
-
-    Path(out, "replay/kind=update/layer=2/_SUCCESS").unlink()
+def test_a_replay_is_not_repeated_and_leaves_the_final_memory(spark, handmade, tmp_path, out):
     model = WatchedModel(tmp_path)
+    played = tuples(chats.chat_session_replay(spark, handmade.path, out, model=model))
     assert_same_rows(chats.chat_session_replay(spark, handmade.path, out, model=model), played)
-    assert_same_rows(memory_of(spark, out), memory)
-    assert len(model.log.calls()) == 1
+    answered = [row for row in played if row[2] == "answered"]
+    assert len(model.log.calls()) == len(answered)
+    assert memory_of(spark, out).count() == len(set(odd_rows.MESSAGES)) + 2 * len(answered)
+
+
+def test_sessions_played_in_steps_match_those_played_in_tasks(spark, handmade, tmp_path, out):
+    # Chat lines made up for the test. One fails to be embedded and one to be answered.
+    said = [(1, "raw files?"), (1, "unreadable"), (1, "vectors?"), (2, "refused"), (2, "tables?")]
+    lines = [
+        {"question_id": number, "collection_name": "guides", "session_id": session, "question": text}
+        for number, (session, text) in enumerate(said)
+    ]
+    script = read_table(spark, write_tables(tmp_path, kb_questions=lines).path, "kb_questions")
+    messages = read_table(spark, handmade.path, "chat_messages")
+    embedder = WatchedEmbedder(tmp_path, poison="unreadable")
+    chunks = index_corpus(spark, handmade.path, out, embedder).store.chunks()
+
+    def play(folder, task_chunks):
+        model = WatchedModel(tmp_path, poison="refused")
+        answerer = Answerer(chunks, embedder, model, options={"temperature": 0.1})
+        exchanges = LayeredTable(spark, f"{out}/{folder}", replay.REPLAY_SCHEMA)
+        replay.replay_sessions(script, messages, answerer, exchanges, task_chunks=task_chunks)
+        return exchanges, sorted(model.log.calls(), key=str)
+
+    in_tasks, calls = play("tasks", task_chunks=1000)
+    in_steps, step_calls = play("steps", task_chunks=0)
+    assert (in_tasks.last_layer(), in_steps.last_layer()) == (0, 3)
+    assert calls == step_calls and len(calls) == 4
+    assert_same_rows(in_steps.read(), in_tasks.read())
+
+    Path(out, "steps/kind=update/layer=3/_SUCCESS").unlink()
+    resumed, repeated_calls = play("steps", task_chunks=0)
+    assert len(repeated_calls) == 1
+    assert_same_rows(resumed.read(), in_tasks.read())

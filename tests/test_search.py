@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lakelore.operators import cell_index
 from lakelore.operators.cell_index import CellIndex, IndexSettings
+from lakelore.operators.matching import best_matches
 from lakelore.operators.search import NearestPoints, Tiling
 from lakelore.plans import vectors, vectors_sql
 from tests import brute_force
@@ -44,6 +45,16 @@ def test_results_do_not_depend_on_the_tiling(spark):
         assert {row.search_id: tuples(row.hits) for row in listed} == expected
 
 
+@pytest.mark.parametrize("dimension", [2, 64, 1024])
+def test_near_ties_are_settled_in_double_precision(dimension):
+    draw = np.random.default_rng(dimension)
+    points = draw.normal(size=dimension) + draw.normal(0, 1e-5, (500, dimension))
+    queries = draw.normal(size=(3, dimension))
+    for query, places, scores in zip(queries, *best_matches(queries, points, 5)):
+        ranking = sorted((-brute_force.cosine(query, point), n) for n, point in enumerate(points))
+        assert list(zip(-scores, places)) == ranking[:5]
+
+
 @pytest.fixture(scope="module")
 def topical():
     """3,200 vectors that gather around 40 topics."""
