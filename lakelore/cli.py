@@ -40,7 +40,13 @@ _JOB_MODULES = (
     traces,
     streams,
 )
-_READERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -16,38 +16,56 @@ BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 16 * 2**20
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"file://{tempfile.gettempdir()}"
+
+
 def scratch_dir(spark: SparkSession) -> str:
     """A new folder that all executors can reach and that lasts until the application ends.
 
     It lies under ``spark.checkpoint.dir``. Only a local session may leave that setting out.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = f"file://{tempfile.gettempdir()}"
-    return folders.new_temporary_folder(spark, shared)
+    return folders.new_temporary_folder(spark, _shared_folder(spark))
+
+
+def _written(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a DataFrame once into shared storage, where it outlives any executor."""
-    spark = df.sparkSession
-    path = f"{scratch_dir(spark)}/rows"
-    df.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_dir(df.sparkSession), partition_by)
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Materialize a DataFrame just for a block, so that a long-running stream piles nothing up."""
+    with folders.temporary_folder(df.sparkSession, _shared_folder(df.sparkSession)) as folder:
+        yield _written(df, folder)
+
+
+def computed_once(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute a table that is usually small: kept in memory if within bounds, else materialized."""
+    head = df.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
+        return materialize(df)
+    return df.sparkSession.createDataFrame(head, df.schema)
 
 
 def lookup_table(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a table that is usually small, ready to be joined any number of times.
 
     It is broadcast only after its rows and bytes were found to be within bounds. A larger one is
-    materialized and joined by shuffle, where adaptive execution splits skewed partitions.
+    joined by shuffle, where adaptive execution splits skewed partitions.
     """
-    head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return materialize(df)
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    table = computed_once(df, max_rows)
+    return F.broadcast(table) if table.isLocal() else table
 
 
 def spread(scan: DataFrame) -> DataFrame:

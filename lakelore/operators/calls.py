@@ -28,11 +28,11 @@ CALL_TYPE = "struct<error:string, start_time:timestamp_ntz, end_time:timestamp_n
 class Pacing:
     """Limits on the load that a job puts on a served model.
 
-    At most ``tasks`` tasks call it. Each sends ``batch_size`` prompts at once, waits for all the
-    replies and then pauses.
+    At most ``tasks`` tasks call it, or any number with None. Each sends ``batch_size`` prompts at
+    once, waits for all the replies and then pauses.
     """
 
-    tasks: int = 8
+    tasks: int | None = 8
     batch_size: int = 5
     pause_seconds: float = 1.0
 
@@ -154,7 +154,9 @@ def generate_text(
 
     @F.arrow_udf(f"value string, call {CALL_TYPE}")
     def generate(prompts: pa.Array, names: pa.Array, settings: pa.Array) -> pa.Array:
-        requests = zip(prompts.to_pylist(), names.to_pylist(), map(json.loads, settings.to_pylist()))
+        requests = zip(
+            prompts.to_pylist(), names.to_pylist(), map(json.loads, settings.to_pylist())
+        )
         if pacing:
             outcomes = list(_complete_paced(model, requests, pacing))
         else:
@@ -163,6 +165,6 @@ def generate_text(
 
     name = F.lit(model.name) if model_name is None else model_name
     settings = F.lit("{}") if options is None else F.coalesce(F.to_json(options), F.lit("{}"))
-    rows = df.repartition(pacing.tasks) if pacing else df
+    rows = df.repartition(pacing.tasks) if pacing and pacing.tasks else df
     outcome = generate.asNondeterministic()(prompt, name, settings)
     return _unpack(rows, outcome, "response", "generation_call")

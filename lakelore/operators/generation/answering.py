@@ -11,8 +11,8 @@ from lakelore.functions.templates import render_prompt
 from lakelore.functions.text import strip
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
 from lakelore.operators.calls import CALL_TYPE, embed_text, generate_text
-from lakelore.operators.chunking import CHUNK_KEY
-from lakelore.operators.search import DEFAULT_TILING, TOP_K, NearestPoints, Tiling
+from lakelore.operators.retrieval.chunking import CHUNK_KEY
+from lakelore.operators.retrieval.search import DEFAULT_TILING, TOP_K, NearestPoints, Tiling
 
 ANSWER_TEMPLATE = "Context: {context}\n\nQuestion: {question}\nAnswer:"
 
@@ -63,9 +63,12 @@ class Answerer:
         return self._search(payload).ranked(queries, ["question_id"], self.k)
 
     def with_hits(
-        self, questions: DataFrame, text: Column | str = "question", payload: Sequence[str] = PAYLOAD
+        self,
+        questions: DataFrame,
+        text: Column | str = "question",
+        payload: Sequence[str] = PAYLOAD,
     ) -> DataFrame:
-        """Add each question's ``hits``, and ``sources``, which lists them as ``doc_id:chunk_no``."""
+        """Add each question's ``hits``, and list them in ``sources`` as ``doc_id:chunk_no``."""
         embedded = embed_text(questions, text, self.embedder)
         found = self._search(payload).with_hits(embedded, ["question_id"], self.k)
         cited = F.transform("hits", lambda hit: F.concat_ws(":", hit["doc_id"], hit["chunk_no"]))
@@ -97,9 +100,11 @@ class Answerer:
         """New rows for the stored answers whose hits changed now that ``chunks`` has the revisions.
 
         The model is called only where the context text differs, and ``replaced`` then holds the
-        former sources and answer. If the same texts merely come from other chunks, the answer stays.
+        former sources and answer. An answer stays if the same texts come from other chunks.
         """
-        cited = answers.select("collection_name", F.explode("hits.doc_id").alias("doc_id")).distinct()
+        cited = answers.select(
+            "collection_name", F.explode("hits.doc_id").alias("doc_id")
+        ).distinct()
         touched = (
             cited.join(revisions, "doc_id", "semi")
             .select("collection_name")
@@ -109,13 +114,19 @@ class Answerer:
         kept = ("answer", "error", "generation_call")
         old = F.struct("sources", "replaced", *kept, context_of().alias("context")).alias("old")
         suspects = answers.join(lookup_table(touched), "collection_name", "semi")
-        retrieved = self.with_hits(suspects.select("question_id", "collection_name", "question", old))
+        retrieved = self.with_hits(
+            suspects.select("question_id", "collection_name", "question", old)
+        )
 
         is_stale = context_of() != F.col("old.context")
         changed = retrieved.where(
-            F.isnull("embedding_call.error") & (is_stale | (F.col("sources") != F.col("old.sources")))
+            F.isnull("embedding_call.error") & (
+                is_stale | (F.col("sources") != F.col("old.sources"))
+            )
         )
-        fresh = {name: F.col(name) for name in kept} | {"replaced": F.struct("old.sources", "old.answer")}
+        fresh = {name: F.col(name) for name in kept} | {
+            "replaced": F.struct("old.sources", "old.answer")
+        }
         return self.with_answer(changed, F.when(is_stale, F.col("question"))).withColumns(
             {
                 name: F.when(is_stale, value).otherwise(F.col("old")[name])

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from lakelore.execution import materialize
 from lakelore.functions.templates import render_prompt
 from lakelore.functions.text import preview, strip
-from lakelore.operators.answering import Answerer, real_questions
-from lakelore.operators.memory import transcripts
+from lakelore.operators.generation.answering import Answerer, real_questions
+from lakelore.operators.generation.memory import transcripts
 from lakelore.operators.ordering import first_per_group
 
 REWRITE_TEMPLATE = (
@@ -38,7 +38,9 @@ def _answer_standalone(asked: DataFrame, answerer: Answerer, rewrite: bool) -> D
     """
     standalone = F.concat_ws("\n", "history", "question")
     if rewrite:
-        prompt = render_prompt(REWRITE_TEMPLATE, history=F.col("history"), question=F.col("question"))
+        prompt = render_prompt(
+            REWRITE_TEMPLATE, history=F.col("history"), question=F.col("question")
+        )
         restated = F.coalesce("response", standalone).alias("standalone_question")
         asked = materialize(answerer.complete(asked, prompt).select(*asked.columns, restated))
     else:

@@ -12,7 +12,8 @@ PREVIEW_WIDTH = 100
 PAGE_TURNS = 128
 
 DIGEST_SCHEMA = """
-    session_id bigint, messages bigint, recent array<struct<turn:int, role:string, preview:string>>"""
+    session_id bigint, messages bigint,
+    recent array<struct<turn:int, role:string, preview:string>>"""
 
 
 def _pages(messages: DataFrame, line: Column) -> DataFrame:
@@ -53,7 +54,7 @@ def conversation_history(messages: DataFrame) -> DataFrame:
 
 
 def transcripts(messages: DataFrame) -> DataFrame:
-    """Per session: its contents joined as ``history``, its ``memory_size`` and its ``last_turn``."""
+    """Per session: its contents joined as ``history``, ``memory_size`` and ``last_turn``."""
     page = F.struct("page", F.array_join("entries.line", "\n").alias("text"))
     return (
         _pages(messages, or_empty("content"))

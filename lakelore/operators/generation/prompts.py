@@ -9,8 +9,8 @@ from lakelore.functions.templates import render_prompt, render_template
 from lakelore.functions.text import two_decimals
 from lakelore.models import LanguageModel
 from lakelore.operators.calls import Pacing, generate_text
-from lakelore.operators.profiles import summarize_columns
-from lakelore.operators.reports import state_summary
+from lakelore.operators.retail.profiles import summarize_columns
+from lakelore.operators.retail.reports import state_summary
 
 SQL_CHAIN = "sql_draft"
 
@@ -45,7 +45,9 @@ def render_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def run_chains(requests: DataFrame, model: LanguageModel, pacing: Pacing | None = None) -> DataFrame:
+def run_chains(
+    requests: DataFrame, model: LanguageModel, pacing: Pacing | None = None
+) -> DataFrame:
     """Render each request and send it with its own model name and options.
 
     Exactly one of ``response`` and ``error`` is set. A request that can't be rendered isn't sent.
@@ -74,7 +76,9 @@ def table_insights(df: DataFrame, columns: Sequence[str], model: LanguageModel)
     prompt = render_prompt(
         TABLE_TEMPLATE, records=F.col("total_records"), data_summary=F.col("data_summary")
     )
-    return generate_text(summarize_columns(df, columns).withColumn("prompt", prompt), "prompt", model)
+    return generate_text(
+        summarize_columns(df, columns).withColumn("prompt", prompt), "prompt", model
+    )
 
 
 def state_insights(enriched: DataFrame, model: LanguageModel) -> DataFrame:

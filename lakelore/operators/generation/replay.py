@@ -15,15 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakelore.execution import lookup_table, materialize, run_together
+from lakelore.execution import computed_once, lookup_table, materialize, run_together
 from lakelore.functions.templates import fill_template
 from lakelore.functions.text import WHITE_SPACE, or_empty, strip
-from lakelore.operators.answering import Answerer
 from lakelore.operators.calls import complete_prompt, embed_texts
-from lakelore.operators.chunking import CHUNK_KEY
-from lakelore.operators.conversations import EXCHANGE_SCHEMA, answer_conversations, with_history
-from lakelore.operators.matching import PointBlock
+from lakelore.operators.generation.answering import Answerer
+from lakelore.operators.generation.conversations import (
+    EXCHANGE_SCHEMA,
+    answer_conversations,
+    with_history,
+)
 from lakelore.operators.ordering import running_totals
+from lakelore.operators.retrieval.chunking import CHUNK_KEY
+from lakelore.operators.retrieval.matching import PointBlock
 from lakelore.sources.layers import LayeredTable
 
 # The lines that steer a chat instead of asking something.
@@ -104,7 +108,7 @@ def replay_sessions(
 def _contained_sessions(questions: DataFrame, chunks: DataFrame, task_chunks: int) -> DataFrame:
     """The sessions that one task can play: few questions, all to one collection that fits."""
     sizes = chunks.groupBy("collection_name").agg(F.count("*").alias("chunks"))
-    return lookup_table(
+    return computed_once(
         questions.groupBy("session_id")
         .agg(
             F.count("*").alias("questions"),

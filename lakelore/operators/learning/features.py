@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pyspark.sql import Column, DataFrame
 
-from lakelore.execution import lookup_table, run_together
+from lakelore.execution import computed_once, lookup_table, run_together
 from lakelore.operators.ordering import running_totals
 from lakelore.sources.lake import write_parquet
 
@@ -45,7 +45,7 @@ def index_categories(df: DataFrame, columns: Sequence[str] = tuple(INDEX_COLUMNS
         .agg(F.count("*").alias("frequency"))
     )
     order = [-F.col("frequency"), F.col("label")]
-    numbered = running_totals(lookup_table(counts), ["column_name"], order, {"place": F.lit(1)})
+    numbered = running_totals(computed_once(counts), ["column_name"], order, {"place": F.lit(1)})
     return numbered.withColumn("label_index", F.col("place") - 1.0).drop("place")
 
 
@@ -94,7 +94,7 @@ def write_features(
     and which cost half as much to write as ``mllib_vectors``.
     """
     incomplete = _any_null(FEATURE_INPUTS)
-    encodings = lookup_table(index_categories(enriched))
+    encodings = computed_once(index_categories(enriched))
     table = assemble_features(encode_labels(enriched.where(~incomplete), encodings))
     if mllib_vectors:
         table = table.withColumn("features", array_to_vector(F.col("features")))

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 from pyspark.sql import DataFrame
 
-from lakelore.execution import lookup_table
+from lakelore.execution import computed_once
 
 WEEK = 7
 
@@ -24,7 +24,7 @@ def forecast_revenue(
     mostly noise. ``baseline`` repeats the last week before ``start``.
     """
     revenue, weeks_ago = F.col("revenue"), F.floor((F.datediff(F.lit(start), "date") - 1) / WEEK)
-    daily = lookup_table(
+    daily = computed_once(
         enriched.where(F.col("state").isNotNull())
         .groupBy("state", "date")
         .agg(F.zeroifnull(F.sum("total_amount")).alias("revenue"))

@@ -19,7 +19,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import functions as F
 from pyspark.sql import Column, DataFrame
 
-from lakelore.operators.features import INDEX_COLUMNS
+from lakelore.operators.learning.features import INDEX_COLUMNS
 
 LOWEST_SCORE, HIGHEST_SCORE = 1.0, 5.0
 CHURN_DAYS = 90
@@ -87,7 +87,7 @@ def customer_activity(enriched: DataFrame, *cutoffs: date) -> DataFrame:
 
 
 def fit_churn(activity: DataFrame) -> PipelineModel:
-    """Logistic regression from recent activity to ``churned``; the model adds ``churn_probability``.
+    """Logistic regression from recent activity to ``churned``, which adds ``churn_probability``.
 
     The inputs look back a fixed time, so they mean the same at a later cutoff with more history.
     Without both outcomes among the customers, everyone gets the smoothed share that churned.

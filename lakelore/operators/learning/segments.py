@@ -6,11 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 from pyspark.sql import DataFrame
 
-from lakelore.execution import lookup_table, materialize
+from lakelore.execution import computed_once, materialize
 from lakelore.functions.numbers import finite
-from lakelore.operators.kmeans import GroupedKMeans
-from lakelore.operators.points import searchable
-from lakelore.operators.profiles import describe_columns
+from lakelore.operators.learning.kmeans import GroupedKMeans
+from lakelore.operators.retail.profiles import describe_columns
+from lakelore.operators.retrieval.points import searchable
 
 
 class Topics(NamedTuple):
@@ -43,7 +43,7 @@ def segment_customers(
     complete = profiles.select(
         "customer_id", *[finite(F.col(column)).alias(column) for column in columns]
     ).dropna()
-    scaling = lookup_table(describe_columns(complete, columns))
+    scaling = computed_once(describe_columns(complete, columns))
     standardised = [
         (F.col(row.column_name) - row.mean) / row.stddev if row.min != row.max else F.lit(0.0)
         for row in scaling.collect()

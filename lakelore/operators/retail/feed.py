@@ -14,6 +14,7 @@ from lakelore.functions.text import or_empty
 from lakelore.sources.layers import LayeredTable, newest_wins
 from lakelore.sources.tables import TRANSACTION_SCHEMA
 
+STATUSES = ("ok", "blank", "malformed", "bad_type")
 QUARANTINE_SCHEMA = "line_id bigint, file_name string, json_line string, reason string"
 _DELIVERY = ("file_name", "received_at", "json_line")
 
@@ -49,7 +50,9 @@ def parse_feed(feed: DataFrame, schema: str = TRANSACTION_SCHEMA) -> DataFrame:
     )
     return (
         with_computed(parsed, status=status)
-        .withColumns({"_record": F.when(is_ok, F.col("_record")), "json_line": F.when(~is_ok, line)})
+        .withColumns(
+            {"_record": F.when(is_ok, F.col("_record")), "json_line": F.when(~is_ok, line)}
+        )
         .select(*feed.columns, "status", "_record.*")
     )
 
@@ -60,7 +63,7 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines to quarantine, with their file, text and reason. Blank lines hold nothing to fix."""
+    """The lines to quarantine, with their file, text and reason. Blank lines need no repair."""
     return parsed.where(F.col("status").isin("malformed", "bad_type")).select(
         "line_id", "file_name", "json_line", F.col("status").alias("reason")
     )
@@ -76,6 +79,21 @@ def line_statuses(parsed: DataFrame) -> DataFrame:
     return parsed.drop(*_DELIVERY)
 
 
+def file_report(dated: DataFrame) -> DataFrame:
+    """Per file of parsed lines with a ``date``: the lines by status, and the good ones' timing.
+
+    A line is ``late`` if it belongs to a month before that of its arrival, and so reopens a folder.
+    """
+    status = F.col("status")
+    arrival_month = F.trunc(F.col("received_at").cast("date"), "month")
+    return dated.groupBy("file_name").agg(
+        F.count("*").alias("lines"),
+        *[F.count_if(status == name).alias(name) for name in STATUSES],
+        F.count_if((status == "ok") & F.isnull("date")).alias("undated"),
+        F.count_if(F.col("date") < arrival_month).alias("late"),
+    )
+
+
 def discover_schema(feed: DataFrame) -> DataFrame:
     """Each top-level field of the feed's objects: its type, how often it occurs and is null.
 

@@ -80,7 +80,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFr
 
 
 def density_grid(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = BINS) -> DataFrame:
-    """The ``count`` in each occupied cell of a grid over two columns: a scatter plot of any size."""
+    """The ``count`` in each occupied cell of a grid over two columns, for scatter plots."""
     cells = [
         F.struct(
             F.lit(x).alias("x_column"),

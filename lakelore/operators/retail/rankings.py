@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window
 
 from lakelore.execution import materialize
 from lakelore.operators.ordering import contenders, join_groups, running_totals, top_per_group
-from lakelore.operators.transactions import HIGH_VALUE, exact_amount, high_value
+from lakelore.operators.retail.transactions import HIGH_VALUE, exact_amount, high_value
 
 
 def largest_purchases(enriched: DataFrame, n: int = 3, rank: str = "rank") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Column, DataFrame
 
 from lakelore.functions.numbers import finite
-from lakelore.operators.transactions import customer_code, exact_amount, exact_satisfaction
+from lakelore.operators.retail.transactions import customer_code, exact_amount, exact_satisfaction
 
 Report = Callable[[DataFrame], DataFrame]
 
@@ -155,7 +155,9 @@ def recent_months(enriched: DataFrame, limit: int = 6) -> DataFrame:
 def state_summary(enriched: DataFrame) -> DataFrame:
     """Each state's totals with its most frequent product and channel, from a single scan."""
     state, product, channel = F.col("state"), F.col("product"), F.col("channel")
-    counts = enriched.groupingSets([[state, product], [state, channel]], state, product, channel).agg(
+    counts = enriched.groupingSets(
+        [[state, product], [state, channel]], state, product, channel
+    ).agg(
         (F.grouping(product) == 1).alias("per_channel"),
         row_count(),
         revenue(),

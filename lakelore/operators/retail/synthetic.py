@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from lakelore.execution import lookup_table
 from lakelore.functions.draws import Draws
-from lakelore.operators.features import index_categories
-from lakelore.operators.transactions import customer_code
+from lakelore.operators.learning.features import index_categories
+from lakelore.operators.retail.transactions import customer_code
 from lakelore.sources.tables import TRANSACTION_SCHEMA
 
 SEED = 42

@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakelore.execution import lookup_table, materialize
 from lakelore.operators.arrays import to_matrix, to_vectors, unit_rows
-from lakelore.operators.kmeans import lloyd
-from lakelore.operators.matching import best_matches
+from lakelore.operators.learning.kmeans import lloyd
 from lakelore.operators.ordering import top_per_group
-from lakelore.operators.points import POINT_KEY, searchable
-from lakelore.operators.search import TOP_K, NearestPoints
+from lakelore.operators.retrieval.matching import best_matches
+from lakelore.operators.retrieval.points import POINT_KEY, searchable
+from lakelore.operators.retrieval.search import TOP_K, NearestPoints
 from lakelore.sources.lake import read_parquet, write_parquet
 
 _POINTS = "collection_name string, point_id bigint, vector array<float>"

@@ -1,7 +1,7 @@
 """Splitting documents into overlapping chunks, and measuring the result.
 
 Where a chunk ends depends on where the one before it began, which no built-in function can
-express. So one Arrow function lists each document's chunks, and Spark does the rest with no shuffle.
+express. So one Arrow function lists each document's chunks, and Spark does the rest.
 """
 
 import re
@@ -126,7 +126,9 @@ def chunk_overlap(
         return pa.array(map(longest_shared, before.to_pylist(), after.to_pylist()), pa.int32())
 
     chunks = F.col("chunks")
-    neighbours = F.arrays_zip(chunks.alias("before"), F.slice(chunks, 2, F.size(chunks)).alias("after"))
+    neighbours = F.arrays_zip(
+        chunks.alias("before"), F.slice(chunks, 2, F.size(chunks)).alias("after")
+    )
     before, after = F.col("pair.before"), F.col("pair.after")
     shared = before["start_index"] + F.length(before["text"]) - after["start_index"]
     return (

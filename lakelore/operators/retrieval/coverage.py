@@ -34,3 +34,18 @@ def source_usage(indexed: DataFrame, hits: DataFrame) -> DataFrame:
     )
     counts = ["chunks_used", "hits", "top_hits", "questions"]
     return held.join(used, "doc_id", "left").fillna(0, counts)
+
+
+def recall_report(found: DataFrame, exact: DataFrame) -> DataFrame:
+    """Per collection, the share of approximate hits that score as high as the last exact one."""
+    bars = exact.groupBy("search_id").agg(F.min("score").alias("bar"))
+    return (
+        found.join(bars, "search_id", "left")
+        .groupBy("collection_name")
+        .agg(
+            F.count_if(F.col("rank") == 1).alias("searches"),
+            F.count("*").alias("hits"),
+            F.count_if(F.col("score") >= F.col("bar")).alias("good_hits"),
+        )
+        .withColumn("recall", F.col("good_hits") / F.col("hits"))
+    )

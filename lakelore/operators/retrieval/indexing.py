@@ -5,13 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import functions as F
 from pyspark.sql import Column, DataFrame
 
-from lakelore.execution import lookup_table, materialize, spread
+from lakelore.execution import lookup_table, spread, staged
 from lakelore.functions.vectors import all_zero
 from lakelore.models import STAND_IN_EMBEDDER, Embedder
 from lakelore.operators.calls import EMBEDDING_BATCH, embed_text
-from lakelore.operators.chunking import CHUNK_KEY, DEFAULT_SPLITTER, Splitter, chunk_documents
 from lakelore.operators.ordering import first_per_group
-from lakelore.operators.search import NearestPoints
+from lakelore.operators.retrieval.chunking import (
+    CHUNK_KEY,
+    DEFAULT_SPLITTER,
+    Splitter,
+    chunk_documents,
+)
+from lakelore.operators.retrieval.search import NearestPoints
 from lakelore.sources.vector_store import VectorStore
 
 _DOCUMENT = ("doc_id", "collection_name", "revision_id", "metadata", "page_content")
@@ -86,7 +91,7 @@ class Indexer:
         return decisions.drop("embedding_model")
 
     def apply_revisions(self, revisions: DataFrame) -> None:
-        """Replace each document by its latest revision, unless the store has that or a later one."""
+        """Replace each document by its latest revision, unless that or a later one is stored."""
         self.store.open_for(revisions, self.embedder)
         latest = first_per_group(revisions, ["doc_id"], [F.desc("revision_id")])
         stored = self.store.documents.read()
@@ -95,12 +100,13 @@ class Indexer:
 
     def _put(self, documents: DataFrame, stored: DataFrame) -> None:
         """Commit new versions of documents. If there are none, the store isn't touched."""
-        if self.store.documents.exists():
-            documents = materialize(documents)
-            if documents.isEmpty():
-                return
-        known = stored.join(documents.select("doc_id"), "doc_id", "semi")
-        self.store.documents.append(self._embed_chunks(documents, known))
+        if not self.store.documents.exists():
+            self.store.documents.append(self._embed_chunks(documents, stored))
+            return
+        with staged(documents) as changed:
+            if not changed.isEmpty():
+                known = stored.join(changed.select("doc_id"), "doc_id", "semi")
+                self.store.documents.append(self._embed_chunks(changed, known))
 
     def _embed_chunks(self, documents: DataFrame, known: DataFrame) -> DataFrame:
         """Chunk documents, and embed the chunks whose text isn't among their ``known`` ones."""
@@ -124,7 +130,7 @@ class Indexer:
         )
 
     def verify(self, k: int = 3) -> None:
-        """Search for the text of one stored chunk, and raise unless the best of ``k`` hits is it."""
+        """Search for the text of one stored chunk, and raise unless one of ``k`` hits matches."""
         chunks = self.store.chunks()
         sample = chunks.where(~all_zero("vector")).select("collection_name", "text").first()
         if sample is None:

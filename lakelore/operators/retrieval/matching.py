@@ -87,4 +87,6 @@ class PointBlock:
         hits = self.payload.take(found).append_column("score", pa.array(scores))
         columns = [column.combine_chunks() for column in hits.columns]
         offsets = np.append(0, wanted.cumsum()).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, hits.schema.names))
+        return pa.ListArray.from_arrays(
+            offsets, pa.StructArray.from_arrays(columns, hits.schema.names)
+        )

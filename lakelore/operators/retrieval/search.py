@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql.types import ArrayType, StructType
 
 from lakelore.execution import lookup_table
-from lakelore.operators.matching import PointBlock
+from lakelore.operators.retrieval.matching import PointBlock
 
 TOP_K = 4
 
@@ -126,7 +126,9 @@ class NearestPoints:
         asked, held = F.count_if("is_query"), F.count_if(~F.col("is_query"))
         query_blocks = F.ceil(asked / self.tiling.queries)
         cores = queries.sparkSession.sparkContext.defaultParallelism
-        to_fill_cores = F.least(F.try_divide(F.lit(cores), query_blocks), held / self.tiling.least_points)
+        to_fill_cores = F.least(
+            F.try_divide(F.lit(cores), query_blocks), held / self.tiling.least_points
+        )
         point_blocks = F.ceil(F.greatest(held / self.tiling.points, to_fill_cores, F.lit(1)))
         return lookup_table(
             queries.select(*self.within, F.lit(True).alias("is_query"))
@@ -144,7 +146,9 @@ class NearestPoints:
         counts = self._block_counts(queries)
         own = [name for name in queries.columns if keep_vector or name != "vector"]
         payload = [name for name in self.points.columns if name not in ("vector", *within)]
-        asked = _in_tiles(queries.withColumn("_k", F.lit(k)).join(counts, within), query_key, *_TILE)
+        asked = _in_tiles(
+            queries.withColumn("_k", F.lit(k)).join(counts, within), query_key, *_TILE
+        )
         held = _in_tiles(self.points.join(counts, within), point_key, *reversed(_TILE))
 
         passed = [*own, "_k", "_point_block"]

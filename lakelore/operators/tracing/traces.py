@@ -11,8 +11,8 @@ from lakelore.execution import materialize
 from lakelore.functions import strict_json
 from lakelore.functions.times import hour_start, milliseconds_between
 from lakelore.models.served import BAD_REPLY, CONNECTION_ERROR, STATUS_ERROR
-from lakelore.operators.estimates import quantile_estimates
 from lakelore.operators.ordering import join_groups, running_totals
+from lakelore.operators.retail.estimates import quantile_estimates
 
 SPAN_KEY = ["trace_id", "span_id"]
 
@@ -82,7 +82,9 @@ def latency_report(spans: DataFrame) -> DataFrame:
         F.sum(duration * count).alias("total_ms"),
     )
     reached = running_totals(
-        counts.drop("errors"), operation, [duration], {"reached": F.when(duration.isNotNull(), count)}
+        counts.drop("errors"), operation, [duration], {
+            "reached": F.when(duration.isNotNull(), count)
+        }
     )
 
     def percentile(percent: int) -> Column:

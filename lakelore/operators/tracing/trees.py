@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import DataFrame
 
 from lakelore.execution import lookup_table, materialize
-from lakelore.operators.traces import SPAN_KEY
+from lakelore.operators.tracing.traces import SPAN_KEY
 
 TASK_SPANS = 20_000
 

@@ -5,13 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.execution import materialize, spread
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
-from lakelore.operators import coverage, spans
-from lakelore.operators.answering import ANSWER_SCHEMA, Answerer, context_of, real_questions
 from lakelore.operators.calls import embed_text
-from lakelore.operators.chunking import chunk_documents
-from lakelore.operators.documents import source_of, with_metadata
-from lakelore.operators.indexing import Indexer
-from lakelore.operators.search import TOP_K
+from lakelore.operators.generation.answering import (
+    ANSWER_SCHEMA,
+    Answerer,
+    context_of,
+    real_questions,
+)
+from lakelore.operators.retrieval import coverage
+from lakelore.operators.retrieval.chunking import chunk_documents
+from lakelore.operators.retrieval.documents import source_of, with_metadata
+from lakelore.operators.retrieval.indexing import Indexer
+from lakelore.operators.retrieval.search import TOP_K
+from lakelore.operators.tracing import spans
 from lakelore.plans.steps import index_corpus, output_folder
 from lakelore.sources.lake import write_parquet
 from lakelore.sources.layers import LayeredTable, newest_wins
@@ -55,7 +61,9 @@ def source_usage_report(
     chunks = _embedded_chunks(read_table(spark, data_dir, "kb_documents"), embedder)
     vectors = materialize(chunks.drop("text", "metadata"))
     questions = read_table(spark, data_dir, "kb_questions")
-    return coverage.source_usage(vectors, Answerer(vectors, embedder).retrieve(questions, payload=()))
+    return coverage.source_usage(
+        vectors, Answerer(vectors, embedder).retrieve(questions, payload=())
+    )
 
 
 def rag_answer_run(
@@ -94,7 +102,7 @@ def store_and_query_corpus(
     k: int = 3,
     collection: str = "knowledge_base",
 ) -> DataFrame:
-    """Store the plain ``documents`` as one collection, and answer the ``benchmark`` texts from it."""
+    """Store the plain ``documents`` as one collection, and ask it the ``benchmark`` texts."""
     store = VectorStore(spark, f"{output_folder(spark, output_dir)}/store")
     name = F.lit(collection).alias("collection_name")
     corpus = with_metadata(read_table(spark, data_dir, "documents"), source=F.col("source"))
@@ -103,7 +111,9 @@ def store_and_query_corpus(
     Indexer(store, embedder).index_documents(corpus, reindex=True)
 
     questions = read_table(spark, data_dir, "benchmark").toDF("question_id", "question")
-    answers = Answerer(store.chunks(), embedder, model, k).answer_questions(questions.select("*", name))
+    answers = Answerer(
+        store.chunks(), embedder, model, k
+    ).answer_questions(questions.select("*", name))
     return answers.select(
         F.col("question_id").alias("item_id"), "sources", context_of().alias("context"), "answer"
     )

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.execution import materialize, run_together
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
-from lakelore.operators import conversations, memory, replay
-from lakelore.operators.answering import Answerer
-from lakelore.operators.conversations import EXCHANGE_SCHEMA
+from lakelore.operators.generation import conversations, memory, replay
+from lakelore.operators.generation.answering import Answerer
+from lakelore.operators.generation.conversations import EXCHANGE_SCHEMA
 from lakelore.plans.steps import index_corpus, output_folder
 from lakelore.sources.lake import write_parquet
 from lakelore.sources.layers import LayeredTable, newest_wins
@@ -80,7 +80,7 @@ def question_set_run(
     model: LanguageModel = STAND_IN_MODEL,
     rewrite: bool = False,
 ) -> DataFrame:
-    """Answer every question, with its session's history if it asks for that; preview the sources."""
+    """Answer every question, with its session's history if wanted, and preview the sources."""
     indexer = index_corpus(spark, data_dir, output_folder(spark, output_dir), embedder)
     return conversations.answer_question_set(
         read_table(spark, data_dir, "kb_questions"),

@@ -1,6 +1,7 @@
 """The views of chat memory in DuckDB SQL."""
 
-MESSAGES = "SELECT DISTINCT session_id, turn, role, coalesce(content, '') AS said FROM chat_messages"
+MESSAGES = """
+    SELECT DISTINCT session_id, turn, role, coalesce(content, '') AS said FROM chat_messages"""
 
 CONVERSATION_HISTORY = f"""
     SELECT session_id, turn, role, count(*) OVER earlier AS history_count,

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakelore.operators import profiles, reports, synthetic
+from lakelore.operators.retail import profiles, reports, synthetic
 from lakelore.plans.sales import enrich_transactions
 from lakelore.sources.tables import read_table
 
@@ -37,7 +37,9 @@ def customer_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.customer_value_profile(customers, enrich_transactions(spark, data_dir))
 
 
-def generate_customers(spark: SparkSession, data_dir: str, *, seed: int = synthetic.SEED) -> DataFrame:
+def generate_customers(
+    spark: SparkSession, data_dir: str, *, seed: int = synthetic.SEED
+) -> DataFrame:
     """A synthetic customer table as large as the real one."""
     size = read_table(spark, data_dir, "customer_profiles").count()
     return synthetic.generate_customers(spark, size, seed)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.execution import spread
 from lakelore.models import STAND_IN_EMBEDDER, Embedder
-from lakelore.operators import calls, chunking, documents
+from lakelore.operators import calls
+from lakelore.operators.retrieval import chunking, documents
 from lakelore.sources.tables import read_table
 
 

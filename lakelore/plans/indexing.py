@@ -4,9 +4,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.models import STAND_IN_EMBEDDER, Embedder
-from lakelore.operators import spans
 from lakelore.operators.calls import EMBEDDING_BATCH
-from lakelore.operators.indexing import Indexer
+from lakelore.operators.retrieval.indexing import Indexer
+from lakelore.operators.tracing import spans
 from lakelore.plans.steps import index_corpus, load_store, output_folder, stored_chunks
 from lakelore.sources.tables import read_table
 
@@ -20,7 +20,7 @@ def knowledge_base_index(
     batch_size: int = EMBEDDING_BATCH,
     reindex: bool = False,
 ) -> DataFrame:
-    """Chunk, embed and store the documents in ``store``, test it with a search, and list its chunks.
+    """Chunk and embed the documents into ``store``, test it with a search, and list its chunks.
 
     Collections that already hold points are left alone unless ``reindex`` is set.
     """

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.execution import materialize, run_together, spread
-from lakelore.operators import feed, rankings, reports
-from lakelore.operators.features import write_features
-from lakelore.operators.ordering import join_groups
-from lakelore.operators.transactions import enrich
+from lakelore.operators.learning.features import write_features
+from lakelore.operators.retail import feed, rankings, reports
+from lakelore.operators.retail.transactions import enrich, with_calendar
 from lakelore.plans.sales import enrich_transactions
 from lakelore.plans.steps import output_folder, parsed_feed
 from lakelore.sources import catalog, folders, lake
@@ -92,6 +91,11 @@ def json_feed_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return feed.line_statuses(parsed)
 
 
+def feed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered feed file: how many lines were good or bad, and how many came late."""
+    return feed.file_report(with_calendar(parsed_feed(spark, data_dir)))
+
+
 def json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the JSON feed really holds, with their types, judged from every line."""
     return feed.discover_schema(spread(read_table(spark, data_dir, "transaction_feed")))
@@ -115,9 +119,8 @@ def late_partition_refresh(
 
     parsed, _ = run_together(spark, lambda: materialize(parsed_feed(spark, data_dir)), load_once)
     arrivals = enrich(feed.accepted_lines(parsed))
-    months = arrivals.select(*lake.MONTH_FOLDERS).distinct()
-    fed = lake.read_partitioned(spark, path, FED_LAKE_SCHEMA).where(F.isnotnull("line_id"))
-    new_rows = arrivals.join(join_groups(fed, months, lake.MONTH_FOLDERS), "line_id", "anti")
+    touched = lake.in_months_of(lake.read_partitioned(spark, path, FED_LAKE_SCHEMA), arrivals)
+    new_rows = arrivals.join(touched, "line_id", "anti")
     run_together(
         spark,
         lambda: lake.append_partitioned(new_rows, path),
@@ -186,7 +189,10 @@ def retail_analytics_run(
     features, _, *delivered = run_together(
         spark,
         lambda: write_features(stored, f"{out}/features"),
-        *[partial(_deliver, report, stored, out) for report in (rankings.top_customers_per_state, *_OVERVIEW)],
+        *[
+            partial(_deliver, report, stored, out)
+            for report in (rankings.top_customers_per_state, *_OVERVIEW)
+        ],
     )
 
     totals = features.agg(reports.row_count(), reports.revenue(), reports.satisfaction())

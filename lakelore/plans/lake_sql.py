@@ -63,6 +63,16 @@ FEED_LINES = rf"""
 
 ENRICHED_FEED = enriched(f"(SELECT * EXCLUDE status FROM ({FEED_LINES}) WHERE status = 'ok')")
 
+FEED_FILES = f"""
+    SELECT file_name, count(*) AS lines, count(*) FILTER (status = 'ok') AS ok,
+        count(*) FILTER (status = 'blank') AS blank,
+        count(*) FILTER (status = 'malformed') AS malformed,
+        count(*) FILTER (status = 'bad_type') AS bad_type,
+        count(*) FILTER (status = 'ok' AND date IS NULL) AS undated,
+        count(*) FILTER (date < date_trunc('month', received_at)) AS late
+    FROM ({enriched(f"({FEED_LINES})")}) JOIN transaction_feed USING (line_id)
+    GROUP BY file_name"""
+
 FEED_FIELDS = f"""
     WITH objects AS (SELECT line_id, {json_object("json_line")} AS object FROM transaction_feed),
     fields AS (

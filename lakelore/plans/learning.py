@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.execution import materialize, run_together
-from lakelore.operators import features, feed, prediction, segments
-from lakelore.operators.answering import real_questions
-from lakelore.operators.forecasting import forecast_revenue
-from lakelore.operators.prediction import root_mean_squared_error
+from lakelore.operators.generation.answering import real_questions
+from lakelore.operators.learning import features, prediction, segments
+from lakelore.operators.learning.forecasting import forecast_revenue
+from lakelore.operators.learning.prediction import root_mean_squared_error
+from lakelore.operators.retail import feed
 from lakelore.plans.customers import MEASURES
 from lakelore.plans.sales import enrich_transactions
 from lakelore.plans.steps import current_points, output_folder, parsed_feed
@@ -40,7 +41,7 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_for_new_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Encode the feed's good lines with ``encodings`` fitted on, and saved from, the transactions."""
+    """Encode the feed's good lines with the transactions' ``encodings``, saved and loaded again."""
     path = f"{output_folder(spark, output_dir)}/encodings"
     saved = write_parquet(index_categories(spark, data_dir), path)
     encoded = features.prepare_features(feed.accepted_lines(parsed_feed(spark, data_dir)), saved)
@@ -130,7 +131,11 @@ def churn_prediction(
 
 
 def revenue_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: date = FORECAST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoff: date = FORECAST_FROM,
 ) -> DataFrame:
     """Each state's forecast and actual revenue for the four weeks from the cutoff.
 
@@ -156,7 +161,9 @@ def question_category_prediction(
     """
     questions = real_questions(read_table(spark, data_dir, "kb_questions"))
     is_earlier = F.col("asked_at").cast("date") < cutoff
-    model = prediction.fit_question_categories(questions.where(is_earlier & F.isnotnull("category")))
+    model = prediction.fit_question_categories(
+        questions.where(is_earlier & F.isnotnull("category"))
+    )
     tested = model.transform(questions.where(~is_earlier))
     quality = tested.agg(
         F.count("category").alias("labelled_rows"),

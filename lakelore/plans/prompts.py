@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.execution import run_together
 from lakelore.models import STAND_IN_MODEL, LanguageModel, ServedModel
-from lakelore.operators import prompts, spans
 from lakelore.operators.calls import Pacing
+from lakelore.operators.generation import prompts
+from lakelore.operators.tracing import spans
 from lakelore.plans.customers import MEASURES, customer_density_grid, customer_histograms
 from lakelore.plans.sales import enrich_transactions
 from lakelore.plans.steps import complete_requests, output_folder, prompt_requests
@@ -61,7 +62,7 @@ def served_model_generation(
         model = ServedModel(url=url, name=model_name, timeout_seconds=timeout_seconds)
         pacing = pacing or Pacing()
     else:
-        model, pacing = STAND_IN_MODEL, pacing or Pacing(pause_seconds=0)
+        model, pacing = STAND_IN_MODEL, pacing or Pacing(tasks=None, pause_seconds=0)
     out = output_folder(spark, output_dir)
     return complete_requests(spark, data_dir, out, model, pacing, commits).select(*_RESULT)
 
@@ -83,7 +84,7 @@ def customer_insights_run(
 ) -> DataFrame:
     """Ask the model what the customer table's statistics mean for the business.
 
-    Writes the ``insights``, the call's ``spans``, and ``histograms`` and ``density_grids`` to chart.
+    Writes the ``insights``, the call's ``spans``, ``histograms`` and ``density_grids``.
     """
     out = output_folder(spark, output_dir)
     profiles = read_table(spark, data_dir, "customer_profiles")
@@ -108,4 +109,6 @@ def state_insights(
     spark: SparkSession, data_dir: str, *, model: LanguageModel = STAND_IN_MODEL
 ) -> DataFrame:
     """Each state's sales in brief, and what the model makes of them."""
-    return prompts.state_insights(enrich_transactions(spark, data_dir), model).drop("generation_call")
+    return prompts.state_insights(
+        enrich_transactions(spark, data_dir), model
+    ).drop("generation_call")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakelore.operators import estimates, rankings, reports, transactions
+from lakelore.operators.retail import estimates, rankings, reports, transactions
 from lakelore.sources.tables import read_table
 
 

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakelore.execution import scratch_dir, spread
 from lakelore.models import Embedder, LanguageModel
-from lakelore.operators import feed, points, prompts
 from lakelore.operators.calls import CALL_TYPE, EMBEDDING_BATCH, Pacing
-from lakelore.operators.documents import source_of
-from lakelore.operators.indexing import Indexer
+from lakelore.operators.generation import prompts
+from lakelore.operators.retail import feed
+from lakelore.operators.retrieval import points
+from lakelore.operators.retrieval.documents import source_of
+from lakelore.operators.retrieval.indexing import Indexer
 from lakelore.sources.layers import LayeredTable
 from lakelore.sources.tables import read_table
 from lakelore.sources.vector_store import VectorStore

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.execution import run_together
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
-from lakelore.operators import spans, traces, trees
 from lakelore.operators.calls import embed_text
-from lakelore.operators.points import check_writes
-from lakelore.operators.traces import attribute
+from lakelore.operators.retrieval.points import check_writes
+from lakelore.operators.tracing import spans, traces, trees
+from lakelore.operators.tracing.traces import attribute
 from lakelore.plans.steps import complete_requests, load_store, output_folder
 from lakelore.sources.lake import write_parquet
 from lakelore.sources.tables import read_table
@@ -25,8 +25,8 @@ def model_call_spans(
 ) -> DataFrame:
     """Complete the prompts, embed the questions and apply the writes, with a span for each call.
 
-    The results go to ``completions``, ``embeddings`` and ``store``. The ``spans`` have the layout of
-    the ``trace_spans`` table, so the trace reports can read them.
+    The results go to ``completions``, ``embeddings`` and ``store``. The ``spans`` have the layout
+    of the ``trace_spans`` table, so the trace reports can read them.
     """
     out = output_folder(spark, output_dir)
 
@@ -41,7 +41,9 @@ def model_call_spans(
     def store() -> DataFrame:
         started = spans.moment()
         register = load_store(spark, data_dir, out).collections.read()
-        call = spans.call_between(started, spans.moment(), F.when(F.isnotnull("reason"), "rejected"))
+        call = spans.call_between(
+            started, spans.moment(), F.when(F.isnotnull("reason"), "rejected")
+        )
         checked = check_writes(read_table(spark, data_dir, "point_upserts"), register)
         writes = checked.select("write_id", "collection_name", "dimension", "reason").distinct()
         return spans.to_spans(writes, "store", F.col("write_id"), spans.store_span("store", call))

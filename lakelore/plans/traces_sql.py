@@ -2,6 +2,11 @@
 
 from lakelore.plans.lake_sql import json_object
 
+
+def _tokens(kind: str) -> str:
+    return f"try_cast(regexp_extract(attributes['llm.{kind}_tokens'], '^[0-9]{{1,9}}$') AS BIGINT)"
+
+
 SPANS = """
     SELECT DISTINCT ON (trace_id, span_id) *,
         CASE WHEN end_time >= start_time
@@ -37,11 +42,7 @@ TOKEN_USAGE = f"""
         coalesce(sum(received), 0)::BIGINT AS completion_tokens,
         count(*) - count(sent + received) AS unmetered_calls
     FROM (
-        SELECT *,
-            try_cast(regexp_extract(attributes['llm.prompt_tokens'], '^[0-9]{{1,9}}$') AS BIGINT)
-                AS sent,
-            try_cast(regexp_extract(attributes['llm.completion_tokens'], '^[0-9]{{1,9}}$') AS BIGINT)
-                AS received
+        SELECT *, {_tokens("prompt")} AS sent, {_tokens("completion")} AS received
         FROM ({SPANS}) WHERE span_kind = 'LLM')
     GROUP BY ALL"""
 
@@ -57,8 +58,8 @@ TRACE_SUMMARY = f"""
         count(*) AS spans, count(*) FILTER (span_kind = 'LLM') AS llm_calls,
         count(*) FILTER (status_code = 'ERROR') AS errors, count(*) FILTER (orphan) AS orphans,
         min(start_time) AS started_at,
-        date_diff('microsecond', min(start_time), max(end_time) FILTER (duration IS NOT NULL)) / 1000
-            AS elapsed_ms,
+        date_diff('microsecond', min(start_time), max(end_time) FILTER (duration IS NOT NULL))
+            / 1000 AS elapsed_ms,
         root_name IS NOT NULL AND orphans = 0 AND count(end_time) = count(*) AS complete
     FROM linked GROUP BY trace_id"""
 

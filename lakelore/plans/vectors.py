@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.models import STAND_IN_EMBEDDER, Embedder
-from lakelore.operators import cell_index, points, search
 from lakelore.operators.calls import embed_text
+from lakelore.operators.retrieval import cell_index, coverage, points, search
 from lakelore.plans.steps import current_points, load_store, output_folder
 from lakelore.sources.tables import read_table
 from lakelore.sources.vector_store import VectorStore
@@ -105,6 +105,21 @@ def approx_similarity_search(
     return hits.select("search_id", "rank", "collection_name", "point_id", "score")
 
 
+def search_recall_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: cell_index.IndexSettings = cell_index.DEFAULT_SETTINGS,
+    reuse_index: bool = False,
+) -> DataFrame:
+    """Per searched collection, how much of the exact result the approximate ``index`` finds."""
+    found = approx_similarity_search(
+        spark, data_dir, output_dir, settings=settings, reuse_index=reuse_index
+    )
+    return coverage.recall_report(found, similarity_search(spark, data_dir))
+
+
 def approx_related_points(
     spark: SparkSession,
     data_dir: str,

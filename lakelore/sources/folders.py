@@ -1,6 +1,8 @@
 """Looking at folders through Hadoop's file system API, so that any URI Spark can read works."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,18 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a fresh name under ``parent``, and remove it after the block."""
+    own_folder = new_temporary_folder(spark, parent)
+    try:
+        yield own_folder
+    finally:
+        file_system, location = _locate(spark, own_folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is, holds or lies inside the source: writing it would harm the input."""
 

@@ -58,6 +58,13 @@ def read_partitioned(
     return rows.select((StructType.fromDDL(schema) if isinstance(schema, str) else schema).names)
 
 
+def in_months_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Narrow the scan of a partitioned lake to the folders that ``rows`` belong in."""
+    month = F.zeroifnull(F.col("year") * 12 + F.col("month"))
+    # Years have four digits, so the list of months is short however many rows there are.
+    return stored.where(month.isin(rows.agg(F.collect_set(month)).first()[0]))
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = MONTH_FOLDERS) -> DataFrame:
     """Replace a whole partitioned dataset, stale folders included, and return it, read back."""
     _by_folder(df, by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")

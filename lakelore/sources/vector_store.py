@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakelore.execution import lookup_table, run_together
 from lakelore.models import Embedder
 from lakelore.operators.calls import CALL_TYPE
-from lakelore.operators.points import apply_writes, check_writes, latest_writes
+from lakelore.operators.retrieval.points import apply_writes, check_writes, latest_writes
 from lakelore.sources.layers import LAYER, LayeredTable, newest_wins
 from lakelore.sources.tables import SCHEMAS
 
@@ -27,7 +27,7 @@ def _newest_versions(chunks: DataFrame) -> DataFrame:
     """
     newest = chunks.where(F.col(LAYER) > 0).groupBy("doc_id").agg(F.max(LAYER).alias("newest"))
     is_current = F.col("newest").isNull() | (F.col("newest") == F.col(LAYER))
-    return chunks.join(newest, "doc_id", "left").where(is_current)
+    return chunks.join(lookup_table(newest), "doc_id", "left").where(is_current)
 
 
 class VectorStore:
@@ -42,7 +42,9 @@ class VectorStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.collections = LayeredTable(
-            spark, f"{path}/collections", SCHEMAS["vector_collections"], newest_wins("collection_name")
+            spark, f"{path}/collections", SCHEMAS[
+                "vector_collections"
+            ], newest_wins("collection_name")
         )
         self.points = LayeredTable(spark, f"{path}/points", POINT_SCHEMA, latest_writes)
         self.documents = LayeredTable(spark, f"{path}/documents", CHUNK_SCHEMA, _newest_versions)
@@ -75,7 +77,9 @@ class VectorStore:
         names = users.select("collection_name").distinct()
         found = lookup_table(names.join(self.collections.read(), "collection_name", "left"))
         model, dimension = F.col("embedding_model"), F.col("dimension")
-        if other := found.where((model != embedder.name) | (dimension != embedder.dimension)).first():
+        if other := found.where(
+            (model != embedder.name) | (dimension != embedder.dimension)
+        ).first():
             raise ValueError(
                 f"collection {other.collection_name!r} holds vectors of {other.embedding_model!r} "
                 f"({other.dimension}), not of {embedder.name!r} ({embedder.dimension})"

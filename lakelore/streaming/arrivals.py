@@ -3,7 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakelore.sources import folders
 from lakelore.sources.tables import SCHEMAS, read_table, table_path
@@ -11,6 +11,7 @@ from lakelore.sources.tables import SCHEMAS, read_table, table_path
 BATCHES = 3
 
 _FILE_ROWS = 20_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
@@ -46,10 +47,29 @@ def _split_into_files(rows: DataFrame, path: str, batches: int) -> None:
     writer.parquet(path, mode="overwrite")
 
 
-def catch_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint_dir: str,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Start or resume a stream that shuffles into ``partitions``, one per core by default.
+
+    Adaptive execution can't merge the partitions of state, and each commits files in every batch,
+    so a count chosen for batch jobs is far too high. The query copies the session's settings when
+    it starts, after which the session gets its own count back.
+    """
+    batch_partitions = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, partitions or spark.sparkContext.defaultParallelism)
+    try:
+        return writer.option("checkpointLocation", checkpoint_dir).start()
+    finally:
+        spark.conf.set(_PARTITIONS, batch_partitions)
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str) -> None:
     """Process, batch by batch, all that has arrived since the checkpoint, and then stop."""
-    writer = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
-    query = writer.start()
+    query = start(spark, writer.trigger(availableNow=True), checkpoint_dir)
     try:
         query.awaitTermination()
     finally:

@@ -7,8 +7,9 @@ resumes it. Give every job an ``output_dir`` of its own.
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
-from lakelore.operators import feed, memory
-from lakelore.operators.answering import Answerer
+from lakelore.operators.generation import memory
+from lakelore.operators.generation.answering import Answerer
+from lakelore.operators.retail import feed
 from lakelore.plans.steps import index_corpus, output_folder, stored_chunks
 from lakelore.sources.lake import read_partitioned
 from lakelore.sources.tables import FED_LAKE_SCHEMA, read_table
@@ -24,7 +25,7 @@ def stream_feed_to_lake(
     out = output_folder(spark, output_dir)
     lines = replay_table(spark, data_dir, "transaction_feed", f"{out}/arrivals", batches)
     rejected = feed.quarantine(spark, f"{out}/rejected")
-    catch_up(sinks.feed_to_lake(lines, f"{out}/lake", rejected), f"{out}/checkpoint")
+    catch_up(spark, sinks.feed_to_lake(lines, f"{out}/lake", rejected), f"{out}/checkpoint")
     return read_partitioned(spark, f"{out}/lake", FED_LAKE_SCHEMA)
 
 
@@ -35,7 +36,7 @@ def stream_daily_revenue(
     out = output_folder(spark, output_dir)
     purchases = replay_table(spark, data_dir, "retail_transactions", f"{out}/arrivals", batches)
     report = sinks.daily_revenue_table(spark, f"{out}/report")
-    catch_up(sinks.keep_daily_revenue(purchases, report), f"{out}/checkpoint")
+    catch_up(spark, sinks.keep_daily_revenue(purchases, report), f"{out}/checkpoint")
     return report.read()
 
 
@@ -46,7 +47,7 @@ def stream_top_purchases(
     out = output_folder(spark, output_dir)
     purchases = replay_table(spark, data_dir, "retail_transactions", f"{out}/arrivals", batches)
     board = sinks.top_purchases_table(spark, f"{out}/board")
-    catch_up(sinks.keep_top_purchases(purchases, board), f"{out}/checkpoint")
+    catch_up(spark, sinks.keep_top_purchases(purchases, board), f"{out}/checkpoint")
     return board.read().drop("customer_satisfaction")
 
 
@@ -58,7 +59,7 @@ def stream_point_upserts(
     store = VectorStore(spark, f"{out}/store")
     store.ensure_collections(read_table(spark, data_dir, "vector_collections"))
     writes = replay_table(spark, data_dir, "point_upserts", f"{out}/arrivals", batches)
-    catch_up(sinks.keep_points(writes, store), f"{out}/checkpoint")
+    catch_up(spark, sinks.keep_points(writes, store), f"{out}/checkpoint")
     return store.points.read()
 
 
@@ -70,11 +71,11 @@ def stream_document_index(
     embedder: Embedder = STAND_IN_EMBEDDER,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """Keep the index in ``store`` at each document's latest revision, whatever order they come in."""
+    """Keep the index in ``store`` at each document's latest revision, in any order of arrival."""
     out = output_folder(spark, output_dir)
     indexer = index_corpus(spark, data_dir, out, embedder)
     revisions = replay_table(spark, data_dir, "kb_revisions", f"{out}/arrivals", batches)
-    catch_up(sinks.keep_index(revisions, indexer), f"{out}/checkpoint")
+    catch_up(spark, sinks.keep_index(revisions, indexer), f"{out}/checkpoint")
     return stored_chunks(indexer.store, "revision_id")
 
 
@@ -89,10 +90,12 @@ def stream_question_answers(
 ) -> DataFrame:
     """Index the documents once, then add an answer to ``answers`` for each arriving question."""
     out = output_folder(spark, output_dir)
-    answerer = Answerer(index_corpus(spark, data_dir, out, embedder).store.chunks(), embedder, model)
+    answerer = Answerer(
+        index_corpus(spark, data_dir, out, embedder).store.chunks(), embedder, model
+    )
     questions = replay_table(spark, data_dir, "kb_questions", f"{out}/arrivals", batches)
     answers = sinks.answers_table(spark, f"{out}/answers")
-    catch_up(sinks.keep_answering(questions, answerer, answers), f"{out}/checkpoint")
+    catch_up(spark, sinks.keep_answering(questions, answerer, answers), f"{out}/checkpoint")
     return answers.read().select("question_id", "asked_at", "sources", "answer")
 
 
@@ -103,7 +106,7 @@ def stream_chat_memory(
     out = output_folder(spark, output_dir)
     messages = replay_table(spark, data_dir, "chat_messages", f"{out}/arrivals", batches)
     digests = sinks.chat_memory_table(spark, f"{out}/digests")
-    catch_up(sinks.keep_chat_memory(messages, digests), f"{out}/checkpoint")
+    catch_up(spark, sinks.keep_chat_memory(messages, digests), f"{out}/checkpoint")
     return memory.describe_digests(digests.read())
 
 
@@ -114,5 +117,5 @@ def stream_span_monitor(
     out = output_folder(spark, output_dir)
     spans = replay_table(spark, data_dir, "trace_spans", f"{out}/arrivals", batches)
     metrics = sinks.span_metrics_table(spark, f"{out}/metrics")
-    catch_up(sinks.keep_span_metrics(spans, metrics), f"{out}/checkpoint")
+    catch_up(spark, sinks.keep_span_metrics(spans, metrics), f"{out}/checkpoint")
     return metrics.read()

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakelore.execution import cached, run_together
-from lakelore.operators import feed, memory, rankings, reports, traces
-from lakelore.operators.answering import ANSWER_SCHEMA, Answerer, real_questions
-from lakelore.operators.indexing import Indexer
-from lakelore.operators.transactions import enrich
+from lakelore.operators.generation import memory
+from lakelore.operators.generation.answering import ANSWER_SCHEMA, Answerer, real_questions
+from lakelore.operators.retail import feed, rankings, reports
+from lakelore.operators.retail.transactions import enrich
+from lakelore.operators.retrieval.indexing import Indexer
+from lakelore.operators.tracing import traces
 from lakelore.sources import lake
 from lakelore.sources.layers import LayeredTable, newest_wins
 from lakelore.sources.tables import SCHEMAS
@@ -89,7 +91,7 @@ def keep_points(writes: DataFrame, store: VectorStore) -> DataStreamWriter:
 
 
 def keep_index(revisions: DataFrame, indexer: Indexer) -> DataStreamWriter:
-    """Apply each batch of document revisions; one that is older than the stored version is ignored."""
+    """Apply each batch of document revisions, ignoring those older than the stored version."""
     return revisions.writeStream.foreachBatch(lambda batch, _: indexer.apply_revisions(batch))
 
 

@@ -75,7 +75,9 @@ def digest(prompt):
 
 
 def cosine(one, other):
-    score = math.sumprod(one, other) / math.sqrt(math.sumprod(one, one) * math.sumprod(other, other))
+    score = math.sumprod(one, other) / math.sqrt(
+        math.sumprod(one, one) * math.sumprod(other, other)
+    )
     return float(Decimal(str(score)).quantize(Decimal("0.000001"), ROUND_HALF_UP))
 
 

@@ -21,7 +21,9 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True)
+        metafunc.parametrize(
+            "tables", metafunc.config.getoption("tables").split(","), indirect=True
+        )
 
 
 @pytest.fixture(scope="session")

@@ -28,7 +28,19 @@ SALE = {
     "age_group": "25-34",
     "channel": "web",
 }
-LABELS = ["", " Lamp ", 'a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "#1", "\\N", "null", "😀", "～"]
+LABELS = [
+    "",
+    " Lamp ",
+    'a,"b"',
+    "back\\slash\\",
+    "two\nlines",
+    "cr\r\nlf\r",
+    "#1",
+    "\\N",
+    "null",
+    "😀",
+    "～",
+]
 TIMESTAMPS = [
     "", "n/a", "2023-02-29", "2024-13-01T00:00:00", "2024-1-05T00:00:00", "2024-01-5T00:00:00",
     " 2024-01-05", "17/03/2024 09:41", "0000-01-01", "1500-03-01", "1970-01-01T00:00:00",
@@ -99,7 +111,13 @@ TEXTS = [
     "?!... ---",
     "x" * 400 + "\n\n\n" + "y" * 998 + "\n\n" + "z " * 700,
 ]
-METADATA = [None, {}, {"source": None}, {"source": "", "title": "T"}, {"source": "a.md", "more": "x"}]
+METADATA = [
+    None,
+    {},
+    {"source": None},
+    {"source": "", "title": "T"},
+    {"source": "a.md", "more": "x"},
+]
 
 REVISIONS = [
     (5, 8, "guides", "\n\n".join([PARAGRAPH] * 3 + ["a new closing paragraph"])),
@@ -137,7 +155,9 @@ SEARCHES = [
     ("small", [3, 4], None), ("small", [30, 40], 1), ("small", [1, 0], 50), ("small", [1, 0], 0),
     ("small", [1, 0], -1), ("small", [0, 0], 3), ("small", None, 3), ("small", [1, 0, 0], 3),
     ("small", [], 3), ("small", [None, 1], 3), ("small", [math.nan, 1], 3),
-    ("small", [math.inf, 1], 3), ("wide", [1] * 128, 3), ("zeros", [1, 1], 3), ("nowhere", [1, 0], 3),
+    (
+        "small", [math.inf, 1], 3
+    ), ("wide", [1] * 128, 3), ("zeros", [1, 1], 3), ("nowhere", [1, 0], 3),
 ]
 
 QUESTIONS = [

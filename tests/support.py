@@ -42,7 +42,9 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> Tables:
 
 def write_rows(file: Path, table: str, rows: Sequence[dict]) -> None:
     file.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))), file)
+    pq.write_table(
+        pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))), file
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -62,8 +64,14 @@ def tuples(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
 
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
-    rest = [[value] if isinstance(value, float) else value for value in row if isinstance(value, float | list)]
-    return exact, [[(0, x) if isinstance(x, float) else (1, repr(x)) for x in part] for part in rest]
+    rest = [
+        [value] if isinstance(value, float) else value
+        for value in row
+        if isinstance(value, float | list)
+    ]
+    return exact, [
+        [(0, x) if isinstance(x, float) else (1, repr(x)) for x in part] for part in rest
+    ]
 
 
 def _same(one: object, other: object) -> bool:

@@ -51,6 +51,7 @@ SQL = {
     lake.partitioned_lake_scan: lake_sql.MONTH_FOLDERS,
     lake.processed_zone_copy: lake_sql.RAW_TRANSACTIONS,
     lake.json_feed_load: lake_sql.FEED_LINES,
+    lake.feed_file_report: lake_sql.FEED_FILES,
     lake.json_schema_discovery: lake_sql.FEED_FIELDS,
     lake.late_partition_refresh: lake_sql.REFRESHED_MONTHS,
     lake.external_table_publish: lake_sql.COLUMN_FILL,

@@ -64,7 +64,9 @@ def test_a_half_written_layer_is_ignored_and_then_replaced(spark, table, out):
 
 
 def test_a_failing_write_leaves_the_table_as_it_was(spark, table):
-    broken = frame(spark, SCHEMA, [(1, "new")]).withColumn("value", F.raise_error("stop").cast("string"))
+    broken = frame(spark, SCHEMA, [(1, "new")]).withColumn(
+        "value", F.raise_error("stop").cast("string")
+    )
     with pytest.raises(Exception, match="stop"):
         table.append(broken.repartition(2))
     assert_same_rows(table.read(), [(1, "old"), (2, "old")])

@@ -9,8 +9,8 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from lakelore.operators import feed
-from lakelore.operators.features import write_features
+from lakelore.operators.learning.features import write_features
+from lakelore.operators.retail import feed
 from lakelore.plans import lake as jobs
 from lakelore.plans import lake_sql, learning_sql, sales, sales_sql
 from lakelore.sources import catalog, lake
@@ -83,7 +83,9 @@ def test_reading_one_month_opens_no_other_files(spark, handmade, out):
     leave_half_written(f"{out}/year=2024/month=5")
     for year, month in [(2024, 2), (None, None)]:
         wanted = enriched.where(F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month))
-        assert_same_rows(lake.read_partitioned(spark, out, enriched.schema, year=year, month=month), wanted)
+        assert_same_rows(
+            lake.read_partitioned(spark, out, enriched.schema, year=year, month=month), wanted
+        )
 
 
 @pytest.mark.parametrize("target", ["raw", "raw/inner", ".", "other/../raw/"])
@@ -134,7 +136,9 @@ def test_a_refresh_adds_each_line_once_and_leaves_other_files_alone(spark, tmp_p
     second = deliver("2024-02-01", "never", "2024-07-04")
     assert first.items() <= second.items()
     assert [file.parent.name for file in second.keys() - first.keys()] == ["month=7"]
-    assert tuples(feed.quarantine(spark, f"{out}/rejected").read()) == [(99, None, "{", "malformed")]
+    assert tuples(
+        feed.quarantine(spark, f"{out}/rejected").read()
+    ) == [(99, None, "{", "malformed")]
 
 
 def test_a_published_table_answers_by_name_and_outlives_a_drop(spark, handmade, out):
@@ -156,23 +160,33 @@ def test_publishing_never_drops_a_managed_table(spark, out):
     assert spark.table("precious").count() == 3
 
 
-def test_the_analytics_job_delivers_whole_reports_from_an_existing_lake(spark, handmade, tmp_path, out):
+def test_the_analytics_job_delivers_whole_reports_from_an_existing_lake(
+    spark, handmade, tmp_path, out
+):
     lake.write_partitioned(sales.enrich_transactions(spark, handmade.path), f"{tmp_path}/lake")
     leave_half_written(f"{out}/reports/customer_segments")
     jobs.retail_analytics_run(spark, "unused", out, lake_path=f"{tmp_path}/lake")
     for name in ("customer_segments", "product_performance"):
         report = getattr(sales, name)(spark, handmade.path)
         assert len(data_files(f"{out}/reports/{name}")) == 1
-        assert_same_rows(lake.read_csv_report(spark, f"{out}/reports/{name}", report.schema), report)
-    for name in ("geographic_revenue", "time_trends", "channel_performance", "top_customers_per_state"):
+        assert_same_rows(
+            lake.read_csv_report(spark, f"{out}/reports/{name}", report.schema), report
+        )
+    for name in (
+        "geographic_revenue", "time_trends", "channel_performance", "top_customers_per_state"
+    ):
         stored = spark.read.parquet(f"{out}/reports/{name}")
         assert_matches_sql(stored, handmade, getattr(sales_sql, name.upper()))
-    parts = [spark.read.parquet(f"{out}/features/{part}").count() for part in ("table", "set_aside")]
+    parts = [
+        spark.read.parquet(f"{out}/features/{part}").count() for part in ("table", "set_aside")
+    ]
     assert all(parts) and sum(parts) == len(odd_rows.TRANSACTIONS)
 
 
 def test_features_can_be_stored_as_mllib_vectors(spark, handmade, out):
-    stored = write_features(sales.enrich_transactions(spark, handmade.path), out, mllib_vectors=True)
+    stored = write_features(
+        sales.enrich_transactions(spark, handmade.path), out, mllib_vectors=True
+    )
     assert len(stored.columns) == 21 + 4 + 1
     expected = handmade.query(f"SELECT features FROM ({learning_sql.TRANSACTION_FEATURES})")
     assert_same_rows(stored.select(vector_to_array(F.col("features"))), expected)

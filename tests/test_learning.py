@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from lakelore.operators.kmeans import GroupedKMeans
+from lakelore.operators.learning.kmeans import GroupedKMeans
 from lakelore.plans import learning, sales, sales_sql, vectors_sql
 from lakelore.plans.customers import MEASURES
 from tests import brute_force
@@ -92,8 +92,13 @@ def test_every_later_purchase_gets_a_score_on_the_scale(spark, tables):
 def test_satisfaction_beats_the_mean_without_seeing_later_scores(spark, sample, tmp_path, out):
     result = learning.satisfaction_prediction(spark, sample.path, out)
     tested = result.toPandas().dropna(subset="customer_satisfaction")
-    (mean,) = tuples(sample.query(f"SELECT avg(customer_satisfaction) FROM {SALES} WHERE date < '2024-07-01'"))
-    errors = [np.sqrt(((guess - tested.customer_satisfaction) ** 2).mean()) for guess in (tested.predicted, mean[0])]
+    (mean,) = tuples(
+        sample.query(f"SELECT avg(customer_satisfaction) FROM {SALES} WHERE date < '2024-07-01'")
+    )
+    errors = [
+        np.sqrt(((guess - tested.customer_satisfaction) ** 2).mean())
+        for guess in (tested.predicted, mean[0])
+    ]
     assert errors[0] < 0.8 * errors[1]
     assert list(quality(spark, out)) == pytest.approx([len(tested), *errors])
 
@@ -102,7 +107,8 @@ def test_satisfaction_beats_the_mean_without_seeing_later_scores(spark, sample,
     assert_same_rows(reloaded.select(result.columns), result)
 
     blinded = changed(sample, tmp_path, "retail_transactions", """
-        SELECT * REPLACE (if("timestamp" >= '2024-07', NULL, customer_satisfaction) AS customer_satisfaction)
+        SELECT * REPLACE (
+            if("timestamp" >= '2024-07', NULL, customer_satisfaction) AS customer_satisfaction)
         FROM retail_transactions""")
     again = learning.satisfaction_prediction(spark, blinded)
     assert_same_rows(again.drop("customer_satisfaction"), result.drop("customer_satisfaction"))
@@ -122,13 +128,17 @@ def test_every_earlier_customer_gets_a_churn_probability(spark, tables):
 def test_churn_is_ranked_well_without_seeing_later_purchases(spark, sample, tmp_path, out):
     result = learning.churn_prediction(spark, sample.path, out)
     tested = result.toPandas()
-    gone, stayed = (tested.churn_probability[tested.churned == flag].to_numpy() for flag in (True, False))
+    gone, stayed = (
+        tested.churn_probability[tested.churned == flag].to_numpy() for flag in (True, False)
+    )
     area = (np.sign(gone[:, None] - stayed).mean() + 1) / 2
     assert area > 0.8 and quality(spark, out).area_under_roc == pytest.approx(area, abs=0.01)
     assert tested.churn_probability.mean() == pytest.approx(tested.churned.mean(), abs=0.1)
 
     earlier_only = """FROM retail_transactions WHERE "timestamp" < '2024-07'"""
-    again = learning.churn_prediction(spark, changed(sample, tmp_path, "retail_transactions", earlier_only))
+    again = learning.churn_prediction(
+        spark, changed(sample, tmp_path, "retail_transactions", earlier_only)
+    )
     assert_same_rows(again.drop("churned"), result.drop("churned"))
 
 
@@ -138,7 +148,8 @@ def test_every_known_state_gets_four_weeks_of_forecasts(spark, tables):
         SELECT state, date, coalesce(sum(total_amount), 0)
         FROM (
             SELECT state, DATE '2024-09-03' + unnest(range(28))::INT AS date
-            FROM {SALES} AS sales WHERE state IS NOT NULL AND sales.date < '2024-09-03' GROUP BY state)
+            FROM {SALES} AS sales
+            WHERE state IS NOT NULL AND sales.date < '2024-09-03' GROUP BY state)
         LEFT JOIN {SALES} USING (state, date) GROUP BY ALL"""
     assert_same_rows([row[:3] for row in rows], tables.query(actual))
     assert all(0 <= row[3] < np.inf for row in rows)
@@ -157,7 +168,9 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, sample, t
     assert list(quality(spark, out)) == pytest.approx(errors)
 
     earlier_only = """FROM retail_transactions WHERE "timestamp" < '2024-09-03'"""
-    again = learning.revenue_forecast(spark, changed(sample, tmp_path, "retail_transactions", earlier_only))
+    again = learning.revenue_forecast(
+        spark, changed(sample, tmp_path, "retail_transactions", earlier_only)
+    )
     assert_same_rows(again.drop("actual"), result.drop("actual"))
 
 
@@ -165,8 +178,12 @@ def test_every_later_question_gets_a_known_category(spark, tables):
     rows = tuples(learning.question_category_prediction(spark, tables.path))
     questions = brute_force.real_questions(tables)
     later = [line for line in questions if line["asked_at"].date() >= learning.TEST_FROM]
-    assert_same_rows([row[:2] for row in rows], [(line["question_id"], line["category"]) for line in later])
-    taught = {line["category"] for line in questions if line["asked_at"].date() < learning.TEST_FROM}
+    assert_same_rows(
+        [row[:2] for row in rows], [(line["question_id"], line["category"]) for line in later]
+    )
+    taught = {
+        line["category"] for line in questions if line["asked_at"].date() < learning.TEST_FROM
+    }
     assert {row[2] for row in rows} <= taught - {None}
 
 

@@ -9,9 +9,10 @@ from statistics import fmean, stdev
 import pytest
 
 from lakelore.models import ModelError, ServedEmbedder, ServedModel
-from lakelore.operators import calls, trees
-from lakelore.operators.spans import TraceLog
-from lakelore.operators.traces import trace_summary
+from lakelore.operators import calls
+from lakelore.operators.tracing import trees
+from lakelore.operators.tracing.spans import TraceLog
+from lakelore.operators.tracing.traces import trace_summary
 from lakelore.plans import (
     customers,
     prompts,
@@ -33,7 +34,10 @@ def test_texts_are_embedded_in_batches_and_a_failure_marks_one_row(spark, tmp_pa
     rows = frame(spark, "text string", zip(texts)).coalesce(1)
     result = calls.embed_text(rows, "text", embedder, batch_size=3)
     errors = {None: "no_text", "bad": "RuntimeError: poisoned"}
-    expected = [(None, errors[text]) if text in errors else (brute_force.embed(text), None) for text in texts]
+    expected = [
+        (None, errors[text]) if text in errors else (brute_force.embed(text), None)
+        for text in texts
+    ]
     assert tuples(result.select("vector", "embedding_call.error")) == expected
     batches = [["a", "b", "c"], ["d", "bad", "e"], ["d"], ["bad"], ["e"], ["f"]]
     assert sorted(embedder.log.calls()) == sorted(batches)
@@ -62,14 +66,20 @@ def test_each_request_is_sent_once_with_its_own_model_and_options(spark, tmp_pat
 
     assert_same_rows(
         result.select("request_id", "response", "error"),
-        [(1, brute_force.digest("one"), None), (2, None, "RuntimeError: poisoned"), (3, None, "missing_value")],
+        [
+            (1, brute_force.digest("one"), None),
+            (2, None, "RuntimeError: poisoned"),
+            (3, None, "missing_value"),
+        ],
     )
     assert sorted(model.log.calls(), key=str) == [
         {"prompt": "bad", "model": "default", "options": {"num_ctx": 4096}},
         {"prompt": "one", "model": "tiny", "options": options | {"num_ctx": 4096}},
     ]
     summary = trace_summary(TraceLog(spark, f"{out}/spans").table.read())
-    assert_same_rows(summary.select("spans", "errors", "complete"), [(2, 0, True), (2, 2, True), (1, 1, True)])
+    assert_same_rows(
+        summary.select("spans", "errors", "complete"), [(2, 0, True), (2, 2, True), (1, 1, True)]
+    )
 
 
 def echo(request, timeout):
@@ -83,8 +93,15 @@ def test_served_models_get_the_prompt_options_and_time_limit():
     endpoint = {"url": "http://models.invalid/run", "timeout": 3}
     settings = {"url": endpoint["url"], "name": "big", "timeout_seconds": 3, "opener": echo}
     sent = json.loads(ServedModel(**settings).complete("hi", "tiny", {"top_p": 0.9}))
-    assert sent == endpoint | {"model": "tiny", "prompt": "hi", "stream": False, "options": {"top_p": 0.9}}
-    assert ServedEmbedder(**settings, dimension=1).embed(["hi"]) == [endpoint | {"model": "big", "input": ["hi"]}]
+    assert sent == endpoint | {
+        "model": "tiny",
+        "prompt": "hi",
+        "stream": False,
+        "options": {"top_p": 0.9},
+    }
+    assert ServedEmbedder(**settings, dimension=1).embed(["hi"]) == [
+        endpoint | {"model": "big", "input": ["hi"]}
+    ]
 
 
 @pytest.mark.parametrize(
@@ -126,7 +143,9 @@ def test_customer_insights(spark, sample, tmp_path, out):
     (row,) = prompts.customer_insights_run(spark, sample.path, out, model=model).collect()
     lines = []
     for column in customers.MEASURES:
-        values = sample.query(f"FROM customer_profiles WHERE isfinite({column})")[column].to_pylist()
+        values = sample.query(
+            f"FROM customer_profiles WHERE isfinite({column})"
+        )[column].to_pylist()
         figures = [f"{measure(values):.2f}" for measure in (fmean, stdev, min, max)]
         lines.append(" ".join([column, str(len(values)), *figures]))
     assert row.total_records == len(sample.rows("customer_profiles"))
@@ -167,7 +186,9 @@ def test_every_call_has_one_span_also_after_a_rerun(spark, tables, out):
         expected.append(("embed", line["question_id"], "embedding", None, "stand-in", error))
     for write in tables.rows(vectors_sql.CHECKED_WRITES):
         error = write["reason"] and "rejected"
-        expected.append(("store", write["write_id"], "store", None, write["collection_name"], error))
+        expected.append(
+            ("store", write["write_id"], "store", None, write["collection_name"], error)
+        )
 
     traces.model_call_spans(spark, tables.path, out)
     result = traces.model_call_spans(spark, tables.path, out)

@@ -48,10 +48,14 @@ def test_ranges_stay_small_even_among_copies(spark):
 
 
 def test_contenders_hold_the_top_rows_and_few_others(spark):
-    df = frame(spark, SCHEMA, skewed_rows(copies=0) + [("pair", 1, None, 2.0), ("pair", 2, None, None)])
+    df = frame(
+        spark, SCHEMA, skewed_rows(copies=0) + [("pair", 1, None, 2.0), ("pair", 2, None, None)]
+    )
     order = [F.desc("amount"), "day", "note"]
     kept = ordering.contenders(df, ["shop"], "amount", 3)
     assert kept.where(F.col("shop") == "hot").count() < 20
     assert_same_rows(
-        ordering.top_per_group(kept, ["shop"], order, 3), ordering.top_per_group(df, ["shop"], order, 3)
+        ordering.top_per_group(
+            kept, ["shop"], order, 3
+        ), ordering.top_per_group(df, ["shop"], order, 3)
     )

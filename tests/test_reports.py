@@ -4,8 +4,8 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from lakelore.operators import profiles
-from lakelore.operators.feed import accepted_lines
+from lakelore.operators.retail import profiles
+from lakelore.operators.retail.feed import accepted_lines
 from lakelore.plans import documents, prompts, sales, sales_sql, traces, traces_sql, vectors
 from lakelore.plans.steps import parsed_feed
 from tests.support import frame, physical_plan, tuples
@@ -35,7 +35,9 @@ def test_months_come_in_calendar_order(spark, handmade):
 
 
 def test_half_cents_are_rounded_away_from_zero(spark, handmade):
-    states = {state: figures for state, _, *figures in tuples(sales.top_states(spark, handmade.path))}
+    states = {
+        state: figures for state, _, *figures in tuples(sales.top_states(spark, handmade.path))
+    }
     assert states["CC"] == [1.01, 1.01]
     assert states["DD"] == [-1.01, -1.01]
 
@@ -114,7 +116,9 @@ def test_a_filter_on_the_feed_parses_no_line_again(spark, handmade):
     assert plan.count("from_json") == 2 and "Python" not in plan
 
 
-@pytest.mark.parametrize("job", [documents.chunk_documents, documents.chunk_stats, documents.chunk_overlap])
+@pytest.mark.parametrize(
+    "job", [documents.chunk_documents, documents.chunk_stats, documents.chunk_overlap]
+)
 def test_documents_are_split_once_and_without_a_shuffle(spark, handmade, job):
     plan = physical_plan(job(spark, handmade.path))
     assert plan.count("split_text") == 1 and "Exchange" not in plan

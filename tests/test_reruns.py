@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 
 from lakelore.models import HashingEmbedder
-from lakelore.operators import replay
-from lakelore.operators.answering import Answerer
-from lakelore.operators.indexing import Indexer
-from lakelore.operators.spans import TraceLog
+from lakelore.operators.generation import replay
+from lakelore.operators.generation.answering import Answerer
+from lakelore.operators.retrieval.indexing import Indexer
+from lakelore.operators.tracing.spans import TraceLog
 from lakelore.plans import answers, chats, indexing, vectors, vectors_sql
 from lakelore.plans.steps import index_corpus
 from lakelore.sources.layers import LayeredTable
@@ -21,15 +21,19 @@ from tests.support import assert_matches_sql, assert_same_rows, data_files, tupl
 
 def test_writes_may_come_in_any_batches_and_again(spark, handmade, tmp_path, out):
     writes, register = odd_rows.TABLES["point_upserts"], odd_rows.TABLES["vector_collections"]
-    early = write_tables(tmp_path / "early", point_upserts=writes[1::2], vector_collections=register)
+    early = write_tables(
+        tmp_path / "early", point_upserts=writes[1::2], vector_collections=register
+    )
     vectors.vector_upsert(spark, early.path, out)
     leave_half_written(f"{out}/store/points/kind=update/layer=1")
-    assert_matches_sql(VectorStore(spark, f"{out}/store").points.read(), early, vectors_sql.STORED_POINTS)
+    assert_matches_sql(
+        VectorStore(spark, f"{out}/store").points.read(), early, vectors_sql.STORED_POINTS
+    )
 
     points = vectors.vector_upsert(spark, handmade.path, out)
     assert_matches_sql(points, handmade, vectors_sql.STORED_POINTS)
     rejected = VectorStore(spark, f"{out}/store").rejected.read().select("write_id", "reason")
-    reasons = f"SELECT write_id, reason FROM ({vectors_sql.CHECKED_WRITES}) WHERE reason IS NOT NULL"
+    reasons = f"SELECT write_id, reason FROM ({vectors_sql.CHECKED_WRITES}) WHERE reason NOTNULL"
     assert_matches_sql(rejected, handmade, reasons)
 
 
@@ -70,7 +74,9 @@ def test_a_filled_collection_changes_only_on_request(spark, tmp_path, out):
     def index(text, **options):
         document = {"doc_id": 1, "collection_name": "notes", "page_content": text}
         tables = write_tables(tmp_path / text[:3], kb_documents=[document])
-        return tuples(indexing.knowledge_base_index(spark, tables.path, out, **options).select("text"))
+        return tuples(
+            indexing.knowledge_base_index(spark, tables.path, out, **options).select("text")
+        )
 
     assert len(index("old " * 400)) == 2
     assert len(index("new")) == 2
@@ -97,7 +103,9 @@ def test_revisions_embed_only_new_text_and_apply_once(spark, handmade, tmp_path,
     assert any(row.reused for row in first if row.revision_id)
 
     files = data_files(f"{out}/store")
-    assert_same_rows(indexing.knowledge_base_reindex(spark, handmade.path, out, embedder=embedder), first)
+    assert_same_rows(
+        indexing.knowledge_base_reindex(spark, handmade.path, out, embedder=embedder), first
+    )
     assert embedder.texts() == sorted(row.text for row in first if not row.reused)
     assert data_files(f"{out}/store") == files
 
@@ -137,7 +145,9 @@ def test_only_stale_questions_are_answered_again(spark, handmade, tmp_path, out)
     model = WatchedModel(tmp_path)
     stale = answers.stale_answers(spark, handmade.path, out, model=model).collect()
     assert_same_rows(answers.stale_answers(spark, handmade.path, out, model=model), stale)
-    assert stale and len(model.log.calls()) == len(brute_force.real_questions(handmade)) + len(stale)
+    assert stale and len(model.log.calls()) == len(
+        brute_force.real_questions(handmade)
+    ) + len(stale)
 
 
 def memory_of(spark, out):
@@ -146,7 +156,9 @@ def memory_of(spark, out):
 
 def test_an_exchange_joins_the_memory_once_and_only_if_answered(spark, handmade, tmp_path, out):
     def remembered(exchanges):
-        questions = {line["question_id"]: line["question"] for line in brute_force.real_questions(handmade)}
+        questions = {
+            line["question_id"]: line["question"] for line in brute_force.real_questions(handmade)
+        }
         added = [
             message
             for row in exchanges
@@ -173,7 +185,9 @@ def test_the_model_can_restate_follow_up_questions(spark, handmade, tmp_path):
     model = WatchedModel(tmp_path)
     result = chats.conversation_answer_run(spark, handmade.path, model=model, rewrite=True)
     standalone = dict(tuples(result.select("session_id", "standalone_question")))
-    (rewrite,) = [call["prompt"] for call in model.log.calls() if "What do lakes hold?" in call["prompt"]]
+    (rewrite,) = [
+        call["prompt"] for call in model.log.calls() if "What do lakes hold?" in call["prompt"]
+    ]
     assert "What finds similar passages?" in rewrite
     assert standalone[1] == brute_force.digest(rewrite)
     assert standalone[2] == "école emoji"
@@ -192,7 +206,12 @@ def test_sessions_played_in_steps_match_those_played_in_tasks(spark, handmade, t
     # Chat lines made up for the test. One fails to be embedded and one to be answered.
     said = [(1, "raw files?"), (1, "unreadable"), (1, "vectors?"), (2, "refused"), (2, "tables?")]
     lines = [
-        {"question_id": number, "collection_name": "guides", "session_id": session, "question": text}
+        {
+            "question_id": number,
+            "collection_name": "guides",
+            "session_id": session,
+            "question": text,
+        }
         for number, (session, text) in enumerate(said)
     ]
     script = read_table(spark, write_tables(tmp_path, kb_questions=lines).path, "kb_questions")

@@ -44,7 +44,9 @@ def test_knowledge_base_index(spark, tables):
 
 
 def revised_chunks(tables):
-    old = {(chunk.doc_id, chunk.text) for chunk in brute_force.chunks_of(tables.rows("kb_documents"))}
+    old = {
+        (chunk.doc_id, chunk.text) for chunk in brute_force.chunks_of(tables.rows("kb_documents"))
+    }
     latest = brute_force.latest_documents(tables)
     revision = {document["doc_id"]: document.get("revision_id") for document in latest}
     return [
@@ -63,7 +65,9 @@ def test_stream_document_index(spark, tables):
 
 
 def test_ensure_collections(spark, tables):
-    registered = {row["collection_name"]: row["dimension"] for row in tables.rows("vector_collections")}
+    registered = {
+        row["collection_name"]: row["dimension"] for row in tables.rows("vector_collections")
+    }
     held = [point["collection_name"] for point in tables.rows(vectors_sql.STORED_POINTS)]
     corpus = tables.rows("kb_documents")
     chunks = [chunk.collection_name for chunk in brute_force.chunks_of(corpus)]
@@ -144,7 +148,9 @@ def test_store_and_query_corpus(spark, tables):
         tables.rows("SELECT doc_id, text AS page_content, 'all' AS collection_name FROM documents")
     )
     expected = [
-        (item["item_id"], *corpus.ask("all", item["text"], k=3)[1:]) for item in tables.rows("benchmark")
+        (
+            item["item_id"], *corpus.ask("all", item["text"], k=3)[1:]
+        ) for item in tables.rows("benchmark")
     ]
     assert_same_rows(answers.store_and_query_corpus(spark, tables.path), expected)
 
@@ -161,14 +167,18 @@ def test_stale_answers(spark, tables):
 
 def test_conversation_answer_run(spark, tables):
     corpus, memories = Corpus(tables.rows("kb_documents")), brute_force.memories(tables)
-    first_lines = {line["session_id"]: line for line in reversed(brute_force.real_questions(tables))}
+    first_lines = {
+        line["session_id"]: line for line in reversed(brute_force.real_questions(tables))
+    }
     first_lines.pop(None, None)
     expected = []
     for session, line in first_lines.items():
         memory = memories[session]
         standalone, answer = corpus.follow_up(line, memory.values())
         after = (max(memory, default=-1) + 2, len(memory) + 2)
-        expected.append((session, line["question_id"], standalone, answer.sources, answer.text, *after))
+        expected.append(
+            (session, line["question_id"], standalone, answer.sources, answer.text, *after)
+        )
     assert_same_rows(chats.conversation_answer_run(spark, tables.path), expected)
 
 

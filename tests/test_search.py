@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakelore.operators import cell_index
-from lakelore.operators.cell_index import CellIndex, IndexSettings
-from lakelore.operators.matching import best_matches
-from lakelore.operators.search import NearestPoints, Tiling
+from lakelore.operators.retrieval import cell_index
+from lakelore.operators.retrieval.cell_index import CellIndex, IndexSettings
+from lakelore.operators.retrieval.matching import best_matches
+from lakelore.operators.retrieval.search import NearestPoints, Tiling
 from lakelore.plans import vectors, vectors_sql
 from tests import brute_force
 from tests.support import assert_same_rows, frame, tuples
@@ -22,7 +22,9 @@ def test_results_do_not_depend_on_the_tiling(spark):
     draw = np.random.default_rng(3)
     names = ["hot"] * 5 + ["cold"]
     points = [(names[n % 6], n, draw.integers(-1, 2, 3).tolist()) for n in range(150)]
-    queries = [(n, (names + ["none"])[n % 7], draw.integers(-1, 2, 3).tolist(), n % 9) for n in range(70)]
+    queries = [
+        (n, (names + ["none"])[n % 7], draw.integers(-1, 2, 3).tolist(), n % 9) for n in range(70)
+    ]
     expected = {}
     for search_id, name, vector, k in queries:
         scored = [
@@ -38,10 +40,16 @@ def test_results_do_not_depend_on_the_tiling(spark):
         ranked = search.ranked(asked, ["search_id"], F.col("top_k"))
         assert_same_rows(
             ranked.select("search_id", "rank", "point_id", "score"),
-            [(key, rank, *hit) for key, hits in expected.items() for rank, hit in enumerate(hits, 1)],
+            [
+                (key, rank, *hit)
+                for key, hits in expected.items()
+                for rank, hit in enumerate(hits, 1)
+            ],
         )
         listed = search.with_hits(asked, ["search_id"], F.col("top_k"), keep_vector=True).collect()
-        assert_same_rows([row[:4] for row in listed], [(n, c, [*map(float, v)], k) for n, c, v, k in queries])
+        assert_same_rows(
+            [row[:4] for row in listed], [(n, c, [*map(float, v)], k) for n, c, v, k in queries]
+        )
         assert {row.search_id: tuples(row.hits) for row in listed} == expected
 
 
@@ -99,15 +107,25 @@ def test_related_points_when_a_third_are_copies(spark, topical, out):
 def test_approximate_search_job(spark, tables, out):
     exact = tables.query(vectors_sql.SEARCH_HITS).to_pandas()
     found = vectors.approx_similarity_search(spark, tables.path, out, settings=SMALL_CELLS)
-    assert_same_rows(found.select("search_id", "rank"), exact[["search_id", "rank"]].values.tolist())
+    assert_same_rows(
+        found.select("search_id", "rank"), exact[["search_id", "rank"]].values.tolist()
+    )
     last_exact = exact.groupby("search_id").score.min()
     good = [hit.score >= last_exact[hit.search_id] for hit in found.collect()]
     assert sum(good) >= 0.95 * len(good)
-    assert_same_rows(vectors.approx_similarity_search(spark, tables.path, out, reuse_index=True), found)
+    assert_same_rows(
+        vectors.approx_similarity_search(spark, tables.path, out, reuse_index=True), found
+    )
+
+    report = vectors.search_recall_report(spark, tables.path, out, reuse_index=True).collect()
+    totals = [sum(row[name] for row in report) for name in ("searches", "hits", "good_hits")]
+    assert totals == [len(last_exact), len(good), sum(good)]
 
 
 def test_related_points_job(spark, tables):
-    found = vectors.approx_related_points(spark, tables.path, settings=SMALL_CELLS).toArrow().to_pandas()
+    found = vectors.approx_related_points(
+        spark, tables.path, settings=SMALL_CELLS
+    ).toArrow().to_pandas()
     stored = tables.query(f"FROM ({vectors_sql.STORED_POINTS}) ORDER BY point_id").to_pandas()
     expected_rows = 0
     for name, points in stored.groupby("collection_name"):
@@ -118,7 +136,11 @@ def test_related_points_job(spark, tables):
         expected_rows += k * len(points)
         directions = brute_force.unit(points.vector.tolist())
         scores = directions @ directions.T - 3 * np.eye(len(points))
-        own, other = (points.point_id.searchsorted(rows[end]) for end in ("point_id", "neighbour_id"))
+        own, other = (
+            points.point_id.searchsorted(rows[end]) for end in ("point_id", "neighbour_id")
+        )
         assert np.allclose(rows.score, scores[own, other], atol=1e-6)
         assert (rows.score >= np.sort(scores)[own, -k] - 1e-6).mean() >= 0.9
-    assert len(found.drop_duplicates(["collection_name", "point_id", "neighbour_id"])) == expected_rows
+    assert len(
+        found.drop_duplicates(["collection_name", "point_id", "neighbour_id"])
+    ) == expected_rows

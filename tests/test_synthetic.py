@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakelore.functions.draws import Draws
-from lakelore.operators import synthetic
-from lakelore.operators.transactions import customer_code
+from lakelore.operators.retail import synthetic
+from lakelore.operators.retail.transactions import customer_code
 from lakelore.plans import customers
 from lakelore.sources.tables import read_table
 from tests.support import assert_same_rows, tuples
@@ -29,7 +29,9 @@ def test_customers(spark):
     assert_follows(table.age, lambda age: (age - 17) / 62)
     assert_follows(table.income, NormalDist(50_000, 15_000).cdf)
     assert_follows(
-        table.purchases, lambda k: sum(math.exp(-5) * 5**n / math.factorial(n) for n in range(k + 1))
+        table.purchases, lambda k: sum(
+            math.exp(-5) * 5**n / math.factorial(n) for n in range(k + 1)
+        )
     )
     assert_follows(table.satisfaction_score, lambda score: (score - 1) / 9)
     assert np.abs(table.corr().to_numpy() - np.eye(5)).max() < 4 / math.sqrt(len(table))
@@ -56,7 +58,9 @@ def test_transactions(spark, sample):
 
 
 def test_tables_are_as_large_as_the_real_ones(spark, tables):
-    assert customers.generate_customers(spark, tables.path).count() == len(tables.rows("customer_profiles"))
+    assert customers.generate_customers(spark, tables.path).count() == len(
+        tables.rows("customer_profiles")
+    )
     expected = len(tables.query("FROM retail_transactions"))
     assert len(customers.generate_transactions(spark, tables.path).toArrow()) == expected
 

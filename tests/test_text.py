@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from lakelore.functions import text
 from lakelore.functions.templates import render_prompt
 from lakelore.models import HashingEmbedder
-from lakelore.operators.chunking import Splitter
+from lakelore.operators.retrieval.chunking import Splitter
 from tests import brute_force
 from tests.support import frame, tuples
 
-TEXTS = st.lists(st.sampled_from(["a", "bcd", "😀", " ", "\n", "\n\n", "\xa0", "x" * 25])).map("".join)
+TEXTS = st.lists(
+    st.sampled_from(["a", "bcd", "😀", " ", "\n", "\n\n", "\xa0", "x" * 25])
+).map("".join)
 
 
 @settings(max_examples=1000, deadline=None, database=None)
@@ -45,11 +47,19 @@ def test_tokens_are_letters_and_numbers_in_every_script():
 def test_every_kind_of_white_space_separates_and_is_stripped(spark):
     assert sorted(text.WHITE_SPACE) == sorted(brute_force.SPACES)
     lines = frame(spark, "line string", [(f"{gap}a{gap}b{gap}",) for gap in text.WHITE_SPACE])
-    assert set(tuples(lines.select(text.word_count("line"), F.length(text.strip("line"))))) == {(2, 3)}
+    assert set(
+        tuples(lines.select(text.word_count("line"), F.length(text.strip("line"))))
+    ) == {(2, 3)}
 
 
 def test_figures_are_written_with_halves_away_from_zero(spark):
-    cases = {1.005: "1.01", -2.675: "-2.68", -0.001: "0.00", 12345678.0: "12345678.00", None: "null"}
+    cases = {
+        1.005: "1.01",
+        -2.675: "-2.68",
+        -0.001: "0.00",
+        12345678.0: "12345678.00",
+        None: "null",
+    }
     numbers = frame(spark, "number double", [(number,) for number in cases])
     assert dict(tuples(numbers.select("number", text.two_decimals("number")))) == cases
 
