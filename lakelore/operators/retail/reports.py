@@ -6,8 +6,8 @@ nulls. Each report aggregates within tasks first, so a dominant label costs no m
 
 from collections.abc import Callable
 
-from pyspark.sql import functions as F
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakelore.functions.numbers import finite
 from lakelore.operators.retail.transactions import customer_code, exact_amount, exact_satisfaction
@@ -155,9 +155,8 @@ def recent_months(enriched: DataFrame, limit: int = 6) -> DataFrame:
 def state_summary(enriched: DataFrame) -> DataFrame:
     """Each state's totals with its most frequent product and channel, from a single scan."""
     state, product, channel = F.col("state"), F.col("product"), F.col("channel")
-    counts = enriched.groupingSets(
-        [[state, product], [state, channel]], state, product, channel
-    ).agg(
+    groupings = enriched.groupingSets([[state, product], [state, channel]], state, product, channel)
+    counts = groupings.agg(
         (F.grouping(product) == 1).alias("per_channel"),
         row_count(),
         revenue(),

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import functions as F
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from lakelore.execution import lookup_table
@@ -25,12 +25,24 @@ _TILE = ("_query_block", "_point_block")
 class Tiling:
     """About how many queries and points one task compares at a time.
 
-    A group that would give fewer tiles than there are cores gets blocks down to ``least_points``.
+    A group that would give fewer tiles than there are cores gets smaller blocks, down to ``least``.
     """
 
-    queries: int = 2048
+    queries: int = 8192
     points: int = 16_384
-    least_points: int = 4096
+    least: int = 2048
+
+    def block_counts(self, queries: Column, points: Column, cores: int) -> dict[str, Column]:
+        """Into how many blocks a group with so many queries, at least one, and points is cut."""
+
+        def blocks(rows: Column, most: int, other_blocks: Column | int) -> Column:
+            to_fill_cores = F.least(F.lit(cores) / other_blocks, rows / self.least)
+            return F.ceil(F.greatest(rows / most, to_fill_cores, F.lit(1)))
+
+        # Queries are cut first, because their hits then need no merging.
+        query_blocks = blocks(queries, self.queries, blocks(points, self.points, cores))
+        point_blocks = blocks(points, self.points, query_blocks)
+        return {"_query_blocks": query_blocks, "_point_blocks": point_blocks}
 
 
 DEFAULT_TILING = Tiling()
@@ -123,19 +135,16 @@ class NearestPoints:
     def _block_counts(self, queries: DataFrame) -> DataFrame:
         """Into how many blocks the queries and the points of each searched group are cut."""
         points = self.points if self.at_most is None else self.at_most
-        asked, held = F.count_if("is_query"), F.count_if(~F.col("is_query"))
-        query_blocks = F.ceil(asked / self.tiling.queries)
         cores = queries.sparkSession.sparkContext.defaultParallelism
-        to_fill_cores = F.least(
-            F.try_divide(F.lit(cores), query_blocks), held / self.tiling.least_points
-        )
-        point_blocks = F.ceil(F.greatest(held / self.tiling.points, to_fill_cores, F.lit(1)))
+        asked, held = F.col("asked"), F.col("rows") - F.col("asked")
         return lookup_table(
-            queries.select(*self.within, F.lit(True).alias("is_query"))
-            .union(points.select(*self.within, F.lit(False)))
+            queries.select(*self.within, F.lit(1).alias("asked"))
+            .union(points.select(*self.within, F.lit(0)))
             .groupBy(*self.within)
-            .agg(query_blocks.alias("_query_blocks"), point_blocks.alias("_point_blocks"))
-            .where(F.col("_query_blocks") > 0)
+            .agg(F.sum(asked).alias("asked"), F.count("*").alias("rows"))
+            .where(asked > 0)
+            .withColumns(self.tiling.block_counts(asked, held, cores))
+            .drop("asked", "rows")
         )
 
     def _search(
@@ -146,9 +155,8 @@ class NearestPoints:
         counts = self._block_counts(queries)
         own = [name for name in queries.columns if keep_vector or name != "vector"]
         payload = [name for name in self.points.columns if name not in ("vector", *within)]
-        asked = _in_tiles(
-            queries.withColumn("_k", F.lit(k)).join(counts, within), query_key, *_TILE
-        )
+        queries = queries.withColumn("_k", F.lit(k))
+        asked = _in_tiles(queries.join(counts, within), query_key, *_TILE)
         held = _in_tiles(self.points.join(counts, within), point_key, *reversed(_TILE))
 
         passed = [*own, "_k", "_point_block"]

@@ -1,17 +1,13 @@
 """Retrieval and question answering over the knowledge base."""
 
-from pyspark.sql import functions as F
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakelore.execution import materialize, spread
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
 from lakelore.operators.calls import embed_text
-from lakelore.operators.generation.answering import (
-    ANSWER_SCHEMA,
-    Answerer,
-    context_of,
-    real_questions,
-)
+from lakelore.operators.generation import staleness
+from lakelore.operators.generation.answering import Answerer, context_of, real_questions
 from lakelore.operators.retrieval import coverage
 from lakelore.operators.retrieval.chunking import chunk_documents
 from lakelore.operators.retrieval.documents import source_of, with_metadata
@@ -20,14 +16,9 @@ from lakelore.operators.retrieval.search import TOP_K
 from lakelore.operators.tracing import spans
 from lakelore.plans.steps import index_corpus, output_folder
 from lakelore.sources.lake import write_parquet
-from lakelore.sources.layers import LayeredTable, newest_wins
 from lakelore.sources.tables import read_table
 from lakelore.sources.vector_store import VectorStore
 
-_REVISABLE_ANSWERS = f"""
-    question_id bigint, collection_name string, question string, {ANSWER_SCHEMA},
-    replaced struct<sources:string, answer:string>"""
-
 
 def _embedded_chunks(documents: DataFrame, embedder: Embedder) -> DataFrame:
     """Chunks with vectors, for jobs that search once and keep no index."""
@@ -110,10 +101,9 @@ def store_and_query_corpus(
     store.require_model(corpus, embedder)
     Indexer(store, embedder).index_documents(corpus, reindex=True)
 
-    questions = read_table(spark, data_dir, "benchmark").toDF("question_id", "question")
-    answers = Answerer(
-        store.chunks(), embedder, model, k
-    ).answer_questions(questions.select("*", name))
+    items = read_table(spark, data_dir, "benchmark")
+    questions = items.toDF("question_id", "question").select("*", name)
+    answers = Answerer(store.chunks(), embedder, model, k).answer_questions(questions)
     return answers.select(
         F.col("question_id").alias("item_id"), "sources", context_of().alias("context"), "answer"
     )
@@ -135,9 +125,7 @@ def stale_answers(
     """
     out = output_folder(spark, output_dir)
     indexer = index_corpus(spark, data_dir, out, embedder)
-    answers = LayeredTable(
-        spark, f"{out}/current_answers", _REVISABLE_ANSWERS, newest_wins("question_id")
-    )
+    answers = staleness.answer_table(spark, f"{out}/current_answers")
     answers.append_missing(
         real_questions(read_table(spark, data_dir, "kb_questions")),
         ["question_id"],
@@ -147,7 +135,7 @@ def stale_answers(
     revisions = read_table(spark, data_dir, "kb_revisions")
     indexer.apply_revisions(revisions)
     revised = Answerer(indexer.store.chunks(), embedder, model)
-    answers.append(revised.refresh(answers.read(), revisions))
+    answers.append(staleness.refresh_answers(answers.read(), revisions, revised))
     return (
         answers.read()
         .where(F.isnotnull("replaced"))

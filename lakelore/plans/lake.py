@@ -1,9 +1,10 @@
 """Loading transactions into the lake, keeping it current, publishing it and reporting from it."""
 
+from collections.abc import Iterable
 from functools import partial, reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.execution import materialize, run_together, spread
 from lakelore.operators.learning.features import write_features
@@ -14,17 +15,19 @@ from lakelore.plans.steps import output_folder, parsed_feed
 from lakelore.sources import catalog, folders, lake
 from lakelore.sources.tables import ENRICHED_SCHEMA, FED_LAKE_SCHEMA, read_table, table_path
 
-# Each report with its columns that are the two keys, the row count, revenue and satisfaction.
-_OVERVIEW = {
-    reports.customer_segments: (
-        "age_group", "is_premium", "transaction_count", "total_revenue", "avg_satisfaction",
-    ),
-    reports.product_performance: ("product", "category", "sales_count", "revenue", "satisfaction"),
-    reports.geographic_revenue: ("state", "city", "transactions", "revenue", "avg_satisfaction"),
-    reports.time_trends: ("year", "month", "transactions", "revenue", "satisfaction"),
-    reports.channel_performance: (
-        "channel", "payment_method", "transactions", "revenue", "satisfaction",
-    ),
+_REPORT_KEYS = {
+    reports.customer_segments: ("age_group", "is_premium"),
+    reports.product_performance: ("product", "category"),
+    reports.geographic_revenue: ("state", "city"),
+    reports.time_trends: ("year", "month"),
+    reports.channel_performance: ("channel", "payment_method"),
+}
+# What the overview calls the measures that some reports name differently.
+_OVERVIEW_NAMES = {
+    "transaction_count": "transactions",
+    "sales_count": "transactions",
+    "total_revenue": "revenue",
+    "avg_satisfaction": "satisfaction",
 }
 _CSV_EXPORTS = (reports.customer_segments, reports.product_performance)
 _PUBLISHED_REPORTS = (
@@ -168,6 +171,13 @@ def _deliver(report: reports.Report, enriched: DataFrame, out: str) -> DataFrame
     return write(report(enriched), f"{out}/reports/{report.__name__}")
 
 
+def _overview(name: str, rows: DataFrame, keys: Iterable[Column]) -> DataFrame:
+    as_text = [key.cast("string").alias(f"key_{n}") for n, key in enumerate(keys, start=1)]
+    return rows.withColumnsRenamed(_OVERVIEW_NAMES).select(
+        F.lit(name).alias("report"), *as_text, "transactions", "revenue", "satisfaction"
+    )
+
+
 def retail_analytics_run(
     spark: SparkSession,
     data_dir: str,
@@ -188,18 +198,15 @@ def retail_analytics_run(
         stored = lake.write_parquet(enrich_transactions(spark, data_dir), f"{out}/parquet")
     features, _, *delivered = run_together(
         spark,
-        lambda: write_features(stored, f"{out}/features"),
-        *[
-            partial(_deliver, report, stored, out)
-            for report in (rankings.top_customers_per_state, *_OVERVIEW)
-        ],
+        partial(write_features, stored, f"{out}/features"),
+        partial(_deliver, rankings.top_customers_per_state, stored, out),
+        *[partial(_deliver, report, stored, out) for report in _REPORT_KEYS],
     )
 
+    parts = [
+        _overview(report.__name__, rows, map(F.col, keys))
+        for (report, keys), rows in zip(_REPORT_KEYS.items(), delivered)
+    ]
     totals = features.agg(reports.row_count(), reports.revenue(), reports.satisfaction())
-    no_key = F.lit(None).cast("string")
-    parts = [totals.select(F.lit("transaction_features"), no_key, no_key, "*")]
-    for (report, columns), rows in zip(_OVERVIEW.items(), delivered):
-        keys = [F.col(key).cast("string") for key in columns[:2]]
-        parts.append(rows.select(F.lit(report.__name__), *keys, *columns[2:]))
-    names = ("report", "key_1", "key_2", "transactions", "revenue", "satisfaction")
-    return reduce(DataFrame.union, [part.toDF(*names) for part in parts])
+    parts.append(_overview("transaction_features", totals, [F.lit(None)] * 2))
+    return reduce(DataFrame.unionByName, parts)

@@ -1,7 +1,7 @@
 """Jobs that put prompts to a language model."""
 
-from pyspark.sql import functions as F
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakelore.execution import run_together
 from lakelore.models import STAND_IN_MODEL, LanguageModel, ServedModel
@@ -109,6 +109,5 @@ def state_insights(
     spark: SparkSession, data_dir: str, *, model: LanguageModel = STAND_IN_MODEL
 ) -> DataFrame:
     """Each state's sales in brief, and what the model makes of them."""
-    return prompts.state_insights(
-        enrich_transactions(spark, data_dir), model
-    ).drop("generation_call")
+    insights = prompts.state_insights(enrich_transactions(spark, data_dir), model)
+    return insights.drop("generation_call")

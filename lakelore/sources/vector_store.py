@@ -1,7 +1,7 @@
 """Vector collections as Parquet tables under one folder."""
 
-from pyspark.sql import functions as F
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakelore.execution import lookup_table, run_together
 from lakelore.models import Embedder
@@ -42,9 +42,10 @@ class VectorStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.collections = LayeredTable(
-            spark, f"{path}/collections", SCHEMAS[
-                "vector_collections"
-            ], newest_wins("collection_name")
+            spark,
+            f"{path}/collections",
+            SCHEMAS["vector_collections"],
+            newest_wins("collection_name"),
         )
         self.points = LayeredTable(spark, f"{path}/points", POINT_SCHEMA, latest_writes)
         self.documents = LayeredTable(spark, f"{path}/documents", CHUNK_SCHEMA, _newest_versions)
@@ -77,9 +78,8 @@ class VectorStore:
         names = users.select("collection_name").distinct()
         found = lookup_table(names.join(self.collections.read(), "collection_name", "left"))
         model, dimension = F.col("embedding_model"), F.col("dimension")
-        if other := found.where(
-            (model != embedder.name) | (dimension != embedder.dimension)
-        ).first():
+        foreign = found.where((model != embedder.name) | (dimension != embedder.dimension))
+        if other := foreign.first():
             raise ValueError(
                 f"collection {other.collection_name!r} holds vectors of {other.embedding_model!r} "
                 f"({other.dimension}), not of {embedder.name!r} ({embedder.dimension})"
