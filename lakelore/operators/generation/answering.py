@@ -15,7 +15,6 @@ from lakelore.operators.retrieval.search import DEFAULT_TILING, TOP_K, NearestPo
 
 ANSWER_TEMPLATE = "Context: {context}\n\nQuestion: {question}\nAnswer:"
 
-PAYLOAD = ("text", "metadata")
 # The columns that answering adds to a question.
 ANSWER_SCHEMA = f"""
     answer string, error string, sources string,
@@ -40,7 +39,8 @@ class Answerer:
 
     Questions have a unique ``question_id`` and look only in their own ``collection_name``. They are
     read more than once, so pass a scan or something materialized. ``options`` are the model's
-    sampling options.
+    sampling options. A hit holds its chunk's key, its score and the ``payload`` columns, of which
+    answering needs only the text.
     """
 
     chunks: DataFrame
@@ -49,27 +49,23 @@ class Answerer:
     k: int = TOP_K
     template: str = ANSWER_TEMPLATE
     options: Mapping[str, float] = field(default_factory=dict)
+    payload: Sequence[str] = ("text", "metadata")
     tiling: Tiling = DEFAULT_TILING
 
-    def _search(self, payload: Sequence[str]) -> NearestPoints:
-        points = self.chunks.select("collection_name", "vector", *CHUNK_KEY, *payload)
+    def _search(self) -> NearestPoints:
+        points = self.chunks.select("collection_name", "vector", *CHUNK_KEY, *self.payload)
         return NearestPoints(points, CHUNK_KEY, tiling=self.tiling)
 
-    def retrieve(self, questions: DataFrame, payload: Sequence[str] = PAYLOAD) -> DataFrame:
-        """One row per question and hit: the chunk's key and ``payload``, its score and its rank."""
+    def retrieve(self, questions: DataFrame) -> DataFrame:
+        """One row per question and hit, with the hit's rank."""
         embedded = embed_text(questions, "question", self.embedder)
         queries = embedded.select("question_id", "collection_name", "vector")
-        return self._search(payload).ranked(queries, ["question_id"], self.k)
-
-    def with_hits(
-        self,
-        questions: DataFrame,
-        text: Column | str = "question",
-        payload: Sequence[str] = PAYLOAD,
-    ) -> DataFrame:
+        return self._search().ranked(queries, ["question_id"], self.k)
+
+    def with_hits(self, questions: DataFrame, text: Column | str = "question") -> DataFrame:
         """Add each question's ``hits``, and list them in ``sources`` as ``doc_id:chunk_no``."""
         embedded = embed_text(questions, text, self.embedder)
-        found = self._search(payload).with_hits(embedded, ["question_id"], self.k)
+        found = self._search().with_hits(embedded, ["question_id"], self.k)
         cited = F.transform("hits", lambda hit: F.concat_ws(":", hit["doc_id"], hit["chunk_no"]))
         return found.withColumn("sources", F.array_join(cited, ","))
 

@@ -30,22 +30,18 @@ def with_history(questions: DataFrame, messages: DataFrame) -> DataFrame:
     return questions.join(states, "session_id", "left").fillna({"memory_size": 0, "last_turn": -1})
 
 
-def _answer_standalone(asked: DataFrame, answerer: Answerer, rewrite: bool) -> DataFrame:
-    """Make each question stand without its ``history``, and answer that.
+def _with_standalone(asked: DataFrame, answerer: Answerer, rewrite: bool) -> DataFrame:
+    """Add a ``standalone_question`` that can be understood without the ``history``.
 
-    By default the history is put in front of it. With ``rewrite``, the language model restates it,
-    and the default remains for first questions and failed calls.
+    By default the history is put in front of the question. With ``rewrite``, the language model
+    restates it, and the default remains for first questions and failed calls.
     """
     standalone = F.concat_ws("\n", "history", "question")
-    if rewrite:
-        prompt = render_prompt(
-            REWRITE_TEMPLATE, history=F.col("history"), question=F.col("question")
-        )
-        restated = F.coalesce("response", standalone).alias("standalone_question")
-        asked = materialize(answerer.complete(asked, prompt).select(*asked.columns, restated))
-    else:
-        asked = asked.withColumn("standalone_question", standalone)
-    return answerer.answer_questions(asked, strip("standalone_question"))
+    if not rewrite:
+        return asked.withColumn("standalone_question", standalone)
+    prompt = render_prompt(REWRITE_TEMPLATE, history=F.col("history"), question=F.col("question"))
+    restated = F.coalesce("response", standalone).alias("standalone_question")
+    return materialize(answerer.complete(asked, prompt).select(*asked.columns, restated))
 
 
 def answer_conversations(asked: DataFrame, answerer: Answerer, rewrite: bool = False) -> DataFrame:
@@ -56,7 +52,8 @@ def answer_conversations(asked: DataFrame, answerer: Answerer, rewrite: bool = F
     answered = F.col("answer").isNotNull()
     added = F.when(answered, 2).otherwise(0)
     longer = F.concat_ws("\n", "history", "question", "answer")
-    return _answer_standalone(asked, answerer, rewrite).withColumns(
+    standalone = _with_standalone(asked, answerer, rewrite)
+    return answerer.answer_questions(standalone, strip("standalone_question")).withColumns(
         {
             "history": F.when(answered, longer).otherwise(F.col("history")),
             "memory_size": F.col("memory_size") + added,
@@ -98,9 +95,17 @@ def answer_question_set(
     questions = real_questions(lines).withColumn("session_id", session)
     simple = questions.where(F.col("session_id").isNull()).withColumn("mode", F.lit("simple"))
     in_session = with_history(questions.where(F.col("session_id").isNotNull()), messages)
-    routed = in_session.withColumn("mode", F.lit("conversational")).unionByName(simple, True)
+    in_session = in_session.withColumn("mode", F.lit("conversational"))
+    routed = in_session.unionByName(simple, allowMissingColumns=True)
+    asked = _with_standalone(routed, answerer, rewrite).select(
+        "question_id",
+        "collection_name",
+        "category",
+        "mode",
+        strip("standalone_question").alias("question"),
+    )
     return (
-        _answer_standalone(materialize(routed), answerer, rewrite)
+        answerer.answer_questions(materialize(asked))
         .select("*", F.posexplode_outer("hits").alias("place", "hit"))
         .select(
             "question_id",

@@ -127,7 +127,7 @@ def _play_in_tasks(
     blocks = F.ceil(F.sum("questions") / TASK_QUESTIONS).alias("blocks")
     counts = lookup_table(sessions.groupBy("collection_name").agg(blocks))
     asked = (
-        questions.join(opening, "session_id")
+        questions.join(opening.withColumn("step", F.lit(1)), ["session_id", "step"], "left")
         .join(counts, "collection_name")
         .withColumn("block", F.pmod(F.xxhash64("session_id"), "blocks"))
     )
@@ -149,7 +149,7 @@ class _Player:
         self.schema = to_arrow_schema(StructType.fromDDL(REPLAY_SCHEMA))
 
     def play(self, lines: pa.Table, chunks: pa.Table) -> pa.Table:
-        """The exchanges of a block of sessions. Every line comes with its opening state."""
+        """The exchanges of a block of sessions. A session's first line brings its opening state."""
         points = PointBlock(chunks, CHUNK_KEY, [*CHUNK_KEY, "text"])
         exchanges, states = [], {}
         for _, step in groupby(lines.sort_by("step").to_pylist(), itemgetter("step")):

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 2**14 HyperLogLog registers give a standard error of about 0.8%.
-SKETCH_BITS = 14
+# The relative standard error of distinct counts.
+DISTINCT_ERROR = 0.02
 # An estimate's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
@@ -26,31 +26,15 @@ def approx_amount_quantiles(enriched: DataFrame) -> DataFrame:
 
 
 def approx_unique_customers(transactions: DataFrame) -> DataFrame:
-    """Distinct customers per city, per state and overall.
-
-    The table is sketched once, by city; the higher levels merge those sketches.
-    """
-    customer = F.col("customer_id")
-    # Ids are hashed first because the sketch would ignore an empty string.
-    sketch = F.hll_sketch_agg(F.when(customer.isNotNull(), F.xxhash64(customer)), SKETCH_BITS)
-    cities = transactions.groupBy("state", "city").agg(
-        F.count("*").alias("transactions"), sketch.alias("customers")
-    )
-    levels = cities.rollup("state", "city").agg(
-        F.when(F.grouping("state") == 1, "all")
-        .when(F.grouping("city") == 1, "state")
-        .otherwise("city")
-        .alias("level"),
-        F.sum("transactions").alias("transactions"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("unique_customers"),
-    )
-    # A rollup of nothing has no grand total, so an empty table gets its row of zeros here.
-    no_sales = (
-        transactions.limit(1)
-        .agg(F.count("*").alias("transactions"))
-        .where(F.col("transactions") == 0)
-        .withColumns({"level": F.lit("all"), "unique_customers": F.col("transactions")})
-    )
-    return levels.unionByName(no_sales, allowMissingColumns=True).select(
+    """Distinct customers per city, per state and overall. No customer id is shuffled."""
+    state, city = F.col("state"), F.col("city")
+    counts = [
+        F.count("*").alias("transactions"),
+        F.approx_count_distinct("customer_id", DISTINCT_ERROR).alias("unique_customers"),
+    ]
+    level = F.when(F.grouping(city) == 1, "state").otherwise("city").alias("level")
+    places = transactions.groupingSets([[state, city], [state]], state, city).agg(level, *counts)
+    overall = transactions.agg(F.lit("all").alias("level"), *counts)
+    return places.unionByName(overall, allowMissingColumns=True).select(
         "level", "state", "city", "transactions", "unique_customers"
     )

@@ -8,18 +8,23 @@ from lakelore.operators.ordering import contenders, join_groups, running_totals,
 from lakelore.operators.retail.transactions import HIGH_VALUE, exact_amount, high_value
 
 
-def largest_purchases(enriched: DataFrame, n: int = 3, rank: str = "rank") -> DataFrame:
+def rank_largest(purchases: DataFrame, n: int = 3, rank: str = "rank") -> DataFrame:
     """The ``n`` largest purchases of each state, ranked; equal amounts are ordered by their ids."""
     tie_breaks = ("transaction_id", "customer_id", "customer_satisfaction")
     order = [F.desc("total_amount"), *map(F.asc_nulls_last, tie_breaks)]
-    return top_per_group(enriched, ["state"], order, n, rank)
+    return top_per_group(purchases, ["state"], order, n, rank)
+
+
+def largest_purchases(enriched: DataFrame, n: int = 3, rank: str = "rank") -> DataFrame:
+    """:func:`rank_largest` for a large table: only the purchases that stand a chance are sorted."""
+    return rank_largest(contenders(enriched, ["state"], "total_amount", n), n, rank)
 
 
 def top_customers_per_state(enriched: DataFrame, n: int = 3) -> DataFrame:
     """The customers behind each state's largest single purchases; one may appear several times."""
     rank = "customer_rank_in_state"
     return (
-        largest_purchases(contenders(enriched, ["state"], "total_amount", n), n, rank)
+        largest_purchases(enriched, n, rank)
         .select("state", "customer_id", "total_amount", rank, "customer_satisfaction")
         .orderBy(F.asc_nulls_last("state"), rank)
     )

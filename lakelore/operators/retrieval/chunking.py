@@ -118,8 +118,10 @@ def chunk_overlap(
     """
 
     def longest_shared(before: str, after: str) -> int:
-        lengths = range(min(longest, len(before)), 0, -1)
-        return next((n for n in lengths if after.find(before[-n:], 0, n + slack) >= 0), 0)
+        # Once an ending doesn't occur at all, no longer one does, so a bisection bounds the search.
+        reach, lengths = after[: longest + slack], range(1, min(longest, len(before)) + 1)
+        occurring = bisect_left(lengths, True, key=lambda n: before[-n:] not in reach)
+        return next((n for n in range(occurring, 0, -1) if before[-n:] in after[: n + slack]), 0)
 
     @F.arrow_udf("int")
     def detect_overlap(before: pa.Array, after: pa.Array) -> pa.Array:

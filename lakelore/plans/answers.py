@@ -9,7 +9,7 @@ from lakelore.operators.calls import embed_text
 from lakelore.operators.generation import staleness
 from lakelore.operators.generation.answering import Answerer, context_of, real_questions
 from lakelore.operators.retrieval import coverage
-from lakelore.operators.retrieval.chunking import chunk_documents
+from lakelore.operators.retrieval.chunking import CHUNK_KEY, chunk_documents
 from lakelore.operators.retrieval.documents import source_of, with_metadata
 from lakelore.operators.retrieval.indexing import Indexer
 from lakelore.operators.retrieval.search import TOP_K
@@ -20,41 +20,40 @@ from lakelore.sources.tables import read_table
 from lakelore.sources.vector_store import VectorStore
 
 
-def _embedded_chunks(documents: DataFrame, embedder: Embedder) -> DataFrame:
-    """Chunks with vectors, for jobs that search once and keep no index."""
-    chunks = chunk_documents(spread(documents), keep_empty=True)
-    return embed_text(chunks, "text", embedder).drop("embedding_call")
+def _unindexed(
+    spark: SparkSession, data_dir: str, embedder: Embedder, k: int, *payload: str
+) -> Answerer:
+    """Retrieval from freshly embedded chunks, for jobs that search once and keep no index."""
+    documents = spread(read_table(spark, data_dir, "kb_documents"))
+    chunks = embed_text(chunk_documents(documents, keep_empty=True), "text", embedder)
+    needed = materialize(chunks.select("collection_name", *CHUNK_KEY, "vector", *payload))
+    return Answerer(needed, embedder, k=k, payload=payload)
 
 
 def retrieve_chunks(
     spark: SparkSession, data_dir: str, *, embedder: Embedder = STAND_IN_EMBEDDER, k: int = TOP_K
 ) -> DataFrame:
     """The chunks most similar to each question, from its own collection, with text and source."""
-    chunks = materialize(_embedded_chunks(read_table(spark, data_dir, "kb_documents"), embedder))
-    hits = Answerer(chunks, embedder, k=k).retrieve(read_table(spark, data_dir, "kb_questions"))
-    return hits.select("question_id", "rank", "doc_id", "chunk_no", "score", source_of(), "text")
+    retriever = _unindexed(spark, data_dir, embedder, k, "text", "metadata")
+    hits = retriever.retrieve(read_table(spark, data_dir, "kb_questions"))
+    return hits.select("question_id", "rank", *CHUNK_KEY, "score", source_of(), "text")
 
 
 def retrieval_category_report(
-    spark: SparkSession, data_dir: str, *, embedder: Embedder = STAND_IN_EMBEDDER
+    spark: SparkSession, data_dir: str, *, embedder: Embedder = STAND_IN_EMBEDDER, k: int = TOP_K
 ) -> DataFrame:
     """For each category of question, how many find something and how good the best hits are."""
-    chunks = _embedded_chunks(read_table(spark, data_dir, "kb_documents"), embedder)
-    vectors = materialize(chunks.drop("text", "metadata"))
     questions = real_questions(read_table(spark, data_dir, "kb_questions"))
-    return coverage.category_report(Answerer(vectors, embedder).with_hits(questions, payload=()))
+    return coverage.category_report(_unindexed(spark, data_dir, embedder, k).with_hits(questions))
 
 
 def source_usage_report(
-    spark: SparkSession, data_dir: str, *, embedder: Embedder = STAND_IN_EMBEDDER
+    spark: SparkSession, data_dir: str, *, embedder: Embedder = STAND_IN_EMBEDDER, k: int = TOP_K
 ) -> DataFrame:
     """For every document, how much the questions draw on it, if at all."""
-    chunks = _embedded_chunks(read_table(spark, data_dir, "kb_documents"), embedder)
-    vectors = materialize(chunks.drop("text", "metadata"))
-    questions = read_table(spark, data_dir, "kb_questions")
-    return coverage.source_usage(
-        vectors, Answerer(vectors, embedder).retrieve(questions, payload=())
-    )
+    retriever = _unindexed(spark, data_dir, embedder, k)
+    hits = retriever.retrieve(read_table(spark, data_dir, "kb_questions"))
+    return coverage.source_usage(retriever.chunks, hits)
 
 
 def rag_answer_run(
@@ -103,8 +102,8 @@ def store_and_query_corpus(
 
     items = read_table(spark, data_dir, "benchmark")
     questions = items.toDF("question_id", "question").select("*", name)
-    answers = Answerer(store.chunks(), embedder, model, k).answer_questions(questions)
-    return answers.select(
+    answerer = Answerer(store.chunks(), embedder, model, k, payload=["text"])
+    return answerer.answer_questions(questions).select(
         F.col("question_id").alias("item_id"), "sources", context_of().alias("context"), "answer"
     )
 

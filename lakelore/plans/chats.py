@@ -18,6 +18,13 @@ from lakelore.sources.layers import LayeredTable, newest_wins
 from lakelore.sources.tables import read_table
 
 
+def _answerer(
+    spark: SparkSession, data_dir: str, out: str, embedder: Embedder, model: LanguageModel
+) -> Answerer:
+    chunks = index_corpus(spark, data_dir, out, embedder).store.chunks()
+    return Answerer(chunks, embedder, model, payload=["text"])
+
+
 def conversation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chat message with all that was said before it in its session."""
     return memory.conversation_history(read_table(spark, data_dir, "chat_messages"))
@@ -52,10 +59,9 @@ def conversation_answer_run(
         waiting.join(earlier, "question_id", "anti"),
         messages.unionByName(conversations.messages_of(earlier)),
     )
-    indexer, asked = run_together(
-        spark, lambda: index_corpus(spark, data_dir, out, embedder), lambda: materialize(asked)
+    answerer, asked = run_together(
+        spark, lambda: _answerer(spark, data_dir, out, embedder, model), lambda: materialize(asked)
     )
-    answerer = Answerer(indexer.store.chunks(), embedder, model)
     exchanges.append(conversations.answer_conversations(asked, answerer, rewrite))
 
     stored = exchanges.read()
@@ -81,11 +87,10 @@ def question_set_run(
     rewrite: bool = False,
 ) -> DataFrame:
     """Answer every question, with its session's history if wanted, and preview the sources."""
-    indexer = index_corpus(spark, data_dir, output_folder(spark, output_dir), embedder)
     return conversations.answer_question_set(
         read_table(spark, data_dir, "kb_questions"),
         read_table(spark, data_dir, "chat_messages"),
-        Answerer(indexer.store.chunks(), embedder, model),
+        _answerer(spark, data_dir, output_folder(spark, output_dir), embedder, model),
         rewrite,
     )
 
@@ -106,12 +111,11 @@ def chat_session_replay(
     """
     out = output_folder(spark, output_dir)
     messages = read_table(spark, data_dir, "chat_messages")
-    chunks = index_corpus(spark, data_dir, out, embedder).store.chunks()
     exchanges = LayeredTable(spark, f"{out}/replay", replay.REPLAY_SCHEMA)
     played = replay.replay_sessions(
         read_table(spark, data_dir, "kb_questions"),
         messages,
-        Answerer(chunks, embedder, model),
+        _answerer(spark, data_dir, out, embedder, model),
         exchanges,
         rewrite,
     )

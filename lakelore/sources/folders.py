@@ -33,6 +33,12 @@ def count_data_files(spark: SparkSession, path: str) -> int:
     return sum(not name.startswith(("_", ".")) for name in children(spark, path))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a fresh name under ``parent``; it goes when the application ends."""
     path = f"{parent.rstrip('/')}/lakelore-{uuid.uuid4().hex}"

@@ -1,9 +1,10 @@
-"""A Parquet table that is changed by adding folders, for stores that take updates.
+"""A Parquet table that is changed by adding folders, for results that take updates.
 
 An update writes only its own rows, into a new numbered folder. Readers use the folders whose
 write was committed, so a stopped job leaves the table as it was. One writer at a time is assumed.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -11,104 +12,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lakelore.execution import materialize
-from lakelore.operators.ordering import first_per_group
+from lakelore.execution import lookup_table, materialize
+from lakelore.operators.ordering import join_groups
 from lakelore.sources import folders
 
-LAYER = "layer"
-MAX_OPEN_LAYERS = 16
+MAX_LIVE_FOLDERS = 16
 
 Merge = Callable[[DataFrame], DataFrame]
+# The first and the last layer that a folder holds.
+Layers = tuple[int, int]
 
 
 def newest_wins(*key: str) -> Merge:
-    """The merge rule of a keyed table: a row replaces those of earlier layers with its key."""
-    return lambda rows: first_per_group(rows, key, [F.desc(LAYER)])
+    """The merge rule under which a layer's rows replace all earlier ones with their key.
+
+    The oldest folder, usually by far the largest, is only filtered against the keys of the others.
+    """
+
+    def merge(rows: DataFrame) -> DataFrame:
+        layer = F.col("layer")
+        newest = rows.where(layer > 0).groupBy(*key).agg(F.max(layer).alias("newest"))
+        compared = join_groups(rows, lookup_table(newest), key, "left")
+        return compared.where(F.isnull("newest") | (layer == F.col("newest")))
+
+    return merge
 
 
 class LayeredTable:
-    """The rows under ``path``: the last compacted layer and the updates written after it.
+    """The rows under ``path``, in folders named ``layers=FIRST-LAST``.
 
-    ``merge`` folds the rows of several layers into the current ones. It sees a ``layer`` column
-    that is 0 for the oldest and rises. Each layer must be merged in itself. Without a rule, rows
+    ``merge`` folds the rows of several folders into the current ones. It sees a ``layer`` column
+    that is 0 for the oldest and rises. Each update must be merged in itself. Without a rule, rows
     only add up.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None):
         self.spark, self.path, self.schema, self.merge = spark, path, schema, merge
 
-    @cached_property
-    def _columns(self) -> StructType:
-        return StructType.fromDDL(self.schema)
+    def read(self) -> DataFrame:
+        """The current rows. The DataFrame keeps showing them when later layers are added."""
+        return self._read(self._live())
 
-    def _folder(self, kind: str, layer: int) -> str:
-        return f"{self.path}/kind={kind}/{LAYER}={layer}"
-
-    def _written(self, kind: str) -> list[int]:
-        names = folders.children(self.spark, f"{self.path}/kind={kind}")
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{LAYER}="))
-
-    def live_layers(self) -> dict[int, str]:
-        """The folders that readers use, by rising layer number. All others can be retired."""
-        live = {}
-        for layer in reversed(self._written("compacted")):
-            if folders.is_committed(self.spark, self._folder("compacted", layer)):
-                live[layer] = self._folder("compacted", layer)
-                break
-        compacted = max(live, default=-1)
-        for layer in self._written("update"):
-            folder = self._folder("update", layer)
-            if layer > compacted and folders.is_committed(self.spark, folder):
-                live[layer] = folder
-        return live
+    def read_layer(self, layer: int) -> DataFrame:
+        """The rows that one update wrote."""
+        return self._read([(layer, layer)])
+
+    def live_folders(self) -> list[str]:
+        """The folders that readers use, oldest first. All others can be retired."""
+        return [self._folder(layers) for layers in self._live()]
 
     def last_layer(self) -> int:
         """The number of the last committed update, or -1 before the first."""
-        return max(self.live_layers(), default=-1)
+        return max((last for _, last in self._live()), default=-1)
 
     def exists(self) -> bool:
         """Whether anything was committed yet."""
-        return self.last_layer() >= 0
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, kind string, {LAYER} bigint")
-        return reader.option("basePath", self.path).parquet(*paths).drop("kind")
-
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them when later layers are added."""
-        live = self.live_layers()
-        if not live:
-            # Spark knows that this is empty, and so drops joins with it from a plan.
-            no_rows = F.lit(None).cast(ArrayType(self._columns))
-            return self.spark.range(1).select(F.inline(no_rows)).limit(0)
-        rows = self._scan(list(live.values()))
-        if self.merge and len(live) > 1:
-            rows = self.merge(rows.withColumn(LAYER, F.col(LAYER) - min(live)))
-        return rows.selectExpr(*self._columns.names)
+        return bool(self._live())
 
-    def read_layer(self, layer: int) -> DataFrame:
-        """The rows that one update wrote."""
-        return self._scan([self._folder("update", layer)]).drop(LAYER)
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.to(self._columns).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, mode="overwrite")
-
-    def append(self, rows: DataFrame, layer: int | None = None) -> int:
-        """Commit rows as the next layer and return its number.
+    def append(self, rows: DataFrame, layer: int | None = None) -> None:
+        """Commit rows as the next layer. Columns beyond the table's are dropped.
 
-        A caller that may repeat itself, like a stream after a restart, gives the number: one that
-        is already committed is not written again.
+        A caller that may repeat itself, like a stream after a restart, gives the layer's number:
+        one that is already committed is not written again.
         """
-        live = self.live_layers()
-        last = max(live, default=-1)
+        last = self.last_layer()
         layer = last + 1 if layer is None else layer
         if layer > last:
-            self._write(rows, self._folder("update", layer))
-            if self.merge and len(live) >= MAX_OPEN_LAYERS:
-                self.compact()
-        return layer
+            self._write(rows, (layer, layer))
+            self._compact_if_due()
 
     def append_missing(
         self,
@@ -131,8 +102,49 @@ class LayeredTable:
         for number in range(commits):
             self.append(work(shares.where(F.col("_share") == number).drop("_share")))
 
-    def compact(self) -> None:
-        """Rewrite the live layers as one, so that reads have nothing to merge."""
-        live = self.live_layers()
-        if len(live) > 1:
-            self._write(self.read(), self._folder("compacted", max(live)))
+    @cached_property
+    def _columns(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def _folder(self, layers: Layers) -> str:
+        return f"{self.path}/layers={layers[0]}-{layers[1]}"
+
+    def _live(self) -> list[Layers]:
+        """The committed folders that no wider committed folder covers, oldest first."""
+        names = folders.children(self.spark, self.path)
+        matches = filter(None, (re.fullmatch(r"layers=(\d+)-(\d+)", name) for name in names))
+        written = [(int(match[1]), int(match[2])) for match in matches]
+        live = []
+        for layers in sorted(written, key=lambda layers: (layers[0], -layers[1])):
+            is_covered = live and layers[0] <= live[-1][1]
+            if not is_covered and folders.is_committed(self.spark, self._folder(layers)):
+                live.append(layers)
+        return live
+
+    def _read(self, parts: Sequence[Layers]) -> DataFrame:
+        if not parts:
+            # Spark knows that this is empty, and so drops joins with it from a plan.
+            no_rows = F.lit(None).cast(ArrayType(self._columns))
+            return self.spark.range(1).select(F.inline(no_rows)).limit(0)
+        reader = self.spark.read.schema(f"{self.schema}, layers string")
+        rows = reader.option("basePath", self.path).parquet(*map(self._folder, parts))
+        if self.merge and len(parts) > 1:
+            layer = F.substring_index("layers", "-", 1).cast("long") - parts[0][0]
+            rows = self.merge(rows.withColumn("layer", layer))
+        return rows.selectExpr(*self._columns.names)
+
+    def _write(self, rows: DataFrame, layers: Layers) -> None:
+        writer = rows.to(self._columns).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder(layers), mode="overwrite")
+
+    def _compact_if_due(self) -> None:
+        """Rewrite the newer half of the folders as one, with any older ones that are no larger."""
+        live = self._live()
+        if len(live) <= MAX_LIVE_FOLDERS:
+            return
+        sizes = [folders.size_in_bytes(self.spark, self._folder(layers)) for layers in live]
+        start = len(live) // 2
+        while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        self._write(self._read(live[start:]), (live[start][0], live[-1][1]))

@@ -7,7 +7,7 @@ from lakelore.execution import lookup_table, run_together
 from lakelore.models import Embedder
 from lakelore.operators.calls import CALL_TYPE
 from lakelore.operators.retrieval.points import apply_writes, check_writes, latest_writes
-from lakelore.sources.layers import LAYER, LayeredTable, newest_wins
+from lakelore.sources.layers import LayeredTable, newest_wins
 from lakelore.sources.tables import SCHEMAS
 
 METRIC = "cosine"
@@ -20,16 +20,6 @@ CHUNK_SCHEMA = f"""
     embedding_call {CALL_TYPE}"""
 
 
-def _newest_versions(chunks: DataFrame) -> DataFrame:
-    """Of each document, the rows of the last layer that holds it.
-
-    The first layer, usually by far the largest, takes no part in finding that layer.
-    """
-    newest = chunks.where(F.col(LAYER) > 0).groupBy("doc_id").agg(F.max(LAYER).alias("newest"))
-    is_current = F.col("newest").isNull() | (F.col("newest") == F.col(LAYER))
-    return chunks.join(lookup_table(newest), "doc_id", "left").where(is_current)
-
-
 class VectorStore:
     """A register of collections and the two kinds of point that they hold.
 
@@ -48,7 +38,9 @@ class VectorStore:
             newest_wins("collection_name"),
         )
         self.points = LayeredTable(spark, f"{path}/points", POINT_SCHEMA, latest_writes)
-        self.documents = LayeredTable(spark, f"{path}/documents", CHUNK_SCHEMA, _newest_versions)
+        self.documents = LayeredTable(
+            spark, f"{path}/documents", CHUNK_SCHEMA, newest_wins("doc_id")
+        )
         self.rejected = LayeredTable(
             spark,
             f"{path}/rejected",

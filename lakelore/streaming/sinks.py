@@ -50,7 +50,7 @@ def feed_to_lake(lines: DataFrame, lake_path: str, quarantine: LayeredTable) ->
     """Enrich the good feed lines into ``year=/month=/batch=`` folders, and quarantine the bad."""
 
     def load(batch: DataFrame, number: int) -> None:
-        with cached(feed.parse_feed(batch)) as parsed:
+        with cached(batch) as parsed:
             rows = enrich(feed.accepted_lines(parsed)).withColumn("batch", F.lit(number))
             run_together(
                 batch.sparkSession,
@@ -58,7 +58,7 @@ def feed_to_lake(lines: DataFrame, lake_path: str, quarantine: LayeredTable) ->
                 lambda: quarantine.append(feed.rejected_lines(parsed), number),
             )
 
-    return lines.writeStream.foreachBatch(load)
+    return feed.parse_feed(lines).writeStream.foreachBatch(load)
 
 
 def daily_revenue_table(spark: SparkSession, path: str) -> LayeredTable:
@@ -77,7 +77,7 @@ def top_purchases_table(spark: SparkSession, path: str) -> LayeredTable:
     schema = """
         state string, rank int, transaction_id string, customer_id string, total_amount double,
         customer_satisfaction double"""
-    return LayeredTable(spark, path, schema, rankings.largest_purchases)
+    return LayeredTable(spark, path, schema, rankings.rank_largest)
 
 
 def keep_top_purchases(transactions: DataFrame, board: LayeredTable) -> DataStreamWriter:

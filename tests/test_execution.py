@@ -1,6 +1,8 @@
 """Scratch space, checked broadcasts and layered tables."""
 
+from pathlib import Path
 from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,13 @@ def test_only_a_table_within_the_bound_is_broadcast(spark):
     assert large.inputFiles() and large.count() == 11
 
 
+def test_staged_rows_last_only_for_their_block(spark):
+    with execution.staged(spark.range(3)) as rows:
+        files = [Path(urlparse(file).path) for file in rows.inputFiles()]
+        assert rows.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_parallel_actions_keep_their_order_and_their_failures(spark):
     assert execution.run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
@@ -56,10 +65,11 @@ def test_a_reader_keeps_its_view_while_layers_are_added(spark, table):
 
 
 def test_a_half_written_layer_is_ignored_and_then_replaced(spark, table, out):
-    leave_half_written(f"{out}/kind=update/layer=1")
-    leave_half_written(f"{out}/kind=compacted/layer=0")
+    leave_half_written(f"{out}/layers=1-1")
+    leave_half_written(f"{out}/layers=0-1")
     assert_same_rows(table.read(), [(1, "old"), (2, "old")])
-    assert table.append(frame(spark, SCHEMA, [(1, "new")])) == 1
+    table.append(frame(spark, SCHEMA, [(1, "new")]))
+    assert table.last_layer() == 1
     assert_same_rows(table.read(), [(1, "new"), (2, "old")])
 
 
@@ -77,12 +87,16 @@ def test_a_layer_number_is_committed_once(spark, table):
     assert_same_rows(table.read(), [(1, "old"), (2, "old")])
 
 
-def test_many_layers_are_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr(layers, "MAX_OPEN_LAYERS", 2)
-    for number in (1, 2, 3):
-        table.append(frame(spark, SCHEMA, [(2, f"v{number}")]))
-    assert list(table.live_layers()) == [2, 3]
-    assert_same_rows(table.read(), [(1, "old"), (2, "v3")])
+def test_small_updates_are_compacted_without_rewriting_a_large_base(spark, out, monkeypatch):
+    monkeypatch.setattr(layers, "MAX_LIVE_FOLDERS", 3)
+    table = LayeredTable(spark, out, SCHEMA, newest_wins("key"))
+    base = {key: str(key) for key in range(5000)}
+    table.append(frame(spark, SCHEMA, base.items()))
+    for number in (1, 2, 3, 4):
+        table.append(frame(spark, SCHEMA, [(None, f"v{number}"), (number, "new")]))
+    assert table.live_folders() == [f"{out}/layers={span}" for span in ("0-0", "1-3", "4-4")]
+    expected = base | dict.fromkeys((1, 2, 3, 4), "new") | {None: "v4"}
+    assert_same_rows(table.read(), expected.items())
 
 
 def test_missing_items_are_all_done_over_several_commits(spark, table):

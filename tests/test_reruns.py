@@ -25,7 +25,7 @@ def test_writes_may_come_in_any_batches_and_again(spark, handmade, tmp_path, out
         tmp_path / "early", point_upserts=writes[1::2], vector_collections=register
     )
     vectors.vector_upsert(spark, early.path, out)
-    leave_half_written(f"{out}/store/points/kind=update/layer=1")
+    leave_half_written(f"{out}/store/points/layers=1-1")
     assert_matches_sql(
         VectorStore(spark, f"{out}/store").points.read(), early, vectors_sql.STORED_POINTS
     )
@@ -97,7 +97,7 @@ def test_the_test_search_notices_vectors_that_do_not_fit_their_text(spark, handm
 
 def test_revisions_embed_only_new_text_and_apply_once(spark, handmade, tmp_path, out):
     indexing.knowledge_base_index(spark, handmade.path, out)
-    leave_half_written(f"{out}/store/documents/kind=update/layer=1")
+    leave_half_written(f"{out}/store/documents/layers=1-1")
     embedder = WatchedEmbedder(tmp_path)
     first = indexing.knowledge_base_reindex(spark, handmade.path, out, embedder=embedder).collect()
     assert any(row.reused for row in first if row.revision_id)
@@ -232,7 +232,7 @@ def test_sessions_played_in_steps_match_those_played_in_tasks(spark, handmade, t
     assert calls == step_calls and len(calls) == 4
     assert_same_rows(in_steps.read(), in_tasks.read())
 
-    Path(out, "steps/kind=update/layer=3/_SUCCESS").unlink()
+    Path(out, "steps/layers=3-3/_SUCCESS").unlink()
     resumed, repeated_calls = play("steps", task_chunks=0)
     assert len(repeated_calls) == 1
     assert_same_rows(resumed.read(), in_tasks.read())
