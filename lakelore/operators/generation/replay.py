@@ -35,9 +35,12 @@ QUIT = "quit"
 SHOW_MEMORY = "memory"
 
 REPLAY_SCHEMA = f"{EXCHANGE_SCHEMA}, step bigint"
-TASK_CHUNKS = 32_768
+# What one task takes on: about so many questions, and a collection of about so many bytes.
 TASK_QUESTIONS = 1024
+TASK_BYTES = 192 * 2**20
 
+# A task holds each vector as it was read, in double precision and scaled in single precision.
+_BYTES_PER_ELEMENT = 4 + 8 + 4
 _STATE = ("history", "memory_size", "last_turn")
 
 
@@ -63,7 +66,7 @@ def replay_sessions(
     answerer: Answerer,
     exchanges: LayeredTable,
     rewrite: bool = False,
-    task_chunks: int = TASK_CHUNKS,
+    task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """Play all chat sessions, and return each line's action, answer and memory size.
 
@@ -81,7 +84,7 @@ def replay_sessions(
     questions = script.where(is_question)
 
     if not rewrite:
-        contained = _contained_sessions(questions, answerer.chunks, task_chunks)
+        contained = _contained_sessions(questions, answerer, task_bytes)
         in_tasks = questions.join(contained.select("session_id"), "session_id")
         exchanges.append(_play_in_tasks(in_tasks, contained, opening, answerer), layer=0)
         questions = questions.join(contained, "session_id", "anti")
@@ -105,9 +108,10 @@ def replay_sessions(
     )
 
 
-def _contained_sessions(questions: DataFrame, chunks: DataFrame, task_chunks: int) -> DataFrame:
+def _contained_sessions(questions: DataFrame, answerer: Answerer, task_bytes: int) -> DataFrame:
     """The sessions that one task can play: few questions, all to one collection that fits."""
-    sizes = chunks.groupBy("collection_name").agg(F.count("*").alias("chunks"))
+    chunk_bytes = F.octet_length("text") + answerer.embedder.dimension * _BYTES_PER_ELEMENT
+    sizes = answerer.chunks.groupBy("collection_name").agg(F.sum(chunk_bytes).alias("bytes"))
     return computed_once(
         questions.groupBy("session_id")
         .agg(
@@ -116,7 +120,7 @@ def _contained_sessions(questions: DataFrame, chunks: DataFrame, task_chunks: in
             (F.min("collection_name") == F.max("collection_name")).alias("stays"),
         )
         .where(F.col("stays") & (F.col("questions") <= TASK_QUESTIONS))
-        .join(sizes.where(F.col("chunks") > task_chunks), "collection_name", "anti")
+        .join(sizes.where(F.col("bytes") > task_bytes), "collection_name", "anti")
     )
 
 

@@ -53,7 +53,7 @@ def forecast_revenue(
             "state",
             "date",
             F.zeroifnull(revenue).alias("actual"),
-            F.greatest(F.col("level") * share, F.lit(0)).alias("forecast"),
+            F.round(F.greatest(F.col("level") * share, F.lit(0)), 2).alias("forecast"),
             F.zeroifnull(F.try_element_at("last_week", "weekday")).alias("baseline"),
         )
     )

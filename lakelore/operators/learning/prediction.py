@@ -1,6 +1,7 @@
 """MLlib models for satisfaction, churn and question categories.
 
 Each pipeline starts with the SQL that prepares its inputs, so a saved model applies to raw rows.
+Predictions are rounded, which hides the last digits that vary with the order of partial sums.
 """
 
 from datetime import date
@@ -27,8 +28,9 @@ CHURN_DAYS = 90
 _ACTIVITY_DAYS = (30, 90, 180)
 
 
-def _adding(*expressions: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {', '.join(expressions)} FROM __THIS__")
+def _adding(**columns: str) -> SQLTransformer:
+    added = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
 
 
 def fit_satisfaction(scored: DataFrame) -> PipelineModel:
@@ -38,7 +40,7 @@ def fit_satisfaction(scored: DataFrame) -> PipelineModel:
     Without training rows it is the middle of the scale.
     """
     if scored.isEmpty():
-        return PipelineModel([_adding(f"{(LOWEST_SCORE + HIGHEST_SCORE) / 2}D AS predicted")])
+        return PipelineModel([_adding(predicted=f"{(LOWEST_SCORE + HIGHEST_SCORE) / 2}D")])
     numbers = {
         "log_price": "log1p(abs(coalesce(price, 0)))",
         "root_price": "sqrt(abs(coalesce(price, 0)))",
@@ -50,13 +52,14 @@ def fit_satisfaction(scored: DataFrame) -> PipelineModel:
     # The prefix keeps the empty label, which MLlib can't name a feature after, apart from null.
     labels = {f"{name}_label": f"coalesce('=' || {name}, 'null')" for name in INDEX_COLUMNS}
     indices, flags = list(INDEX_COLUMNS.values()), [f"{name}_flags" for name in INDEX_COLUMNS]
+    on_scale = f"least(greatest(prediction, {LOWEST_SCORE}D), {HIGHEST_SCORE}D)"
     stages = [
-        _adding(*[f"{sql} AS {name}" for name, sql in {**numbers, **labels}.items()]),
+        _adding(**numbers, **labels),
         StringIndexer(inputCols=list(labels), outputCols=indices, handleInvalid="keep"),
         OneHotEncoder(inputCols=indices, outputCols=flags),
         VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
         LinearRegression(labelCol="customer_satisfaction", regParam=1e-3),
-        _adding(f"least(greatest(prediction, {LOWEST_SCORE}D), {HIGHEST_SCORE}D) AS predicted"),
+        _adding(predicted=f"round({on_scale}, 4)"),
     ]
     return Pipeline(stages=stages).fit(scored)
 
@@ -94,16 +97,15 @@ def fit_churn(activity: DataFrame) -> PipelineModel:
     """
     customers, churned = activity.agg(F.count("*"), F.count_if("churned")).first()
     if churned in (0, customers):
-        return PipelineModel([_adding(f"{(churned + 1) / (customers + 2)}D AS churn_probability")])
+        return PipelineModel([_adding(churn_probability=f"{(churned + 1) / (customers + 2)}D")])
     inputs = {f"log_last_{days}": f"log1p(last_{days})" for days in _ACTIVITY_DAYS}
     inputs["absence"] = f"least(recency_days, {max(_ACTIVITY_DAYS)}) / {CHURN_DAYS}"
     stages = [
-        _adding(*[f"{sql} AS {name}" for name, sql in inputs.items()]),
+        _adding(**inputs),
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
         # Reweighted least squares needs a handful of passes where L-BFGS needs dozens.
-        GeneralizedLinearRegression(
-            family="binomial", regParam=1e-3, tol=1e-2, predictionCol="churn_probability"
-        ),
+        GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2),
+        _adding(churn_probability="round(prediction, 6)"),
     ]
     return Pipeline(stages=stages).fit(activity.withColumn("label", F.col("churned").cast("int")))
 
@@ -118,7 +120,7 @@ def fit_question_categories(labelled: DataFrame) -> PipelineModel:
     terms = r"""
         SELECT *, words || zip_with(words, array_prepend(words, '^'),
                                     (word, before) -> concat_ws(' ', before, word)) AS terms
-        FROM (SELECT *, regexp_extract_all(lower(question), r'[\p{L}\p{N}]+', 0) AS words
+        FROM (SELECT *, regexp_extract_all(lower(upper(question)), r'[\p{L}\p{N}]+', 0) AS words
               FROM __THIS__)"""
     categories = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
     stages = [

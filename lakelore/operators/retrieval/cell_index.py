@@ -59,11 +59,12 @@ def _train(sample: pa.Table, settings: IndexSettings) -> pa.Table:
     means = lloyd(directions, directions[:cells], steps=8).centres.astype(np.float32)
     # Opposite vectors can cancel out, and a centroid without direction would attract nothing.
     centroids = np.where(means.any(axis=1, keepdims=True), means, known[0])
-    occupied, cell_of = np.unique(best_matches(known, centroids, 1)[0][:, 0], return_inverse=True)
+    homes = best_matches(known, centroids, 1).places[:, 0]
+    occupied, cell_of = np.unique(homes, return_inverse=True)
     centroids = centroids[occupied]
 
-    neighbours, _ = best_matches(trials, known, min(settings.trial_k, len(known)))
-    probe_order, _ = best_matches(trials, centroids, len(centroids))
+    neighbours = best_matches(trials, known, min(settings.trial_k, len(known))).places
+    probe_order = best_matches(trials, centroids, len(centroids)).places
     needed = np.take_along_axis(probe_order.argsort(), cell_of[neighbours], axis=1) + 1
     probes = np.quantile(needed, settings.recall, method="higher")
     return pa.table(

@@ -1,6 +1,7 @@
 """Scoring one block of queries against one block of points, inside a task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,14 @@ _QUERIES_AT_ONCE = 64
 _LOTS_PER_HIT = 8
 
 
-def comparable(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+class Matches(NamedTuple):
+    """The places of matching points in their matrix, best first, and their rounded scores."""
+
+    places: np.ndarray
+    scores: np.ndarray
+
+
+def _comparable(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers and values of the vectors that are complete, finite and not zero."""
     rows = np.flatnonzero(pc.list_value_length(vectors).fill_null(-1).to_numpy() == dimension)
     if not dimension or not len(rows):
@@ -39,7 +47,7 @@ def _shortlist(rough: np.ndarray, k: int, dimension: int) -> np.ndarray:
     return np.flatnonzero((rough >= reached - doubt).any(axis=0))
 
 
-def _exact_best(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _exact_best(queries: np.ndarray, points: np.ndarray, k: int) -> Matches:
     count = len(points)
     lengths = np.sqrt(np.outer(squared_norms(queries), squared_norms(points)))
     scores = queries @ points.T * SCORE_STEPS / lengths
@@ -47,22 +55,33 @@ def _exact_best(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.nda
     standings = np.arange(count) - np.trunc(scores + np.copysign(0.5, scores)) * count
     best = np.sort(np.partition(standings, k - 1)[:, :k]).astype(np.int64)
     steps, places = np.divmod(best, count)
-    return places, -steps / SCORE_STEPS
+    return Matches(places, -steps / SCORE_STEPS)
 
 
-def best_matches(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per query, the places and cosine scores of its ``k`` best points; ties go to the earlier.
+def _matches(queries: np.ndarray, points: np.ndarray, wanted: np.ndarray) -> Matches:
+    """The ``wanted`` number of best points of each query, at least one, query after query.
 
     All pairs are scored in single precision, which only decides what is scored again in double.
+    Queries that want alike go together, so that one that wants many slows few others.
     """
-    places, scores = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
+    starts, by_wanted = wanted.cumsum() - wanted, wanted.argsort(kind="stable")
+    found = Matches(np.empty(wanted.sum(), np.int64), np.empty(wanted.sum()))
     rough_queries, rough_points = (unit_rows(side).astype(np.float32) for side in (queries, points))
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = slice(start, start + _QUERIES_AT_ONCE)
-        shortlist = _shortlist(rough_queries[some] @ rough_points.T, k, points.shape[1])
-        chosen, scores[some] = _exact_best(queries[some], points[shortlist], k)
-        places[some] = shortlist[chosen]
-    return places, scores
+        some = by_wanted[start : start + _QUERIES_AT_ONCE]
+        ranks = np.arange(wanted[some].max())
+        shortlist = _shortlist(rough_queries[some] @ rough_points.T, len(ranks), points.shape[1])
+        best = _exact_best(queries[some], points[shortlist], len(ranks))
+        kept = ranks < wanted[some, None]
+        slots = (starts[some, None] + ranks)[kept]
+        found.places[slots], found.scores[slots] = shortlist[best.places[kept]], best.scores[kept]
+    return found
+
+
+def best_matches(queries: np.ndarray, points: np.ndarray, k: int) -> Matches:
+    """A row per query with its ``k`` best points by cosine; ties go to the earlier point."""
+    found = _matches(queries, points, np.full(len(queries), k))
+    return Matches(found.places.reshape(-1, k), found.scores.reshape(-1, k))
 
 
 class PointBlock:
@@ -71,22 +90,19 @@ class PointBlock:
     def __init__(self, points: pa.Table, key: Sequence[str], payload: Sequence[str]):
         points = points.sort_by([(name, "ascending") for name in key])
         self.dimension = pc.max(pc.list_value_length(points["vector"])).as_py() or 0
-        self.rows, self.matrix = comparable(points["vector"], self.dimension)
+        self.rows, self.matrix = _comparable(points["vector"], self.dimension)
         self.payload = points.select(payload)
 
     def search(self, vectors: pa.Array, k: np.ndarray) -> pa.ListArray:
         """For each vector, the list of its ``k`` best hits."""
-        rows, matrix = comparable(vectors, self.dimension)
-        wanted = np.zeros(len(vectors), np.int32)
+        rows, matrix = _comparable(vectors, self.dimension)
+        wanted = np.zeros(len(vectors), np.int64)
         wanted[rows] = k[rows].clip(0, len(self.rows))
         found, scores = self.rows[:0], np.empty(0)
-        if most := wanted.max(initial=0):
-            places, scores = best_matches(matrix, self.matrix, most)
-            kept = np.arange(most) < wanted[rows, None]
-            found, scores = self.rows[places[kept]], scores[kept]
-        hits = self.payload.take(found).append_column("score", pa.array(scores))
-        columns = [column.combine_chunks() for column in hits.columns]
-        offsets = np.append(0, wanted.cumsum()).astype(np.int32)
-        return pa.ListArray.from_arrays(
-            offsets, pa.StructArray.from_arrays(columns, hits.schema.names)
-        )
+        if (asking := wanted[rows] > 0).any():
+            places, scores = _matches(matrix[asking], self.matrix, wanted[rows[asking]])
+            found = self.rows[places]
+        columns = [column.combine_chunks() for column in self.payload.take(found).columns]
+        names = [*self.payload.column_names, "score"]
+        hits = pa.StructArray.from_arrays([*columns, pa.array(scores)], names)
+        return pa.ListArray.from_arrays(np.append(0, wanted.cumsum()).astype(np.int32), hits)

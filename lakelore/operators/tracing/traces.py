@@ -170,7 +170,6 @@ def trace_summary(spans: DataFrame) -> DataFrame:
     own = distinct_spans(
         spans,
         "parent_id",
-        F.when(F.isnull("parent_id"), F.col("span_name")).alias("root_name"),
         _is_generation().alias("is_generation"),
         _failed(),
         "start_time",
@@ -192,21 +191,22 @@ def trace_summary(spans: DataFrame) -> DataFrame:
         .agg(
             *[F.count_if(condition).alias(name) for name, condition in tallies.items()],
             F.count_if(~is_own).alias("children"),
-            F.max("root_name").alias("root_name"),
             F.min("start_time").alias("started_at"),
             F.max(valid_end).alias("ended_at"),
         )
     )
+    # Names are looked up apart, since a text among the aggregates would make Spark sort all spans.
+    names = spans.where(is_root).groupBy("trace_id").agg(F.max("span_name").alias("root_name"))
     one_root = F.col("roots") == 1
     return (
         ids.groupBy("trace_id")
         .agg(
             *[F.sum(name).alias(name) for name in tallies],
             F.sum(F.when(F.col("spans") == 0, F.col("children")).otherwise(0)).alias("orphans"),
-            F.max("root_name").alias("root_name"),
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
         )
+        .join(names, "trace_id", "left")
         .select(
             "trace_id",
             F.when(one_root, F.col("root_name")).alias("root_name"),

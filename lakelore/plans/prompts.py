@@ -52,11 +52,13 @@ def served_model_generation(
     timeout_seconds: float = 120.0,
     pacing: Pacing | None = None,
     commits: int = 1,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Send every request, with its options, to the model served at ``url``, at a limited pace.
 
-    A call that is refused or outlasts its time limit marks only its own row. Without a ``url`` the
-    run is a rehearsal: the stand-in model answers the same batches, with no pause between them.
+    A call that is refused or outlasts its time limit marks only its own row in ``completions``, and
+    a rerun with ``retry_failed`` sends it again. Without a ``url`` the run is a rehearsal: the
+    stand-in model answers the same batches, with no pause between them.
     """
     if url:
         model = ServedModel(url=url, name=model_name, timeout_seconds=timeout_seconds)
@@ -64,7 +66,8 @@ def served_model_generation(
     else:
         model, pacing = STAND_IN_MODEL, pacing or Pacing(tasks=None, pause_seconds=0)
     out = output_folder(spark, output_dir)
-    return complete_requests(spark, data_dir, out, model, pacing, commits).select(*_RESULT)
+    completions = complete_requests(spark, data_dir, out, model, pacing, commits, retry_failed)
+    return completions.select(*_RESULT)
 
 
 def generate_sql(

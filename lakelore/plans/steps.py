@@ -1,6 +1,7 @@
 """Steps that several jobs share."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakelore.execution import scratch_dir, spread
 from lakelore.models import Embedder, LanguageModel
@@ -10,7 +11,7 @@ from lakelore.operators.retail import feed
 from lakelore.operators.retrieval import points
 from lakelore.operators.retrieval.documents import source_of
 from lakelore.operators.retrieval.indexing import Indexer
-from lakelore.sources.layers import LayeredTable
+from lakelore.sources.layers import LayeredTable, newest_wins
 from lakelore.sources.tables import read_table
 from lakelore.sources.vector_store import VectorStore
 
@@ -80,13 +81,15 @@ def complete_requests(
     model: LanguageModel,
     pacing: Pacing | None = None,
     commits: int = 1,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Send the requests that have no result in ``completions`` yet, and return that table."""
-    completions = LayeredTable(spark, f"{out}/completions", _COMPLETIONS)
+    completions = LayeredTable(spark, f"{out}/completions", _COMPLETIONS, newest_wins("request_id"))
     completions.append_missing(
         prompt_requests(spark, data_dir),
         ["request_id"],
         lambda pending: prompts.run_chains(pending, model, pacing),
         commits,
+        is_done=F.isnull("generation_call.error") if retry_failed else None,
     )
     return completions.read()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelore.execution import materialize
 from lakelore.models import STAND_IN_EMBEDDER, Embedder
 from lakelore.operators.calls import embed_text
 from lakelore.operators.retrieval import cell_index, coverage, points, search
@@ -39,11 +40,10 @@ def collection_reembed(
     """
     if old_store:
         source = VectorStore(spark, old_store)
-        old, register = source.points.read(), source.collections.read()
+        old, register = source.points.read().drop("vector"), source.collections.read()
     else:
-        old = current_points(spark, data_dir)
+        old = materialize(current_points(spark, data_dir).drop("vector"))
         register = read_table(spark, data_dir, "vector_collections")
-    old = old.drop("vector")
 
     target = VectorStore(spark, f"{output_folder(spark, output_dir)}/reembedded")
     target.open_for(register, embedder)

@@ -9,13 +9,15 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default Spark sorts a task's rows as soon as it has sketches of more than 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streams that drop repeats remember every key, which would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Jobs with many steps would otherwise compile the same code again and again, and spend a third
-    # of their planning time recording Python call sites.
+    # Jobs with many steps would otherwise compile the same code again and again, and spend much of
+    # their planning time recording Python call sites.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

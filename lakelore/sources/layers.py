@@ -8,7 +8,7 @@ import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -87,13 +87,15 @@ class LayeredTable:
         key: Sequence[str],
         work: Callable[[DataFrame], DataFrame],
         commits: int = 1,
+        is_done: Column | None = None,
     ) -> None:
         """Do costly ``work`` for the items whose key has no stored row yet, and store the results.
 
         All pending items are done, in ``commits`` layers one after another. A stop loses only the
-        layer that was under way.
+        layer that was under way. With ``is_done``, only stored rows that meet it count.
         """
-        pending = items.join(self.read().select(*key), list(key), "anti")
+        done = self.read() if is_done is None else self.read().where(is_done)
+        pending = items.join(done.select(*key), list(key), "anti")
         if commits == 1:
             self.append(work(pending))
             return

@@ -1,6 +1,7 @@
 """Reading arriving files as a stream, and running a stream until it has caught up."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,9 +22,14 @@ def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: i
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, staging_dir: str, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    staging_dir: str,
+    batches: int = BATCHES,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Stream a stored table in about ``batches`` batches.
+    """Stream the given columns of a stored table in about ``batches`` batches.
 
     A folder of enough files is streamed where it lies, and files that are added later are picked
     up by the next run. A batch can't be less than a file, so a table of fewer files is first split
@@ -33,9 +39,9 @@ def replay_table(
     if folders.count_data_files(spark, path) < max(batches, 2):
         path = staging_dir
         if not folders.is_committed(spark, path):
-            _split_into_files(read_table(spark, data_dir, table), path, batches)
+            _split_into_files(read_table(spark, data_dir, table).select(*columns), path, batches)
     files_per_batch = math.ceil(folders.count_data_files(spark, path) / batches)
-    return read_arrivals(spark, path, table, files_per_batch)
+    return read_arrivals(spark, path, table, files_per_batch).select(*columns)
 
 
 def _split_into_files(rows: DataFrame, path: str, batches: int) -> None:

@@ -17,6 +17,8 @@ from lakelore.sources.vector_store import VectorStore
 from lakelore.streaming import sinks
 from lakelore.streaming.arrivals import BATCHES, catch_up, replay_table
 
+_MEASURED = ("price", "quantity", "discount", "customer_satisfaction")
+
 
 def stream_feed_to_lake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
@@ -34,7 +36,10 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Keep a ``report`` of each day's revenue per channel; a late purchase corrects its own day."""
     out = output_folder(spark, output_dir)
-    purchases = replay_table(spark, data_dir, "retail_transactions", f"{out}/arrivals", batches)
+    columns = ["timestamp", "channel", *_MEASURED]
+    purchases = replay_table(
+        spark, data_dir, "retail_transactions", f"{out}/arrivals", batches, columns
+    )
     report = sinks.daily_revenue_table(spark, f"{out}/report")
     catch_up(spark, sinks.keep_daily_revenue(purchases, report), f"{out}/checkpoint")
     return report.read()
@@ -45,7 +50,10 @@ def stream_top_purchases(
 ) -> DataFrame:
     """Keep a ``board`` of the three largest purchases of each state."""
     out = output_folder(spark, output_dir)
-    purchases = replay_table(spark, data_dir, "retail_transactions", f"{out}/arrivals", batches)
+    columns = ["state", "transaction_id", "customer_id", *_MEASURED]
+    purchases = replay_table(
+        spark, data_dir, "retail_transactions", f"{out}/arrivals", batches, columns
+    )
     board = sinks.top_purchases_table(spark, f"{out}/board")
     catch_up(spark, sinks.keep_top_purchases(purchases, board), f"{out}/checkpoint")
     return board.read().drop("customer_satisfaction")

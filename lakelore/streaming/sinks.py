@@ -15,7 +15,7 @@ from lakelore.execution import cached, run_together
 from lakelore.operators.generation import memory
 from lakelore.operators.generation.answering import ANSWER_SCHEMA, Answerer, real_questions
 from lakelore.operators.retail import feed, rankings, reports
-from lakelore.operators.retail.transactions import enrich
+from lakelore.operators.retail.transactions import enrich, with_calendar, with_total_amount
 from lakelore.operators.retrieval.indexing import Indexer
 from lakelore.operators.tracing import traces
 from lakelore.sources import lake
@@ -69,7 +69,8 @@ def daily_revenue_table(spark: SparkSession, path: str) -> LayeredTable:
 
 def keep_daily_revenue(transactions: DataFrame, report: LayeredTable) -> DataStreamWriter:
     """Sum revenue per day and channel in Spark's state, and store the sums that a batch changed."""
-    return _into_layers(reports.daily_revenue(enrich(transactions)), report)
+    dated = with_calendar(with_total_amount(transactions))
+    return _into_layers(reports.daily_revenue(dated), report)
 
 
 def top_purchases_table(spark: SparkSession, path: str) -> LayeredTable:
@@ -82,7 +83,7 @@ def top_purchases_table(spark: SparkSession, path: str) -> LayeredTable:
 
 def keep_top_purchases(transactions: DataFrame, board: LayeredTable) -> DataStreamWriter:
     """Merge each batch's three largest purchases per state into the board."""
-    return _into_layers(enrich(transactions), board, rankings.largest_purchases)
+    return _into_layers(with_total_amount(transactions), board, rankings.largest_purchases)
 
 
 def keep_points(writes: DataFrame, store: VectorStore) -> DataStreamWriter:

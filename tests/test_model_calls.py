@@ -82,6 +82,15 @@ def test_each_request_is_sent_once_with_its_own_model_and_options(spark, tmp_pat
     )
 
 
+def test_failed_calls_are_sent_again_only_on_request(spark, tmp_path, out):
+    requests = [{"request_id": 1, "template": "fine"}, {"request_id": 2, "template": "flaky"}]
+    data = write_tables(tmp_path, prompt_requests=requests).path
+    prompts.prompt_chain_run(spark, data, out, model=WatchedModel(tmp_path, poison="flaky"))
+    for retry, error in [(False, "RuntimeError: poisoned"), (True, None)]:
+        result = prompts.served_model_generation(spark, data, out, retry_failed=retry)
+        assert_same_rows(result.select("request_id", "error"), [(1, None), (2, error)])
+
+
 def echo(request, timeout):
     """Stands in for the network: the reply holds what was sent."""
     sent = json.loads(request.data) | {"timeout": timeout, "url": request.full_url}

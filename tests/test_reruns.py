@@ -219,20 +219,20 @@ def test_sessions_played_in_steps_match_those_played_in_tasks(spark, handmade, t
     embedder = WatchedEmbedder(tmp_path, poison="unreadable")
     chunks = index_corpus(spark, handmade.path, out, embedder).store.chunks()
 
-    def play(folder, task_chunks):
+    def play(folder, task_bytes):
         model = WatchedModel(tmp_path, poison="refused")
         answerer = Answerer(chunks, embedder, model, options={"temperature": 0.1})
         exchanges = LayeredTable(spark, f"{out}/{folder}", replay.REPLAY_SCHEMA)
-        replay.replay_sessions(script, messages, answerer, exchanges, task_chunks=task_chunks)
+        replay.replay_sessions(script, messages, answerer, exchanges, task_bytes=task_bytes)
         return exchanges, sorted(model.log.calls(), key=str)
 
-    in_tasks, calls = play("tasks", task_chunks=1000)
-    in_steps, step_calls = play("steps", task_chunks=0)
+    in_tasks, calls = play("tasks", task_bytes=2**20)
+    in_steps, step_calls = play("steps", task_bytes=0)
     assert (in_tasks.last_layer(), in_steps.last_layer()) == (0, 3)
     assert calls == step_calls and len(calls) == 4
     assert_same_rows(in_steps.read(), in_tasks.read())
 
     Path(out, "steps/layers=3-3/_SUCCESS").unlink()
-    resumed, repeated_calls = play("steps", task_chunks=0)
+    resumed, repeated_calls = play("steps", task_bytes=0)
     assert len(repeated_calls) == 1
     assert_same_rows(resumed.read(), in_tasks.read())
