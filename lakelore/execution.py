@@ -58,16 +58,19 @@ def computed_once(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return df.sparkSession.createDataFrame(head, df.schema)
 
 
-def lookup_table(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a table that is usually small, ready to be joined any number of times.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Broadcast a result of :func:`computed_once` if its rows and bytes were within the bounds.
 
-    It is broadcast only after its rows and bytes were found to be within bounds. A larger one is
-    joined by shuffle, where adaptive execution splits skewed partitions.
+    A larger one is joined by shuffle, where adaptive execution splits skewed partitions.
     """
-    table = computed_once(df, max_rows)
     return F.broadcast(table) if table.isLocal() else table
 
 
+def lookup_table(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute a table that is usually small for a join, and broadcast it if it proves to be."""
+    return broadcast_if_small(computed_once(df, max_rows))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores ahead of costly per-row work, if it has too few splits itself.
 

@@ -4,7 +4,7 @@ import json
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from lakelore.models.interfaces import ModelError
@@ -23,13 +23,13 @@ class _Endpoint:
     timeout_seconds: float = 120.0
     opener: Callable[..., Any] = urllib.request.urlopen
 
-    def _post(self, body: Mapping[str, Any], field: str, kind: type) -> Any:
+    def _post(self, body: Mapping[str, Any], key: str, kind: type) -> Any:
         request = urllib.request.Request(
             self.url, json.dumps(body).encode(), {"Content-Type": "application/json"}
         )
         try:
             with self.opener(request, timeout=self.timeout_seconds) as reply:
-                value = json.load(reply)[field]
+                value = json.load(reply)[key]
         except urllib.error.HTTPError as refusal:
             raise ModelError(f"{STATUS_ERROR}{refusal.code}") from refusal
         except TimeoutError as failure:
@@ -47,12 +47,16 @@ class _Endpoint:
 class ServedModel(_Endpoint):
     """A language model at ``url`` that takes a prompt and replies with ``{"response": text}``.
 
-    ``opener`` sends the request; replace it to add authentication or a proxy.
+    ``default_options`` apply where a request sets none. ``opener`` sends the request; replace it to
+    add authentication or a proxy.
     """
 
+    default_options: Mapping[str, Any] = field(default_factory=dict)
+
     def complete(self, prompt: str, model_name: str, options: Mapping[str, Any]) -> str:
         """Send one prompt and wait up to ``timeout_seconds`` for the reply."""
-        body = {"model": model_name, "prompt": prompt, "stream": False, "options": dict(options)}
+        sampling = {**self.default_options, **options}
+        body = {"model": model_name, "prompt": prompt, "stream": False, "options": sampling}
         return self._post(body, "response", str)
 
 

@@ -13,7 +13,9 @@ from lakelore.operators.calls import CALL_TYPE, embed_text, generate_text
 from lakelore.operators.retrieval.chunking import CHUNK_KEY
 from lakelore.operators.retrieval.search import DEFAULT_TILING, TOP_K, NearestPoints, Tiling
 
+# The prompt and the sampling options of an answer that is to keep close to its context.
 ANSWER_TEMPLATE = "Context: {context}\n\nQuestion: {question}\nAnswer:"
+ANSWER_OPTIONS = {"temperature": 0.1}
 
 # The columns that answering adds to a question.
 ANSWER_SCHEMA = f"""
@@ -48,7 +50,7 @@ class Answerer:
     model: LanguageModel = STAND_IN_MODEL
     k: int = TOP_K
     template: str = ANSWER_TEMPLATE
-    options: Mapping[str, float] = field(default_factory=dict)
+    options: Mapping[str, float] = field(default_factory=ANSWER_OPTIONS.copy)
     payload: Sequence[str] = ("text", "metadata")
     tiling: Tiling = DEFAULT_TILING
 

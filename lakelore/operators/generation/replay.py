@@ -70,9 +70,9 @@ def replay_sessions(
 ) -> DataFrame:
     """Play all chat sessions, and return each line's action, answer and memory size.
 
-    ``exchanges`` gets the sessions played in tasks as layer 0 and step *n* as layer *n*, so a
-    stopped replay of the same input goes on after its last layer. With ``rewrite``, all sessions
-    are played in steps.
+    Only questions without a row in ``exchanges`` are played, and each pass is committed there. So a
+    stopped replay goes on where it was, and a later one picks up the lines that were added. With
+    ``rewrite``, all sessions are played in steps.
     """
     lines = lines.where(F.isnotnull("session_id"))
     script, opening = run_together(
@@ -80,25 +80,28 @@ def replay_sessions(
         lambda: materialize(script_sessions(lines)),
         lambda: materialize(with_history(lines.select("session_id").distinct(), messages)),
     )
-    is_question = F.col("action") == "answered"
-    questions = script.where(is_question)
 
+    def states() -> DataFrame:
+        """Each session's state before its first question, as step 0, and after every exchange."""
+        at_start = opening.withColumn("step", F.lit(0))
+        return exchanges.read().unionByName(at_start, allowMissingColumns=True)
+
+    is_question = F.col("action") == "answered"
+    pending = script.where(is_question).join(exchanges.read(), "question_id", "anti")
     if not rewrite:
-        contained = _contained_sessions(questions, answerer, task_bytes)
-        in_tasks = questions.join(contained.select("session_id"), "session_id")
-        exchanges.append(_play_in_tasks(in_tasks, contained, opening, answerer), layer=0)
-        questions = questions.join(contained, "session_id", "anti")
-
-    state = opening
-    for step in range(1, (questions.agg(F.max("step")).first()[0] or 0) + 1):
-        if step > exchanges.last_layer():
-            asked = questions.where(F.col("step") == step).join(state, "session_id")
-            exchanges.append(answer_conversations(asked, answerer, rewrite), layer=step)
-        state = exchanges.read_layer(step).select("session_id", *_STATE)
-
-    at_start = opening.withColumn("step", F.lit(0))
-    outcomes = exchanges.read().unionByName(at_start, allowMissingColumns=True).drop("question_id")
-    return script.join(outcomes, ["session_id", "step"]).select(
+        contained = _contained_sessions(pending, answerer, task_bytes)
+        if not contained.isEmpty():
+            asked = _with_state(pending.join(contained, "session_id", "semi"), states())
+            exchanges.append(_play_in_tasks(asked, contained, answerer))
+            pending = pending.join(contained, "session_id", "anti")
+
+    first, last = pending.agg(F.min("step"), F.max("step")).first()
+    for step in range(first, last + 1) if first else ():
+        before = states().where(F.col("step") == step - 1)
+        asked = _with_state(pending.where(F.col("step") == step), before)
+        exchanges.append(answer_conversations(asked, answerer, rewrite))
+
+    return script.join(states().drop("question_id"), ["session_id", "step"]).select(
         "question_id",
         "session_id",
         "action",
@@ -108,6 +111,12 @@ def replay_sessions(
     )
 
 
+def _with_state(questions: DataFrame, states: DataFrame) -> DataFrame:
+    """Add to each question the state of its session after the step before, where that is known."""
+    following = states.select("session_id", (F.col("step") + 1).alias("step"), *_STATE)
+    return questions.join(following, ["session_id", "step"], "left")
+
+
 def _contained_sessions(questions: DataFrame, answerer: Answerer, task_bytes: int) -> DataFrame:
     """The sessions that one task can play: few questions, all to one collection that fits."""
     chunk_bytes = F.octet_length("text") + answerer.embedder.dimension * _BYTES_PER_ELEMENT
@@ -124,17 +133,12 @@ def _contained_sessions(questions: DataFrame, answerer: Answerer, task_bytes: in
     )
 
 
-def _play_in_tasks(
-    questions: DataFrame, sessions: DataFrame, opening: DataFrame, answerer: Answerer
-) -> DataFrame:
+def _play_in_tasks(questions: DataFrame, sessions: DataFrame, answerer: Answerer) -> DataFrame:
     """Hash each collection's sessions into blocks, and play each beside a copy of its chunks."""
     blocks = F.ceil(F.sum("questions") / TASK_QUESTIONS).alias("blocks")
     counts = lookup_table(sessions.groupBy("collection_name").agg(blocks))
-    asked = (
-        questions.join(opening.withColumn("step", F.lit(1)), ["session_id", "step"], "left")
-        .join(counts, "collection_name")
-        .withColumn("block", F.pmod(F.xxhash64("session_id"), "blocks"))
-    )
+    own_block = F.pmod(F.xxhash64("session_id"), "blocks")
+    asked = questions.join(counts, "collection_name").withColumn("block", own_block)
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     held = answerer.chunks.join(counts, "collection_name").select(
         "collection_name", every_block, *CHUNK_KEY, "text", "vector"
@@ -153,7 +157,7 @@ class _Player:
         self.schema = to_arrow_schema(StructType.fromDDL(REPLAY_SCHEMA))
 
     def play(self, lines: pa.Table, chunks: pa.Table) -> pa.Table:
-        """The exchanges of a block of sessions. A session's first line brings its opening state."""
+        """The exchanges of a block of sessions. A session's first line brings its state so far."""
         points = PointBlock(chunks, CHUNK_KEY, [*CHUNK_KEY, "text"])
         exchanges, states = [], {}
         for _, step in groupby(lines.sort_by("step").to_pylist(), itemgetter("step")):

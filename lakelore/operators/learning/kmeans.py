@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakelore.execution import lookup_table, materialize
+from lakelore.execution import broadcast_if_small, computed_once, lookup_table, materialize
 from lakelore.operators.arrays import squared_norms, to_matrix, to_vectors, unit_rows
 
 _CLUSTER = "group string, blocks int, cluster int, anchor array<double>"
@@ -104,10 +104,10 @@ class GroupedKMeans:
         centres = self._seed(blocked)
         for _ in range(self.max_passes):
             moving = centres.where(~F.col("settled"))
-            groups = lookup_table(moving.where(F.col("cluster") == 0).select("group"))
+            groups = computed_once(moving.where(F.col("cluster") == 0).select("group"))
             if groups.isEmpty():
                 break
-            moved = self._move(blocked.join(groups, "group"), moving)
+            moved = self._move(blocked.join(broadcast_if_small(groups), "group"), moving)
             centres = materialize(centres.where("settled").unionByName(moved))
         members = _by_block(blocked, centres, self._assign_block, _MEMBERS)
         return centres.select("group", "cluster", "centre"), members

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakelore.execution import lookup_table
+from lakelore.execution import broadcast_if_small, computed_once
 from lakelore.functions.draws import Draws
 from lakelore.operators.learning.features import index_categories
 from lakelore.operators.retail.transactions import customer_code
@@ -52,8 +52,9 @@ def generate_transactions(
         }
     )
 
-    labels = lookup_table(index_categories(examples, LABEL_COLUMNS))
+    labels = computed_once(index_categories(examples, LABEL_COLUMNS))
     choices = dict(labels.groupBy("column_name").count().collect())
+    labels = broadcast_if_small(labels)
     for column in LABEL_COLUMNS:
         options = labels.where(F.col("column_name") == column).select(
             F.col("label_index").cast("long").alias("choice"), F.col("label").alias(column)

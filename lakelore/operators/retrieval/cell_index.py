@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelore.execution import lookup_table, materialize
+from lakelore.execution import broadcast_if_small, computed_once, lookup_table, materialize
 from lakelore.operators.arrays import to_matrix, to_vectors, unit_rows
 from lakelore.operators.learning.kmeans import lloyd
 from lakelore.operators.ordering import top_per_group
@@ -88,7 +88,8 @@ class CellIndex:
         self.spark, self.path = spark, path
         self.centroids = read_parquet(spark, f"{path}/centroids", _CENTROIDS)
         one_per_collection = self.centroids.where(F.col("cell") == 0)
-        self._divided = lookup_table(one_per_collection.select("collection_name", "probes"))
+        divided = computed_once(one_per_collection.select("collection_name", "probes"))
+        self._has_cells, self._divided = not divided.isEmpty(), broadcast_if_small(divided)
         self._nearest_cells = NearestPoints(self.centroids.drop("probes"), ["cell"])
 
     @classmethod
@@ -107,7 +108,7 @@ class CellIndex:
         write_parquet(centroids, f"{path}/centroids")
 
         index = cls(points.sparkSession, path)
-        if not sizes.isEmpty():
+        if index._has_cells:
             placed = index._nearest_cells.with_hits(large, POINT_KEY, 1, keep_vector=True)
             cell = F.col("hits")[0]["cell"].alias("cell")
             write_parquet(placed.select(*points.columns, cell), f"{path}/cells")
@@ -122,13 +123,12 @@ class CellIndex:
         """
         points = self._undivided(read_parquet(self.spark, f"{self.path}/points", _POINTS))
         visits = self._undivided(queries)
-        has_cells = not self._divided.isEmpty()
-        if has_cells:
+        if self._has_cells:
             cells = read_parquet(self.spark, f"{self.path}/cells", f"{_POINTS}, cell int")
             points = points.unionByName(cells)
             visits = visits.unionByName(self._probes(queries, query_key, k))
         search = NearestPoints(points, ["point_id"], within=["collection_name", "cell"])
-        return search.ranked(visits, query_key, k, repeated_keys=has_cells).drop("cell")
+        return search.ranked(visits, query_key, k, repeated_keys=self._has_cells).drop("cell")
 
     def _undivided(self, rows: DataFrame) -> DataFrame:
         """The rows of the small collections, in their only cell."""

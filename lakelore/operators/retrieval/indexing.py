@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelore.execution import lookup_table, spread, staged
+from lakelore.execution import broadcast_if_small, computed_once, spread, staged
 from lakelore.functions.vectors import all_zero
 from lakelore.models import STAND_IN_EMBEDDER, Embedder
 from lakelore.operators.calls import EMBEDDING_BATCH, embed_text
@@ -58,7 +58,7 @@ class Indexer:
             .when(other_model | (F.col("dimension") != self.embedder.dimension), "mismatch")
             .otherwise("indexed")
         )
-        return lookup_table(
+        return computed_once(
             documents.select("collection_name")
             .distinct()
             .join(self.store.collections.read(), "collection_name", "left")
@@ -84,7 +84,8 @@ class Indexer:
         candidates = (
             spread(documents)
             .withColumn("revision_id", F.lit(None).cast("long"))
-            .join(decisions.where(F.col("action") != "mismatch"), "collection_name")
+            .join(broadcast_if_small(decisions), "collection_name")
+            .where(F.col("action") != "mismatch")
         )
         stored = self.store.documents.read()
         self._put(_due(candidates, stored, is_chosen, reindex), stored)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lakelore.execution import lookup_table
+from lakelore.execution import broadcast_if_small, computed_once
 from lakelore.operators.retrieval.matching import PointBlock
 
 TOP_K = 4
@@ -137,7 +137,7 @@ class NearestPoints:
         points = self.points if self.at_most is None else self.at_most
         cores = queries.sparkSession.sparkContext.defaultParallelism
         asked, held = F.col("asked"), F.col("rows") - F.col("asked")
-        return lookup_table(
+        return computed_once(
             queries.select(*self.within, F.lit(1).alias("asked"))
             .union(points.select(*self.within, F.lit(0)))
             .groupBy(*self.within)
@@ -153,6 +153,8 @@ class NearestPoints:
         """Each query's hits in each of its tiles, and whether any query has more than one tile."""
         within, tile, point_key = list(self.within), [*self.within, *_TILE], self.point_key
         counts = self._block_counts(queries)
+        split = not counts.where(F.col("_point_blocks") > 1).isEmpty()
+        counts = broadcast_if_small(counts)
         own = [name for name in queries.columns if keep_vector or name != "vector"]
         payload = [name for name in self.points.columns if name not in ("vector", *within)]
         queries = queries.withColumn("_k", F.lit(k))
@@ -170,7 +172,6 @@ class NearestPoints:
 
         tiles = asked.groupBy(*tile).cogroup(held.groupBy(*tile))
         found = tiles.applyInArrow(search_tile, schema.toNullable())
-        split = not counts.where(F.col("_point_blocks") > 1).isEmpty()
         return found.select(F.struct(*own).alias("_query"), "_k", "_point_block", "hits"), split
 
 

@@ -10,8 +10,9 @@ from collections import defaultdict
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lakelore.execution import lookup_table, materialize
+from lakelore.execution import broadcast_if_small, computed_once, materialize
 from lakelore.operators.tracing.traces import SPAN_KEY
 
 TASK_SPANS = 20_000
@@ -27,9 +28,6 @@ _TREE = pa.schema(
         "link": pa.string(),
     }
 )
-_TREE_SCHEMA = """
-    trace_id string, span_id string, top_span_id string, depth int, path string,
-    descendants bigint, link string"""
 
 
 def span_tree(spans: DataFrame, task_spans: int = TASK_SPANS) -> DataFrame:
@@ -40,18 +38,19 @@ def span_tree(spans: DataFrame, task_spans: int = TASK_SPANS) -> DataFrame:
     """
     links = spans.select(*SPAN_KEY, "parent_id", "span_name")
     sizes = links.groupBy("trace_id").count()
-    large = lookup_table(sizes.where(F.col("count") > task_spans).select("trace_id"))
+    large = computed_once(sizes.where(F.col("count") > task_spans).select("trace_id"))
 
     buckets = max(links.count() // task_spans, spans.sparkSession.sparkContext.defaultParallelism)
     trees = (
-        links.join(large, "trace_id", "anti")
+        links.join(broadcast_if_small(large), "trace_id", "anti")
         .withColumn("bucket", F.pmod(F.xxhash64("trace_id"), F.lit(buckets)))
         .groupBy("bucket")
-        .applyInArrow(_walk_traces, _TREE_SCHEMA)
+        .applyInArrow(_walk_traces, from_arrow_schema(_TREE))
     )
     if large.isEmpty():
         return trees
-    return trees.unionByName(_double_pointers(links.join(large, "trace_id", "semi").distinct()))
+    in_large = links.join(broadcast_if_small(large), "trace_id", "semi")
+    return trees.unionByName(_double_pointers(in_large.distinct()))
 
 
 def _walk_traces(links: pa.Table) -> pa.Table:

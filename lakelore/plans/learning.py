@@ -16,7 +16,7 @@ from lakelore.operators.retail import feed
 from lakelore.plans.customers import MEASURES
 from lakelore.plans.sales import enrich_transactions
 from lakelore.plans.steps import current_points, output_folder, parsed_feed
-from lakelore.sources.lake import write_parquet
+from lakelore.sources.lake import read_parquet, write_parquet
 from lakelore.sources.tables import read_table
 
 TEST_FROM = date(2024, 7, 1)
@@ -39,11 +39,22 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_for_new_rows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    encodings_path: str | None = None,
 ) -> DataFrame:
-    """Encode the feed's good lines with the transactions' ``encodings``, saved and loaded again."""
-    path = f"{output_folder(spark, output_dir)}/encodings"
-    saved = write_parquet(index_categories(spark, data_dir), path)
+    """Build feature vectors for the feed's good lines, which never change the encodings.
+
+    The encodings are loaded from ``encodings_path``. Without one, they are first fitted on the
+    transactions and saved as ``encodings``.
+    """
+    if encodings_path:
+        saved = read_parquet(spark, encodings_path)
+    else:
+        path = f"{output_folder(spark, output_dir)}/encodings"
+        saved = write_parquet(index_categories(spark, data_dir), path)
     encoded = features.prepare_features(feed.accepted_lines(parsed_feed(spark, data_dir)), saved)
     return encoded.select("line_id", "status", "features")
 

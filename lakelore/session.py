@@ -4,31 +4,39 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Settings that can only be made before Spark starts.
+START_UP = {
     "spark.ui.enabled": "false",
+    # Jobs with many steps would otherwise compile the same code again and again, and spend much of
+    # their planning time recording Python call sites.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller made their own.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # By default Spark sorts a task's rows as soon as it has sketches of more than 128 groups.
+    # Spark would sort a task's rows as soon as it has sketches of more than 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streams that drop repeats remember every key, which would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Jobs with many steps would otherwise compile the same code again and again, and spend much of
-    # their planning time recording Python call sites.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session; ``settings`` win over the defaults.
+    """Start or join a session; ``settings`` win over all others.
 
     Object stores are configured the usual way, through ``spark.hadoop.fs.*`` settings.
     """
-    builder = SparkSession.builder.appName("lakelore").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("lakelore").config(map={**START_UP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

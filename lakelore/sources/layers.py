@@ -53,10 +53,6 @@ class LayeredTable:
         """The current rows. The DataFrame keeps showing them when later layers are added."""
         return self._read(self._live())
 
-    def read_layer(self, layer: int) -> DataFrame:
-        """The rows that one update wrote."""
-        return self._read([(layer, layer)])
-
     def live_folders(self) -> list[str]:
         """The folders that readers use, oldest first. All others can be retired."""
         return [self._folder(layers) for layers in self._live()]

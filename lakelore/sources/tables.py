@@ -1,5 +1,7 @@
 """The input tables: their declared schemas, and a reader that checks them."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -59,21 +61,27 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it under another type."""
 
 
+def _family(kind: str) -> str:
+    """A type's name without the widths of its numbers, in which writers often differ."""
+    return re.sub(r"\bfloat\b", "double", re.sub(r"\b(tiny|small|big)int\b", "int", kind))
+
+
 def check_schema(df: DataFrame, declared: str) -> DataFrame:
-    """Return the declared columns in their order, or raise :class:`SchemaMismatch`.
+    """Return the declared columns in their order and types, or raise :class:`SchemaMismatch`.
 
     Reading with a schema would turn a missing column into nulls without a word.
     """
-    expected = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(declared)}
+    schema = StructType.fromDDL(declared)
+    expected = {field.name: field.dataType.simpleString() for field in schema}
     found = dict(df.dtypes)
     problems = [
         f"{name} should be {kind} but is {found.get(name, 'missing')}"
         for name, kind in expected.items()
-        if found.get(name) != kind
+        if _family(found.get(name, "")) != _family(kind)
     ]
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return df if list(found) == list(expected) else df.select(*expected)
+    return df if df.dtypes == list(expected.items()) else df.to(schema)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelore.execution import lookup_table, run_together
+from lakelore.execution import computed_once, run_together
 from lakelore.models import Embedder
 from lakelore.operators.calls import CALL_TYPE
 from lakelore.operators.retrieval.points import apply_writes, check_writes, latest_writes
@@ -68,7 +68,7 @@ class VectorStore:
 
     def _registered(self, users: DataFrame, embedder: Embedder) -> DataFrame:
         names = users.select("collection_name").distinct()
-        found = lookup_table(names.join(self.collections.read(), "collection_name", "left"))
+        found = computed_once(names.join(self.collections.read(), "collection_name", "left"))
         model, dimension = F.col("embedding_model"), F.col("dimension")
         foreign = found.where((model != embedder.name) | (dimension != embedder.dimension))
         if other := foreign.first():

@@ -151,13 +151,15 @@ WRITES = [
     (21, "small", 6, [1e-30, 1e30], "extreme"),
     (22, "zeros", 1, [0, 0], "only zero"),
 ]
+UNUSABLE_VECTORS = [None, [], [0, 0], [1, 0, 0], [None, 1], [math.nan, 1], [math.inf, 1]]
 SEARCHES = [
-    ("small", [3, 4], None), ("small", [30, 40], 1), ("small", [1, 0], 50), ("small", [1, 0], 0),
-    ("small", [1, 0], -1), ("small", [0, 0], 3), ("small", None, 3), ("small", [1, 0, 0], 3),
-    ("small", [], 3), ("small", [None, 1], 3), ("small", [math.nan, 1], 3),
-    (
-        "small", [math.inf, 1], 3
-    ), ("wide", [1] * 128, 3), ("zeros", [1, 1], 3), ("nowhere", [1, 0], 3),
+    ("small", [3, 4], None),
+    ("small", [30, 40], 1),
+    *[("small", [1, 0], top_k) for top_k in (2**31 - 1, 0, -1)],
+    *[("small", vector, 3) for vector in UNUSABLE_VECTORS],
+    ("wide", [1] * 128, 3),
+    ("zeros", [1, 1], 3),
+    ("nowhere", [1, 0], 3),
 ]
 
 QUESTIONS = [

@@ -18,9 +18,8 @@ def shared_session(spark, monkeypatch):
 def test_every_job_needs_only_a_session_and_a_data_folder():
     for job in cli.all_jobs().values():
         parameters = inspect.signature(job).parameters.values()
-        assert [
-            each.name for each in parameters if each.default is each.empty
-        ] == ["spark", "data_dir"]
+        required = [each.name for each in parameters if each.default is each.empty]
+        assert required == ["spark", "data_dir"]
 
 
 def test_a_result_is_printed(handmade, capsys):

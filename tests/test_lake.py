@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from lakelore.operators.learning.features import write_features
 from lakelore.operators.retail import feed
-from lakelore.plans import lake_sql, learning_sql, sales, sales_sql
+from lakelore.plans import lake_sql, learning, learning_sql, sales, sales_sql
 from lakelore.plans import lake as jobs
 from lakelore.sources import catalog, lake
-from lakelore.sources.tables import SchemaMismatch, read_table
+from lakelore.sources.tables import SchemaMismatch, check_schema, read_table
 from tests import odd_rows
 from tests.fakes import leave_half_written
 from tests.support import (
@@ -77,6 +77,13 @@ def test_a_load_refuses_input_of_another_shape(spark, handmade, tmp_path, out):
     assert not Path(out).exists()
 
 
+def test_numbers_of_another_width_are_read_as_declared(spark):
+    given = frame(spark, "extra string, score float, turn bigint", [("x", 0.5, 3)])
+    checked = check_schema(given, "turn int, score double")
+    assert checked.dtypes == [("turn", "int"), ("score", "double")]
+    assert tuples(checked) == [(3, 0.5)]
+
+
 def test_reading_one_month_opens_no_other_files(spark, handmade, out):
     enriched = sales.enrich_transactions(spark, handmade.path)
     lake.write_partitioned(enriched, out)
@@ -136,9 +143,8 @@ def test_a_refresh_adds_each_line_once_and_leaves_other_files_alone(spark, tmp_p
     second = deliver("2024-02-01", "never", "2024-07-04")
     assert first.items() <= second.items()
     assert [file.parent.name for file in second.keys() - first.keys()] == ["month=7"]
-    assert tuples(
-        feed.quarantine(spark, f"{out}/rejected").read()
-    ) == [(99, None, "{", "malformed")]
+    rejected = feed.quarantine(spark, f"{out}/rejected").read()
+    assert tuples(rejected) == [(99, None, "{", "malformed")]
 
 
 def test_a_published_table_answers_by_name_and_outlives_a_drop(spark, handmade, out):
@@ -190,3 +196,11 @@ def test_features_can_be_stored_as_mllib_vectors(spark, handmade, out):
     assert len(stored.columns) == 21 + 4 + 1
     expected = handmade.query(f"SELECT features FROM ({learning_sql.TRANSACTION_FEATURES})")
     assert_same_rows(stored.select(vector_to_array(F.col("features"))), expected)
+
+
+def test_saved_encodings_apply_without_the_transactions(spark, handmade, tmp_path, out):
+    learning.transaction_features(spark, handmade.path, out)
+    only_feed = write_tables(tmp_path, transaction_feed=odd_rows.TABLES["transaction_feed"])
+    saved = f"{out}/features/encodings"
+    encoded = learning.features_for_new_rows(spark, only_feed.path, encodings_path=saved)
+    assert_matches_sql(encoded, handmade, learning_sql.FEED_FEATURES)

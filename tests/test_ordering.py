@@ -55,7 +55,6 @@ def test_contenders_hold_the_top_rows_and_few_others(spark):
     kept = ordering.contenders(df, ["shop"], "amount", 3)
     assert kept.where(F.col("shop") == "hot").count() < 20
     assert_same_rows(
-        ordering.top_per_group(
-            kept, ["shop"], order, 3
-        ), ordering.top_per_group(df, ["shop"], order, 3)
+        ordering.top_per_group(kept, ["shop"], order, 3),
+        ordering.top_per_group(df, ["shop"], order, 3),
     )

@@ -145,9 +145,8 @@ def test_only_stale_questions_are_answered_again(spark, handmade, tmp_path, out)
     model = WatchedModel(tmp_path)
     stale = answers.stale_answers(spark, handmade.path, out, model=model).collect()
     assert_same_rows(answers.stale_answers(spark, handmade.path, out, model=model), stale)
-    assert stale and len(model.log.calls()) == len(
-        brute_force.real_questions(handmade)
-    ) + len(stale)
+    first_answers = len(brute_force.real_questions(handmade))
+    assert stale and len(model.log.calls()) == first_answers + len(stale)
 
 
 def memory_of(spark, out):
@@ -193,10 +192,12 @@ def test_the_model_can_restate_follow_up_questions(spark, handmade, tmp_path):
     assert standalone[2] == "école emoji"
 
 
-def test_a_replay_is_not_repeated_and_leaves_the_final_memory(spark, handmade, tmp_path, out):
+def test_a_later_replay_plays_only_the_lines_that_were_added(spark, handmade, tmp_path, out):
+    so_far = odd_rows.TABLES | {"kb_questions": odd_rows.TABLES["kb_questions"][:10]}
     model = WatchedModel(tmp_path)
+    chats.chat_session_replay(spark, write_tables(tmp_path, **so_far).path, out, model=model)
     played = tuples(chats.chat_session_replay(spark, handmade.path, out, model=model))
-    assert_same_rows(chats.chat_session_replay(spark, handmade.path, out, model=model), played)
+    assert_same_rows(chats.chat_session_replay(spark, handmade.path), played)
     answered = [row for row in played if row[2] == "answered"]
     assert len(model.log.calls()) == len(answered)
     assert memory_of(spark, out).count() == len(set(odd_rows.MESSAGES)) + 2 * len(answered)
@@ -228,11 +229,11 @@ def test_sessions_played_in_steps_match_those_played_in_tasks(spark, handmade, t
 
     in_tasks, calls = play("tasks", task_bytes=2**20)
     in_steps, step_calls = play("steps", task_bytes=0)
-    assert (in_tasks.last_layer(), in_steps.last_layer()) == (0, 3)
+    assert (in_tasks.last_layer(), in_steps.last_layer()) == (0, 2)
     assert calls == step_calls and len(calls) == 4
     assert_same_rows(in_steps.read(), in_tasks.read())
 
-    Path(out, "steps/layers=3-3/_SUCCESS").unlink()
+    Path(out, "steps/layers=2-2/_SUCCESS").unlink()
     resumed, repeated_calls = play("steps", task_bytes=0)
     assert len(repeated_calls) == 1
     assert_same_rows(resumed.read(), in_tasks.read())

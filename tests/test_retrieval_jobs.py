@@ -148,9 +148,8 @@ def test_store_and_query_corpus(spark, tables):
         tables.rows("SELECT doc_id, text AS page_content, 'all' AS collection_name FROM documents")
     )
     expected = [
-        (
-            item["item_id"], *corpus.ask("all", item["text"], k=3)[1:]
-        ) for item in tables.rows("benchmark")
+        (item["item_id"], *corpus.ask("all", item["text"], k=3)[1:])
+        for item in tables.rows("benchmark")
     ]
     assert_same_rows(answers.store_and_query_corpus(spark, tables.path), expected)
 

@@ -123,9 +123,8 @@ def test_approximate_search_job(spark, tables, out):
 
 
 def test_related_points_job(spark, tables):
-    found = vectors.approx_related_points(
-        spark, tables.path, settings=SMALL_CELLS
-    ).toArrow().to_pandas()
+    related = vectors.approx_related_points(spark, tables.path, settings=SMALL_CELLS)
+    found = related.toArrow().to_pandas()
     stored = tables.query(f"FROM ({vectors_sql.STORED_POINTS}) ORDER BY point_id").to_pandas()
     expected_rows = 0
     for name, points in stored.groupby("collection_name"):
@@ -141,6 +140,5 @@ def test_related_points_job(spark, tables):
         )
         assert np.allclose(rows.score, scores[own, other], atol=1e-6)
         assert (rows.score >= np.sort(scores)[own, -k] - 1e-6).mean() >= 0.9
-    assert len(
-        found.drop_duplicates(["collection_name", "point_id", "neighbour_id"])
-    ) == expected_rows
+    pairs = found.drop_duplicates(["collection_name", "point_id", "neighbour_id"])
+    assert len(pairs) == len(found) == expected_rows

@@ -14,9 +14,8 @@ from lakelore.operators.retrieval.chunking import Splitter
 from tests import brute_force
 from tests.support import frame, tuples
 
-TEXTS = st.lists(
-    st.sampled_from(["a", "bcd", "😀", " ", "\n", "\n\n", "\xa0", "x" * 25])
-).map("".join)
+PIECES = ["a", "bcd", "😀", " ", "\n", "\n\n", "\xa0", "x" * 25]
+TEXTS = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 @settings(max_examples=1000, deadline=None, database=None)
@@ -47,9 +46,8 @@ def test_tokens_are_letters_and_numbers_in_every_script():
 def test_every_kind_of_white_space_separates_and_is_stripped(spark):
     assert sorted(text.WHITE_SPACE) == sorted(brute_force.SPACES)
     lines = frame(spark, "line string", [(f"{gap}a{gap}b{gap}",) for gap in text.WHITE_SPACE])
-    assert set(
-        tuples(lines.select(text.word_count("line"), F.length(text.strip("line"))))
-    ) == {(2, 3)}
+    measured = lines.select(text.word_count("line"), F.length(text.strip("line")))
+    assert set(tuples(measured)) == {(2, 3)}
 
 
 def test_figures_are_written_with_halves_away_from_zero(spark):
