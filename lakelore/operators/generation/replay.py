@@ -55,7 +55,8 @@ def script_sessions(lines: DataFrame) -> DataFrame:
         .when(command.isin(QUIT, SHOW_MEMORY), command)
         .otherwise("answered")
     )
-    acted = lines.join(ends, "session_id", "left").withColumn("action", action).drop("end")
+    ended = lines.join(lookup_table(ends), "session_id", "left")
+    acted = ended.withColumn("action", action).drop("end")
     is_question = (F.col("action") == "answered").cast("int")
     return running_totals(acted, ["session_id"], [F.col("question_id")], {"step": is_question})
 

@@ -116,7 +116,7 @@ def fit_question_categories(labelled: DataFrame) -> PipelineModel:
     Case and white space don't matter. Without training rows, the prediction is null.
     """
     if labelled.isEmpty():
-        return PipelineModel([_adding("string(NULL) AS predicted")])
+        return PipelineModel([_adding(predicted="string(NULL)")])
     terms = r"""
         SELECT *, words || zip_with(words, array_prepend(words, '^'),
                                     (word, before) -> concat_ws(' ', before, word)) AS terms

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakelore.execution import materialize
+from lakelore.execution import lookup_table, materialize, run_together
 from lakelore.operators.ordering import contenders, join_groups, running_totals, top_per_group
 from lakelore.operators.retail.transactions import HIGH_VALUE, exact_amount, high_value
 
@@ -79,14 +79,18 @@ def ranked_purchases(
 def ranked_purchases_all(enriched: DataFrame, threshold: float = HIGH_VALUE) -> DataFrame:
     """Every high-value purchase with its rank in its state, ties sharing one, and the average.
 
-    Only the distinct amounts of a state are put in order. The purchases then look their rank up.
+    Only the distinct amounts of a state are put in order. The purchases then look their rank up, in
+    a join where adaptive execution splits the rows of an amount that very many of them share.
     """
     purchases = high_value(enriched, threshold)
     key = ["state", "total_amount"]
-    amounts = materialize(purchases.groupBy(*key).agg(F.count("*").alias("tied")))
-    ranks = running_totals(
-        amounts, ["state"], [-F.col("total_amount")], {"at_least": F.col("tied")}
-    ).select(*key, (F.col("at_least") - F.col("tied") + 1).alias("rank_in_state"))
-    standings = join_groups(ranks, _state_averages(purchases), ["state"])
+    amounts, averages = run_together(
+        enriched.sparkSession,
+        lambda: materialize(purchases.groupBy(*key).agg(F.count("*").alias("tied"))),
+        lambda: lookup_table(_state_averages(purchases)),
+    )
+    tied = F.col("tied")
+    counted = running_totals(amounts, ["state"], [-F.col("total_amount")], {"at_least": tied})
+    ranks = counted.select(*key, (F.col("at_least") - tied + 1).alias("rank_in_state"))
     lines = purchases.select("state", "product", "transaction_id", "total_amount")
-    return join_groups(lines, standings, key)
+    return join_groups(join_groups(lines, ranks, key), averages, ["state"])

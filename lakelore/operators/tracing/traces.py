@@ -7,7 +7,7 @@ maps and reply bodies stay out of the shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelore.execution import materialize
+from lakelore.execution import lookup_table, materialize
 from lakelore.functions import strict_json
 from lakelore.functions.times import hour_start, milliseconds_between
 from lakelore.models.served import BAD_REPLY, CONNECTION_ERROR, STATUS_ERROR
@@ -92,7 +92,7 @@ def latency_report(spans: DataFrame) -> DataFrame:
         return F.min(F.when(enough, duration)).alias(f"p{percent}_ms")
 
     return (
-        join_groups(reached, totals, operation)
+        join_groups(reached, lookup_table(totals), operation)
         .groupBy(*operation, "spans", "errors", "timed_spans")
         .agg(
             F.try_divide(F.max("total_ms"), "timed_spans").alias("mean_ms"),

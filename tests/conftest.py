@@ -36,7 +36,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time shows any step that wrongly depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    # Four cores, and two attempts per task.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -77,3 +78,12 @@ def handmade(folder_of_tables):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Treat every table as too large to broadcast."""
+    monkeypatch.setattr("lakelore.execution.BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

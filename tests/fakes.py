@@ -1,11 +1,12 @@
 """Models that record or fail their calls, and files that look like an interrupted write."""
 
 import json
+import os
 import sys
 import uuid
 from pathlib import Path
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from lakelore.models import DigestModel, HashingEmbedder
 
@@ -56,6 +57,27 @@ class WatchedModel(DigestModel):
         return super().complete(prompt, model_name, options)
 
 
+def _crash_on_first_attempt() -> None:
+    if TaskContext.get().attemptNumber() == 0:
+        os._exit(1)
+
+
+class CrashingEmbedder(HashingEmbedder):
+    """The stand-in embedder, in a worker process that dies unless its task is a retry."""
+
+    def embed(self, texts):
+        _crash_on_first_attempt()
+        return super().embed(texts)
+
+
+class CrashingModel(DigestModel):
+    """The stand-in model, in a worker process that dies unless its task is a retry."""
+
+    def complete(self, prompt, model_name, options):
+        _crash_on_first_attempt()
+        return super().complete(prompt, model_name, options)
+
+
 def leave_half_written(folder: str | Path) -> None:
     """A folder as a killed job leaves it: a broken data file and no commit marker."""
     Path(folder).mkdir(parents=True)

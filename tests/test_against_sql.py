@@ -91,3 +91,12 @@ SQL = {
 @pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, tables, job):
     assert_matches_sql(job(spark, tables.path), tables, SQL[job])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [sales.top_customers_per_state, learning.transaction_features, vectors.similarity_search],
+    ids=lambda job: job.__name__,
+)
+def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, handmade, no_broadcasts, job):
+    assert_matches_sql(job(spark, handmade.path), handmade, SQL[job])

@@ -88,11 +88,12 @@ def test_reading_one_month_opens_no_other_files(spark, handmade, out):
     enriched = sales.enrich_transactions(spark, handmade.path)
     lake.write_partitioned(enriched, out)
     leave_half_written(f"{out}/year=2024/month=5")
+    stored = lake.read_partitioned(spark, out, enriched.schema)
     for year, month in [(2024, 2), (None, None)]:
         wanted = enriched.where(F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month))
-        assert_same_rows(
-            lake.read_partitioned(spark, out, enriched.schema, year=year, month=month), wanted
-        )
+        one_month = lake.read_partitioned(spark, out, enriched.schema, year=year, month=month)
+        assert_same_rows(one_month, wanted)
+        assert_same_rows(lake.in_months_of(stored, wanted), wanted)
 
 
 @pytest.mark.parametrize("target", ["raw", "raw/inner", ".", "other/../raw/"])

@@ -1,6 +1,6 @@
 """Clusters against their definition, and predictions against held-out rows."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -199,3 +199,15 @@ def test_categories_come_from_the_text_alone_whatever_its_case(spark, sample, tm
         FROM kb_questions""")
     again = learning.question_category_prediction(spark, shouted)
     assert_same_rows(again.drop("category"), result.drop("category"))
+
+
+@pytest.mark.parametrize(
+    ("job", "cutoff", "fallback"),
+    [
+        (learning.satisfaction_prediction, date(1400, 1, 1), 3.0),
+        (learning.churn_prediction, date(1500, 3, 2), 0.5),
+        (learning.question_category_prediction, date(2000, 1, 1), None),
+    ],
+)
+def test_models_without_training_rows_fall_back(spark, handmade, job, cutoff, fallback):
+    assert {row[-1] for row in tuples(job(spark, handmade.path, cutoff=cutoff))} == {fallback}

@@ -1,13 +1,16 @@
 """Running totals and top rows when one group, or one repeated row, holds much of the table."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakelore.operators import ordering
-from tests.support import assert_same_rows, frame, tuples
+from lakelore.operators.retail.rankings import ranked_purchases_all
+from lakelore.operators.retail.transactions import with_total_amount
+from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 SCHEMA = "shop string, day int, note string, amount double"
 
@@ -58,3 +61,29 @@ def test_contenders_hold_the_top_rows_and_few_others(spark):
         ordering.top_per_group(kept, ["shop"], order, 3),
         ordering.top_per_group(df, ["shop"], order, 3),
     )
+
+
+@pytest.fixture
+def eager_skew_handling(spark):
+    """Let a few kilobytes count as a skewed partition."""
+    names = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    for name in names:
+        spark.conf.set(f"spark.sql.adaptive.{name}", "2k")
+    yield
+    for name in names:
+        spark.conf.unset(f"spark.sql.adaptive.{name}")
+
+
+def test_a_hot_amount_is_ranked_in_several_tasks(spark, no_broadcasts, eager_skew_handling):
+    purchases = spark.range(20_000, numPartitions=4).selectExpr(
+        "'AA' AS state",
+        "'Lamp' AS product",
+        "string(id) AS transaction_id",
+        "if(id < 100, 2000D + id, 1500D) AS price",
+        "1 AS quantity",
+        "0D AS discount",
+    )
+    ranked = ranked_purchases_all(with_total_amount(purchases))
+    ranks = Counter(row.rank_in_state for row in ranked.collect())
+    assert ranks == dict.fromkeys(range(1, 101), 1) | {101: 19_900}
+    assert "skew=true" in physical_plan(ranked)

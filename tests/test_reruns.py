@@ -15,7 +15,13 @@ from lakelore.sources.layers import LayeredTable
 from lakelore.sources.tables import read_table
 from lakelore.sources.vector_store import VectorStore
 from tests import brute_force, odd_rows
-from tests.fakes import WatchedEmbedder, WatchedModel, leave_half_written
+from tests.fakes import (
+    CrashingEmbedder,
+    CrashingModel,
+    WatchedEmbedder,
+    WatchedModel,
+    leave_half_written,
+)
 from tests.support import assert_matches_sql, assert_same_rows, data_files, tuples, write_tables
 
 
@@ -141,6 +147,13 @@ def test_a_failing_model_marks_only_its_own_answers(spark, handmade, tmp_path, o
     assert spans.where("status_code = 'ERROR'").count() == 4
 
 
+def test_lost_workers_change_neither_answers_nor_spans(spark, handmade, out):
+    models = {"embedder": CrashingEmbedder(), "model": CrashingModel()}
+    survived = tuples(answers.rag_answer_run(spark, handmade.path, out, **models))
+    assert_same_rows(survived, answers.rag_answer_run(spark, handmade.path))
+    assert TraceLog(spark, f"{out}/spans").table.read().count() == 4 * len(survived)
+
+
 def test_only_stale_questions_are_answered_again(spark, handmade, tmp_path, out):
     model = WatchedModel(tmp_path)
     stale = answers.stale_answers(spark, handmade.path, out, model=model).collect()

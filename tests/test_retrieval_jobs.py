@@ -3,7 +3,12 @@
 from collections import defaultdict
 from statistics import fmean
 
+from lakelore.models import STAND_IN_EMBEDDER
+from lakelore.operators.generation.answering import Answerer, real_questions
+from lakelore.operators.retrieval.search import Tiling
 from lakelore.plans import answers, chats, documents, indexing, vectors_sql
+from lakelore.plans.steps import index_corpus
+from lakelore.sources.tables import read_table
 from lakelore.streaming import jobs as streams
 from tests import brute_force
 from tests.brute_force import SPACES, Corpus
@@ -213,3 +218,13 @@ def test_chat_session_replay(spark, tables):
             ended.add(session)
         expected.append((line["question_id"], session, *outcome, len(memory)))
     assert_same_rows(chats.chat_session_replay(spark, tables.path), expected)
+
+
+def test_answers_from_split_collections_without_any_broadcast(spark, handmade, out, no_broadcasts):
+    chunks = index_corpus(spark, handmade.path, out, STAND_IN_EMBEDDER).store.chunks()
+    answerer = Answerer(chunks, tiling=Tiling(queries=4, points=5))
+    result = answerer.answer_questions(
+        real_questions(read_table(spark, handmade.path, "kb_questions"))
+    )
+    expected = [(line["question_id"], found.sources, found.text) for line, found in asked(handmade)]
+    assert_same_rows(result.select("question_id", "sources", "answer"), expected)
