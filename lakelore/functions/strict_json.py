@@ -1,10 +1,11 @@
 """Strict checks on JSON text, on top of ``from_json``.
 
-``from_json`` is lenient in two ways that matter when a feed is validated. It ignores whatever
-follows the first value, and it reads ``1`` and ``"1"`` into the same string. So text is *probed*:
+``from_json`` is lenient in ways that matter when a feed is validated. It ignores whatever follows
+the first value, reads on after some errors, and reads ``1`` and ``"1"`` into the same string. So
+text is *probed*:
 
-* It is parsed as the first element of an array that ends in a checksum of the text. The checksum
-  is the second and last element only if the text was exactly one value.
+* It is parsed as the first element of an array that ends in a checksum of the text. Only if the
+  text was exactly one value is the checksum the second and last element, with no error on the way.
 * A space is put after every double quote. That never changes whether the text is valid, but now
   every string starts with a space, and no other value does.
 
@@ -24,14 +25,18 @@ _CHECKSUM = "checksum"
 def _probe(text: Column, shape: DataType) -> Column:
     checksum = F.xxhash64(text).cast("string")
     marked = F.replace(text, F.lit('"'), F.lit('" '))
-    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_CHECKSUM}":"'), checksum, F.lit('"}]'))
-
-    def only_value(parsed: Column) -> Column:
-        closed = (F.size(parsed) == 2) & (F.get(parsed, 1)[_CHECKSUM] == checksum)
-        return F.when(closed, F.get(parsed, 0))
-
-    # The lambda names the parsed array, so that the text is parsed once rather than once per use.
-    return F.transform(F.array(F.from_json(wrapped, ArrayType(shape), _STRICT)), only_value)[0]
+    closing = F.concat(F.lit(f',{{"{_CHECKSUM}":"'), checksum, F.lit('"}]}'))
+    wrapped = F.concat(F.lit('{"elements":['), marked, closing)
+    schema = StructType().add("elements", ArrayType(shape)).add("broken", StringType())
+    parsed = F.from_json(wrapped, schema, {**_STRICT, "columnNameOfCorruptRecord": "broken"})
+
+    def only_value(result: Column) -> Column:
+        elements = result["elements"]
+        closed = (F.size(elements) == 2) & (F.get(elements, 1)[_CHECKSUM] == checksum)
+        return F.when(closed & result["broken"].isNull(), F.get(elements, 0))
+
+    # The lambda names the result, so that the text is parsed once rather than once per use.
+    return F.transform(F.array(parsed), only_value)[0]
 
 
 def probe_fields(text: Column, names: Sequence[str]) -> Column:
