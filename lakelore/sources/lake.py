@@ -16,8 +16,9 @@ from lakelore.sources import folders
 
 MONTH_FOLDERS = ("year", "month")
 
-# Quotes are doubled inside quoted fields, as RFC 4180 has it and spreadsheets expect.
-_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# Quotes are doubled inside quoted fields, as RFC 4180 has it and spreadsheets expect. Left at its
+# default, the second escape character would be NUL, and those would vanish from labels.
+_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 Schema = StructType | str
 

@@ -41,7 +41,7 @@ def test_every_layout_gives_back_exactly_what_was_written(spark, handmade, out,
 
 
 def test_csv_labels_survive_for_spark_and_other_readers(spark, out):
-    signs = ["", "a", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "'"]
+    signs = ["", "a", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "'", "\x00"]
     labels = [None, *{a + b + c for a in signs for b in signs for c in signs}]
     rows = [(label, number, label) for number, label in enumerate(labels)]
     stored = lake.write_csv_report(frame(spark, "first string, n int, last string", rows), out)
