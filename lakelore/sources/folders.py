@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file rather than a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write into this folder ran to its end."""
     file_system, marker = _locate(spark, f"{path}/{COMMIT_MARKER}")
@@ -29,7 +35,7 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 
 def count_data_files(spark: SparkSession, path: str) -> int:
-    """The number of entries of a folder that Spark doesn't hide; 1 for a single file."""
+    """The number of entries of a folder that Spark doesn't hide."""
     return sum(not name.startswith(("_", ".")) for name in children(spark, path))
 
 

@@ -31,16 +31,16 @@ def replay_table(
 ) -> DataFrame:
     """Stream the given columns of a stored table in about ``batches`` batches.
 
-    A folder of enough files is streamed where it lies, and files that are added later are picked
-    up by the next run. A batch can't be less than a file, so a table of fewer files is first split
-    into ``staging_dir``, once.
+    A folder is streamed where it lies, and files that are added later are picked up by the next
+    run. A batch can't be less than a file, so a table that is a single file is first split into
+    ``staging_dir``, once.
     """
     path = table_path(data_dir, table)
-    if folders.count_data_files(spark, path) < max(batches, 2):
+    if folders.is_file(spark, path):
         path = staging_dir
         if not folders.is_committed(spark, path):
             _split_into_files(read_table(spark, data_dir, table).select(*columns), path, batches)
-    files_per_batch = math.ceil(folders.count_data_files(spark, path) / batches)
+    files_per_batch = max(math.ceil(folders.count_data_files(spark, path) / batches), 1)
     return read_arrivals(spark, path, table, files_per_batch).select(*columns)
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from lakelore.streaming import jobs
 from tests import odd_rows
-from tests.support import assert_same_rows, write_rows, write_tables
+from tests.support import assert_same_rows, tuples, write_rows, write_tables
 
 STREAMED_TABLES = {
     jobs.stream_feed_to_lake: "transaction_feed",
@@ -32,11 +32,17 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, handmade, tmp_path, out
 
     deliver(0)
     deliver(2)
-    job(spark, data, out, batches=2)
+    job(spark, data, out)
     commits = Path(out, "checkpoint/commits")
     assert sorted(file.name for file in commits.glob("[0-9]")) == ["0", "1"]
     for note_of_last_batch in commits.glob("*1*"):
         note_of_last_batch.unlink()
 
     deliver(1)
-    assert_same_rows(job(spark, data, out, batches=2), job(spark, handmade.path, batches=1))
+    assert_same_rows(job(spark, data, out), job(spark, handmade.path, batches=1))
+
+
+def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, handmade, out):
+    first = tuples(jobs.stream_daily_revenue(spark, handmade.path, out, batches=3))
+    assert_same_rows(jobs.stream_daily_revenue(spark, handmade.path, out, batches=3), first)
+    assert len(list(Path(out, "checkpoint/commits").glob("[0-9]"))) == 3
