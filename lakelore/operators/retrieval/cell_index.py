@@ -96,7 +96,10 @@ class CellIndex:
     def build(
         cls, points: DataFrame, path: str, settings: IndexSettings = DEFAULT_SETTINGS
     ) -> "CellIndex":
-        """Index all non-zero points under ``path``, replacing an earlier index there."""
+        """Index all non-zero points under ``path``, replacing an earlier index there.
+
+        The parts are written one after another, so an interrupted build must be run again.
+        """
         points = write_parquet(searchable(points), f"{path}/points")
         sizes = points.groupBy("collection_name").agg(F.count("*").alias("size"))
         sizes = lookup_table(sizes.where(F.col("size") > settings.exact_up_to))

@@ -118,7 +118,7 @@ def stale_answers(
 ) -> DataFrame:
     """Apply the revisions, and answer again the questions whose context they changed.
 
-    Questions without a row in ``current_answers`` are first answered from the index as it stands.
+    Questions that ``current_answers`` has no answer to are first answered from the index as it is.
     Afterwards only those in a collection that a revision touched are searched again. Returns the
     old and new sources and answer of every question that was answered anew.
     """
@@ -129,6 +129,7 @@ def stale_answers(
         real_questions(read_table(spark, data_dir, "kb_questions")),
         ["question_id"],
         Answerer(indexer.store.chunks(), embedder, model).answer_questions,
+        is_done=F.isnotnull("answer"),
     )
 
     revisions = read_table(spark, data_dir, "kb_revisions")

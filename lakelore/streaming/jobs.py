@@ -10,6 +10,7 @@ from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, Languag
 from lakelore.operators.generation import memory
 from lakelore.operators.generation.answering import Answerer
 from lakelore.operators.retail import feed
+from lakelore.operators.tracing.traces import SPAN_KEY
 from lakelore.plans.steps import index_corpus, output_folder, stored_chunks
 from lakelore.sources.lake import read_partitioned
 from lakelore.sources.tables import FED_LAKE_SCHEMA, read_table
@@ -123,7 +124,8 @@ def stream_span_monitor(
 ) -> DataFrame:
     """Keep hourly ``metrics`` of calls, errors and latency per project and kind of span."""
     out = output_folder(spark, output_dir)
-    spans = replay_table(spark, data_dir, "trace_spans", f"{out}/arrivals", batches)
+    columns = [*SPAN_KEY, "project_name", "span_kind", "start_time", "end_time", "status_code"]
+    spans = replay_table(spark, data_dir, "trace_spans", f"{out}/arrivals", batches, columns)
     metrics = sinks.span_metrics_table(spark, f"{out}/metrics")
     catch_up(spark, sinks.keep_span_metrics(spans, metrics), f"{out}/checkpoint")
     return metrics.read()

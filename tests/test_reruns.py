@@ -162,6 +162,14 @@ def test_only_stale_questions_are_answered_again(spark, handmade, tmp_path, out)
     assert stale and len(model.log.calls()) == first_answers + len(stale)
 
 
+def test_a_refresh_also_makes_up_for_failed_answers(spark, handmade, tmp_path, out):
+    failing, working = WatchedModel(tmp_path, poison="Question: ???"), WatchedModel(tmp_path)
+    for model in (failing, working):
+        answers.stale_answers(spark, handmade.path, out, model=model)
+    (call,) = working.log.calls()
+    assert "Question: ???" in call["prompt"]
+
+
 def memory_of(spark, out):
     return spark.read.parquet(f"{out}/memory").drop("sent_at")
 
