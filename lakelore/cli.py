@@ -49,11 +49,13 @@ _READERS = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(
+    modules: Sequence[types.ModuleType] = _JOB_MODULES,
+) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules, by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -72,10 +74,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=pkgutil.resolve_name, metavar="MODULE:NAME")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[types.ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakelore", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
@@ -92,9 +94,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the named job, and save or print its result."""
-    arguments = vars(_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = _JOB_MODULES
+) -> None:
+    """Run the named job of these modules, and save or print its result."""
+    arguments = vars(_parser(modules).parse_args(argv))
     job, save, rows = (arguments.pop(name) for name in ("job", "save", "rows"))
     result = job(build_session(), **arguments)
     if save:

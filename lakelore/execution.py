@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakelore.sources import folders
@@ -30,7 +30,7 @@ def scratch_dir(spark: SparkSession) -> str:
 
     It lies under ``spark.checkpoint.dir``. Only a local session may leave that setting out.
     """
-    return folders.new_temporary_folder(spark, _shared_folder(spark))
+    return folders.TemporaryFolder(spark, _shared_folder(spark)).path
 
 
 def _written(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -46,16 +46,49 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """Materialize a DataFrame just for a block, so that a long-running stream piles nothing up."""
-    with folders.temporary_folder(df.sparkSession, _shared_folder(df.sparkSession)) as folder:
-        yield _written(df, folder)
+    folder = folders.TemporaryFolder(df.sparkSession, _shared_folder(df.sparkSession))
+    try:
+        yield _written(df, folder.path)
+    finally:
+        folder.remove()
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """About what a row takes in memory."""
+    size = F.lit(8 * (len(df.columns) + 1)).cast("long")
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary") or kind.endswith(">"):
+            content = F.to_json(name) if kind.endswith(">") else F.col(name)
+            size += F.coalesce(F.octet_length(content), F.lit(0))
+    return size
+
+
+def _written_and_measured(df: DataFrame, folder: str) -> tuple[DataFrame, int, int]:
+    """Write a table; also return its rows and bytes, which are counted on the way."""
+    size = Observation()
+    counted = df.observe(size, F.count("*").alias("rows"), F.sum(_row_bytes(df)).alias("bytes"))
+    return _written(counted, folder), size.get["rows"], size.get["bytes"] or 0
+
+
+def materialize_checked(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize a table, and tell whether it has few enough bytes to be broadcast."""
+    table, _, size = _written_and_measured(df, scratch_dir(df.sparkSession))
+    return table, size <= BROADCAST_BYTES
 
 
 def computed_once(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a table that is usually small: kept in memory if within bounds, else materialized."""
-    head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return materialize(df)
-    return df.sparkSession.createDataFrame(head, df.schema)
+    """Compute a table that is usually small: kept in memory if within bounds, else materialized.
+
+    The table is measured while it is written, so nothing is collected before its size is known.
+    """
+    spark = df.sparkSession
+    folder = folders.TemporaryFolder(spark, _shared_folder(spark))
+    table, rows, size = _written_and_measured(df, folder.path)
+    if rows > max_rows or size > BROADCAST_BYTES:
+        return table
+    held = spark.createDataFrame(table.toArrow(), table.schema)
+    folder.remove()
+    return held
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

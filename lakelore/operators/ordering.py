@@ -82,7 +82,7 @@ def running_totals(
     if rows <= range_rows:
         return summed(df, *keys)
 
-    ranged = _with_range(df, [*map(F.col, keys), *order], max(range_rows, rows / MAX_RANGES))
+    ranged = with_range(df, [*map(F.col, keys), *order], max(range_rows, rows / MAX_RANGES))
     part = ["_range", *keys]
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -102,7 +102,7 @@ def running_totals(
     return joined.withColumns(raised).select(*df.columns, *totals)
 
 
-def _with_range(df: DataFrame, sort_key: Sequence[Column], range_rows: float) -> DataFrame:
+def with_range(df: DataFrame, sort_key: Sequence[Column], range_rows: float) -> DataFrame:
     """Add ``_range``, a number that rises with the sort key about every ``range_rows`` rows.
 
     The ranges start at sampled keys that are fixed in the plan, so every pass over the rows and
@@ -112,19 +112,20 @@ def _with_range(df: DataFrame, sort_key: Sequence[Column], range_rows: float) ->
     sample = df.select(key.alias("key")).sample(min(_DRAWS_PER_RANGE / range_rows, 1.0), seed=0)
     sample = sample.withColumn("tie", F.rand(1))
     drawn = F.sort_array(F.collect_list(F.struct("key", "tie")))
-    starts, distinct_keys = (
+    follower = F.slice("starts", 2, F.size("starts"))
+    starts, has_repeats = (
         sample.agg(drawn.alias("drawn"))
-        .select(F.filter("drawn", lambda _, place: place % _DRAWS_PER_RANGE == 0).alias("starts"))
+        .select(F.filter("drawn", lambda _, at: (at + 1) % _DRAWS_PER_RANGE == 0).alias("starts"))
         .select(
             F.transform("starts", lambda start: F.to_json(start)),
-            F.size(F.array_distinct("starts.key")),
+            F.array_contains(F.zip_with("starts", follower, lambda a, b: a.key == b.key), True),
         )
         .first()
     )
 
     # A key that starts two ranges has more copies than one should hold. Its copies are dealt out at
     # random, and the deal is stored so that it is made only once.
-    if distinct_keys < len(starts):
+    if has_repeats:
         df = materialize(df.withColumn("_tie", F.rand(2)))
     else:
         df = df.withColumn("_tie", F.lit(0.0))

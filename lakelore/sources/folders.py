@@ -1,8 +1,6 @@
 """Looking at folders through Hadoop's file system API, so that any URI Spark can read works."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,34 +43,29 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def new_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a fresh name under ``parent``; it goes when the application ends."""
-    path = f"{parent.rstrip('/')}/lakelore-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder with a fresh name under ``parent``; it goes when the application ends."""
 
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/lakelore-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Create a folder with a fresh name under ``parent``, and remove it after the block."""
-    own_folder = new_temporary_folder(spark, parent)
-    try:
-        yield own_folder
-    finally:
-        file_system, location = _locate(spark, own_folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+    def remove(self) -> None:
+        """Remove the folder ahead of time."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
-def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target that is, holds or lies inside the source: writing it would harm the input."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
-    def qualified(path: str) -> str:
-        file_system, location = _locate(spark, path)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    first, second = qualified(source), qualified(target)
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse a target that is, holds or lies inside the source: writing it would harm the input."""
+    first, second = (qualified(spark, path).rstrip("/") + "/" for path in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"the target {target} overlaps the source {source}")

@@ -46,7 +46,7 @@ def test_running_totals_carry_over_between_ranges(spark, copies):
 
 def test_ranges_stay_small_even_among_copies(spark):
     df = frame(spark, SCHEMA, skewed_rows(copies=900))
-    ranged = ordering._with_range(df, [*map(F.col, df.columns)], range_rows=100)
+    ranged = ordering.with_range(df, [*map(F.col, df.columns)], range_rows=100)
     assert max(count for _, count in tuples(ranged.groupBy("_range").count())) < 300
 
 
