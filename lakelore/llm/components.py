@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 from lakelore.execution import materialize
 from lakelore.operators.joins import Lookup
 
+_FILE_ROWS = 500_000
+
+
+def in_full_files(df: DataFrame, rows: int) -> DataFrame:
+    """Gather about so many narrow rows into tasks that each have a file's worth to write."""
+    return df.coalesce(rows // _FILE_ROWS + 1)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between ``one`` and ``other``, each ``node`` with the least node that it reaches.
@@ -17,9 +24,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("one") != F.col("other")).select(
         F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")
     )
-    edges = materialize(edges.distinct())
+    edges = materialize(edges)
+    count = edges.count()
     while True:
-        least = Lookup.of(edges.groupBy("node").agg(F.min("root").alias("least")))
+        least = edges.groupBy("node").agg(F.min("root").alias("least"))
+        least = Lookup.of(in_full_files(least, count))
         near = least.join(edges, {"node": F.col("node")}, salt=F.col("root"))
         far = least.renamed("least", "beyond").join(
             near, {"node": F.col("least")}, salt=F.xxhash64("node", "root")
@@ -29,7 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         moves = far.select(
             mover.alias("node"), target.alias("root"), (target != F.col("root")).alias("moved")
         )
-        moves = materialize(moves.groupBy("node", "root").agg(F.max("moved").alias("moved")))
+        moves = moves.groupBy("node", "root").agg(F.max("moved").alias("moved"))
+        moves = materialize(in_full_files(moves, count))
         edges = moves.drop("moved")
         if moves.where("moved").isEmpty():
             return edges

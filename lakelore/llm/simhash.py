@@ -6,13 +6,13 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
 from lakelore.execution import materialize
-from lakelore.llm.components import connected_components
+from lakelore.llm.components import connected_components, in_full_files
 from lakelore.llm.corpus import document_key, key_columns, limit_arrow_batches, utf8
 from lakelore.llm.gray_index import GrayIndex
 from lakelore.operators.joins import Lookup
@@ -61,7 +61,7 @@ def near_duplicate_groups(
 
     place = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "text_hash")
     groups = rooted.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("size"))
-    firsts = Lookup.of(groups.where(F.col("size") > 1).drop("size"))
+    firsts = Lookup.of(in_full_files(groups.where(F.col("size") > 1).drop("size"), rows.count()))
     first = F.coalesce("first", place)
     return firsts.join(rooted, {"root": F.col("root")}, salt=F.col("doc_id")).select(
         *rows.columns,
@@ -91,16 +91,22 @@ def spanning_links(rows: DataFrame, max_distance: int, group_rows: int) -> DataF
     by its other bits. Each group is searched in its own tree, and gives fewer links than members.
     """
     if not 0 <= max_distance < 64 or group_rows < 2**max_distance:
-        raise ValueError("max_distance must be from 0 to 63, and group_rows at least 2 to its power")
+        raise ValueError("max_distance must be from 0 to 63, and group_rows at least 2 ** that")
     group = {"mask": F.col("mask"), "bits": F.col("fingerprint").bitwiseAND(F.col("mask"))}
-    pending = rows.select("fingerprint", F.lit(0).cast("long").alias("mask")).distinct()
-    settled = []
-    while not (pending := materialize(_in_bands(pending, max_distance + 1))).isEmpty():
-        sizes = pending.groupBy("mask", group["bits"].alias("bits")).count()
-        large = Lookup.of(sizes.where(F.col("count") > group_rows))
-        settled.append(large.join(pending, group, "anti", salt=F.col("fingerprint")))
-        pending = large.join(pending, group, "semi", salt=F.col("fingerprint")).distinct()
-    members = reduce(DataFrame.union, settled, pending)
+    pending = rows.select("fingerprint", F.lit(0).cast("long").alias("mask"))
+    masks, count, settled = [0], rows.count(), []
+    while masks:
+        count *= max_distance + 1
+        banded = _in_bands(pending.distinct(), masks, max_distance + 1)
+        banded = materialize(in_full_files(banded, count))
+        sizes = banded.groupBy("mask", group["bits"].alias("bits")).count()
+        large = Lookup.of(in_full_files(sizes.where(F.col("count") > group_rows), count))
+        settled.append(large.join(banded, group, "anti", salt=F.col("fingerprint")))
+        pending = large.join(banded, group, "semi", salt=F.col("fingerprint"))
+        # There is at most one mask for each choice of bands so far.
+        pending_by_mask = dict(large.table.groupBy("mask").sum("count").collect())
+        masks, count = list(pending_by_mask), sum(pending_by_mask.values())
+    members = reduce(DataFrame.union, settled)
 
     def link(shard: pa.Table) -> pa.Table:
         index = GrayIndex(shard["fingerprint"].to_numpy().view(np.uint64), shard["tree"].to_numpy())
@@ -116,16 +122,12 @@ def spanning_links(rows: DataFrame, max_distance: int, group_rows: int) -> DataF
     return dealt.groupBy("shard").applyInArrow(link, "one long, other long")
 
 
-def _in_bands(members: DataFrame, bands: int) -> DataFrame:
+def _in_bands(members: DataFrame, masks: list[int], bands: int) -> DataFrame:
     """A row per band of the bits that a member's mask leaves free, with that band in its mask."""
-
-    def widened(band: int) -> Column:
-        own = F.filter("free", lambda _, place: place % bands == band)
-        return F.aggregate(own, F.col("mask"), lambda mask, bit: mask.bitwiseOR(bit))
-
-    bits = F.lit(np.left_shift(1, np.arange(64)))
-    free = F.filter(bits, lambda bit: bit.bitwiseAND(F.col("mask")) == 0)
-    masks = members.select("mask").distinct().withColumn("free", free)
-    wider = Lookup.of(masks.select("mask", F.array(*map(widened, range(bands))).alias("wider")))
-    banded = wider.join(members, {"mask": F.col("mask")}, salt=F.col("fingerprint"))
-    return banded.select("fingerprint", F.explode("wider").alias("mask"))
+    bits = np.left_shift(1, np.arange(64))
+    wider = [
+        F.lit(np.array([mask | bits[bits & mask == 0][band::bands].sum() for band in range(bands)]))
+        for mask in masks
+    ]
+    by_mask = F.map_from_arrays(F.lit(np.array(masks)), F.array(*wider))
+    return members.select("fingerprint", F.explode(by_mask[F.col("mask")]).alias("mask"))
