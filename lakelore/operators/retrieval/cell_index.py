@@ -1,46 +1,42 @@
 """Approximate search through an inverted file index (Jégou, Douze and Schmid, TPAMI 2011).
 
-A large collection is divided into cells around k-means centroids, and a query is compared only with
-the points of the cells nearest to it. How many cells that takes is measured for each collection
-when the index is built. A small collection is a single cell, and so is searched exactly.
+A collection of n points is divided into about √n cells around k-means centroids, and a query is
+compared only with the points of the cells nearest to it. How many cells that takes is measured for
+each collection when the index is built. Every step is a distributed search or aggregate.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelore.execution import broadcast_if_small, computed_once, lookup_table, materialize
-from lakelore.operators.arrays import to_matrix, to_vectors, unit_rows
-from lakelore.operators.learning.kmeans import lloyd
+from lakelore.execution import materialize
+from lakelore.functions.vectors import all_zero
+from lakelore.operators.joins import Lookup
 from lakelore.operators.ordering import top_per_group
-from lakelore.operators.retrieval.matching import best_matches
 from lakelore.operators.retrieval.points import POINT_KEY, searchable
 from lakelore.operators.retrieval.search import TOP_K, NearestPoints
 from lakelore.sources.lake import read_parquet, write_parquet
 
-_POINTS = "collection_name string, point_id bigint, vector array<float>"
-_CENTROIDS = "collection_name string, cell int, vector array<float>, probes int"
+_CELL = ["collection_name", "cell"]
+_CELLS = "collection_name string, point_id bigint, vector array<float>, cell bigint"
+_CENTROIDS = "collection_name string, cell bigint, vector array<float>"
+_PROBES = "collection_name string, probes int"
 
 
 @dataclass(frozen=True)
 class IndexSettings:
     """How an index is built.
 
-    A collection of more than ``exact_up_to`` points gets cells of about ``cell_points``, but at
-    most ``max_cells``, trained on about ``training_points``. Searches probe as many cells as it
-    took ``trial_queries`` held-out points to find the share ``recall`` of ``trial_k`` neighbours.
+    Centroids start at points picked by hash and move to their cells' means ``passes`` times.
+    Searches probe as many cells as it took ``trial_queries`` of a collection's points to find the
+    share ``recall`` of their ``trial_k`` true neighbours, so fewer passes cost time, not recall.
     """
 
     recall: float = 0.97
-    exact_up_to: int = 4096
-    cell_points: int = 512
-    max_cells: int = 2048
-    training_points: int = 32_768
-    trial_queries: int = 400
+    passes: int = 2
+    trial_queries: int = 200
     trial_k: int = 10
     seed: int = 42
 
@@ -48,49 +44,60 @@ class IndexSettings:
 DEFAULT_SETTINGS = IndexSettings()
 
 
-def _train(sample: pa.Table, settings: IndexSettings) -> pa.Table:
-    """One collection's centroids, and how many of their cells a search has to probe."""
-    rows = to_matrix(sample.sort_by("point_id")["vector"])
-    np.random.default_rng(settings.seed).shuffle(rows)
-    trials, known = np.split(rows, [min(settings.trial_queries, len(rows) // 2)])
+def _with_collection_facts(rows: DataFrame, facts: DataFrame, key: Sequence[str]) -> DataFrame:
+    same_collection = {"collection_name": F.col("collection_name")}
+    return Lookup.of(facts).join(rows, same_collection, "inner", salt=F.xxhash64(*key))
 
-    cells = min(-(-sample["size"][0].as_py() // settings.cell_points), settings.max_cells)
-    directions = unit_rows(known)
-    means = lloyd(directions, directions[:cells], steps=8).centres.astype(np.float32)
+
+def _in_cells(points: DataFrame, centroids: DataFrame) -> DataFrame:
+    placed = NearestPoints(centroids, ["cell"]).with_hits(points, POINT_KEY, 1, keep_vector=True)
+    return placed.select(*points.columns, F.col("hits")[0]["cell"].alias("cell"))
+
+
+def _mean_directions(cells: DataFrame) -> DataFrame:
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    coordinates = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
     # Opposite vectors can cancel out, and a centroid without direction would attract nothing.
-    centroids = np.where(means.any(axis=1, keepdims=True), means, known[0])
-    homes = best_matches(known, centroids, 1).places[:, 0]
-    occupied, cell_of = np.unique(homes, return_inverse=True)
-    centroids = centroids[occupied]
-
-    neighbours = best_matches(trials, known, min(settings.trial_k, len(known))).places
-    probe_order = best_matches(trials, centroids, len(centroids)).places
-    needed = np.take_along_axis(probe_order.argsort(), cell_of[neighbours], axis=1) + 1
-    probes = np.quantile(needed, settings.recall, method="higher")
-    return pa.table(
-        {
-            "collection_name": pa.repeat(sample["collection_name"][0], len(centroids)),
-            "cell": np.arange(len(centroids), dtype=np.int32),
-            "vector": to_vectors(centroids.astype(np.float32)),
-            "probes": np.full(len(centroids), probes, np.int32),
-        }
+    any_direction = F.array_repeat(F.lit(1).cast("float"), F.size("vector"))
+    return (
+        cells.withColumn("length", length)
+        .select(*_CELL, "length", F.posexplode("vector").alias("axis", "value"))
+        .groupBy(*_CELL, "axis")
+        .agg(F.avg(F.col("value") / F.col("length")).cast("float").alias("mean"))
+        .groupBy(*_CELL)
+        .agg(coordinates.alias("vector"))
+        .withColumn("vector", F.when(all_zero("vector"), any_direction).otherwise(F.col("vector")))
+    )
+
+
+def _needed_probes(cells: DataFrame, centroids: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Per collection, how far down its list of cells a trial query had to go for its neighbours."""
+    trial = ["collection_name", "trial_id"]
+    draw = [F.xxhash64("point_id", F.lit(settings.seed + 1)), "point_id"]
+    trials = top_per_group(cells, ["collection_name"], draw, settings.trial_queries)
+    trials = materialize(
+        trials.withColumnRenamed("point_id", "trial_id").select(*trial, "vector", "cells")
     )
+    exact = NearestPoints(cells.drop("cells"), ["point_id"])
+    neighbours = exact.ranked(trials, trial, settings.trial_k + 1).drop("rank")
+    probe_order = NearestPoints(centroids, ["cell"]).ranked(trials, trial, F.col("cells"))
+    needed = F.when(F.col("point_id") != F.col("trial_id"), F.col("rank"))
+    probes = F.coalesce(F.ceil(F.percentile(needed, settings.recall)), F.lit(1)).cast("int")
+    reached = neighbours.join(probe_order, [*trial, "cell"])
+    return reached.groupBy("collection_name").agg(probes.alias("probes"))
 
 
 class CellIndex:
     """An index that is stored under ``path``.
 
-    ``points`` holds all points. For the large collections, ``centroids`` describes the cells and
-    ``cells`` holds the points again, each with its cell.
+    ``cells`` holds the points with their cells, ``centroids`` describes the cells, and ``probes``
+    says how many of them a search in each collection visits.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+        self.cells = read_parquet(spark, f"{path}/cells", _CELLS)
         self.centroids = read_parquet(spark, f"{path}/centroids", _CENTROIDS)
-        one_per_collection = self.centroids.where(F.col("cell") == 0)
-        divided = computed_once(one_per_collection.select("collection_name", "probes"))
-        self._has_cells, self._divided = not divided.isEmpty(), broadcast_if_small(divided)
-        self._nearest_cells = NearestPoints(self.centroids.drop("probes"), ["cell"])
+        self.probes = read_parquet(spark, f"{path}/probes", _PROBES)
 
     @classmethod
     def build(
@@ -100,22 +107,19 @@ class CellIndex:
 
         The parts are written one after another, so an interrupted build must be run again.
         """
-        points = write_parquet(searchable(points), f"{path}/points")
-        sizes = points.groupBy("collection_name").agg(F.count("*").alias("size"))
-        sizes = lookup_table(sizes.where(F.col("size") > settings.exact_up_to))
-        large = points.join(sizes, "collection_name")
-
-        draw = F.pmod(F.xxhash64("point_id", F.lit(settings.seed)), F.col("size"))
-        samples = large.where(draw < settings.training_points).groupBy("collection_name")
-        centroids = samples.applyInArrow(lambda sample: _train(sample, settings), _CENTROIDS)
-        write_parquet(centroids, f"{path}/centroids")
-
-        index = cls(points.sparkSession, path)
-        if index._has_cells:
-            placed = index._nearest_cells.with_hits(large, POINT_KEY, 1, keep_vector=True)
-            cell = F.col("hits")[0]["cell"].alias("cell")
-            write_parquet(placed.select(*points.columns, cell), f"{path}/cells")
-        return index
+        points = materialize(searchable(points))
+        sizes = points.groupBy("collection_name").agg(F.ceil(F.sqrt(F.count("*"))).alias("cells"))
+        points = _with_collection_facts(points, sizes, POINT_KEY)
+        draw = F.xxhash64("point_id", F.lit(settings.seed))
+        lots = points.groupBy("collection_name", F.pmod(draw, "cells").alias("cell"))
+        centroids = materialize(lots.agg(F.min_by("vector", draw).alias("vector")))
+        for _ in range(settings.passes):
+            centroids = materialize(_mean_directions(_in_cells(points, centroids)))
+
+        cells = write_parquet(_in_cells(points, centroids), f"{path}/cells")
+        occupied = write_parquet(centroids.join(cells, _CELL, "semi"), f"{path}/centroids")
+        write_parquet(_needed_probes(cells, occupied, settings), f"{path}/probes")
+        return cls(points.sparkSession, path)
 
     def search(
         self, queries: DataFrame, query_key: Sequence[str], k: int | Column = TOP_K
@@ -124,26 +128,14 @@ class CellIndex:
 
         No cell is empty, so probing at least ``k`` cells finds ``k`` points if there are so many.
         """
-        points = self._undivided(read_parquet(self.spark, f"{self.path}/points", _POINTS))
-        visits = self._undivided(queries)
-        if self._has_cells:
-            cells = read_parquet(self.spark, f"{self.path}/cells", f"{_POINTS}, cell int")
-            points = points.unionByName(cells)
-            visits = visits.unionByName(self._probes(queries, query_key, k))
-        search = NearestPoints(points, ["point_id"], within=["collection_name", "cell"])
-        return search.ranked(visits, query_key, k, repeated_keys=self._has_cells).drop("cell")
-
-    def _undivided(self, rows: DataFrame) -> DataFrame:
-        """The rows of the small collections, in their only cell."""
-        return rows.join(self._divided, "collection_name", "anti").withColumn("cell", F.lit(0))
-
-    def _probes(self, queries: DataFrame, query_key: Sequence[str], k: int | Column) -> DataFrame:
-        """The queries of the large collections, once for each cell that they visit."""
-        probing = queries.join(self._divided, "collection_name")
+        probing = _with_collection_facts(queries, self.probes, query_key)
         wanted = F.greatest("probes", F.lit(k))
-        routed = self._nearest_cells.with_hits(probing, query_key, wanted, keep_vector=True)
+        nearest_cells = NearestPoints(self.centroids, ["cell"])
+        routed = nearest_cells.with_hits(probing, query_key, wanted, keep_vector=True)
         routes = materialize(routed.select(*queries.columns, "hits.cell"))
-        return routes.withColumn("cell", F.explode("cell"))
+        visits = routes.withColumn("cell", F.explode("cell"))
+        search = NearestPoints(self.cells, ["point_id"], within=_CELL)
+        return search.ranked(visits, query_key, k, repeated_keys=True).drop("cell")
 
 
 def related_points(

@@ -2,23 +2,36 @@
 
 Each collection's queries and points are hashed into blocks of bounded size. A *tile*, one block of
 each, is scored in one task by matrix products and gives back only its best points per query. So no
-pair is ever a row, no vector is broadcast, and a large collection is spread over the cluster.
+pair is ever a row, no vector is broadcast, and a large collection is spread over the cluster. Where
+points go to several tiles, they go without their texts, which are joined to the final hits.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lakelore.execution import broadcast_if_small, computed_once
+from lakelore.execution import computed_once
+from lakelore.operators.joins import Lookup
 from lakelore.operators.retrieval.matching import PointBlock
 
 TOP_K = 4
 
 _TILE = ("_query_block", "_point_block")
+# Up to so many searched groups are named in the scan of the points, which can then skip data.
+_PUSHED_GROUPS = 100
+
+
+class _Found(NamedTuple):
+    """Each query's hits in each of its tiles, the greatest ``k``, and whether any group was cut."""
+
+    rows: DataFrame
+    most_hits: int
+    is_tiled: bool
 
 
 @dataclass(frozen=True)
@@ -86,13 +99,15 @@ class NearestPoints:
 
         With ``repeated_keys`` a query may have a row in several groups, and they share one ranking.
         """
-        found, split = self._search(queries, query_key, k, keep_vector=False)
-        rows = found.select("_query.*", "_k", F.posexplode("hits").alias("_place", "_hit"))
-        rank = self._standing(query_key) if split or repeated_keys else F.col("_place") + 1
-        # Against a constant, Spark cuts each query's rows to k before the shuffle.
-        limit = k if isinstance(k, int) else F.col("_k")
-        ranked = rows.select("*", "_hit.*", rank.alias("rank")).where(F.col("rank") <= limit)
-        return ranked.drop("_k", "_place", "_hit")
+        found = self._search(queries, query_key, k, keep_vector=False)
+        rows = found.rows.select("_query.*", "_k", F.posexplode("hits").alias("_place", "_hit"))
+        merges = found.is_tiled or repeated_keys
+        rank = self._standing(query_key) if merges else F.col("_place") + 1
+        # Against a constant, Spark cuts each query's rows before the shuffle.
+        best = rows.withColumn("rank", rank).where(F.col("rank") <= found.most_hits)
+        best = best.where(F.col("rank") <= F.col("_k"))
+        best = self._with_payload(best, query_key) if found.is_tiled else best
+        return best.select(*rows.columns, "_hit.*", "rank").drop("_k", "_place", "_hit")
 
     def with_hits(
         self,
@@ -102,24 +117,24 @@ class NearestPoints:
         keep_vector: bool = False,
     ) -> DataFrame:
         """Every query with the array of its ``hits``, best first, in place of its vector."""
-        found, split = self._search(queries, query_key, k, keep_vector)
-        if not split:
-            return found.select("_query.*", "hits")
-
-        # Of a query's rows from all its tiles, only one carries its own columns to the merge.
-        is_carrier = (F.col("_point_block") == 0) & (F.zeroifnull("_place") == 0)
-        is_hit = F.isnotnull("_hit") & (F.col("rank") <= F.col("_k"))
-        hits = F.collect_list(F.when(is_hit, F.struct("rank", "_hit")))
-        return (
-            found.select("*", F.posexplode_outer("hits").alias("_place", "_hit"))
-            .select(
-                *[f"_query.{name}" for name in query_key],
-                F.when(is_carrier, F.col("_query")).alias("_query"),
-                "_k",
-                "_hit",
-            )
+        found = self._search(queries, query_key, k, keep_vector)
+        if not found.is_tiled:
+            return found.rows.select("_query.*", "hits")
+
+        # A row without a hit, which ranks first, carries the query's own columns through the merge.
+        with_carrier = F.when(F.col("_point_block") == 0, F.array_prepend("hits", None))
+        named = [f"_query.{name}" for name in dict.fromkeys([*query_key, *self.within])]
+        is_carrier = F.isnull("_hit")
+        best = (
+            found.rows.withColumn("_hit", F.explode(F.coalesce(with_carrier, "hits")))
+            .select(*named, F.when(is_carrier, F.col("_query")).alias("_query"), "_k", "_hit")
             .withColumn("rank", self._standing(query_key))
-            .where(is_hit | F.isnotnull("_query"))
+            .where(F.col("rank") <= found.most_hits + 1)
+            .where(is_carrier | (F.col("rank") - 1 <= F.col("_k")))
+        )
+        hits = F.collect_list(F.when(F.col("rank") > 1, F.struct("rank", "_hit")))
+        return (
+            self._with_payload(best, query_key)
             .groupBy(*query_key)
             .agg(
                 F.first("_query", ignorenulls=True).alias("_query"),
@@ -129,19 +144,36 @@ class NearestPoints:
         )
 
     def _standing(self, query_key: Sequence[str]) -> Column:
-        order = [F.desc("_hit.score"), *[f"_hit.{name}" for name in self.point_key]]
+        order = [F.desc_nulls_first("_hit.score"), *[f"_hit.{name}" for name in self.point_key]]
         return F.row_number().over(Window.partitionBy(*query_key).orderBy(*order))
 
+    def _payload(self) -> list[str]:
+        return [name for name in self.points.columns if name not in ("vector", *self.within)]
+
+    def _with_payload(self, rows: DataFrame, query_key: Sequence[str]) -> DataFrame:
+        """Complete each ``_hit``, which has only its key and score, from the points."""
+        if self._payload() == list(self.point_key):
+            return rows
+        wanted = [*map(F.col, self.within), *[F.col("_hit")[name] for name in self.point_key]]
+        offered = [F.col("_point")[name] for name in (*self.within, *self.point_key)]
+        # The hashes scatter the rows without a hit, which would all meet under the null key.
+        scatter = F.nvl2("_hit", F.xxhash64(*wanted), F.xxhash64(*query_key))
+        same = [scatter == F.xxhash64(*offered), *[a == b for a, b in zip(wanted, offered)]]
+        points = self.points.select(F.struct(*self.within, *self._payload()).alias("_point"))
+        hit = F.struct(*[f"_point.{name}" for name in self._payload()], "_hit.score")
+        return rows.join(points, same, "left").withColumn("_hit", hit).drop("_point")
+
     def _block_counts(self, queries: DataFrame) -> DataFrame:
-        """Into how many blocks the queries and the points of each searched group are cut."""
+        """Per searched group, into how many blocks each side is cut, and the greatest ``k``."""
         points = self.points if self.at_most is None else self.at_most
         cores = queries.sparkSession.sparkContext.defaultParallelism
         asked, held = F.col("asked"), F.col("rows") - F.col("asked")
         return computed_once(
-            queries.select(*self.within, F.lit(1).alias("asked"))
-            .union(points.select(*self.within, F.lit(0)))
+            queries.select(*self.within, F.lit(1).alias("asked"), "_k")
+            .union(points.select(*self.within, F.lit(0), F.lit(0)))
+            .dropna(subset=list(self.within))
             .groupBy(*self.within)
-            .agg(F.sum(asked).alias("asked"), F.count("*").alias("rows"))
+            .agg(F.sum(asked).alias("asked"), F.count("*").alias("rows"), F.max("_k").alias("_k"))
             .where(asked > 0)
             .withColumns(self.tiling.block_counts(asked, held, cores))
             .drop("asked", "rows")
@@ -149,17 +181,27 @@ class NearestPoints:
 
     def _search(
         self, queries: DataFrame, query_key: Sequence[str], k: int | Column, keep_vector: bool
-    ) -> tuple[DataFrame, bool]:
-        """Each query's hits in each of its tiles, and whether any query has more than one tile."""
-        within, tile, point_key = list(self.within), [*self.within, *_TILE], self.point_key
-        counts = self._block_counts(queries)
-        split = not counts.where(F.col("_point_blocks") > 1).isEmpty()
-        counts = broadcast_if_small(counts)
+    ) -> _Found:
+        tile, point_key = [*self.within, *_TILE], self.point_key
         own = [name for name in queries.columns if keep_vector or name != "vector"]
-        payload = [name for name in self.points.columns if name not in ("vector", *within)]
         queries = queries.withColumn("_k", F.lit(k))
-        asked = _in_tiles(queries.join(counts, within), query_key, *_TILE)
-        held = _in_tiles(self.points.join(counts, within), point_key, *reversed(_TILE))
+        counts = self._block_counts(queries)
+        has_tiles = F.bool_or(F.col("_query_blocks") * F.col("_point_blocks") > 1)
+        groups, most_hits, is_tiled = counts.agg(F.count("*"), F.max("_k"), has_tiles).first()
+
+        payload = list(point_key) if is_tiled else self._payload()
+        points = self.points.select(*self.within, "vector", *payload)
+        if groups <= _PUSHED_GROUPS:
+            names = [name for (name,) in counts.select(self.within[0]).collect()]
+            points = points.where(F.col(self.within[0]).isin(names))
+        blocks = Lookup(counts.drop("_k"), is_small=counts.isLocal())
+
+        def in_tiles(rows: DataFrame, key: Sequence[str], *sides: str) -> DataFrame:
+            group = {name: F.col(name) for name in self.within}
+            return _in_tiles(blocks.join(rows, group, "inner", F.xxhash64(*key)), key, *sides)
+
+        asked = in_tiles(queries, query_key, *_TILE)
+        held = in_tiles(points, point_key, *reversed(_TILE))
 
         passed = [*own, "_k", "_point_block"]
         hit = StructType([held.schema[name] for name in payload]).add("score", "double")
@@ -172,7 +214,8 @@ class NearestPoints:
 
         tiles = asked.groupBy(*tile).cogroup(held.groupBy(*tile))
         found = tiles.applyInArrow(search_tile, schema.toNullable())
-        return found.select(F.struct(*own).alias("_query"), "_k", "_point_block", "hits"), split
+        rows = found.select(F.struct(*own).alias("_query"), "_k", "_point_block", "hits")
+        return _Found(rows, max(most_hits or 0, 0), bool(is_tiled))
 
 
 def as_queries(requests: DataFrame) -> DataFrame:

@@ -5,16 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakelore.operators.retrieval import cell_index
-from lakelore.operators.retrieval.cell_index import CellIndex, IndexSettings
+from lakelore.operators.retrieval.cell_index import CellIndex
 from lakelore.operators.retrieval.matching import best_matches
 from lakelore.operators.retrieval.search import NearestPoints, Tiling
 from lakelore.plans import vectors, vectors_sql
 from tests import brute_force
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 POINTS = "collection_name string, point_id bigint, vector array<float>"
 QUERIES = "search_id bigint, collection_name string, vector array<float>, top_k int"
-SMALL_CELLS = IndexSettings(exact_up_to=100, cell_points=40, training_points=1500)
 
 
 def test_results_do_not_depend_on_the_tiling(spark):
@@ -53,6 +52,17 @@ def test_results_do_not_depend_on_the_tiling(spark):
         assert {row.search_id: tuples(row.hits) for row in listed} == expected
 
 
+def test_tiles_hold_no_text_and_are_cut_before_the_merge(spark, no_broadcasts):
+    points = frame(spark, f"{POINTS}, text string", [("hot", n, [1, n], f"t{n}") for n in range(9)])
+    queries = frame(spark, QUERIES, [(n, "hot", [1, n], 1) for n in range(9)])
+    search = NearestPoints(points, ["point_id"], tiling=Tiling(queries=3, points=3))
+    hits = search.ranked(queries, ["search_id"], F.col("top_k"))
+    plan = physical_plan(hits)
+    assert "WindowGroupLimit" in plan and "salt_" in plan
+    assert not any("text#" in line for line in plan.splitlines() if "CoGroups" in line)
+    assert_same_rows(hits.select("search_id", "text"), [(n, f"t{n}") for n in range(9)])
+
+
 @pytest.mark.parametrize("dimension", [2, 64, 1024])
 def test_near_ties_are_settled_in_double_precision(dimension):
     draw = np.random.default_rng(dimension)
@@ -74,10 +84,10 @@ def topical():
 def test_a_stored_index_finds_most_neighbours_in_few_cells(spark, topical, out):
     held, asked = topical[:3000], topical[3000:]
     points = [("big", n, vector) for n, vector in enumerate(held)] + [("tiny", 0, held[0])]
-    CellIndex.build(frame(spark, POINTS, points), out, SMALL_CELLS)
+    CellIndex.build(frame(spark, POINTS, points), out)
 
     index = CellIndex(spark, out)
-    cells, probes = index.centroids.agg(F.count("*"), F.max("probes")).first()
+    cells, probes = index.centroids.count(), index.probes.agg(F.max("probes")).first()[0]
     assert probes < cells / 5
 
     wanted = [4] * 199 + [3500]
@@ -95,7 +105,7 @@ def test_a_stored_index_finds_most_neighbours_in_few_cells(spark, topical, out):
 def test_related_points_when_a_third_are_copies(spark, topical, out):
     held = np.vstack([topical[:2000], np.tile(topical[0], (1000, 1))])
     points = frame(spark, POINTS, [("big", n, vector) for n, vector in enumerate(held)])
-    related = cell_index.related_points(points, out, settings=SMALL_CELLS).toPandas()
+    related = cell_index.related_points(points, out).toPandas()
     assert related.groupby("point_id").neighbour_id.nunique().tolist() == [4] * 3000
 
     scores = brute_force.unit(held) @ brute_force.unit(held).T
@@ -106,7 +116,7 @@ def test_related_points_when_a_third_are_copies(spark, topical, out):
 
 def test_approximate_search_job(spark, tables, out):
     exact = tables.query(vectors_sql.SEARCH_HITS).to_pandas()
-    found = vectors.approx_similarity_search(spark, tables.path, out, settings=SMALL_CELLS)
+    found = vectors.approx_similarity_search(spark, tables.path, out)
     assert_same_rows(
         found.select("search_id", "rank"), exact[["search_id", "rank"]].values.tolist()
     )
@@ -123,7 +133,7 @@ def test_approximate_search_job(spark, tables, out):
 
 
 def test_related_points_job(spark, tables):
-    related = vectors.approx_related_points(spark, tables.path, settings=SMALL_CELLS)
+    related = vectors.approx_related_points(spark, tables.path)
     found = related.toArrow().to_pandas()
     stored = tables.query(f"FROM ({vectors_sql.STORED_POINTS}) ORDER BY point_id").to_pandas()
     expected_rows = 0
