@@ -53,7 +53,7 @@ def encode_labels(
     df: DataFrame, encodings: DataFrame, outputs: Mapping[str, str] = INDEX_COLUMNS
 ) -> DataFrame:
     """Add the index of each label; it is null for a null label and for one the fit never saw."""
-    encodings = lookup_table(encodings)
+    encodings = F.broadcast(encodings) if encodings.isLocal() else lookup_table(encodings)
     encoded = df
     for column, output in outputs.items():
         indices = encodings.where(F.col("column_name") == column).select(

@@ -1,13 +1,14 @@
 """K-means for many groups at once, whatever their sizes.
 
 MLlib fits one model per Spark job, which doesn't suit thousands of collections. Here each group is
-hashed into blocks of bounded size and seeded on its first block, inside a task. That already
-settles a group of one block. Larger groups are then refined over all their rows by Lloyd passes,
-in which a block sends back only its sums per cluster.
+hashed into blocks of bounded size and seeded on its first block, inside a task. Groups are then
+refined over all their rows by Lloyd passes, in which a block sends back only its sums per cluster,
+until they have settled. A group of one block mostly has by the end of its seeding.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakelore.execution import broadcast_if_small, computed_once, lookup_table, materialize
+from lakelore.execution import computed_once, materialize
 from lakelore.operators.arrays import squared_norms, to_matrix, to_vectors, unit_rows
+from lakelore.operators.joins import Lookup
 
 _CLUSTER = "group string, blocks int, cluster int, anchor array<double>"
 _CENTRES = f"{_CLUSTER}, centre array<double>, settled boolean"
@@ -74,6 +76,10 @@ def _per_cluster(block: pa.Table, clusters: np.ndarray, **columns: object) -> pa
     return pa.table({**shared, "cluster": clusters.astype(np.int32), **columns})
 
 
+def _with_group(rows: DataFrame, groups: Lookup) -> DataFrame:
+    return groups.join(rows, {"group": F.col("group")}, "inner", salt=F.col("id"))
+
+
 def _by_block(blocked: DataFrame, centres: DataFrame, work: Callable, schema: str) -> DataFrame:
     """Run ``work`` on each block together with a copy of its group's centres."""
     block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
@@ -87,7 +93,8 @@ class GroupedKMeans:
     """Divides each ``group`` of rows, which have an ``id`` and a ``vector``, into ``k`` clusters.
 
     A group with fewer distinct vectors gets fewer. Passes stop once at most ``tolerance`` of a
-    group's rows change cluster. The result doesn't depend on how the input is partitioned.
+    group's rows change cluster; if ``max_passes`` aren't enough for that, fitting fails. The result
+    doesn't depend on how the input is partitioned.
     """
 
     k: int
@@ -96,25 +103,28 @@ class GroupedKMeans:
     restarts: int = 2
     block_rows: int = 8192
     tolerance: float = 0.01
-    max_passes: int = 30
+    max_passes: int = 100
 
     def fit(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Return the centres, and each row's ``cluster`` and squared ``distance`` to its centre."""
         blocked = self._in_blocks(rows)
         centres = self._seed(blocked)
-        for _ in range(self.max_passes):
+        for passes in count():
             moving = centres.where(~F.col("settled"))
             groups = computed_once(moving.where(F.col("cluster") == 0).select("group"))
             if groups.isEmpty():
                 break
-            moved = self._move(blocked.join(broadcast_if_small(groups), "group"), moving)
+            if passes == self.max_passes:
+                raise RuntimeError(f"{groups.count()} groups haven't settled in {passes} passes")
+            unsettled = Lookup(groups, groups.isLocal())
+            moved = self._move(_with_group(blocked, unsettled), moving)
             centres = materialize(centres.where("settled").unionByName(moved))
         members = _by_block(blocked, centres, self._assign_block, _MEMBERS)
         return centres.select("group", "cluster", "centre"), members
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
         blocks = F.ceil(F.count("*") / self.block_rows).cast("int").alias("blocks")
-        counted = rows.join(lookup_table(rows.groupBy("group").agg(blocks)), "group")
+        counted = _with_group(rows, Lookup.of(rows.groupBy("group").agg(blocks)))
         return counted.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
 
     def _seed(self, blocked: DataFrame) -> DataFrame:
@@ -171,12 +181,14 @@ class GroupedKMeans:
         tries = self.restarts if len(rows) > self.k else 1
         fits = [lloyd(rows, _spread_seeds(rows, self.k, random)) for _ in range(tries)]
         anchors, centres, _ = max(fits, key=lambda fit: fit.explained)
+        moving = np.mean(_nearest(rows, centres) != _nearest(rows, anchors))
+        is_whole_group = block["blocks"][0].as_py() == 1
         return _per_cluster(
             block,
             np.arange(len(centres)),
             anchor=to_vectors(anchors),
             centre=to_vectors(centres),
-            settled=np.full(len(centres), block["blocks"][0].as_py() == 1),
+            settled=np.full(len(centres), is_whole_group and moving <= self.tolerance),
         )
 
     def _sum_block(self, block: pa.Table, own: pa.Table) -> pa.Table:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
-    CountVectorizer,
+    HashingTF,
     IndexToString,
     OneHotEncoder,
     SQLTransformer,
@@ -110,10 +110,11 @@ def fit_churn(activity: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(activity.withColumn("label", F.col("churned").cast("int")))
 
 
-def fit_question_categories(labelled: DataFrame) -> PipelineModel:
+def fit_question_categories(labelled: DataFrame, features: int = 2**16) -> PipelineModel:
     """Naive Bayes on a question's words and word pairs; the model adds ``predicted``.
 
-    Case and white space don't matter. Without training rows, the prediction is null.
+    Every term is hashed to one of the ``features``, so none is left out. Case and white space don't
+    matter. Without training rows, the prediction is null.
     """
     if labelled.isEmpty():
         return PipelineModel([_adding(predicted="string(NULL)")])
@@ -125,8 +126,9 @@ def fit_question_categories(labelled: DataFrame) -> PipelineModel:
     categories = StringIndexer(inputCol="category", outputCol="label").fit(labelled)
     stages = [
         SQLTransformer(statement=terms),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**16, binary=True),
-        NaiveBayes(smoothing=0.5),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True),
+        # Unused features are smoothed too, so the usual amount would drown a small training set.
+        NaiveBayes(smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=categories.labels),
     ]
     return Pipeline(stages=stages).fit(categories.transform(labelled))

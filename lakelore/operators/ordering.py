@@ -63,7 +63,7 @@ def running_totals(
     keys: Sequence[str],
     order: Sequence[Column],
     totals: Mapping[str, Column],
-    range_rows: int = RANGE_ROWS,
+    range_rows: int | None = None,
 ) -> DataFrame:
     """Add running sums per group, row by row in ascending ``order`` with nulls first.
 
@@ -78,7 +78,7 @@ def running_totals(
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return rows.withColumns({name: F.sum(term).over(so_far) for name, term in totals.items()})
 
-    rows = df.count()
+    rows, range_rows = df.count(), range_rows or RANGE_ROWS
     if rows <= range_rows:
         return summed(df, *keys)
 

@@ -44,6 +44,13 @@ def test_a_group_of_many_blocks_converges_whatever_the_partitioning(spark):
     assert_same_rows(kmeans.fit(rows.repartition(3))[1], members.itertuples(index=False))
 
 
+def test_clusters_that_have_not_settled_are_refused(spark):
+    vectors = np.random.default_rng(1).normal(size=(600, 3))
+    rows = frame(spark, ROWS, [("hot", n, vector) for n, vector in enumerate(vectors)])
+    with pytest.raises(RuntimeError, match="haven't settled"):
+        GroupedKMeans(4, block_rows=100, tolerance=0, max_passes=1).fit(rows)
+
+
 def test_rare_vectors_among_copies_get_their_own_clusters(spark):
     rows = [("copies", n, [float(n) if n < 3 else 9.0]) for n in range(1000)] + [("one", 0, [1.0])]
     centres, _ = GroupedKMeans(5, block_rows=50).fit(frame(spark, ROWS, rows))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lakelore.operators import ordering
 from lakelore.operators.retail.rankings import ranked_purchases_all
 from lakelore.operators.retail.transactions import with_total_amount
-from tests.support import assert_same_rows, frame, physical_plan, tuples
+from lakelore.plans import sales, sales_sql, traces, traces_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, tuples
 
 SCHEMA = "shop string, day int, note string, amount double"
 
@@ -44,6 +45,20 @@ def test_running_totals_carry_over_between_ranges(spark, copies):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (sales.cumulative_revenue, sales_sql.CUMULATIVE_REVENUE),
+        (sales.ranked_purchases_all, sales_sql.RANKED_PURCHASES_ALL),
+        (traces.span_latency_report, traces_sql.SPAN_LATENCIES),
+    ],
+    ids=["revenue", "ranks", "latencies"],
+)
+def test_jobs_are_right_across_many_ranges(spark, sample, monkeypatch, job, sql):
+    monkeypatch.setattr(ordering, "RANGE_ROWS", 200)
+    assert_matches_sql(job(spark, sample.path), sample, sql)
+
+
 def test_ranges_stay_small_even_among_copies(spark):
     df = frame(spark, SCHEMA, skewed_rows(copies=900))
     ranged = ordering.with_range(df, [*map(F.col, df.columns)], range_rows=100)
