@@ -9,6 +9,8 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# The file, group, record and unit separators.
+INFORMATION_SEPARATORS = "\x1c\x1d\x1e\x1f"
 # The characters that end a line.
 LINE_BREAKS = "\n\x0b\x0c\r\x1c\x1d\x1e\x85\u2028\u2029"
 
@@ -23,9 +25,9 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def word_count(text: Column | str) -> Column:
-    """Count the runs of characters between Unicode white space."""
-    return F.regexp_count(text, F.lit(r"\P{IsWhite_Space}+"))
+def word_count(text: Column | str, also_between: str = "") -> Column:
+    """Count the runs of characters between Unicode white space and any further separators."""
+    return F.regexp_count(text, F.lit(rf"[^\p{{IsWhite_Space}}{also_between}]+"))
 
 
 def line_count(text: Column | str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelore.functions.text import line_count, preview, strip, word_count
+from lakelore.functions.text import INFORMATION_SEPARATORS, line_count, preview, strip, word_count
 
 # The standard metadata fields besides the source, and what a missing source reads as.
 DESCRIPTIVE_FIELDS = ("title", "author", "created_at", "document_type")
@@ -33,7 +33,7 @@ def document_stats(documents: DataFrame, preview_width: int = 500) -> DataFrame:
     return documents.select(
         "doc_id",
         F.length("page_content").alias("char_count"),
-        word_count("page_content").alias("word_count"),
+        word_count("page_content", INFORMATION_SEPARATORS).alias("word_count"),
         line_count("page_content").alias("line_count"),
         preview("page_content", preview_width).alias("preview"),
     )

@@ -2,6 +2,7 @@
 
 # Unicode white space and line breaks, as the insides of character classes.
 SPACE = r"\t-\r\x{85}\p{Z}"
+SEPARATORS = r"\x1c-\x1f"
 _BREAK = r"\n-\r\x1c-\x1e\x{85}\x{2028}\x{2029}"
 
 
@@ -20,7 +21,7 @@ def embedded(rows: str, text: str) -> str:
 
 DOCUMENT_STATS = rf"""
     SELECT doc_id, length(page_content)::INT AS char_count,
-        len(regexp_extract_all(page_content, '[^{SPACE}]+'))::INT AS word_count,
+        len(regexp_extract_all(page_content, '[^{SPACE}{SEPARATORS}]+'))::INT AS word_count,
         (len(regexp_extract_all(page_content, '\r\n|[{_BREAK}]'))
             + regexp_matches(page_content, '[^{_BREAK}]\z')::INT)::INT AS line_count,
         left(page_content, 500) || '...' AS preview
