@@ -4,6 +4,7 @@ An update writes only its own rows, into a new numbered folder. Readers use the
 write was committed, so a stopped job leaves the table as it was. One writer at a time is assumed.
 """
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
@@ -12,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lakelore.execution import lookup_table, materialize
+from lakelore.execution import lookup_table, materialize, staged
 from lakelore.operators.ordering import join_groups
 from lakelore.sources import folders
 
 MAX_LIVE_FOLDERS = 16
+# Costly work is committed whenever each core has done about so many items.
+COMMIT_ITEMS_PER_CORE = 2000
 
 Merge = Callable[[DataFrame], DataFrame]
 # The first and the last layer that a folder holds.
@@ -43,16 +46,29 @@ class LayeredTable:
 
     ``merge`` folds the rows of several folders into the current ones. It sees a ``layer`` column
     that is 0 for the oldest and rises. Each update must be merged in itself. Without a rule, rows
-    only add up.
+    only add up. Rows with equal ``cluster_by`` columns are stored together, so that a scan for some
+    of them can skip the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Merge | None = None,
+        cluster_by: Sequence[str] = (),
+    ):
         self.spark, self.path, self.schema, self.merge = spark, path, schema, merge
+        self.cluster_by = cluster_by
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them when later layers are added."""
         return self._read(self._live())
 
+    def read_after(self, layer: int) -> DataFrame:
+        """The rows of the later layers, and of any that were compacted together with them."""
+        return self._read([layers for layers in self._live() if layers[1] > layer])
+
     def live_folders(self) -> list[str]:
         """The folders that readers use, oldest first. All others can be retired."""
         return [self._folder(layers) for layers in self._live()]
@@ -77,28 +93,52 @@ class LayeredTable:
             self._write(rows, (layer, layer))
             self._compact_if_due()
 
+    def append_changes(self, rows: DataFrame) -> None:
+        """Like :meth:`append`, but leave an existing table alone if there are no rows."""
+        if not self.exists():
+            self.append(rows)
+            return
+        with staged(rows) as changes:
+            if not changes.isEmpty():
+                self.append(changes)
+
     def append_missing(
         self,
         items: DataFrame,
         key: Sequence[str],
         work: Callable[[DataFrame], DataFrame],
-        commits: int = 1,
+        commits: int | None = None,
         is_done: Column | None = None,
     ) -> None:
         """Do costly ``work`` for the items whose key has no stored row yet, and store the results.
 
-        All pending items are done, in ``commits`` layers one after another. A stop loses only the
-        layer that was under way. With ``is_done``, only stored rows that meet it count.
+        With ``is_done``, only stored rows that meet it count.
         """
         done = self.read() if is_done is None else self.read().where(is_done)
-        pending = items.join(done.select(*key), list(key), "anti")
+        self.append_in_shares(items.join(done.select(*key), list(key), "anti"), key, work, commits)
+
+    def append_in_shares(
+        self,
+        items: DataFrame,
+        key: Sequence[str],
+        work: Callable[[DataFrame], DataFrame],
+        commits: int | None = None,
+    ) -> None:
+        """Do costly ``work`` for all items, in ``commits`` layers one after another.
+
+        By default their number follows that of the items. Items with one key are committed
+        together, and a stop loses only the layer that was under way.
+        """
+        if commits is None:
+            cores = self.spark.sparkContext.defaultParallelism
+            commits = math.ceil(items.count() / (cores * COMMIT_ITEMS_PER_CORE))
         if commits == 1:
-            self.append(work(pending))
-            return
-        share = F.pmod(F.xxhash64(*key), F.lit(commits))
-        shares = materialize(pending.withColumn("_share", share), partition_by=["_share"])
-        for number in range(commits):
-            self.append(work(shares.where(F.col("_share") == number).drop("_share")))
+            self.append(work(items))
+        elif commits > 1:
+            share = F.pmod(F.xxhash64(*key), F.lit(commits))
+            shares = materialize(items.withColumn("_share", share), partition_by=["_share"])
+            for number in range(commits):
+                self.append(work(shares.where(F.col("_share") == number).drop("_share")))
 
     @cached_property
     def _columns(self) -> StructType:
@@ -132,7 +172,10 @@ class LayeredTable:
         return rows.selectExpr(*self._columns.names)
 
     def _write(self, rows: DataFrame, layers: Layers) -> None:
-        writer = rows.to(self._columns).write
+        rows = rows.to(self._columns)
+        if self.cluster_by:
+            rows = rows.hint("rebalance", *self.cluster_by).sortWithinPartitions(*self.cluster_by)
+        writer = rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(layers), mode="overwrite")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakelore.execution import computed_once, run_together
 from lakelore.models import Embedder
 from lakelore.operators.calls import CALL_TYPE
-from lakelore.operators.retrieval.points import apply_writes, check_writes, latest_writes
+from lakelore.operators.retrieval.points import POINT_KEY, apply_writes, check_writes
 from lakelore.sources.layers import LayeredTable, newest_wins
 from lakelore.sources.tables import SCHEMAS
 
@@ -37,9 +37,11 @@ class VectorStore:
             SCHEMAS["vector_collections"],
             newest_wins("collection_name"),
         )
-        self.points = LayeredTable(spark, f"{path}/points", POINT_SCHEMA, latest_writes)
+        self.points = LayeredTable(
+            spark, f"{path}/points", POINT_SCHEMA, newest_wins(*POINT_KEY), ["collection_name"]
+        )
         self.documents = LayeredTable(
-            spark, f"{path}/documents", CHUNK_SCHEMA, newest_wins("doc_id")
+            spark, f"{path}/documents", CHUNK_SCHEMA, newest_wins("doc_id"), ["collection_name"]
         )
         self.rejected = LayeredTable(
             spark,
@@ -102,11 +104,21 @@ class VectorStore:
         """Insert or replace points by id, and quarantine the writes that don't fit.
 
         The greatest ``write_id`` wins across batches too, so a batch may be applied again or late.
+        Only writes that beat the stored ones are added.
         """
         register = self.collections.read()
         invalid = check_writes(writes, register).where(F.isnotnull("reason"))
+        rejections = invalid.dropDuplicates(["write_id"])
+        rejections = rejections.join(self.rejected.read(), "write_id", "anti")
+        winners = apply_writes(writes, register)
+        if self.points.exists():
+            key = list(POINT_KEY)
+            held = self.points.read().select(*key, F.col("write_id").alias("held_id"))
+            held = held.join(lookup_table(writes.select(key).distinct()), key, "semi")
+            is_newer = F.isnull("held_id") | (F.col("write_id") > F.col("held_id"))
+            winners = winners.join(held, key, "left").where(is_newer)
         run_together(
             self.spark,
-            lambda: self.points.append(apply_writes(writes, register)),
-            lambda: self.rejected.append(invalid.dropDuplicates(["write_id"])),
+            lambda: self.points.append_changes(winners),
+            lambda: self.rejected.append_changes(rejections),
         )
