@@ -6,7 +6,7 @@ nulls. Each report aggregates within tasks first, so a dominant label costs no m
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelore.functions.numbers import finite
@@ -200,3 +200,34 @@ def customer_value_profile(profiles: DataFrame, enriched: DataFrame) -> DataFram
         "first_date",
         "last_date",
     )
+
+
+def cohort_retention(enriched: DataFrame) -> DataFrame:
+    """Per month of first purchase and later month: how many customers bought, and for how much.
+
+    Purchases are first summed by customer and month, so no customer has more rows than months.
+    """
+    months = (
+        enriched.dropna(subset=["date", "customer_id"])
+        .groupBy("customer_id", F.trunc("date", "month").alias("month"))
+        .agg(F.count("*").alias("transactions"), F.sum("total_amount").alias("revenue"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    months_since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    size = F.first("active_customers").over(Window.partitionBy("cohort").orderBy("months_since"))
+    return (
+        months.groupBy("cohort", months_since)
+        .agg(
+            F.count("*").alias("active_customers"),
+            *[F.sum(name).alias(name) for name in ("transactions", "revenue")],
+        )
+        .select(
+            "cohort",
+            "months_since",
+            size.alias("cohort_size"),
+            "active_customers",
+            (F.col("active_customers") / size).alias("retention"),
+            "transactions",
+            "revenue",
+        )
+    )

@@ -4,7 +4,7 @@ Spans are cut down to the few values that a report needs before repeats are remo
 maps and reply bodies stay out of the shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelore.execution import lookup_table, materialize
@@ -219,3 +219,47 @@ def trace_summary(spans: DataFrame) -> DataFrame:
             (one_root & (F.col("orphans") == 0) & (F.col("unended") == 0)).alias("complete"),
         )
     )
+
+
+def bottlenecks(spans: DataFrame) -> DataFrame:
+    """Per operation, the time that no nested call covers, and the errors that none of them caused.
+
+    The children of a span are swept in order of time: its covered time is the sum of the moments
+    at which the last running child ends, less those at which the first one starts.
+    """
+    operation, key = ["project_name", "span_kind", "span_name"], list(SPAN_KEY)
+    rows = materialize(
+        distinct_spans(spans, "parent_id", *operation, "start_time", "end_time", _failed())
+    )
+    children = rows.where(F.col("parent_id") != F.col("span_id")).select(
+        "trace_id",
+        F.col("parent_id").alias("span_id"),
+        F.struct("start_time", "end_time", "failed").alias("child"),
+    )
+    opens = F.greatest("start_time", "child.start_time")
+    closes = F.least("end_time", "child.end_time")
+    is_timed = _duration().isNotNull() & (F.col("child.end_time") >= F.col("child.start_time"))
+    at = [milliseconds_between(F.col("start_time"), edge) for edge in (opens, closes)]
+    edges = F.stack(F.lit(2), at[0], F.lit(1), at[1], F.lit(-1)).alias("at", "change")
+    events = rows.join(children, key).where(is_timed & (opens < closes)).select(*key, edges)
+
+    change, running = F.col("change"), F.col("running")
+    swept = running_totals(materialize(events), key, [F.col("at"), -change], {"running": change})
+    outermost = swept.where((running == 0) | (running == change))
+    exact_at = F.col("at").cast("decimal(24,3)")
+    covered = outermost.groupBy(*key).agg(F.sum(-change * exact_at).cast("double").alias("covered"))
+    blamed = children.where("child.failed").select(*key, F.lit(True).alias("blamed")).distinct()
+    project_ms = F.sum("own_ms").over(Window.partitionBy("project_name"))
+    return (
+        rows.join(covered, key, "left")
+        .join(blamed, key, "left")
+        .groupBy(*operation)
+        .agg(
+            F.zeroifnull(F.sum(_duration())).alias("total_ms"),
+            F.zeroifnull(F.sum(_duration() - F.zeroifnull("covered"))).alias("own_ms"),
+            F.count_if(F.col("failed") & F.isnull("blamed")).alias("error_origins"),
+            F.count_if(F.col("failed") & F.isnotnull("blamed")).alias("inherited_errors"),
+        )
+        .withColumn("own_share", F.try_divide("own_ms", project_ms))
+        .select(*operation, "total_ms", "own_ms", "own_share", "error_origins", "inherited_errors")
+    )

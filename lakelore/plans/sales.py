@@ -94,3 +94,8 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched median, 90th and 99th percentile of each state's purchase amounts."""
     return estimates.approx_amount_quantiles(enrich_transactions(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy again in later months, and what they spend."""
+    return reports.cohort_retention(enrich_transactions(spark, data_dir))

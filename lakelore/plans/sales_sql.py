@@ -119,3 +119,15 @@ RANKED_PURCHASES_ALL = f"""
 RANKED_PURCHASES = f"""
     SELECT * EXCLUDE transaction_id FROM ({RANKED_PURCHASES_ALL})
     ORDER BY state NULLS LAST, rank_in_state, product NULLS LAST LIMIT 15"""
+
+COHORT_RETENTION = f"""
+    WITH dated AS (
+        SELECT customer_id, total_amount, date,
+            date_trunc('month', min(date) OVER (PARTITION BY customer_id))::DATE AS cohort
+        FROM ({ENRICHED_TRANSACTIONS}) WHERE date IS NOT NULL AND customer_id IS NOT NULL),
+    sizes AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_size FROM dated GROUP BY cohort)
+    SELECT cohort, date_diff('month', cohort, date)::INT AS months_since, cohort_size,
+        count(DISTINCT customer_id) AS active_customers,
+        count(DISTINCT customer_id) / cohort_size AS retention,
+        count(*) AS transactions, sum(total_amount) AS revenue
+    FROM dated JOIN sizes USING (cohort) GROUP BY 1, 2, 3"""

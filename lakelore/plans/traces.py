@@ -97,3 +97,8 @@ def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_span_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each span stands in its trace's call tree."""
     return trees.span_tree(read_table(spark, data_dir, "trace_spans"))
+
+
+def trace_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operations in which traced time is really spent, and in which failures start."""
+    return traces.bottlenecks(read_table(spark, data_dir, "trace_spans"))

@@ -81,3 +81,36 @@ SPAN_TREE = f"""
     SELECT trace_id, span_id, line[1] AS top_span_id, (len(line) - 1)::INT AS depth, path,
         descendants, coalesce(link, 'cycle') AS link
     FROM spans LEFT JOIN walk USING (trace_id, span_id) LEFT JOIN below USING (trace_id, span_id)"""
+
+BOTTLENECKS = """
+    WITH spans AS (
+        SELECT DISTINCT trace_id, span_id, parent_id, project_name, span_kind, span_name,
+            epoch_us(start_time) AS opens, epoch_us(end_time) AS closes,
+            status_code IS NOT DISTINCT FROM 'ERROR' AS failed
+        FROM trace_spans),
+    nested AS (
+        SELECT p.trace_id, p.span_id, c.failed,
+            p.closes >= p.opens AND c.closes >= c.opens AS timed,
+            greatest(p.opens, c.opens) AS opens, least(p.closes, c.closes) AS closes
+        FROM spans p JOIN spans c
+            ON c.trace_id = p.trace_id AND c.parent_id = p.span_id AND c.span_id <> p.span_id),
+    added AS (
+        SELECT trace_id, span_id, greatest(0, closes - greatest(opens, max(closes) OVER (
+            PARTITION BY trace_id, span_id ORDER BY opens
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))) AS covered
+        FROM nested WHERE timed AND opens < closes),
+    covers AS (SELECT trace_id, span_id, sum(covered) AS covered FROM added GROUP BY ALL),
+    blames AS (SELECT trace_id, span_id, bool_or(failed) AS blamed FROM nested GROUP BY ALL),
+    operations AS (
+        SELECT project_name, span_kind, span_name,
+            sum(if(closes >= opens, closes - opens, 0)) / 1000 AS total_ms,
+            sum(if(closes >= opens, closes - opens - coalesce(covered, 0), 0)) / 1000 AS own_ms,
+            count(*) FILTER (failed AND blamed IS NOT TRUE) AS error_origins,
+            count(*) FILTER (failed AND blamed) AS inherited_errors
+        FROM spans LEFT JOIN covers USING (trace_id, span_id)
+            LEFT JOIN blames USING (trace_id, span_id)
+        GROUP BY ALL)
+    SELECT project_name, span_kind, span_name, total_ms, own_ms,
+        own_ms / nullif(sum(own_ms) OVER (PARTITION BY project_name), 0) AS own_share,
+        error_origins, inherited_errors
+    FROM operations"""
