@@ -24,11 +24,6 @@ def _pieces(template: str, values: Mapping[str, Any]) -> Iterator[Any]:
             yield piece[0] if piece in _DOUBLED else piece
 
 
-def fill_template(template: str, /, **values: str) -> str:
-    """Fill a template from texts."""
-    return "".join(_pieces(template, values))
-
-
 def render_prompt(template: str, /, **values: Column) -> Column:
     """Fill one fixed template from columns. The prompt is null where a value is."""
     texts = {name: value.cast("string") for name, value in values.items()}

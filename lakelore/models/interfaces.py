@@ -27,6 +27,14 @@ class LanguageModel(Protocol):
         """The reply to one prompt; ``options`` holds the sampling options that were set."""
 
 
+def backend_of(model: Embedder | LanguageModel) -> str:
+    """What stands behind a model: its ``backend`` if it has one, else its class and name.
+
+    Stored replies count as done only for the backend that gave them.
+    """
+    return getattr(model, "backend", None) or f"{type(model).__qualname__}:{model.name}"
+
+
 class ModelError(Exception):
     """An expected failure of a call. Its message becomes the row's error as it is."""
 

@@ -2,6 +2,7 @@
 
 import json
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -23,6 +24,12 @@ class _Endpoint:
     timeout_seconds: float = 120.0
     opener: Callable[..., Any] = urllib.request.urlopen
 
+    @property
+    def backend(self) -> str:
+        """The model and its address, without any credentials that the URL holds."""
+        address = urllib.parse.urlsplit(self.url)
+        return f"{self.name}@{address.netloc.rpartition('@')[2]}{address.path}"
+
     def _post(self, body: Mapping[str, Any], key: str, kind: type) -> Any:
         request = urllib.request.Request(
             self.url, json.dumps(body).encode(), {"Content-Type": "application/json"}
@@ -35,7 +42,9 @@ class _Endpoint:
         except TimeoutError as failure:
             raise ModelError(TIMED_OUT) from failure
         except OSError as failure:
-            raise ModelError(CONNECTION_ERROR) from failure
+            # A timeout while connecting comes wrapped in a URLError.
+            timed_out = isinstance(getattr(failure, "reason", None), TimeoutError)
+            raise ModelError(TIMED_OUT if timed_out else CONNECTION_ERROR) from failure
         except (ValueError, KeyError, TypeError) as failure:
             raise ModelError(BAD_REPLY) from failure
         if not isinstance(value, kind):

@@ -51,6 +51,7 @@ class DigestModel:
     """Replies with the SHA-256 of the prompt, so any change to a prompt shows in the reply."""
 
     name = "default"
+    backend = "stand-in"
 
     def complete(self, prompt: str, model_name: str, options: Mapping[str, Any]) -> str:
         """Like a real model, fail on a prompt with more words than ``num_ctx``, if that is set."""

@@ -29,7 +29,7 @@ class Pacing:
     """Limits on the load that a job puts on a served model.
 
     At most ``tasks`` tasks call it, or any number with None. Each sends ``batch_size`` prompts at
-    once, waits for all the replies and then pauses.
+    once, or one batch of texts to embed, waits for the replies and then pauses.
     """
 
     tasks: int | None = 8
@@ -37,6 +37,11 @@ class Pacing:
     pause_seconds: float = 1.0
 
 
+def in_paced_tasks(df: DataFrame, pacing: Pacing | None) -> DataFrame:
+    """Deal rows to no more tasks than may call a model at once."""
+    return df.repartition(pacing.tasks) if pacing and pacing.tasks else df
+
+
 class Outcome(NamedTuple):
     """A call's value or error, and its times in microseconds. All are None if none was made."""
 
@@ -82,7 +87,10 @@ def _embed_batch(embedder: Embedder, texts: list[str]) -> list[Outcome]:
 
 
 def embed_texts(
-    embedder: Embedder, texts: Sequence[str | None], batch_size: int = EMBEDDING_BATCH
+    embedder: Embedder,
+    texts: Sequence[str | None],
+    batch_size: int = EMBEDDING_BATCH,
+    pacing: Pacing | None = None,
 ) -> tuple[pa.Array, list[Outcome]]:
     """Inside a task: the texts' vectors, null where there is none, and how each call went."""
     present = [row for row, text in enumerate(texts) if text is not None]
@@ -93,12 +101,18 @@ def embed_texts(
             outcomes[row] = outcome
             if outcome.error is None:
                 matrix[row] = outcome.value
+        if pacing:
+            time.sleep(pacing.pause_seconds)
     failed = np.array([outcome.error is not None for outcome in outcomes], bool)
     return to_vectors(matrix, failed), outcomes
 
 
 def embed_text(
-    df: DataFrame, text: Column | str, embedder: Embedder, batch_size: int = EMBEDDING_BATCH
+    df: DataFrame,
+    text: Column | str,
+    embedder: Embedder,
+    batch_size: int = EMBEDDING_BATCH,
+    pacing: Pacing | None = None,
 ) -> DataFrame:
     """Add ``vector`` and the ``embedding_call`` that made it, with its error and times.
 
@@ -107,9 +121,25 @@ def embed_text(
 
     @F.arrow_udf(f"value array<float>, call {CALL_TYPE}")
     def embed(column: pa.Array) -> pa.Array:
-        return _with_calls(*embed_texts(embedder, column.to_pylist(), batch_size))
+        return _with_calls(*embed_texts(embedder, column.to_pylist(), batch_size, pacing))
+
+    outcome = embed.asNondeterministic()(text)
+    return _unpack(in_paced_tasks(df, pacing), outcome, "vector", "embedding_call")
+
+
+def embed_batches(
+    df: DataFrame, texts: Column, embedder: Embedder, pacing: Pacing | None = None
+) -> DataFrame:
+    """Send each row's array of texts as one call; ``embedded`` has a value and a call for each."""
+
+    @F.arrow_udf(f"array<struct<value: array<float>, call: {CALL_TYPE}>>")
+    def embed(column: pa.Array) -> pa.Array:
+        batches = column.to_pylist()
+        parts = [_with_calls(*embed_texts(embedder, some, len(some), pacing)) for some in batches]
+        offsets = np.cumsum([0, *map(len, batches)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts))
 
-    return _unpack(df, embed.asNondeterministic()(text), "vector", "embedding_call")
+    return in_paced_tasks(df, pacing).withColumn("embedded", embed.asNondeterministic()(texts))
 
 
 def complete_prompt(
@@ -165,6 +195,5 @@ def generate_text(
 
     name = F.lit(model.name) if model_name is None else model_name
     settings = F.lit("{}") if options is None else F.coalesce(F.to_json(options), F.lit("{}"))
-    rows = df.repartition(pacing.tasks) if pacing and pacing.tasks else df
     outcome = generate.asNondeterministic()(prompt, name, settings)
-    return _unpack(rows, outcome, "response", "generation_call")
+    return _unpack(in_paced_tasks(df, pacing), outcome, "response", "generation_call")

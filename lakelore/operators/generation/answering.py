@@ -1,5 +1,7 @@
 """Answering tables of questions from indexed chunks: retrieve, build the prompt, generate."""
 
+import hashlib
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -7,22 +9,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelore.functions.templates import render_prompt
-from lakelore.functions.text import strip
+from lakelore.functions.text import strip, word_count
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
-from lakelore.operators.calls import CALL_TYPE, embed_text, generate_text
+from lakelore.models.interfaces import backend_of
+from lakelore.operators.calls import CALL_TYPE, Pacing, embed_text, generate_text
+from lakelore.operators.joins import Lookup
 from lakelore.operators.retrieval.chunking import CHUNK_KEY
 from lakelore.operators.retrieval.search import DEFAULT_TILING, TOP_K, NearestPoints, Tiling
+from lakelore.sources.layers import LayeredTable
 
 # The prompt and the sampling options of an answer that is to keep close to its context.
 ANSWER_TEMPLATE = "Context: {context}\n\nQuestion: {question}\nAnswer:"
 ANSWER_OPTIONS = {"temperature": 0.1}
 
+QUESTION = ("question_id", "collection_name", "question")
+# The error of a question whose collection has chunks without a vector.
+INCOMPLETE_COLLECTION = "incomplete_collection"
+
 # The columns that answering adds to a question.
 ANSWER_SCHEMA = f"""
     answer string, error string, sources string,
     hits array<struct<doc_id:bigint, chunk_no:int, text:string, metadata:map<string,string>,
                       score:double>>,
-    embedding_call {CALL_TYPE}, generation_call {CALL_TYPE}"""
+    embedding_call {CALL_TYPE}, generation_call {CALL_TYPE},
+    prompt_tokens int, setting_id string"""
 
 
 def real_questions(lines: DataFrame) -> DataFrame:
@@ -35,6 +45,12 @@ def context_of(hits: str = "hits") -> Column:
     return F.array_join(F.col(hits)["text"], "\n")
 
 
+def sources_of(hits: str = "hits") -> Column:
+    """An array of hits as ``doc_id:chunk_no``, best first, joined by commas."""
+    cited = F.transform(hits, lambda hit: F.concat_ws(":", hit["doc_id"], hit["chunk_no"]))
+    return F.array_join(cited, ",")
+
+
 @dataclass(frozen=True)
 class Answerer:
     """Answers questions from ``chunks``, whose vectors must come from the same ``embedder``.
@@ -42,7 +58,8 @@ class Answerer:
     Questions have a unique ``question_id`` and look only in their own ``collection_name``. They are
     read more than once, so pass a scan or something materialized. ``options`` are the model's
     sampling options. A hit holds its chunk's key, its score and the ``payload`` columns, of which
-    answering needs only the text.
+    answering needs only the text. Questions to the ``incomplete`` collections get an error rather
+    than an answer from a part of their documents.
     """
 
     chunks: DataFrame
@@ -53,6 +70,16 @@ class Answerer:
     options: Mapping[str, float] = field(default_factory=ANSWER_OPTIONS.copy)
     payload: Sequence[str] = ("text", "metadata")
     tiling: Tiling = DEFAULT_TILING
+    model_name: str | None = None
+    pacing: Pacing | None = None
+    incomplete: Lookup | None = None
+
+    @property
+    def setting_id(self) -> str:
+        """A digest of what decides an answer besides the question and the chunks."""
+        model = [backend_of(self.model), self.model_name]
+        setting = [*model, self.k, self.template, sorted(self.options.items())]
+        return hashlib.sha256(json.dumps(setting).encode()).hexdigest()[:16]
 
     def _search(self) -> NearestPoints:
         points = self.chunks.select("collection_name", "vector", *CHUNK_KEY, *self.payload)
@@ -60,34 +87,51 @@ class Answerer:
 
     def retrieve(self, questions: DataFrame) -> DataFrame:
         """One row per question and hit, with the hit's rank."""
-        embedded = embed_text(questions, "question", self.embedder)
+        embedded = embed_text(questions, "question", self.embedder, pacing=self.pacing)
         queries = embedded.select("question_id", "collection_name", "vector")
         return self._search().ranked(queries, ["question_id"], self.k)
 
     def with_hits(self, questions: DataFrame, text: Column | str = "question") -> DataFrame:
         """Add each question's ``hits``, and list them in ``sources`` as ``doc_id:chunk_no``."""
-        embedded = embed_text(questions, text, self.embedder)
+        embedded = embed_text(questions, text, self.embedder, pacing=self.pacing)
         found = self._search().with_hits(embedded, ["question_id"], self.k)
-        cited = F.transform("hits", lambda hit: F.concat_ws(":", hit["doc_id"], hit["chunk_no"]))
-        return found.withColumn("sources", F.array_join(cited, ","))
+        return found.withColumn("sources", sources_of())
+
+    def prompt(self, question: Column) -> Column:
+        """The template filled with a question and the context of its ``hits``."""
+        return render_prompt(self.template, context=context_of(), question=question)
 
     def complete(self, df: DataFrame, prompt: Column) -> DataFrame:
         """Send a prompt column to the language model, with the sampling options."""
         settings = [F.lit(value).alias(name) for name, value in self.options.items()]
-        return generate_text(df, prompt, self.model, options=F.struct(*settings))
+        options = F.struct(*settings) if settings else None
+        name = F.lit(self.model_name or self.model.name)
+        return generate_text(df, prompt, self.model, name, options, self.pacing)
 
     def with_answer(self, retrieved: DataFrame, text: Column | str = "question") -> DataFrame:
         """Add the ``answer`` that the model gives from the ``hits``, or the ``error`` instead.
 
         A question without hits is still answered. One that could not be embedded is not.
         """
-        question = F.col(text) if isinstance(text, str) else text
-        prompt = render_prompt(self.template, context=context_of(), question=question)
-        return (
-            self.complete(retrieved, F.when(F.col("embedding_call.error").isNull(), prompt))
-            .withColumnRenamed("response", "answer")
-            .withColumn("error", F.coalesce("embedding_call.error", "generation_call.error"))
-        )
+        prompt = self.prompt(F.col(text) if isinstance(text, str) else text)
+        obstacle = F.col("embedding_call.error")
+        if self.incomplete:
+            own = {"collection_name": F.col("collection_name")}
+            retrieved = self.incomplete.join(retrieved, own)
+            obstacle = F.coalesce(obstacle, F.when(F.col("unembedded") > 0, INCOMPLETE_COLLECTION))
+        prompted = retrieved.withColumn("prompt", F.when(obstacle.isNull(), prompt))
+        outcome = {
+            "error": F.coalesce(obstacle, "generation_call.error"),
+            "prompt_tokens": word_count("prompt"),
+            "setting_id": F.lit(self.setting_id),
+        }
+        answered = self.complete(prompted, F.col("prompt")).withColumnRenamed("response", "answer")
+        return answered.withColumns(outcome).drop("prompt", "unembedded")
+
+    def answer_missing(self, questions: DataFrame, answers: LayeredTable) -> None:
+        """Answer into a table the questions that it has no answer to under these settings."""
+        is_done = F.isnotnull("answer") & (F.col("setting_id") == self.setting_id)
+        answers.append_missing(questions, QUESTION, self.answer_questions, is_done=is_done)
 
     def answer_questions(self, questions: DataFrame, text: Column | str = "question") -> DataFrame:
         """Retrieve and answer: add the columns of ``ANSWER_SCHEMA`` to every question."""

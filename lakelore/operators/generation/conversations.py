@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakelore.execution import materialize
 from lakelore.functions.templates import render_prompt
 from lakelore.functions.text import preview, strip
+from lakelore.operators.calls import CALL_TYPE
 from lakelore.operators.generation.answering import Answerer, real_questions
 from lakelore.operators.generation.memory import transcripts
 from lakelore.operators.ordering import first_per_group
@@ -17,10 +18,11 @@ REWRITE_TEMPLATE = (
 SOURCE_PREVIEW_WIDTH = 250
 
 # A question, its answer, and the state of its session afterwards.
-EXCHANGE_SCHEMA = """
+EXCHANGE_SCHEMA = f"""
     session_id bigint, question_id bigint, asked_at timestamp_ntz, question string,
     standalone_question string, sources string, answer string, error string,
-    history string, memory_size bigint, last_turn bigint"""
+    history string, memory_size bigint, last_turn bigint, prompt_tokens int,
+    rewrite_call {CALL_TYPE}, embedding_call {CALL_TYPE}, generation_call {CALL_TYPE}"""
 
 
 def with_history(questions: DataFrame, messages: DataFrame) -> DataFrame:
@@ -38,10 +40,12 @@ def _with_standalone(asked: DataFrame, answerer: Answerer, rewrite: bool) -> Dat
     """
     standalone = F.concat_ws("\n", "history", "question")
     if not rewrite:
-        return asked.withColumn("standalone_question", standalone)
+        no_call = F.lit(None).cast(CALL_TYPE)
+        return asked.withColumns({"standalone_question": standalone, "rewrite_call": no_call})
     prompt = render_prompt(REWRITE_TEMPLATE, history=F.col("history"), question=F.col("question"))
     restated = F.coalesce("response", standalone).alias("standalone_question")
-    return materialize(answerer.complete(asked, prompt).select(*asked.columns, restated))
+    call = F.col("generation_call").alias("rewrite_call")
+    return materialize(answerer.complete(asked, prompt).select(*asked.columns, restated, call))
 
 
 def answer_conversations(asked: DataFrame, answerer: Answerer, rewrite: bool = False) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelore.functions.templates import render_prompt, render_template
-from lakelore.functions.text import two_decimals
+from lakelore.functions.text import two_decimals, word_count
 from lakelore.models import LanguageModel
+from lakelore.models.interfaces import backend_of
 from lakelore.operators.calls import Pacing, generate_text
 from lakelore.operators.retail.profiles import summarize_columns
 from lakelore.operators.retail.reports import state_summary
@@ -56,7 +57,13 @@ def run_chains(
     replies = generate_text(
         rendered, "prompt", model, F.col("model_name"), F.col("model_options"), pacing
     )
-    return replies.withColumn("error", F.coalesce("error", "generation_call.error"))
+    return replies.withColumns(
+        {
+            "error": F.coalesce("error", "generation_call.error"),
+            "prompt_tokens": word_count("prompt"),
+            "backend": F.lit(backend_of(model)),
+        }
+    )
 
 
 def generate_sql(requests: DataFrame, model: LanguageModel) -> DataFrame:

@@ -1,33 +1,21 @@
 """Playing chat sessions line by line, so that each answer builds on the ones before it.
 
-A session is sequential, but sessions are independent. One that keeps to a collection of bounded
-size is played to its end inside a task, beside that collection's chunks. The others advance
-together: step *n* is a distributed search for the *n*-th question of all of them.
+A session is sequential, but sessions are independent, so they advance together: step *n* is one
+distributed search for the *n*-th question of all of them.
 """
 
-from itertools import groupby
-from operator import itemgetter
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from lakelore.execution import computed_once, lookup_table, materialize, run_together
-from lakelore.functions.templates import fill_template
-from lakelore.functions.text import WHITE_SPACE, or_empty, strip
-from lakelore.operators.calls import complete_prompt, embed_texts
+from lakelore.execution import lookup_table, materialize, run_together
+from lakelore.functions.text import or_empty, strip
 from lakelore.operators.generation.answering import Answerer
 from lakelore.operators.generation.conversations import (
     EXCHANGE_SCHEMA,
     answer_conversations,
     with_history,
 )
-from lakelore.operators.ordering import running_totals
-from lakelore.operators.retrieval.chunking import CHUNK_KEY
-from lakelore.operators.retrieval.matching import PointBlock
+from lakelore.operators.ordering import first_per_group, running_totals
 from lakelore.sources.layers import LayeredTable
 
 # The lines that steer a chat instead of asking something.
@@ -35,12 +23,7 @@ QUIT = "quit"
 SHOW_MEMORY = "memory"
 
 REPLAY_SCHEMA = f"{EXCHANGE_SCHEMA}, step bigint"
-# What one task takes on: about so many questions, and a collection of about so many bytes.
-TASK_QUESTIONS = 1024
-TASK_BYTES = 192 * 2**20
 
-# A task holds each vector as it was read, in double precision and scaled in single precision.
-_BYTES_PER_ELEMENT = 4 + 8 + 4
 _STATE = ("history", "memory_size", "last_turn")
 
 
@@ -67,13 +50,12 @@ def replay_sessions(
     answerer: Answerer,
     exchanges: LayeredTable,
     rewrite: bool = False,
-    task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """Play all chat sessions, and return each line's action, answer and memory size.
 
-    Only questions without a row in ``exchanges`` are played, and each pass is committed there. So a
-    stopped replay goes on where it was, and a later one picks up the lines that were added. With
-    ``rewrite``, all sessions are played in steps.
+    Only questions without an answer in ``exchanges`` are played, and each step is committed there.
+    A failed exchange halts its session. So a replay goes on where a stop or an outage left it, and
+    picks up lines that were added since.
     """
     lines = lines.where(F.isnotnull("session_id"))
     script, opening = run_together(
@@ -82,112 +64,29 @@ def replay_sessions(
         lambda: materialize(with_history(lines.select("session_id").distinct(), messages)),
     )
 
-    def states() -> DataFrame:
-        """Each session's state before its first question, as step 0, and after every exchange."""
-        at_start = opening.withColumn("step", F.lit(0))
-        return exchanges.read().unionByName(at_start, allowMissingColumns=True)
+    def answered() -> DataFrame:
+        return exchanges.read().where(F.isnotnull("answer"))
 
     is_question = F.col("action") == "answered"
-    pending = script.where(is_question).join(exchanges.read(), "question_id", "anti")
-    if not rewrite:
-        contained = _contained_sessions(pending, answerer, task_bytes)
-        if not contained.isEmpty():
-            asked = _with_state(pending.join(contained, "session_id", "semi"), states())
-            exchanges.append(_play_in_tasks(asked, contained, answerer))
-            pending = pending.join(contained, "session_id", "anti")
-
+    pending = script.where(is_question).join(answered(), "question_id", "anti")
     first, last = pending.agg(F.min("step"), F.max("step")).first()
     for step in range(first, last + 1) if first else ():
-        before = states().where(F.col("step") == step - 1)
-        asked = _with_state(pending.where(F.col("step") == step), before)
+        before = opening if step == 1 else answered().where(F.col("step") == step - 1)
+        states = before.select("session_id", *_STATE)
+        asked = pending.where(F.col("step") == step).join(states, "session_id")
         exchanges.append(answer_conversations(asked, answerer, rewrite))
 
-    return script.join(states().drop("question_id"), ["session_id", "step"]).select(
-        "question_id",
-        "session_id",
-        "action",
-        F.when(is_question, F.col("sources")).alias("sources"),
-        F.when(is_question, F.col("answer")).alias("answer"),
-        "memory_size",
-    )
-
-
-def _with_state(questions: DataFrame, states: DataFrame) -> DataFrame:
-    """Add to each question the state of its session after the step before, where that is known."""
-    following = states.select("session_id", (F.col("step") + 1).alias("step"), *_STATE)
-    return questions.join(following, ["session_id", "step"], "left")
-
-
-def _contained_sessions(questions: DataFrame, answerer: Answerer, task_bytes: int) -> DataFrame:
-    """The sessions that one task can play: few questions, all to one collection that fits."""
-    chunk_bytes = F.octet_length("text") + answerer.embedder.dimension * _BYTES_PER_ELEMENT
-    sizes = answerer.chunks.groupBy("collection_name").agg(F.sum(chunk_bytes).alias("bytes"))
-    return computed_once(
-        questions.groupBy("session_id")
-        .agg(
-            F.count("*").alias("questions"),
-            F.min("collection_name").alias("collection_name"),
-            (F.min("collection_name") == F.max("collection_name")).alias("stays"),
-        )
-        .where(F.col("stays") & (F.col("questions") <= TASK_QUESTIONS))
-        .join(sizes.where(F.col("bytes") > task_bytes), "collection_name", "anti")
+    progress = answered().groupBy("session_id").agg(F.max("step").alias("played"))
+    added = 2 * F.least("step", F.zeroifnull("played"))
+    return (
+        script.join(opening.join(progress, "session_id", "left"), "session_id")
+        .join(answered().select("question_id", "sources", "answer"), "question_id", "left")
+        .withColumn("memory_size", F.col("memory_size") + added)
+        .select("question_id", "session_id", "action", "sources", "answer", "memory_size")
     )
 
 
-def _play_in_tasks(questions: DataFrame, sessions: DataFrame, answerer: Answerer) -> DataFrame:
-    """Hash each collection's sessions into blocks, and play each beside a copy of its chunks."""
-    blocks = F.ceil(F.sum("questions") / TASK_QUESTIONS).alias("blocks")
-    counts = lookup_table(sessions.groupBy("collection_name").agg(blocks))
-    own_block = F.pmod(F.xxhash64("session_id"), "blocks")
-    asked = questions.join(counts, "collection_name").withColumn("block", own_block)
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    held = answerer.chunks.join(counts, "collection_name").select(
-        "collection_name", every_block, *CHUNK_KEY, "text", "vector"
-    )
-    player, tile = _Player(answerer), ["collection_name", "block"]
-    paired = asked.groupBy(*tile).cogroup(held.groupBy(*tile))
-    return paired.applyInArrow(lambda lines, chunks: player.play(lines, chunks), REPLAY_SCHEMA)
-
-
-class _Player:
-    """Does inside a task what ``answer_conversations`` does with DataFrames, step after step."""
-
-    def __init__(self, answerer: Answerer):
-        self.embedder, self.model, self.k = answerer.embedder, answerer.model, answerer.k
-        self.template, self.options = answerer.template, dict(answerer.options)
-        self.schema = to_arrow_schema(StructType.fromDDL(REPLAY_SCHEMA))
-
-    def play(self, lines: pa.Table, chunks: pa.Table) -> pa.Table:
-        """The exchanges of a block of sessions. A session's first line brings its state so far."""
-        points = PointBlock(chunks, CHUNK_KEY, [*CHUNK_KEY, "text"])
-        exchanges, states = [], {}
-        for _, step in groupby(lines.sort_by("step").to_pylist(), itemgetter("step")):
-            asked = [line | states.get(line["session_id"], {}) for line in step]
-            for line in asked:
-                earlier = "" if line["history"] is None else line["history"] + "\n"
-                line["standalone_question"] = earlier + line["question"]
-            texts = [line["standalone_question"].strip(WHITE_SPACE) for line in asked]
-            vectors, calls = embed_texts(self.embedder, texts)
-            found = points.search(vectors, np.full(len(asked), self.k)).to_pylist()
-            for line, text, call, hits in zip(asked, texts, calls, found):
-                exchange = line | self._answer(line, text, hits, call.error)
-                states[line["session_id"]] = {name: exchange[name] for name in _STATE}
-                exchanges.append(exchange)
-        return pa.Table.from_pylist(exchanges, self.schema)
-
-    def _answer(self, line: dict, text: str, hits: list[dict], embedding_error: str | None) -> dict:
-        sources = ",".join(f"{hit['doc_id']}:{hit['chunk_no']}" for hit in hits)
-        if embedding_error is not None:
-            return {"sources": sources, "error": embedding_error}
-        context = "\n".join(hit["text"] for hit in hits)
-        prompt = fill_template(self.template, context=context, question=text)
-        reply = complete_prompt(self.model, prompt, self.model.name, self.options)
-        if reply.error is not None:
-            return {"sources": sources, "error": reply.error}
-        return {
-            "sources": sources,
-            "answer": reply.value,
-            "history": f"{line['standalone_question']}\n{reply.value}",
-            "memory_size": line["memory_size"] + 2,
-            "last_turn": line["last_turn"] + 2,
-        }
+def latest_attempts(exchanges: DataFrame) -> DataFrame:
+    """Each question's answered exchange, or else its last failed one."""
+    order = [F.isnull("answer"), F.desc("embedding_call.start_time")]
+    return first_per_group(exchanges, ["question_id"], order)

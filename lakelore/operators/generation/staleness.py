@@ -1,14 +1,16 @@
 """Bringing stored answers up to date after documents were revised."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelore.execution import lookup_table
-from lakelore.operators.generation.answering import ANSWER_SCHEMA, Answerer, context_of
+from lakelore.operators.generation.answering import ANSWER_SCHEMA, QUESTION, Answerer, context_of
 from lakelore.sources.layers import LayeredTable, newest_wins
 
-_QUESTION = ("question_id", "collection_name", "question")
-_OUTCOME = ("answer", "error", "generation_call", "replaced")
+_OUTCOME = ("answer", "generation_call", "prompt_tokens", "setting_id", "replaced")
+_RETRIEVAL = ("hits", "sources", "embedding_call")
 
 
 def answer_table(spark: SparkSession, path: str) -> LayeredTable:
@@ -19,6 +21,12 @@ def answer_table(spark: SparkSession, path: str) -> LayeredTable:
     return LayeredTable(spark, path, schema, newest_wins("question_id"))
 
 
+def finish_answers(answers: LayeredTable, answerer: Answerer) -> None:
+    """Ask again where only the language model failed, with the hits that were found at the time."""
+    unanswered = answers.read().where(F.isnull("answer") & F.isnull("embedding_call.error"))
+    answers.append_in_shares(unanswered.drop("answer"), ["question_id"], answerer.with_answer)
+
+
 def _touched_collections(answers: DataFrame, revisions: DataFrame) -> DataFrame:
     """The collections that got a revised document, or in which an answer cites one."""
     cited = answers.select("collection_name", F.explode("hits.doc_id").alias("doc_id"))
@@ -30,21 +38,25 @@ def refresh_answers(answers: DataFrame, revisions: DataFrame, revised: Answerer)
     """New rows for the answers whose hits differ in the ``revised`` index.
 
     The model is called only where the context text differs. If the same texts merely come from
-    other chunks, the sources are updated and the answer stays.
+    other chunks, the sources are updated and the answer stays. A failed answer keeps the new hits
+    and what it ``replaced``, for :func:`finish_answers`. A question that can't be embedded keeps its
+    answer and gets the error, until a later refresh succeeds.
     """
     touched = lookup_table(_touched_collections(answers, revisions))
-    old = F.struct("sources", *_OUTCOME, F.sha2(context_of(), 256).alias("context")).alias("old")
-    suspects = answers.join(touched, "collection_name", "semi").select(*_QUESTION, old)
+    old = F.struct(*_RETRIEVAL, *_OUTCOME, "error").alias("old")
+    answered = answers.where(F.isnotnull("answer"))
+    suspects = answered.join(touched, "collection_name", "semi").select(*QUESTION, old)
 
-    is_stale = F.col("is_stale")
+    def new_if(condition: Column, names: Sequence[str]) -> dict[str, Column]:
+        return {n: F.when(condition, F.col(n)).otherwise(F.col("old")[n]) for n in names}
+
+    is_searched, is_stale = F.isnull("embedding_call.error"), F.col("is_stale")
+    has_moved = F.col("sources") != F.col("old.sources")
     changed = (
         revised.with_hits(suspects)
-        .where(F.isnull("embedding_call.error"))
-        .withColumn("is_stale", F.sha2(context_of(), 256) != F.col("old.context"))
-        .where(is_stale | (F.col("sources") != F.col("old.sources")))
+        .withColumn("is_stale", is_searched & (context_of() != context_of("old.hits")))
+        .where(is_stale | has_moved | ~is_searched | F.isnotnull("old.error"))
         .withColumn("replaced", F.struct("old.sources", "old.answer"))
     )
-    answered = revised.with_answer(changed, F.when(is_stale, F.col("question")))
-    return answered.withColumns(
-        {name: F.when(is_stale, F.col(name)).otherwise(F.col("old")[name]) for name in _OUTCOME}
-    )
+    refreshed = revised.with_answer(changed, F.when(is_stale, F.col("question")))
+    return refreshed.withColumns(new_if(is_stale, _OUTCOME) | new_if(is_searched, _RETRIEVAL))

@@ -1,14 +1,16 @@
 """Filling vector collections from documents, and keeping them current."""
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelore.execution import broadcast_if_small, computed_once, spread, staged
+from lakelore.execution import computed_once, spread, staged
 from lakelore.functions.vectors import all_zero
 from lakelore.models import STAND_IN_EMBEDDER, Embedder
-from lakelore.operators.calls import EMBEDDING_BATCH, embed_text
+from lakelore.operators.calls import EMBEDDING_BATCH, Pacing, embed_text
+from lakelore.operators.joins import Lookup
 from lakelore.operators.ordering import first_per_group
 from lakelore.operators.retrieval.chunking import (
     CHUNK_KEY,
@@ -22,6 +24,22 @@ from lakelore.sources.vector_store import VectorStore
 _DOCUMENT = ("doc_id", "collection_name", "revision_id", "metadata", "page_content")
 
 
+class IncompleteIndex(RuntimeError):
+    """Some texts have no vector, so a search would miss them without a sign."""
+
+
+def unembedded(chunks: DataFrame) -> DataFrame:
+    """The chunks whose embedding failed."""
+    return chunks.where(F.isnotnull("chunk_no") & F.isnotnull("embedding_call.error"))
+
+
+def require_embedded(chunks: DataFrame) -> None:
+    """Raise :class:`IncompleteIndex` unless every chunk has its vector."""
+    failures, example = unembedded(chunks).agg(F.count("*"), F.min("embedding_call.error")).first()
+    if failures:
+        raise IncompleteIndex(f"{failures} chunks could not be embedded ({example}); run again")
+
+
 def _due(documents: DataFrame, stored: DataFrame, wanted: Column, replace_equal: bool) -> DataFrame:
     """The ``wanted`` documents that are newer than those stored, and any whose embedding failed."""
     versions = stored.groupBy("doc_id").agg(
@@ -37,12 +55,13 @@ def _due(documents: DataFrame, stored: DataFrame, wanted: Column, replace_equal:
 
 @dataclass(frozen=True)
 class Indexer:
-    """Splits, embeds and stores documents. Every update is committed whole or not at all."""
+    """Splits, embeds and stores documents. A collection's update is committed whole."""
 
     store: VectorStore
     embedder: Embedder = STAND_IN_EMBEDDER
     splitter: Splitter = DEFAULT_SPLITTER
     batch_size: int = EMBEDDING_BATCH
+    pacing: Pacing | None = None
 
     def open_collections(self, documents: DataFrame, reindex: bool = False) -> DataFrame:
         """Decide for each of the documents' collections whether it is to be indexed.
@@ -81,11 +100,11 @@ class Indexer:
         is_chosen = F.col("action") == "indexed"
         is_registered = F.col("embedding_model").eqNullSafe(self.embedder.name)
         self.store.register_for(decisions.where(is_chosen & ~is_registered), self.embedder)
-        candidates = (
-            spread(documents)
-            .withColumn("revision_id", F.lit(None).cast("long"))
-            .join(broadcast_if_small(decisions), "collection_name")
-            .where(F.col("action") != "mismatch")
+        first_versions = spread(documents).withColumn("revision_id", F.lit(None).cast("long"))
+        usable = Lookup(decisions, decisions.isLocal()).where(F.col("action") != "mismatch")
+        same_collection = {"collection_name": F.col("collection_name")}
+        candidates = usable.where(F.isnotnull("collection_name")).join(
+            first_versions, same_collection, "inner", salt=F.col("doc_id")
         )
         stored = self.store.documents.read()
         self._put(_due(candidates, stored, is_chosen, reindex), stored)
@@ -101,13 +120,13 @@ class Indexer:
 
     def _put(self, documents: DataFrame, stored: DataFrame) -> None:
         """Commit new versions of documents. If there are none, the store isn't touched."""
-        if not self.store.documents.exists():
-            self.store.documents.append(self._embed_chunks(documents, stored))
-            return
-        with staged(documents) as changed:
-            if not changed.isEmpty():
-                known = stored.join(changed.select("doc_id"), "doc_id", "semi")
-                self.store.documents.append(self._embed_chunks(changed, known))
+
+        def embed(share: DataFrame) -> DataFrame:
+            return self._embed_chunks(share, stored.join(share.select("doc_id"), "doc_id", "semi"))
+
+        table = self.store.documents
+        with staged(documents) if table.exists() else nullcontext(documents) as changed:
+            table.append_in_shares(changed, ["collection_name"], embed)
 
     def _embed_chunks(self, documents: DataFrame, known: DataFrame) -> DataFrame:
         """Chunk documents, and embed the chunks whose text isn't among their ``known`` ones."""
@@ -122,7 +141,8 @@ class Indexer:
             .withColumn("reused", F.col("known_vector").isNotNull())
         )
         is_new = F.col("text").isNotNull() & ~F.col("reused")
-        embedded = embed_text(chunks, F.when(is_new, F.col("text")), self.embedder, self.batch_size)
+        new_text = F.when(is_new, F.col("text"))
+        embedded = embed_text(chunks, new_text, self.embedder, self.batch_size, self.pacing)
         return embedded.withColumns(
             {
                 "vector": F.coalesce("known_vector", "vector"),
@@ -131,8 +151,9 @@ class Indexer:
         )
 
     def verify(self, k: int = 3) -> None:
-        """Search for the text of one stored chunk, and raise unless one of ``k`` hits matches."""
+        """Raise unless all chunks have vectors, and a search for one finds it among ``k`` hits."""
         chunks = self.store.chunks()
+        require_embedded(chunks)
         sample = chunks.where(~all_zero("vector")).select("collection_name", "text").first()
         if sample is None:
             return

@@ -1,14 +1,16 @@
 """Recording model and store calls as trace spans, in the layout that the trace reports read."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelore.functions.text import word_count
 from lakelore.models import Embedder, LanguageModel
+from lakelore.models.served import BAD_REPLY, STATUS_ERROR
 from lakelore.sources.layers import LayeredTable, newest_wins
 from lakelore.sources.tables import SCHEMAS
 
@@ -17,13 +19,21 @@ PROJECT = "lakelore"
 
 @dataclass(frozen=True)
 class Span:
-    """A span to record for each row of a result. ``call`` is null where the call wasn't made."""
+    """A span to record for each row of a result. ``call`` is null where the call wasn't made.
+
+    Spans of one name in one trace need a ``number`` each, and can't be parents.
+    """
 
     name: str
     kind: str
     call: Column
     parent: str | None = None
     attributes: Mapping[str, Column] = field(default_factory=dict)
+    number: Column | None = None
+
+    def named(self, name: str, more: Mapping[str, Column]) -> "Span":
+        """The same span under another name, with further attributes."""
+        return replace(self, name=name, attributes={**self.attributes, **more})
 
 
 def moment() -> Column:
@@ -52,6 +62,7 @@ def to_spans(results: DataFrame, job: str, item: Column, *spans: Span) -> DataFr
         return F.struct(
             F.concat_ws("/", F.lit(job), item).alias("trace"),
             F.lit(span.name).alias("span_name"),
+            F.concat_ws("/", F.lit(span.name), F.lit(span.number)).alias("span_key"),
             F.lit(span.parent).cast("string").alias("parent_name"),
             F.lit(span.kind).alias("span_kind"),
             span.call.alias("call"),
@@ -70,6 +81,11 @@ class TraceLog:
             spark, path, SCHEMAS["trace_spans"], newest_wins("trace_id", "span_id")
         )
 
+    def of_job(self, job: str) -> DataFrame:
+        """The stored spans of one job under this log's project."""
+        is_of_job = F.try_element_at("attributes", F.lit("job.name")) == job
+        return self.table.read().where((F.col("project_name") == self.project) & is_of_job)
+
     def record(self, *spans: DataFrame) -> None:
         """Append the results of :func:`to_spans` under this log's project."""
 
@@ -80,7 +96,7 @@ class TraceLog:
             reduce(DataFrame.union, spans).withColumns(
                 {
                     "trace_id": identifier(F.lit("")),
-                    "span_id": identifier(F.col("span_name")),
+                    "span_id": identifier(F.col("span_key")),
                     "parent_id": identifier(F.col("parent_name")),
                     "project_name": F.lit(self.project),
                     "start_time": F.col("call.start_time"),
@@ -91,9 +107,28 @@ class TraceLog:
         )
 
 
-def generation_span(model_name: Column, parent: str | None = None) -> Span:
-    """The span of a row's ``generation_call``."""
-    return Span("llm", "LLM", F.col("generation_call"), parent, {"llm.model": model_name})
+def generation_span(
+    model_name: Column,
+    reply: str,
+    parent: str | None = None,
+    prompt_tokens: Column | None = None,
+    call: Column | None = None,
+) -> Span:
+    """The span of a row's ``generation_call``, as a served model's would be recorded.
+
+    Models report no token counts, so words are counted instead.
+    """
+    call = F.col("generation_call") if call is None else call
+    error = call["error"]
+    refusal = F.nullif(F.regexp_extract(error, rf"^{STATUS_ERROR}(\d+)$", 1), F.lit(""))
+    attributes = {
+        "llm.model": model_name,
+        "llm.prompt_tokens": F.lit(prompt_tokens),
+        "llm.completion_tokens": F.when(error.isNull(), word_count(reply)),
+        "http.status": F.when(error.isNull() | (error == BAD_REPLY), "200").otherwise(refusal),
+        "http.body": F.when(error.isNull(), F.to_json(F.struct(F.col(reply).alias("response")))),
+    }
+    return Span("llm", "LLM", call, parent, attributes)
 
 
 def embedding_span(embedder: Embedder, parent: str | None = None) -> Span:
@@ -119,13 +154,20 @@ def store_span(name: str, call: Column, **details: Column) -> Span:
     return Span(name, "STORE", call, attributes=named)
 
 
+def chunk_spans(chunks: DataFrame, embedder: Embedder) -> DataFrame:
+    """An ``embedding`` span for each chunk that was sent to the model."""
+    span = embedding_span(embedder)
+    span = span.named(span.name, {"vector_store.collection": F.col("collection_name")})
+    return to_spans(chunks, "index", F.concat_ws(":", "doc_id", "chunk_no", "revision_id"), span)
+
+
 def chain_spans(completions: DataFrame) -> DataFrame:
     """Per prompt request: a ``chain`` span and, if the model was called, an ``llm`` span in it."""
     model_name, now = F.col("model_name"), moment()
     call = F.coalesce("generation_call", call_between(now, now, F.col("error")))
     attributes = {"llm.model": model_name, "chain.name": F.col("chain_name")}
     chain = Span("chain", "CHAIN", call, attributes=attributes)
-    model_call = generation_span(model_name, chain.name)
+    model_call = generation_span(model_name, "response", chain.name, F.col("prompt_tokens"))
     return to_spans(completions, "generate", F.col("request_id"), chain, model_call)
 
 
@@ -146,5 +188,39 @@ def answer_spans(answers: DataFrame, embedder: Embedder, model: LanguageModel) -
         Span("answer", "CHAIN", whole),
         embedding_span(embedder, "answer"),
         Span("retrieval", "RETRIEVER", call_between(embedded, retrieved), "answer", found),
-        generation_span(F.lit(model.name), "answer"),
+        generation_span(F.lit(model.name), "answer", "answer", F.col("prompt_tokens")),
+    )
+
+
+def exchange_spans(exchanges: DataFrame, embedder: Embedder, model: LanguageModel) -> DataFrame:
+    """Per exchange: a ``chat`` span with ``rewrite``, ``retrieve`` (with ``embed``) and ``answer``.
+
+    Only a question with a history is rewritten. Where no model does that, it takes no time.
+    """
+    history_count = F.col("memory_size") - F.nvl2("answer", F.lit(2), F.lit(0))
+    embedding, embedded = F.col("embedding_call.start_time"), F.col("embedding_call.end_time")
+    retrieved = F.coalesce("generation_call.start_time", embedded)
+    started = F.coalesce("rewrite_call.start_time", embedding)
+    whole = call_between(started, F.coalesce("generation_call.end_time", embedded), F.col("error"))
+    rewriting = F.when(history_count > 0, F.coalesce("rewrite_call", call_between(started, started)))
+    retrieval = call_between(embedding, retrieved, F.col("embedding_call.error"))
+    name, standalone = F.lit(model.name), "standalone_question"
+    tokens = word_count(standalone)
+
+    def step(span: Span, title: str, output: Column) -> Span:
+        session = {"chat.session": F.col("session_id"), "chat.history_count": history_count}
+        return span.named(title, {**session, "output": output})
+
+    embed = embedding_span(embedder, "retrieve").named("embed", {"llm.prompt_tokens": tokens})
+    rewrite = generation_span(name, standalone, "chat", tokens, rewriting)
+    answer = generation_span(name, "answer", "chat", F.col("prompt_tokens"))
+    return to_spans(
+        exchanges,
+        "chat",
+        F.col("question_id"),
+        step(Span("chat", "CHAIN", whole), "chat", F.col("answer")),
+        step(rewrite, "rewrite", F.col(standalone)),
+        step(Span("retrieve", "RETRIEVER", retrieval, "chat"), "retrieve", F.col("sources")),
+        step(embed, "embed", F.lit(None)),
+        step(answer, "answer", F.col("answer")),
     )

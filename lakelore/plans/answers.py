@@ -1,21 +1,36 @@
 """Retrieval and question answering over the knowledge base."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelore.execution import materialize, spread
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
-from lakelore.operators.calls import embed_text
-from lakelore.operators.generation import staleness
-from lakelore.operators.generation.answering import Answerer, context_of, real_questions
+from lakelore.operators.calls import Pacing, embed_text
+from lakelore.operators.generation import comparison, staleness
+from lakelore.operators.generation.answering import (
+    ANSWER_OPTIONS,
+    ANSWER_TEMPLATE,
+    QUESTION,
+    Answerer,
+    context_of,
+    real_questions,
+)
 from lakelore.operators.retrieval import coverage
 from lakelore.operators.retrieval.chunking import CHUNK_KEY, chunk_documents
 from lakelore.operators.retrieval.documents import source_of, with_metadata
-from lakelore.operators.retrieval.indexing import Indexer
+from lakelore.operators.retrieval.indexing import IncompleteIndex, Indexer, require_embedded
 from lakelore.operators.retrieval.search import TOP_K
 from lakelore.operators.tracing import spans
-from lakelore.plans.steps import index_corpus, output_folder
-from lakelore.sources.lake import write_parquet
+from lakelore.plans.steps import (
+    CONTEXT_SIZE,
+    index_corpus,
+    indexed_answerer,
+    output_folder,
+    traced_indexing,
+)
 from lakelore.sources.tables import read_table
 from lakelore.sources.vector_store import VectorStore
 
@@ -23,10 +38,15 @@ from lakelore.sources.vector_store import VectorStore
 def _unindexed(
     spark: SparkSession, data_dir: str, embedder: Embedder, k: int, *payload: str
 ) -> Answerer:
-    """Retrieval from freshly embedded chunks, for jobs that search once and keep no index."""
+    """Retrieval from freshly embedded chunks, for jobs that search once and keep no index.
+
+    Fails if a chunk can't be embedded.
+    """
     documents = spread(read_table(spark, data_dir, "kb_documents"))
     chunks = embed_text(chunk_documents(documents, keep_empty=True), "text", embedder)
-    needed = materialize(chunks.select("collection_name", *CHUNK_KEY, "vector", *payload))
+    columns = ["collection_name", *CHUNK_KEY, "vector", "embedding_call", *payload]
+    needed = materialize(chunks.select(columns))
+    require_embedded(needed)
     return Answerer(needed, embedder, k=k, payload=payload)
 
 
@@ -64,22 +84,61 @@ def rag_answer_run(
     embedder: Embedder = STAND_IN_EMBEDDER,
     model: LanguageModel = STAND_IN_MODEL,
     k: int = TOP_K,
+    template: str = ANSWER_TEMPLATE,
+    options: Mapping[str, float] = ANSWER_OPTIONS,
+    pacing: Pacing | None = None,
     project: str = spans.PROJECT,
 ) -> DataFrame:
     """Index the documents and answer every question from its collection, citing the chunks used.
 
     Writes the index as ``store``, the ``answers`` with their sources' text and metadata and any
-    error, and the ``spans`` of all calls. Chat sessions play no part.
+    error, and the ``spans`` of all calls. Chat sessions play no part. A question gets an error if
+    its collection isn't wholly embedded. A rerun asks only what has no answer under its settings.
     """
     out = output_folder(spark, output_dir)
-    chunks = index_corpus(spark, data_dir, out, embedder).store.chunks()
+    answerer = indexed_answerer(
+        spark, data_dir, out, embedder, model, pacing, k=k, template=template, options=options
+    )
     questions = real_questions(read_table(spark, data_dir, "kb_questions"))
-    answers = Answerer(chunks, embedder, model, k).answer_questions(questions)
-    stored = write_parquet(answers, f"{out}/answers")
+    answers = staleness.answer_table(spark, f"{out}/answers")
+    answerer.answer_missing(questions, answers)
+    stored = answers.read()
     log = spans.TraceLog(spark, f"{out}/spans", project)
     log.record(spans.answer_spans(stored, embedder, model))
     source_count = F.size("hits.doc_id").alias("source_count")
-    return stored.select("question_id", "question", "answer", source_count, "sources")
+    asked = stored.join(questions, "question_id", "semi")
+    return asked.select("question_id", "question", "answer", source_count, "sources")
+
+
+def answer_prompt_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    embedder: Embedder = STAND_IN_EMBEDDER,
+    model: LanguageModel = STAND_IN_MODEL,
+    settings: Mapping[str, comparison.AnswerSetting] = comparison.DEFAULT_SETTINGS,
+    pacing: Pacing | None = None,
+) -> DataFrame:
+    """Answer every question under each of the named ``settings``, side by side.
+
+    Answers gather in ``compared_answers``; a rerun sends only those that are missing or whose
+    setting changed. Real models get the default pacing unless another is given.
+    """
+    out = output_folder(spark, output_dir)
+    if model is STAND_IN_MODEL:
+        limit = {"num_ctx": CONTEXT_SIZE}
+        settings = {n: replace(s, options={**limit, **s.options}) for n, s in settings.items()}
+    if model is not STAND_IN_MODEL or embedder is not STAND_IN_EMBEDDER:
+        pacing = pacing or Pacing()
+    answerer = indexed_answerer(spark, data_dir, out, embedder, model, pacing, payload=["text"])
+    questions = real_questions(read_table(spark, data_dir, "kb_questions"))
+    answers = comparison.comparison_table(spark, f"{out}/compared_answers")
+    comparison.compare_settings(questions, answerer, settings, answers)
+    current = answers.read().where(F.col("setting").isin(*settings))
+    return current.join(questions, "question_id", "semi").select(
+        "question_id", "setting", "sources", "prompt_length", "answer", "error"
+    )
 
 
 def store_and_query_corpus(
@@ -99,6 +158,7 @@ def store_and_query_corpus(
     corpus = corpus.select("doc_id", name, F.col("text").alias("page_content"), "metadata")
     store.require_model(corpus, embedder)
     Indexer(store, embedder).index_documents(corpus, reindex=True)
+    require_embedded(store.chunks())
 
     items = read_table(spark, data_dir, "benchmark")
     questions = items.toDF("question_id", "question").select("*", name)
@@ -121,20 +181,28 @@ def stale_answers(
     Questions that ``current_answers`` has no answer to are first answered from the index as it is.
     Afterwards only those in a collection that a revision touched are searched again. Returns the
     old and new sources and answer of every question that was answered anew.
+
+    A rerun makes up for failed calls. The revisions wait until every question's old context is
+    known, so the job fails if a chunk or a question can't be embedded before then.
     """
     out = output_folder(spark, output_dir)
     indexer = index_corpus(spark, data_dir, out, embedder)
+    require_embedded(indexer.store.chunks())
     answers = staleness.answer_table(spark, f"{out}/current_answers")
-    answers.append_missing(
-        real_questions(read_table(spark, data_dir, "kb_questions")),
-        ["question_id"],
-        Answerer(indexer.store.chunks(), embedder, model).answer_questions,
-        is_done=F.isnotnull("answer"),
-    )
+    answerer = Answerer(indexer.store.chunks(), embedder, model)
+    staleness.finish_answers(answers, answerer)
+    questions = real_questions(read_table(spark, data_dir, "kb_questions"))
+    is_searched = F.isnull("embedding_call.error")
+    answers.append_missing(questions, QUESTION, answerer.answer_questions, is_done=is_searched)
+    unsearched = answers.read().where(~is_searched).join(questions, "question_id", "semi")
+    if failures := unsearched.count():
+        raise IncompleteIndex(f"{failures} questions could not be embedded; run again")
 
     revisions = read_table(spark, data_dir, "kb_revisions")
-    indexer.apply_revisions(revisions)
+    with traced_indexing(indexer, out):
+        indexer.apply_revisions(revisions)
     revised = Answerer(indexer.store.chunks(), embedder, model)
+    require_embedded(revised.chunks)
     answers.append(staleness.refresh_answers(answers.read(), revisions, revised))
     return (
         answers.read()

@@ -4,25 +4,33 @@ With ``rewrite``, the language model restates a follow-up question so that it st
 it the session's history is put in front of the question, which needs no further call.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelore.execution import materialize, run_together
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
+from lakelore.operators.calls import Pacing
 from lakelore.operators.generation import conversations, memory, replay
-from lakelore.operators.generation.answering import Answerer
+from lakelore.operators.generation.answering import ANSWER_OPTIONS, ANSWER_TEMPLATE
 from lakelore.operators.generation.conversations import EXCHANGE_SCHEMA
-from lakelore.plans.steps import index_corpus, output_folder
+from lakelore.operators.tracing import spans
+from lakelore.operators.tracing.traces import attribute
+from lakelore.plans.steps import indexed_answerer, output_folder
 from lakelore.sources.lake import write_parquet
 from lakelore.sources.layers import LayeredTable, newest_wins
 from lakelore.sources.tables import read_table
 
-
-def _answerer(
-    spark: SparkSession, data_dir: str, out: str, embedder: Embedder, model: LanguageModel
-) -> Answerer:
-    chunks = index_corpus(spark, data_dir, out, embedder).store.chunks()
-    return Answerer(chunks, embedder, model, payload=["text"])
+# The sampling options that a real model chats with, unless others are given.
+CHAT_OPTIONS = {
+    "temperature": 0.1,
+    "num_predict": 8096,
+    "num_ctx": 4096,
+    "top_p": 0.9,
+    "top_k": 40,
+    "repeat_penalty": 1.1,
+}
 
 
 def conversation_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +51,14 @@ def conversation_answer_run(
     embedder: Embedder = STAND_IN_EMBEDDER,
     model: LanguageModel = STAND_IN_MODEL,
     rewrite: bool = False,
+    template: str = ANSWER_TEMPLATE,
+    options: Mapping[str, float] = ANSWER_OPTIONS,
+    pacing: Pacing | None = None,
 ) -> DataFrame:
     """Answer the first waiting question of each session, and add the exchange to its memory.
 
     Exchanges gather in ``exchanges``, where a rerun finds those it needn't repeat. ``memory`` holds
-    all sessions' messages afterwards.
+    all sessions' messages afterwards, and ``spans`` the calls.
     """
     out = output_folder(spark, output_dir)
     messages = read_table(spark, data_dir, "chat_messages")
@@ -59,13 +70,17 @@ def conversation_answer_run(
         waiting.join(earlier, "question_id", "anti"),
         messages.unionByName(conversations.messages_of(earlier)),
     )
+    settings = {"template": template, "options": options, "payload": ["text"]}
     answerer, asked = run_together(
-        spark, lambda: _answerer(spark, data_dir, out, embedder, model), lambda: materialize(asked)
+        spark,
+        lambda: indexed_answerer(spark, data_dir, out, embedder, model, pacing, **settings),
+        lambda: materialize(asked),
     )
     exchanges.append(conversations.answer_conversations(asked, answerer, rewrite))
 
     stored = exchanges.read()
     write_parquet(conversations.memory_after(messages, stored), f"{out}/memory")
+    spans.TraceLog(spark, f"{out}/spans").record(spans.exchange_spans(stored, embedder, model))
     return stored.join(waiting, "question_id", "semi").select(
         "session_id",
         "question_id",
@@ -85,12 +100,17 @@ def question_set_run(
     embedder: Embedder = STAND_IN_EMBEDDER,
     model: LanguageModel = STAND_IN_MODEL,
     rewrite: bool = False,
+    template: str = ANSWER_TEMPLATE,
+    options: Mapping[str, float] = ANSWER_OPTIONS,
+    pacing: Pacing | None = None,
 ) -> DataFrame:
     """Answer every question, with its session's history if wanted, and preview the sources."""
+    out = output_folder(spark, output_dir)
+    settings = {"template": template, "options": options, "payload": ["text"]}
     return conversations.answer_question_set(
         read_table(spark, data_dir, "kb_questions"),
         read_table(spark, data_dir, "chat_messages"),
-        _answerer(spark, data_dir, output_folder(spark, output_dir), embedder, model),
+        indexed_answerer(spark, data_dir, out, embedder, model, pacing, **settings),
         rewrite,
     )
 
@@ -103,21 +123,72 @@ def chat_session_replay(
     embedder: Embedder = STAND_IN_EMBEDDER,
     model: LanguageModel = STAND_IN_MODEL,
     rewrite: bool = False,
+    template: str = ANSWER_TEMPLATE,
+    options: Mapping[str, float] = ANSWER_OPTIONS,
+    pacing: Pacing | None = None,
+    project: str = spans.PROJECT,
 ) -> DataFrame:
     """Play every session's lines in order, honouring ``quit`` and ``memory``.
 
-    Exchanges are committed to ``replay`` as they are done, so a stopped run goes on from there.
-    ``memory`` holds all sessions' messages afterwards.
+    Exchanges are committed to ``replay`` as they are done. A failed one halts its session, and a
+    rerun goes on from there. ``memory`` holds all messages afterwards, and ``spans`` the calls.
     """
     out = output_folder(spark, output_dir)
     messages = read_table(spark, data_dir, "chat_messages")
     exchanges = LayeredTable(spark, f"{out}/replay", replay.REPLAY_SCHEMA)
+    settings = {"template": template, "options": options, "payload": ["text"]}
     played = replay.replay_sessions(
         read_table(spark, data_dir, "kb_questions"),
         messages,
-        _answerer(spark, data_dir, out, embedder, model),
+        indexed_answerer(spark, data_dir, out, embedder, model, pacing, **settings),
         exchanges,
         rewrite,
     )
     write_parquet(conversations.memory_after(messages, exchanges.read()), f"{out}/memory")
+    traces = spans.exchange_spans(replay.latest_attempts(exchanges.read()), embedder, model)
+    spans.TraceLog(spark, f"{out}/spans", project).record(traces)
     return played
+
+
+def traced_chat_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    embedder: Embedder = STAND_IN_EMBEDDER,
+    model: LanguageModel = STAND_IN_MODEL,
+    template: str = ANSWER_TEMPLATE,
+    options: Mapping[str, float] | None = None,
+    pacing: Pacing | None = None,
+    project: str = spans.PROJECT,
+) -> DataFrame:
+    """Replay all chat sessions, and list the spans of every exchange with what each step gave.
+
+    A real ``model`` restates follow-up questions, is paced and gets the usual chat options.
+    """
+    out, is_real = output_folder(spark, output_dir), model is not STAND_IN_MODEL
+    chat_session_replay(
+        spark,
+        data_dir,
+        out,
+        embedder=embedder,
+        model=model,
+        rewrite=is_real,
+        template=template,
+        options=options or (CHAT_OPTIONS if is_real else ANSWER_OPTIONS),
+        pacing=pacing or (Pacing() if is_real else None),
+        project=project,
+    )
+    written = spans.TraceLog(spark, f"{out}/spans", project).of_job("chat")
+    return written.select(
+        attribute("job.item").cast("long").alias("question_id"),
+        "span_name",
+        attribute("chat.session").cast("long").alias("session_id"),
+        "span_kind",
+        attribute("chat.history_count").cast("long").alias("history_count"),
+        attribute("output").alias("output"),
+        attribute("llm.prompt_tokens").cast("long").alias("prompt_tokens"),
+        "trace_id",
+        "span_id",
+        "parent_id",
+    )

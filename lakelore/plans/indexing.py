@@ -1,14 +1,23 @@
 """Turning the knowledge base's documents into searchable collections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelore.models import STAND_IN_EMBEDDER, Embedder
-from lakelore.operators.calls import EMBEDDING_BATCH
-from lakelore.operators.retrieval.indexing import Indexer
+from lakelore.operators.calls import EMBEDDING_BATCH, Pacing
+from lakelore.operators.retrieval import batching
+from lakelore.operators.retrieval.indexing import Indexer, require_embedded
 from lakelore.operators.tracing import spans
-from lakelore.plans.steps import index_corpus, load_store, output_folder, stored_chunks
+from lakelore.operators.tracing.traces import attribute
+from lakelore.plans.steps import (
+    index_corpus,
+    load_store,
+    output_folder,
+    stored_chunks,
+    traced_indexing,
+)
 from lakelore.sources.tables import read_table
+from lakelore.sources.vector_store import VectorStore
 
 
 def knowledge_base_index(
@@ -19,13 +28,16 @@ def knowledge_base_index(
     embedder: Embedder = STAND_IN_EMBEDDER,
     batch_size: int = EMBEDDING_BATCH,
     reindex: bool = False,
+    pacing: Pacing | None = None,
 ) -> DataFrame:
     """Chunk and embed the documents into ``store``, test it with a search, and list its chunks.
 
-    Collections that already hold points are left alone unless ``reindex`` is set.
+    Collections that already hold points are left alone unless ``reindex`` is set. Calls are logged
+    in ``index_spans``. If chunks can't be embedded, the rest is stored and the job fails; a rerun
+    sends only those.
     """
     out = output_folder(spark, output_dir)
-    indexer = index_corpus(spark, data_dir, out, embedder, batch_size, reindex)
+    indexer = index_corpus(spark, data_dir, out, embedder, batch_size, reindex, pacing)
     indexer.verify()
     return stored_chunks(indexer.store)
 
@@ -36,13 +48,17 @@ def knowledge_base_reindex(
     output_dir: str | None = None,
     *,
     embedder: Embedder = STAND_IN_EMBEDDER,
+    pacing: Pacing | None = None,
 ) -> DataFrame:
     """Apply the revisions to the index in ``store``, embedding only text that is new.
 
     Only the revised documents are written. ``reused`` marks the chunks that kept their vector.
     """
-    indexer = index_corpus(spark, data_dir, output_folder(spark, output_dir), embedder)
-    indexer.apply_revisions(read_table(spark, data_dir, "kb_revisions"))
+    out = output_folder(spark, output_dir)
+    indexer = index_corpus(spark, data_dir, out, embedder, pacing=pacing)
+    with traced_indexing(indexer, out):
+        indexer.apply_revisions(read_table(spark, data_dir, "kb_revisions"))
+    require_embedded(indexer.store.chunks())
     kept_vector = F.isnull("revision_id") | F.col("reused")
     return stored_chunks(indexer.store, "revision_id", kept_vector.alias("reused"))
 
@@ -71,3 +87,47 @@ def ensure_collections(
     log = spans.TraceLog(spark, f"{out}/spans", project)
     log.record(spans.to_spans(decisions, "open", F.col("collection_name"), opened))
     return decisions.join(store.point_counts(), "collection_name", "left").fillna(0, "points")
+
+
+def paced_index_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    embedder: Embedder = STAND_IN_EMBEDDER,
+    batch_size: int = EMBEDDING_BATCH,
+    pacing: Pacing | None = None,
+    project: str = spans.PROJECT,
+) -> DataFrame:
+    """Index the documents into ``store`` in paced, numbered batches, and list their ``spans``.
+
+    A real embedder gets the default pacing unless another is given. If chunks can't be embedded,
+    the rest is stored and the job fails; a rerun sends only those.
+    """
+    out = output_folder(spark, output_dir)
+    pacing = pacing or (None if embedder is STAND_IN_EMBEDDER else Pacing())
+    store = VectorStore(spark, f"{out}/store")
+    indexer = Indexer(store, embedder, batch_size=batch_size, pacing=pacing)
+    documents = read_table(spark, data_dir, "kb_documents")
+    store.open_for(documents, embedder)
+    chunks = batching.batched_chunks(documents, indexer)
+    batching.index_batches(chunks, indexer)
+
+    log = spans.TraceLog(spark, f"{out}/spans", project)
+    log.record(batching.batch_spans(chunks, indexer))
+    require_embedded(store.chunks())
+
+    def number(name: str) -> Column:
+        return attribute(f"index.{name}").cast("long").alias(name)
+
+    return log.of_job("paced_index").select(
+        attribute("vector_store.collection").alias("collection_name"),
+        number("batch_no"),
+        "span_name",
+        number("chunks"),
+        number("characters"),
+        *[attribute(f"index.{name}").alias(name) for name in ("first_chunk", "last_chunk")],
+        "status_code",
+        "span_id",
+        "parent_id",
+    )

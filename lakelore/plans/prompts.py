@@ -29,7 +29,7 @@ def prompt_chain_run(
     output_dir: str | None = None,
     *,
     model: LanguageModel = STAND_IN_MODEL,
-    commits: int = 1,
+    commits: int | None = None,
     project: str = spans.PROJECT,
 ) -> DataFrame:
     """Get a response or an error for every request into ``completions``, and log ``spans``.
@@ -48,26 +48,27 @@ def served_model_generation(
     output_dir: str | None = None,
     *,
     url: str | None = None,
+    model: LanguageModel | None = None,
     model_name: str = "default",
     timeout_seconds: float = 120.0,
     pacing: Pacing | None = None,
-    commits: int = 1,
+    commits: int | None = None,
     retry_failed: bool = False,
 ) -> DataFrame:
-    """Send every request, with its options, to the model served at ``url``, at a limited pace.
+    """Send every request, with its options, to a ``model`` or a ``url``, at a limited pace.
 
     A call that is refused or outlasts its time limit marks only its own row in ``completions``, and
-    a rerun with ``retry_failed`` sends it again. Without a ``url`` the run is a rehearsal: the
-    stand-in model answers the same batches, with no pause between them.
+    a rerun with ``retry_failed`` sends it again. With neither, the run is a rehearsal: the stand-in
+    model answers the same batches without pauses. ``backend`` tells what answered, and a run sends
+    again whatever another backend answered.
     """
     if url:
         model = ServedModel(url=url, name=model_name, timeout_seconds=timeout_seconds)
-        pacing = pacing or Pacing()
-    else:
-        model, pacing = STAND_IN_MODEL, pacing or Pacing(tasks=None, pause_seconds=0)
+    pacing = pacing or (Pacing() if model else Pacing(tasks=None, pause_seconds=0))
+    model = model or STAND_IN_MODEL
     out = output_folder(spark, output_dir)
     completions = complete_requests(spark, data_dir, out, model, pacing, commits, retry_failed)
-    return completions.select(*_RESULT)
+    return completions.select(*_RESULT, "backend")
 
 
 def generate_sql(
@@ -94,7 +95,7 @@ def customer_insights_run(
 
     def ask() -> DataFrame:
         stored = write_parquet(prompts.table_insights(profiles, MEASURES, model), f"{out}/insights")
-        call = spans.generation_span(F.lit(model.name))
+        call = spans.generation_span(F.lit(model.name), "response")
         log = spans.TraceLog(spark, f"{out}/spans", project)
         log.record(spans.to_spans(stored, "insights", F.lit("customer_profiles"), call))
         return stored

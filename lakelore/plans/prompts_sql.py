@@ -33,3 +33,5 @@ SQL_DRAFTS = f"""
     SELECT request_id, input_values['table'] AS table_name,
         input_values['requirement'] AS requirement, prompt, response AS sql_text, failure AS error
     FROM ({_COMPLETED}) WHERE chain_name = 'sql_draft'"""
+
+REHEARSED_COMPLETIONS = f"SELECT *, 'stand-in' AS backend FROM ({COMPLETIONS})"

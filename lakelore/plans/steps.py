@@ -1,16 +1,23 @@
 """Steps that several jobs share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelore.execution import scratch_dir, spread
 from lakelore.models import Embedder, LanguageModel
+from lakelore.models.interfaces import backend_of
 from lakelore.operators.calls import CALL_TYPE, EMBEDDING_BATCH, Pacing
 from lakelore.operators.generation import prompts
+from lakelore.operators.generation.answering import Answerer
+from lakelore.operators.joins import Lookup
 from lakelore.operators.retail import feed
 from lakelore.operators.retrieval import points
 from lakelore.operators.retrieval.documents import source_of
-from lakelore.operators.retrieval.indexing import Indexer
+from lakelore.operators.retrieval.indexing import Indexer, unembedded
+from lakelore.operators.tracing import spans
 from lakelore.sources.layers import LayeredTable, newest_wins
 from lakelore.sources.tables import read_table
 from lakelore.sources.vector_store import VectorStore
@@ -19,7 +26,7 @@ CONTEXT_SIZE = 4096
 
 _COMPLETIONS = f"""
     request_id bigint, chain_name string, model_name string, response string, error string,
-    generation_call {CALL_TYPE}"""
+    backend string, prompt_tokens int, generation_call {CALL_TYPE}"""
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -46,6 +53,17 @@ def load_store(spark: SparkSession, data_dir: str, out: str) -> VectorStore:
     return store
 
 
+@contextmanager
+def traced_indexing(indexer: Indexer, out: str) -> Iterator[None]:
+    """Log the embedding calls of whatever a block adds to the index in ``index_spans``."""
+    documents = indexer.store.documents
+    before = documents.last_layer()
+    yield
+    if documents.last_layer() > before:
+        log = spans.TraceLog(documents.spark, f"{out}/index_spans")
+        log.record(spans.chunk_spans(documents.read_after(before), indexer.embedder))
+
+
 def index_corpus(
     spark: SparkSession,
     data_dir: str,
@@ -53,15 +71,34 @@ def index_corpus(
     embedder: Embedder,
     batch_size: int = EMBEDDING_BATCH,
     reindex: bool = False,
+    pacing: Pacing | None = None,
 ) -> Indexer:
     """Index the documents into ``store`` under ``out``, as far as that isn't done yet."""
-    indexer = Indexer(VectorStore(spark, f"{out}/store"), embedder, batch_size=batch_size)
+    store = VectorStore(spark, f"{out}/store")
+    indexer = Indexer(store, embedder, batch_size=batch_size, pacing=pacing)
     documents = read_table(spark, data_dir, "kb_documents")
-    indexer.store.require_model(documents, embedder)
-    indexer.index_documents(documents, reindex)
+    store.require_model(documents, embedder)
+    with traced_indexing(indexer, out):
+        indexer.index_documents(documents, reindex)
     return indexer
 
 
+def indexed_answerer(
+    spark: SparkSession,
+    data_dir: str,
+    out: str,
+    embedder: Embedder,
+    model: LanguageModel,
+    pacing: Pacing | None = None,
+    **settings: object,
+) -> Answerer:
+    """Index the documents, and answer from those collections that are wholly embedded."""
+    chunks = index_corpus(spark, data_dir, out, embedder, pacing=pacing).store.chunks()
+    gaps = unembedded(chunks).groupBy("collection_name").agg(F.count("*").alias("unembedded"))
+    incomplete = None if gaps.isEmpty() else Lookup.of(gaps)
+    return Answerer(chunks, embedder, model, pacing=pacing, incomplete=incomplete, **settings)
+
+
 def stored_chunks(store: VectorStore, *more: Column | str) -> DataFrame:
     """A store's chunks as jobs report them: place, text, source, vector and any further columns."""
     place = ("collection_name", "doc_id", "chunk_no", "start_index")
@@ -80,16 +117,17 @@ def complete_requests(
     out: str,
     model: LanguageModel,
     pacing: Pacing | None = None,
-    commits: int = 1,
+    commits: int | None = None,
     retry_failed: bool = False,
 ) -> DataFrame:
-    """Send the requests that have no result in ``completions`` yet, and return that table."""
+    """Send the requests that this backend has no result for in ``completions``; return these."""
+    is_done = F.col("backend") == backend_of(model)
     completions = LayeredTable(spark, f"{out}/completions", _COMPLETIONS, newest_wins("request_id"))
     completions.append_missing(
         prompt_requests(spark, data_dir),
         ["request_id"],
         lambda pending: prompts.run_chains(pending, model, pacing),
         commits,
-        is_done=F.isnull("generation_call.error") if retry_failed else None,
+        is_done=is_done & F.isnull("generation_call.error") if retry_failed else is_done,
     )
     return completions.read()

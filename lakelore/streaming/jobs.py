@@ -7,11 +7,11 @@ resumes it. Give every job an ``output_dir`` of its own.
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
+from lakelore.operators.calls import Pacing
 from lakelore.operators.generation import memory
-from lakelore.operators.generation.answering import Answerer
 from lakelore.operators.retail import feed
 from lakelore.operators.tracing.traces import SPAN_KEY
-from lakelore.plans.steps import index_corpus, output_folder, stored_chunks
+from lakelore.plans.steps import index_corpus, indexed_answerer, output_folder, stored_chunks
 from lakelore.sources.lake import read_partitioned
 from lakelore.sources.tables import FED_LAKE_SCHEMA, read_table
 from lakelore.sources.vector_store import VectorStore
@@ -95,15 +95,18 @@ def stream_question_answers(
     *,
     embedder: Embedder = STAND_IN_EMBEDDER,
     model: LanguageModel = STAND_IN_MODEL,
+    pacing: Pacing | None = None,
     batches: int = BATCHES,
 ) -> DataFrame:
-    """Index the documents once, then add an answer to ``answers`` for each arriving question."""
+    """Index the documents once, then add an answer to ``answers`` for each arriving question.
+
+    Questions that failed in an earlier run, or that another model answered, are asked again first.
+    """
     out = output_folder(spark, output_dir)
-    answerer = Answerer(
-        index_corpus(spark, data_dir, out, embedder).store.chunks(), embedder, model
-    )
+    answerer = indexed_answerer(spark, data_dir, out, embedder, model, pacing)
     questions = replay_table(spark, data_dir, "kb_questions", f"{out}/arrivals", batches)
     answers = sinks.answers_table(spark, f"{out}/answers")
+    answerer.answer_missing(answers.read().select(questions.columns), answers)
     catch_up(spark, sinks.keep_answering(questions, answerer, answers), f"{out}/checkpoint")
     return answers.read().select("question_id", "asked_at", "sources", "answer")
 

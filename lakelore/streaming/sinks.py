@@ -98,12 +98,14 @@ def keep_index(revisions: DataFrame, indexer: Indexer) -> DataStreamWriter:
 
 def answers_table(spark: SparkSession, path: str) -> LayeredTable:
     """The stored answers of :func:`keep_answering`."""
-    return LayeredTable(spark, path, f"{SCHEMAS['kb_questions']}, {ANSWER_SCHEMA}")
+    schema = f"{SCHEMAS['kb_questions']}, {ANSWER_SCHEMA}"
+    return LayeredTable(spark, path, schema, newest_wins("question_id"))
 
 
 def keep_answering(lines: DataFrame, answerer: Answerer, answers: LayeredTable) -> DataStreamWriter:
     """Answer each batch of questions from a standing index, and append the answers."""
-    return _into_layers(real_questions(lines), answers, answerer.answer_questions)
+    writer = real_questions(lines).writeStream
+    return writer.foreachBatch(lambda batch, _: answerer.answer_missing(batch, answers))
 
 
 def chat_memory_table(spark: SparkSession, path: str) -> LayeredTable:

@@ -35,6 +35,7 @@ SQL = {
     sales.geographic_revenue: sales_sql.GEOGRAPHIC_REVENUE,
     sales.time_trends: sales_sql.TIME_TRENDS,
     sales.channel_performance: sales_sql.CHANNEL_PERFORMANCE,
+    sales.customer_cohort_retention: sales_sql.COHORT_RETENTION,
     sales.top_states: sales_sql.TOP_STATES,
     sales.top_products: sales_sql.TOP_PRODUCTS,
     sales.recent_months: sales_sql.RECENT_MONTHS,
@@ -72,11 +73,12 @@ SQL = {
     chats.recent_messages: chats_sql.RECENT_MESSAGES,
     prompts.render_prompts: prompts_sql.RENDERED_PROMPTS,
     prompts.prompt_chain_run: prompts_sql.COMPLETIONS,
-    prompts.served_model_generation: prompts_sql.COMPLETIONS,
+    prompts.served_model_generation: prompts_sql.REHEARSED_COMPLETIONS,
     prompts.generate_sql: prompts_sql.SQL_DRAFTS,
     traces.model_reply_extract: traces_sql.MODEL_REPLIES,
     traces.span_latency_report: traces_sql.SPAN_LATENCIES,
     traces.token_usage_report: traces_sql.TOKEN_USAGE,
+    traces.trace_bottlenecks: traces_sql.BOTTLENECKS,
     traces.trace_summary: traces_sql.TRACE_SUMMARY,
     traces.trace_span_tree: traces_sql.SPAN_TREE,
     streams.stream_feed_to_lake: lake_sql.ENRICHED_FEED,

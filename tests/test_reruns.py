@@ -1,18 +1,11 @@
 """Stores and answers after a rerun, a stop or a failing model: nothing lost, doubled or redone."""
 
-from pathlib import Path
-
 import pytest
 
 from lakelore.models import HashingEmbedder
-from lakelore.operators.generation import replay
-from lakelore.operators.generation.answering import Answerer
-from lakelore.operators.retrieval.indexing import Indexer
+from lakelore.operators.retrieval.indexing import IncompleteIndex, Indexer
 from lakelore.operators.tracing.spans import TraceLog
 from lakelore.plans import answers, chats, indexing, vectors, vectors_sql
-from lakelore.plans.steps import index_corpus
-from lakelore.sources.layers import LayeredTable
-from lakelore.sources.tables import read_table
 from lakelore.sources.vector_store import VectorStore
 from tests import brute_force, odd_rows
 from tests.fakes import (
@@ -42,6 +35,10 @@ def test_writes_may_come_in_any_batches_and_again(spark, handmade, tmp_path, out
     reasons = f"SELECT write_id, reason FROM ({vectors_sql.CHECKED_WRITES}) WHERE reason NOTNULL"
     assert_matches_sql(rejected, handmade, reasons)
 
+    files = data_files(f"{out}/store")
+    vectors.vector_upsert(spark, handmade.path, out)
+    assert data_files(f"{out}/store") == files
+
 
 def test_reembedding_resumes_and_leaves_the_old_store_alone(spark, handmade, tmp_path, out):
     vectors.vector_upsert(spark, handmade.path, out)
@@ -63,8 +60,11 @@ def test_reembedding_resumes_and_leaves_the_old_store_alone(spark, handmade, tmp
 def test_indexing_again_embeds_only_what_failed(spark, handmade, tmp_path, out):
     expected = brute_force.chunks_of(handmade.rows("kb_documents"))
     failing = WatchedEmbedder(tmp_path, poison="C# notes")
-    first = indexing.knowledge_base_index(spark, handmade.path, out, embedder=failing)
-    (failed,) = first.where("vector IS NULL").collect()
+    with pytest.raises(IncompleteIndex, match="1 chunks"):
+        indexing.knowledge_base_index(spark, handmade.path, out, embedder=failing)
+    (failed,) = VectorStore(spark, f"{out}/store").chunks().where("vector IS NULL").collect()
+    logged = TraceLog(spark, f"{out}/index_spans").table.read().groupBy("status_code").count()
+    assert dict(tuples(logged)) == {"OK": len(expected) - 1, "ERROR": 1}
 
     working = WatchedEmbedder(tmp_path)
     indexer = Indexer(VectorStore(spark, f"{out}/store"), working)
@@ -222,39 +222,3 @@ def test_a_later_replay_plays_only_the_lines_that_were_added(spark, handmade, tm
     answered = [row for row in played if row[2] == "answered"]
     assert len(model.log.calls()) == len(answered)
     assert memory_of(spark, out).count() == len(set(odd_rows.MESSAGES)) + 2 * len(answered)
-
-
-def test_sessions_played_in_steps_match_those_played_in_tasks(spark, handmade, tmp_path, out):
-    # Chat lines made up for the test. One fails to be embedded and one to be answered.
-    said = [(1, "raw files?"), (1, "unreadable"), (1, "vectors?"), (2, "refused"), (2, "tables?")]
-    lines = [
-        {
-            "question_id": number,
-            "collection_name": "guides",
-            "session_id": session,
-            "question": text,
-        }
-        for number, (session, text) in enumerate(said)
-    ]
-    script = read_table(spark, write_tables(tmp_path, kb_questions=lines).path, "kb_questions")
-    messages = read_table(spark, handmade.path, "chat_messages")
-    embedder = WatchedEmbedder(tmp_path, poison="unreadable")
-    chunks = index_corpus(spark, handmade.path, out, embedder).store.chunks()
-
-    def play(folder, task_bytes):
-        model = WatchedModel(tmp_path, poison="refused")
-        answerer = Answerer(chunks, embedder, model, options={"temperature": 0.1})
-        exchanges = LayeredTable(spark, f"{out}/{folder}", replay.REPLAY_SCHEMA)
-        replay.replay_sessions(script, messages, answerer, exchanges, task_bytes=task_bytes)
-        return exchanges, sorted(model.log.calls(), key=str)
-
-    in_tasks, calls = play("tasks", task_bytes=2**20)
-    in_steps, step_calls = play("steps", task_bytes=0)
-    assert (in_tasks.last_layer(), in_steps.last_layer()) == (0, 2)
-    assert calls == step_calls and len(calls) == 4
-    assert_same_rows(in_steps.read(), in_tasks.read())
-
-    Path(out, "steps/layers=2-2/_SUCCESS").unlink()
-    resumed, repeated_calls = play("steps", task_bytes=0)
-    assert len(repeated_calls) == 1
-    assert_same_rows(resumed.read(), in_tasks.read())
