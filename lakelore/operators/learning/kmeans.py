@@ -118,6 +118,8 @@ class GroupedKMeans:
                 raise RuntimeError(f"{groups.count()} groups haven't settled in {passes} passes")
             unsettled = Lookup(groups, groups.isLocal())
             moved = self._move(_with_group(blocked, unsettled), moving)
+            # Seeds are their own anchors, so the first pass can't show that any row moves.
+            moved = moved.withColumn("settled", F.col("settled") & F.lit(passes > 0))
             centres = materialize(centres.where("settled").unionByName(moved))
         members = _by_block(blocked, centres, self._assign_block, _MEMBERS)
         return centres.select("group", "cluster", "centre"), members

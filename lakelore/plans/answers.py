@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelore.execution import materialize, spread
-from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
+from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, DigestModel, Embedder, LanguageModel
 from lakelore.operators.calls import Pacing, embed_text
 from lakelore.operators.generation import comparison, staleness
 from lakelore.operators.generation.answering import (
@@ -126,7 +126,7 @@ def answer_prompt_comparison(
     setting changed. Real models get the default pacing unless another is given.
     """
     out = output_folder(spark, output_dir)
-    if model is STAND_IN_MODEL:
+    if isinstance(model, DigestModel):
         limit = {"num_ctx": CONTEXT_SIZE}
         settings = {n: replace(s, options={**limit, **s.options}) for n, s in settings.items()}
     if model is not STAND_IN_MODEL or embedder is not STAND_IN_EMBEDDER:
