@@ -27,7 +27,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # Costs are whole numbers, so that a document's sum doesn't depend on the documents around it.
 _UNITS_PER_BIT = 2**20
-_SLICE_GRAMS = 2**21
+_SLICE_GRAMS = 2**20
 
 
 def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:

@@ -1,6 +1,6 @@
 """Judge documents by their perplexity under a language model of trusted text."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelore.execution import materialize
@@ -22,19 +22,13 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def language_quantiles(scores: DataFrame, quantile: float) -> DataFrame:
     """Per ``lang``, the ``quantile`` of the perplexities of all its documents.
 
-    It is read off a histogram of all rows, and so rounded up by less than 0.07%.
+    Perplexities are first rounded up by less than 0.07%. The aggregate then holds a histogram of a
+    few thousand steps, however many documents a language has.
     """
     step = F.ceil(F.log2("perplexity") * _STEPS_PER_DOUBLING)
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    return (
-        scores.groupBy("lang", step.alias("step"))
-        .count()
-        .withColumn("share", share)
-        .where(F.col("share") >= quantile)
-        .groupBy("lang")
-        .agg(F.pow(2.0, F.min("step") / _STEPS_PER_DOUBLING).alias("quantile"))
-    )
+    reached = F.expr(f"percentile_disc({quantile:f}) WITHIN GROUP (ORDER BY step)")
+    languages = scores.select("lang", step.alias("step")).groupBy("lang")
+    return languages.agg(F.pow(2.0, reached / _STEPS_PER_DOUBLING).alias("quantile"))
 
 
 def classify_quality(
