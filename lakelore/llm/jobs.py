@@ -22,7 +22,7 @@ from lakelore.llm.warc import page_index, read_warc, write_warc
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, *, order: int = 5) -> DataFrame:
-    """Each document's perplexity under a model of the well-labelled ones, and whether it is kept."""
+    """Each document's perplexity under a model of the trusted ones, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     trusted = trusted_documents(docs, read_table(spark, data_dir, "labels"))
     verdicts = classify_quality(docs, KneserNeyModel.train(trusted, order))

@@ -104,7 +104,8 @@ class Scanner:
 
         def found_by(number: int, hinted: Column) -> Column:
             finder = finders[number]
-            matches = F.filter(_matches(text, finder.pattern), lambda m: self._holds(finder, m.text))
+            candidates = _matches(text, finder.pattern)
+            matches = F.filter(candidates, lambda m: self._holds(finder, m.text))
             spans = F.transform(
                 matches, lambda m: F.struct(m.start, F.lit(number).alias("finder"), m.end)
             )

@@ -54,7 +54,8 @@ def test_containment_is_by_length_and_survives_shifts(spark):
 def test_only_equal_texts_have_equal_fingerprints(spark):
     rows = odd_documents()
     printed = with_fingerprints(documents(spark, rows), spans="text")
-    found = [(text or "", value) for text, value in tuples(printed.select("text", to_text("spans")))]
+    spelled = tuples(printed.select("text", to_text("spans")))
+    found = [(text or "", value) for text, value in spelled]
     assert len(found) == len(rows)
     assert len(set(found)) == len(dict(found)) == len({value for _, value in found})
 

@@ -36,7 +36,7 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, folder):
     leaks = [(50, f"{prose(50, 100)} {ITEM}")]
     copies = [(60, prose(1, 300)), (61, prose(1, 300).capitalize()), (2, prose(2, 300))]
     junk = [(70, prose(70, 100).upper()), (71, None), (72, ""), (25, "### " * 99)]
-    wanted = [clean + secret + leaks + copies, clean + secret + leaks, clean + secret, clean + masked]
+    wanted = [clean + rest for rest in (secret + leaks + copies, secret + leaks, secret, masked)]
 
     docs = given = documents(spark, wanted[0] + junk)
     *filters, (_, pack) = corpus_pipeline.STAGES

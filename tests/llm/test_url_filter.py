@@ -23,7 +23,7 @@ RULES = [
 
 
 def labelled_urls(seed, count):
-    """Bad URLs have a generated host, many parameters, or a suffix that only its record gives away."""
+    """Bad URLs have a generated host, many parameters, or a suffix with a bad record."""
     draw = random.Random(seed)
     for _ in range(count):
         site, page = prose(draw.random(), 2).replace(".", "").split()
