@@ -39,8 +39,8 @@ def refresh_answers(answers: DataFrame, revisions: DataFrame, revised: Answerer)
 
     The model is called only where the context text differs. If the same texts merely come from
     other chunks, the sources are updated and the answer stays. A failed answer keeps the new hits
-    and what it ``replaced``, for :func:`finish_answers`. A question that can't be embedded keeps its
-    answer and gets the error, until a later refresh succeeds.
+    and what it ``replaced``, for :func:`finish_answers`. A question that can't be embedded keeps
+    its answer and gets the error, until a later refresh succeeds.
     """
     touched = lookup_table(_touched_collections(answers, revisions))
     old = F.struct(*_RETRIEVAL, *_OUTCOME, "error").alias("old")

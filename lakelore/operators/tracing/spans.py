@@ -202,7 +202,8 @@ def exchange_spans(exchanges: DataFrame, embedder: Embedder, model: LanguageMode
     retrieved = F.coalesce("generation_call.start_time", embedded)
     started = F.coalesce("rewrite_call.start_time", embedding)
     whole = call_between(started, F.coalesce("generation_call.end_time", embedded), F.col("error"))
-    rewriting = F.when(history_count > 0, F.coalesce("rewrite_call", call_between(started, started)))
+    instant = call_between(started, started)
+    rewriting = F.when(history_count > 0, F.coalesce("rewrite_call", instant))
     retrieval = call_between(embedding, retrieved, F.col("embedding_call.error"))
     name, standalone = F.lit(model.name), "standalone_question"
     tokens = word_count(standalone)

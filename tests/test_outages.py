@@ -1,4 +1,4 @@
-"""After an outage or a rehearsal, a rerun gives the rows of a clean run and repeats no good call."""
+"""After an outage or a rehearsal, a rerun gives a clean run's rows and repeats no good call."""
 
 import io
 import json
@@ -157,7 +157,8 @@ def test_only_a_changed_setting_is_compared_again(spark, handmade, clean_answers
         spark, handmade.path, out, model=model, settings=changed, pacing=Pacing(pause_seconds=0)
     ).where("setting = 'plain'")
     assert_same_rows(second.select("question_id", "sources", "answer"), clean_answers)
-    assert_same_rows(second.select("prompt_length"), [[len(c["prompt"])] for c in model.log.calls()])
+    sent_lengths = [[len(call["prompt"])] for call in model.log.calls()]
+    assert_same_rows(second.select("prompt_length"), sent_lengths)
 
 
 def test_paced_indexing_traces_its_batches_and_resends_only_what_failed(
