@@ -3,10 +3,12 @@
 import os
 import re
 from collections.abc import Callable, Sequence
-from itertools import batched
+from itertools import batched, filterfalse
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -14,7 +16,9 @@ from tokenizers import Tokenizer
 SENTENCE_END = np.uint32(2**31)
 
 _ENDS_SENTENCE = re.compile(r"""[.!?。！？]["')\]]*(?![^\x20\x09-\x0D])""")
-_PROBE = " It's\t3.5  o'clock,\r\nÉté\x0b(x) \u0301e\x0c中文. "
+# Latin letters, then punctuation: such words are looked up in two parts and without capitals.
+_PLAIN_WORD = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!#$%&*,.:;?]*)$"
+_PROBE = " It's\t3.5  o'clock,\r\nÉté\x0b(x) \u0301e\x0c中文. Mixed CASE, and stops?! End. "
 _SEPARATOR = "~"
 _WORDS_PER_CALL = 128
 
@@ -42,19 +46,19 @@ def broadcast_encoder(spark: SparkSession, path: str) -> Callable[[], "Encoder"]
 class Encoder:
     """A ``tokenizers`` vocabulary, from its JSON definition.
 
-    If the vocabulary ignores white space, a text's ids are those of its words. The encoder then
-    remembers the first ``cached_words`` words that it meets, which spares most of the work.
+    If the vocabulary ignores case and white space and keeps punctuation apart, which a probe shows,
+    a text's ids are those of its words. The encoder then remembers the first ``cached_words`` words
+    that it meets, which spares most of the work.
     """
 
-    def __init__(self, definition: str, cached_words: int = 600_000):
+    def __init__(self, definition: str, cached_words: int = 500_000):
         self._cached_words = cached_words
         self._known: dict[bytes, bytes] = {}
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = self._ids(_SEPARATOR)
-        apart = [self._ids(word.decode()) for word in _PROBE.encode().split()]
-        self._by_words = np.array_equal(self._ids(_PROBE), np.concatenate(apart))
+        self._by_words = self._encode_by_words([_PROBE.encode()]) == [self._encode_whole(_PROBE)]
 
     def _ids(self, text: str) -> np.ndarray:
         (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -62,17 +66,29 @@ class Encoder:
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The marked ids of UTF-8 texts, as little-endian unsigned 32-bit numbers."""
-        if not self._by_words:
-            return [self._encode_whole(text.decode(errors="replace")) for text in texts]
-
-        known = self._known
-        new = list(set().union(*(set(text.split()).difference(known) for text in texts)))
-        for words in batched(new, _WORDS_PER_CALL):
-            known.update(zip(words, self._encode_words(words)))
-        encoded = [b"".join(map(known.__getitem__, text.split())) for text in texts]
+        if self._by_words:
+            return self._encode_by_words(texts)
+        return [self._encode_whole(text.decode(errors="replace")) for text in texts]
+
+    def _encode_by_words(self, texts: Sequence[bytes]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        distinct = words.values.dictionary_encode()
+        stems, tails = pc.extract_regex(distinct.dictionary, _PLAIN_WORD).flatten()
+        stems = pc.coalesce(pc.ascii_lower(stems), distinct.dictionary)
+        parts = self._look_up(stems), self._look_up(tails.fill_null(""))
+        ids = pc.binary_join_element_wise(*parts, b"")
+        by_text = pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        distinct, known = words.view(pa.binary()).dictionary_encode(), self._known
+        wanted = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        for new in batched(filterfalse(known.__contains__, wanted), _WORDS_PER_CALL):
+            known.update(zip(new, self._encode_words(new)))
+        ids = pa.array(list(map(known.__getitem__, wanted)), pa.binary())
         while len(known) > self._cached_words:
             known.popitem()
-        return encoded
+        return ids.take(distinct.indices)
 
     def _encode_whole(self, text: str) -> bytes:
         encoded = self._tokenizer.encode(text, add_special_tokens=False)

@@ -17,6 +17,7 @@ from lakelore.llm.tokens import SENTENCE_END, Encoder, default_tokenizer_path
 from tests.llm.corpora import documents, odd_documents, prose, sample_documents
 
 AWKWARD = [" ", "\n", "\x1c", "\u00a0", "\u0301", "ΑΣ", "İ", "'s", "~", ".", "7", "<|endoftext|>"]
+AWKWARD += ["Word", "ÉTÉ", "ß", "!!", ",", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
