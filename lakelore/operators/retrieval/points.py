@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakelore.execution import computed_once
 from lakelore.functions.vectors import all_finite, all_zero
+from lakelore.operators.joins import Lookup
 from lakelore.operators.ordering import first_per_group
 
 POINT_KEY = ("collection_name", "point_id")
@@ -18,8 +20,10 @@ def check_writes(writes: DataFrame, collections: DataFrame) -> DataFrame:
         .when(~F.array_size("vector").eqNullSafe(F.col("dimension")), "wrong_dimension")
         .when(~all_finite("vector"), "bad_values")
     )
-    dimensions = collections.select("collection_name", "dimension")
-    return writes.join(dimensions, "collection_name", "left").withColumn("reason", reason)
+    dimensions = computed_once(collections.select("collection_name", "dimension"))
+    register = Lookup(dimensions, is_small=dimensions.isLocal())
+    own = {"collection_name": F.col("collection_name")}
+    return register.join(writes, own, salt=F.col("write_id")).withColumn("reason", reason)
 
 
 def latest_writes(points: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakelore.execution import broadcast_if_small, computed_once, materialize
+from lakelore.operators.joins import Lookup
 from lakelore.operators.tracing.traces import SPAN_KEY
 
 TASK_SPANS = 20_000
@@ -87,8 +88,8 @@ def _double_pointers(links: DataFrame) -> DataFrame:
 
     After pass *n*, a span knows the stretch of up to ``2**n`` spans that ends in it: the stretch's
     top, depth and path, and the id ``above`` it. It has also counted the spans whose stretch holds
-    it. A pass joins each stretch to the one above. Once a pass finishes no span, only cycles are
-    left.
+    it. A pass joins each stretch to the one above, with a salt, since one span may be above most of
+    its trace. Once a pass finishes no span, only cycles are left.
     """
     above, upper = F.col("above"), F.col("upper")
     spans = materialize(
@@ -111,18 +112,19 @@ def _double_pointers(links: DataFrame) -> DataFrame:
             .groupBy("trace_id", above.alias("span_id"))
             .agg(F.sum("size").alias("gain"))
         )
-        longer = (
-            spans.where(above.isNotNull())
-            .join(uppers, ["trace_id", "above"], "left")
-            .withColumns(
-                {
-                    "above": upper["above"],
-                    "top_span_id": F.coalesce(upper["top_span_id"], "top_span_id"),
-                    "depth": F.col("depth") + F.zeroifnull(upper["depth"] + 1),
-                    "path": F.concat_ws("/", upper["path"], "path"),
-                    "link": F.nvl2(upper, upper["link"], F.lit("orphaned")),
-                }
-            )
+        joined = Lookup(uppers, is_small=False).join(
+            spans.where(above.isNotNull()),
+            {"trace_id": F.col("trace_id"), "above": above},
+            salt=F.col("span_id"),
+        )
+        longer = joined.withColumns(
+            {
+                "above": upper["above"],
+                "top_span_id": F.coalesce(upper["top_span_id"], "top_span_id"),
+                "depth": F.col("depth") + F.zeroifnull(upper["depth"] + 1),
+                "path": F.concat_ws("/", upper["path"], "path"),
+                "link": F.nvl2(upper, upper["link"], F.lit("orphaned")),
+            }
         )
         spans = materialize(
             spans.where(above.isNull())
