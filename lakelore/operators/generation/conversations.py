@@ -91,9 +91,9 @@ def memory_after(messages: DataFrame, exchanges: DataFrame) -> DataFrame:
 def answer_question_set(
     lines: DataFrame, messages: DataFrame, answerer: Answerer, rewrite: bool = False
 ) -> DataFrame:
-    """Answer every real question, with stored history where it is wanted; one row per source.
+    """Answer every real question, with stored history where it is wanted, as ``mode`` tells.
 
-    The questions don't see each other. One without hits has a single row, with ``source_no`` 0.
+    The questions don't see each other.
     """
     session = F.when(F.col("use_conversational"), F.col("session_id"))
     questions = real_questions(lines).withColumn("session_id", session)
@@ -106,19 +106,21 @@ def answer_question_set(
         "collection_name",
         "category",
         "mode",
+        "rewrite_call",
         strip("standalone_question").alias("question"),
     )
-    return (
-        answerer.answer_questions(materialize(asked))
-        .select("*", F.posexplode_outer("hits").alias("place", "hit"))
-        .select(
-            "question_id",
-            F.zeroifnull(F.col("place") + 1).alias("source_no"),
-            "category",
-            "mode",
-            "answer",
-            "hit.doc_id",
-            "hit.chunk_no",
-            preview("hit.text", SOURCE_PREVIEW_WIDTH).alias("preview"),
-        )
+    return answerer.answer_questions(materialize(asked))
+
+
+def source_previews(answers: DataFrame) -> DataFrame:
+    """A question set's answers with a row per source, or one with ``source_no`` 0 without any."""
+    return answers.select("*", F.posexplode_outer("hits").alias("place", "hit")).select(
+        "question_id",
+        F.zeroifnull(F.col("place") + 1).alias("source_no"),
+        "category",
+        "mode",
+        "answer",
+        "hit.doc_id",
+        "hit.chunk_no",
+        preview("hit.text", SOURCE_PREVIEW_WIDTH).alias("preview"),
     )

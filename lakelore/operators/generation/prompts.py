@@ -66,15 +66,19 @@ def run_chains(
     )
 
 
-def generate_sql(requests: DataFrame, model: LanguageModel) -> DataFrame:
-    """The statement that the model drafts for each table and requirement. It is never run."""
-    return run_chains(requests.where(F.col("chain_name") == SQL_CHAIN), model).select(
-        "request_id",
-        F.try_element_at("input_values", F.lit("table")).alias("table_name"),
-        F.try_element_at("input_values", F.lit("requirement")).alias("requirement"),
-        "prompt",
-        F.col("response").alias("sql_text"),
-        "error",
+def generate_sql(
+    requests: DataFrame, model: LanguageModel, pacing: Pacing | None = None
+) -> DataFrame:
+    """Run the chains that ask for a statement, and add their ``table_name`` and ``requirement``.
+
+    The ``response`` is the model's draft. It is never run.
+    """
+    drafts = run_chains(requests.where(F.col("chain_name") == SQL_CHAIN), model, pacing)
+    return drafts.withColumns(
+        {
+            "table_name": F.try_element_at("input_values", F.lit("table")),
+            "requirement": F.try_element_at("input_values", F.lit("requirement")),
+        }
     )
 
 

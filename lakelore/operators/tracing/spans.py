@@ -175,17 +175,24 @@ def answer_spans(answers: DataFrame, embedder: Embedder, model: LanguageModel) -
     """Per question: an ``answer`` span with spans for embedding, retrieval and generation in it.
 
     Retrieval is a shuffle shared by all questions, so its span is the time between the two calls.
+    Where answers have a ``rewrite_call``, which restated their ``question``, its span comes first.
     """
+    started, rewrites = F.col("embedding_call.start_time"), []
+    if "rewrite_call" in answers.columns:
+        call = F.col("rewrite_call")
+        rewrite = generation_span(F.lit(model.name), "question", "answer", call=call)
+        started, rewrites = F.coalesce(call["start_time"], started), [rewrite.named("rewrite", {})]
     embedded = F.col("embedding_call.end_time")
     retrieved = F.coalesce("generation_call.start_time", embedded)
     ended = F.coalesce("generation_call.end_time", embedded)
-    whole = call_between(F.col("embedding_call.start_time"), ended, F.col("error"))
+    whole = call_between(started, ended, F.col("error"))
     found = {"vector_store.collection": F.col("collection_name"), "retrieval.hits": F.size("hits")}
     return to_spans(
         answers,
         "answer",
         F.col("question_id"),
         Span("answer", "CHAIN", whole),
+        *rewrites,
         embedding_span(embedder, "answer"),
         Span("retrieval", "RETRIEVER", call_between(embedded, retrieved), "answer", found),
         generation_span(F.lit(model.name), "answer", "answer", F.col("prompt_tokens")),

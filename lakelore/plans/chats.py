@@ -103,16 +103,24 @@ def question_set_run(
     template: str = ANSWER_TEMPLATE,
     options: Mapping[str, float] = ANSWER_OPTIONS,
     pacing: Pacing | None = None,
+    project: str = spans.PROJECT,
 ) -> DataFrame:
-    """Answer every question, with its session's history if wanted, and preview the sources."""
+    """Answer every question, with its session's history if wanted, and preview the sources.
+
+    Writes the ``question_set`` with its answers, and the calls' ``spans``.
+    """
     out = output_folder(spark, output_dir)
     settings = {"template": template, "options": options, "payload": ["text"]}
-    return conversations.answer_question_set(
+    answered = conversations.answer_question_set(
         read_table(spark, data_dir, "kb_questions"),
         read_table(spark, data_dir, "chat_messages"),
         indexed_answerer(spark, data_dir, out, embedder, model, pacing, **settings),
         rewrite,
     )
+    answers = write_parquet(answered, f"{out}/question_set")
+    traces = spans.answer_spans(answers, embedder, model)
+    spans.TraceLog(spark, f"{out}/spans", project).record(traces)
+    return conversations.source_previews(answers)
 
 
 def chat_session_replay(

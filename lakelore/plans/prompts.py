@@ -54,13 +54,14 @@ def served_model_generation(
     pacing: Pacing | None = None,
     commits: int | None = None,
     retry_failed: bool = False,
+    project: str = spans.PROJECT,
 ) -> DataFrame:
     """Send every request, with its options, to a ``model`` or a ``url``, at a limited pace.
 
     A call that is refused or outlasts its time limit marks only its own row in ``completions``, and
     a rerun with ``retry_failed`` sends it again. With neither, the run is a rehearsal: the stand-in
     model answers the same batches without pauses. ``backend`` tells what answered, and a run sends
-    again whatever another backend answered.
+    again whatever another backend answered. The calls are logged in ``spans``.
     """
     if url:
         model = ServedModel(url=url, name=model_name, timeout_seconds=timeout_seconds)
@@ -68,14 +69,29 @@ def served_model_generation(
     model = model or STAND_IN_MODEL
     out = output_folder(spark, output_dir)
     completions = complete_requests(spark, data_dir, out, model, pacing, commits, retry_failed)
+    spans.TraceLog(spark, f"{out}/spans", project).record(spans.chain_spans(completions))
     return completions.select(*_RESULT, "backend")
 
 
 def generate_sql(
-    spark: SparkSession, data_dir: str, *, model: LanguageModel = STAND_IN_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: LanguageModel = STAND_IN_MODEL,
+    pacing: Pacing | None = None,
+    project: str = spans.PROJECT,
 ) -> DataFrame:
-    """The SQL that the model drafts for each request for a statement. Nothing is run."""
-    return prompts.generate_sql(prompt_requests(spark, data_dir), model)
+    """The SQL that the model drafts for each request for a statement. Nothing is run.
+
+    Writes the ``drafts`` and the calls' ``spans``.
+    """
+    out = output_folder(spark, output_dir)
+    drafted = prompts.generate_sql(prompt_requests(spark, data_dir), model, pacing)
+    drafts = write_parquet(drafted, f"{out}/drafts")
+    spans.TraceLog(spark, f"{out}/spans", project).record(spans.chain_spans(drafts))
+    statement = F.col("response").alias("sql_text")
+    return drafts.select("request_id", "table_name", "requirement", "prompt", statement, "error")
 
 
 def customer_insights_run(

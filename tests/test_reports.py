@@ -124,7 +124,8 @@ def test_documents_are_split_once_and_without_a_shuffle(spark, handmade, job):
     assert plan.count("split_text") == 1 and "Exchange" not in plan
 
 
-def test_requests_are_filtered_in_the_scan_and_sent_once(spark, handmade):
+def test_requests_are_filtered_in_the_scan_and_sent_once(spark, handmade, monkeypatch):
+    monkeypatch.setattr(prompts, "write_parquet", lambda drafts, path: drafts)
     plan = physical_plan(prompts.generate_sql(spark, handmade.path))
     assert "EqualTo(chain_name,sql_draft)" in plan and plan.count("generate(") == 1
 
