@@ -21,12 +21,20 @@ from lakelore.llm.tokens import default_tokenizer_path
 from lakelore.llm.warc import page_index, read_warc, write_warc
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, *, order: int = 5) -> DataFrame:
-    """Each document's perplexity under a model of the trusted ones, and whether it is kept."""
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, *, order: int = 5, model_path: str | None = None
+) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether it is kept.
+
+    With ``model_path``, a saved model is used instead, and no labels are needed.
+    """
     docs = read_table(spark, data_dir, "documents")
-    trusted = trusted_documents(docs, read_table(spark, data_dir, "labels"))
-    verdicts = classify_quality(docs, KneserNeyModel.train(trusted, order))
-    return verdicts.select("doc_id", "lang", "perplexity", "threshold", "keep")
+    if model_path:
+        model = KneserNeyModel.load(spark, model_path)
+    else:
+        trusted = trusted_documents(docs, read_table(spark, data_dir, "labels"))
+        model = KneserNeyModel.train(trusted, order)
+    return classify_quality(docs, model).select("doc_id", "lang", "perplexity", "threshold", "keep")
 
 
 def repeated_window_report(spark: SparkSession, data_dir: str, *, window: int = 20) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelore.execution import materialize, staged
@@ -71,6 +71,18 @@ class KneserNeyModel:
         ):
             return cls(order, materialize(_smoothed(counts, order)))
 
+    def save(self, path: str) -> None:
+        """Store the model in a new folder, so that later runs can score other corpora with it."""
+        self.contexts.write.parquet(f"{path}/contexts")
+        settings = self.contexts.sparkSession.range(1).select(F.lit(self.order).alias("order"))
+        settings.write.parquet(f"{path}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open a saved model. Its table stays where it is."""
+        order = spark.read.parquet(f"{path}/settings").first()["order"]
+        return cls(order, spark.read.parquet(f"{path}/contexts"))
+
     def with_probability(self, grams: DataFrame) -> DataFrame:
         """Add the ``probability`` of the last byte of each ``gram`` after the bytes before it."""
         result = grams.withColumn("probability", F.lit(1 / 256))

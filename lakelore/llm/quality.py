@@ -1,14 +1,18 @@
 """Judge documents by their perplexity under a language model of trusted text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelore.execution import materialize
-from lakelore.llm.corpus import document_key
+from lakelore.llm.corpus import document_key, text_or_empty
 from lakelore.llm.kneser_ney import KneserNeyModel
 from lakelore.operators.joins import Lookup
 
 _STEPS_PER_DOUBLING = 1024
+# Shorter sentences turn up in unrelated texts.
+_SENTENCE_BYTES = 24
+# About what it costs to predict where a text ends, if texts have a few thousand bytes.
+_END_BITS = 12
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -19,39 +23,61 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return Lookup.of(ids).join(docs, {"doc_id": F.col("doc_id")}, "semi")
 
 
+def text_family(text: Column) -> Column:
+    """The least hash among a text's longer sentences: copies share it, as do most near copies."""
+    sentences = F.filter(F.split(text, r"\."), lambda s: F.octet_length(s) >= _SENTENCE_BYTES)
+    hashes = F.transform(sentences, lambda sentence: F.xxhash64(sentence))
+    return F.coalesce(F.array_min(hashes), F.xxhash64(text))
+
+
 def language_quantiles(scores: DataFrame, quantile: float) -> DataFrame:
     """Per ``lang``, the ``quantile`` of the perplexities of all its documents.
 
-    Perplexities are first rounded up by less than 0.07%. The aggregate then holds a histogram of a
-    few thousand steps, however many documents a language has.
+    The documents of one ``family`` count once, with their geometric mean. A much copied text, which
+    the model may know by heart, would otherwise set a standard that no other text can meet.
+
+    Perplexities are first rounded up by less than 0.07%. The last aggregate then holds a histogram
+    of a few thousand steps, however many documents a language has.
     """
     step = F.ceil(F.log2("perplexity") * _STEPS_PER_DOUBLING)
+    families = scores.groupBy("lang", "family").agg(F.ceil(F.avg(step)).alias("step"))
     reached = F.expr(f"percentile_disc({quantile:f}) WITHIN GROUP (ORDER BY step)")
-    languages = scores.select("lang", step.alias("step")).groupBy("lang")
-    return languages.agg(F.pow(2.0, reached / _STEPS_PER_DOUBLING).alias("quantile"))
+    return families.groupBy("lang").agg(F.pow(2.0, reached / _STEPS_PER_DOUBLING).alias("quantile"))
 
 
 def classify_quality(
-    docs: DataFrame, model: KneserNeyModel, quantile: float = 0.7, tolerance: float = 1.3
+    docs: DataFrame,
+    model: KneserNeyModel,
+    quantile: float = 0.7,
+    tolerance: float = 1.15,
+    noise_bits: float = 3.0,
 ) -> DataFrame:
-    """Keep documents whose perplexity is at most ``tolerance`` times their language's quantile.
+    """Keep documents whose perplexity is not clearly above their language's quantile.
 
-    With a tolerance of 1, that share of each language is kept. With more, a corpus loses only what
-    is clearly worse than its bulk, and a clean one loses nothing.
+    The threshold is ``tolerance`` times that quantile, so a corpus loses only what is clearly worse
+    than its bulk. A perplexity is a mean over n predictions, which in a short text scatters more
+    and is raised by the unexpected end. The threshold allows for that end, and for a scatter of
+    ``noise_bits / sqrt(n)`` bits a byte.
 
     Returns a row per document: doc_id, text_hash, lang, copies, n_bytes, perplexity, threshold and
     ``keep``. Null and empty texts are rejected and don't count for the quantiles. A null language
-    is a language of its own. Equal perplexities get equal verdicts. Rows that agree in id, text and
-    language are one document, counted in ``copies``. Other columns are ignored.
+    is a language of its own. Equal texts of one language get equal verdicts. Rows that agree in id,
+    text and language are one document, counted in ``copies``. Other columns are ignored.
     """
     if not 0 < quantile <= 1:
         raise ValueError("the quantile must be above 0 and at most 1")
-    scores = materialize(model.perplexities(docs, carried=["lang"]))
+    texts = docs.select("doc_id", "text", "lang", text_family(text_or_empty()).alias("family"))
+    scores = materialize(model.perplexities(texts, carried=["lang", "family"]))
     has_text = F.col("n_bytes") > 0
-    quantiles = language_quantiles(scores.where(has_text), quantile)
-    thresholds = quantiles.select("lang", (F.col("quantile") * tolerance).alias("threshold"))
-    judged = Lookup.of(thresholds).join(scores, {"lang": F.col("lang")}, salt=F.col("doc_id"))
-    return judged.withColumn("keep", has_text & (F.col("perplexity") <= F.col("threshold")))
+    quantiles = Lookup.of(language_quantiles(scores.where(has_text), quantile))
+    predictions = F.col("n_bytes") + 1
+    margin = tolerance * F.pow(2.0, noise_bits / F.sqrt(predictions) + _END_BITS / predictions)
+    return (
+        quantiles.join(scores, {"lang": F.col("lang")}, salt=F.col("doc_id"))
+        .withColumn("threshold", F.col("quantile") * margin)
+        .withColumn("keep", has_text & (F.col("perplexity") <= F.col("threshold")))
+        .drop("family", "quantile")
+    )
 
 
 def drop_low_quality(docs: DataFrame, model: KneserNeyModel, **options: float) -> DataFrame:

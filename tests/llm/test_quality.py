@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from lakelore.llm import jobs
 from lakelore.llm.corpus import read_table
 from lakelore.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, discounts
 from lakelore.llm.quality import (
@@ -14,7 +15,7 @@ from lakelore.llm.quality import (
     language_quantiles,
     trusted_documents,
 )
-from tests.llm.corpora import documents, in_id_order, odd_documents, prose
+from tests.llm.corpora import CLASHING, documents, in_id_order, odd_documents, prose
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -85,8 +86,9 @@ def test_perplexities_match_the_definition(spark, model, monkeypatch):
 
 def test_quantiles_are_per_language(spark):
     scales = {"en": 1, None: 7}
-    rows = [(lang, float(n * scale)) for lang, scale in scales.items() for n in range(1, 101)]
-    found = language_quantiles(frame(spark, "lang string, perplexity double", rows), 0.7)
+    rows = [(lang, n, float(n * scale)) for lang, scale in scales.items() for n in range(1, 101)]
+    scores = frame(spark, "lang string, family long, perplexity double", rows)
+    found = language_quantiles(scores, 0.7)
     assert dict(tuples(found)) == pytest.approx({"en": 70, None: 490}, rel=1e-3)
 
 
@@ -106,6 +108,30 @@ def test_junk_and_empty_texts_go_and_all_clean_rows_stay(spark, model, no_broadc
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_short_clean_texts_are_not_lost_to_noise(spark, model):
+    rows = [(n, prose(n, 200)) for n in range(60)] + [(n, prose(n, 1)) for n in range(60, 75)]
+    docs = documents(spark, rows + [(99, "$$$ ###")])
+    verdicts = {row.doc_id: row for row in classify_quality(docs, model).collect()}
+    assert [doc_id for doc_id, row in verdicts.items() if not row.keep] == [99]
+    assert all(verdicts[n].perplexity > verdicts[0].threshold for n in range(60, 75))
+
+
+def test_a_much_copied_trusted_text_does_not_set_the_standard(spark):
+    copies = [(n, prose(0, 300) + f" {prose(n, 2)}" * (n % 2)) for n in range(100, 400)]
+    clean = [(n, prose(n, 300)) for n in range(1, 30)]
+    model = KneserNeyModel.train(documents(spark, TRUSTED + copies[:50]))
+    kept = drop_low_quality(documents(spark, clean + copies + [(99, "$$$ ### " * 30)]), model)
+    assert_same_rows(kept.select("doc_id", "text"), clean + copies)
+
+
+def test_a_saved_model_judges_a_corpus_without_labels(spark, model, tmp_path):
+    docs = documents(spark, [(n, prose(n, 50)) for n in range(10)] + [(10, None), (11, "#" * 99)])
+    docs.drop(*CLASHING).write.parquet(str(tmp_path / "documents.parquet"))
+    model.save(str(tmp_path / "model"))
+    found = jobs.quality_verdicts(spark, str(tmp_path), model_path=str(tmp_path / "model"))
+    assert_same_rows(found, classify_quality(docs, model).select(found.columns))
+
+
 def test_verdicts_agree_with_held_out_labels(spark, sample):
     docs, labels = (read_table(spark, sample.path, name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 2 == 0
