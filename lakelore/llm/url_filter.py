@@ -4,13 +4,14 @@ Features, rules and trees are all Spark SQL expressions. Only the fitting of the
 sample, is left to MLlib.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple, Self
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelore.execution import staged
@@ -144,6 +145,10 @@ def _plain_tree(node, features: Sequence[str], weight: float) -> Split | float:
     return Split(features[split.featureIndex()], split.threshold(), *children)
 
 
+def _tree_from_lists(tree: list | float) -> Split | float:
+    return Split(*tree[:2], *map(_tree_from_lists, tree[2:])) if isinstance(tree, list) else tree
+
+
 def _tree_column(tree: Split | float) -> Column:
     if not isinstance(tree, Split):
         return F.lit(tree)
@@ -197,6 +202,19 @@ class UrlModel:
         ]
         return cls(plain, suffixes, block_rate)
 
+    def save(self, path: str) -> None:
+        """Store the model in a new folder, so that later crawls can be judged without labels."""
+        self.suffixes.table.write.parquet(f"{path}/suffixes")
+        fitted = json.dumps({"trees": self.trees, "block_rate": self.block_rate})
+        self.suffixes.table.sparkSession.range(1).select(F.lit(fitted)).write.text(f"{path}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Open a saved model."""
+        fitted = json.loads(spark.read.text(f"{path}/trees").first()[0])
+        suffixes = Lookup.of(spark.read.parquet(f"{path}/suffixes"))
+        return cls([*map(_tree_from_lists, fitted["trees"])], suffixes, fitted["block_rate"])
+
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
     """Add host, path, ``rule``, ``verdict`` and the model's ``block_probability`` for each ``url``.

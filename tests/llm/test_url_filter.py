@@ -80,3 +80,12 @@ def test_one_class_gives_one_verdict_and_no_pages_give_no_rows(spark):
     model = UrlModel.train(labelled)
     assert tuples(judge_urls(labelled, model).select("verdict")) == [("block",)]
     assert judge_urls(labelled.limit(0), model).isEmpty()
+
+
+@pytest.mark.parametrize("rows", [0, 300])
+def test_a_saved_model_gives_the_same_verdicts(spark, out, rows):
+    trained = UrlModel.train(frame(spark, LABELLED, labelled_urls(5, rows)), trees=2)
+    trained.save(out)
+    loaded, urls = UrlModel.load(spark, out), frame(spark, LABELLED, labelled_urls(6, 50))
+    assert loaded.trees == trained.trees
+    assert_same_rows(judge_urls(urls, loaded), judge_urls(urls, trained))
