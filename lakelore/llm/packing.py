@@ -67,11 +67,13 @@ def pack_documents(
     range_rows = max(range_bytes / (row_bytes or 1), rows / MAX_RANGES)
     place = F.coalesce("doc_id", F.lit(LAST_ID))
     ranges = int(rows / range_rows) + 1
-    tasks = min(ranges, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Tasks follow the bytes, since a very large corpus has longer ranges rather than more of them.
+    full_tasks = int(rows * (row_bytes or 0) / range_bytes / _RANGES_PER_TASK)
+    tasks = min(ranges, max(full_tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     encoder = broadcast_encoder(spark, tokenizer_path)
     return (
         with_range(texts, [place], range_rows)
-        .repartition(max(tasks, ranges // _RANGES_PER_TASK), "_range")
+        .repartition(tasks, "_range")
         .sortWithinPartitions("_range", place, "text")
         .mapInArrow(lambda batches: _pack(batches, encoder(), packing, range_bytes), _PIECES)
     )

@@ -112,3 +112,10 @@ def test_the_report_covers_every_token_once_with_little_padding(spark, sample, i
     assert covered == {doc_id: len(ids) for doc_id, ids in tokens.items()}
     lengths = sequence_lengths(pieces)
     assert max(lengths) <= 4096 and sum(lengths) > 0.985 * 4096 * len(lengths)
+
+
+def test_long_ranges_get_a_task_each(spark, monkeypatch):
+    monkeypatch.setattr("lakelore.llm.packing.MAX_RANGES", 10)
+    docs = documents(spark, [(n, prose(n, 100)) for n in range(400)])
+    pieces = pack_documents(docs, default_tokenizer_path(), range_bytes=2000)
+    assert pieces.rdd.getNumPartitions() >= 10
