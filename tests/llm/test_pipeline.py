@@ -1,5 +1,7 @@
 """The stages of the pipeline on planted cases. The credentials are made up for the test."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql.types import StructType
 import corpus_pipeline
 from lakelore.execution import materialize
 from lakelore.llm.corpus import SCHEMAS
+from lakelore.llm.stages import run_stages, stage_sizes
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, tuples
 
@@ -50,3 +53,25 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, folder):
 
 def test_no_documents_give_no_sequences(spark, folder):
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, out):
+    ran = []
+
+    def keeping(condition):
+        def stage(spark, docs, data_dir):
+            ran.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    stages = [("even", keeping("doc_id % 2 = 0")), ("late", keeping("doc_id > 5"))]
+    docs = documents(spark, [(n, "text") for n in range(10)])
+    run_stages(docs, stages, folder, out)
+    (marker,) = Path(out).glob("late/*/_SUCCESS")
+    marker.unlink()
+    assert_same_rows(stage_sizes(spark, stages, out).drop("folder"), [(1, "even", 5)])
+
+    assert_same_rows(run_stages(docs, stages, folder, out).select("doc_id"), [(6,), (8,)])
+    assert ran == ["doc_id % 2 = 0", "doc_id > 5", "doc_id > 5"]
+    assert_same_rows(stage_sizes(spark, stages, out).select("rows"), [(5,), (2,)])
