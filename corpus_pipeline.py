@@ -8,7 +8,7 @@ empty table gives an empty table. The operators say how they treat nulls, ties a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelore.execution import materialize
+from lakelore.execution import scratch_dir
 from lakelore.llm.corpus import read_table
 from lakelore.llm.decontamination import drop_contaminated
 from lakelore.llm.kneser_ney import KneserNeyModel
@@ -16,6 +16,7 @@ from lakelore.llm.packing import pack_documents
 from lakelore.llm.quality import drop_low_quality, trusted_documents
 from lakelore.llm.secret_scan import redact_secrets
 from lakelore.llm.simhash import drop_near_duplicates
+from lakelore.llm.stages import run_stages
 from lakelore.llm.tokens import default_tokenizer_path
 
 
@@ -54,9 +55,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents; each result is written as Parquet and read by the next.
+
+    With an ``output_dir``, the results are kept there, and a rerun skips the finished stages.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(docs, STAGES, sf_dir, output_dir or scratch_dir(spark))
