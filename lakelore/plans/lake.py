@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from lakelore.execution import materialize, run_together, spread
 from lakelore.operators.learning.features import write_features
+from lakelore.operators.ordering import join_groups
 from lakelore.operators.retail import feed, rankings, reports
 from lakelore.operators.retail.transactions import enrich, with_calendar
 from lakelore.plans.sales import enrich_transactions
 from lakelore.plans.steps import output_folder, parsed_feed
 from lakelore.sources import catalog, folders, lake
+from lakelore.sources.compaction import TARGET_FILE_BYTES, CompactedLake
 from lakelore.sources.tables import ENRICHED_SCHEMA, FED_LAKE_SCHEMA, read_table, table_path
 
 _REPORT_KEYS = {
@@ -141,6 +143,40 @@ def late_partition_refresh(
     )
 
 
+def lake_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    lake_path: str | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Merge the small files that deliveries leave in each month, and report every month's state.
+
+    The job compacts the lake at ``lake_path``, or first stores the feed's good lines as ``lake``,
+    delivery by delivery. Rows and revenue are read back from the merged files. No file is deleted;
+    :class:`CompactedLake` reads the result and lists the files that it no longer needs.
+    """
+    path = lake_path or f"{output_folder(spark, output_dir)}/lake"
+    if not lake_path and not folders.is_committed(spark, path):
+        delivery = F.sha2("file_name", 256).alias("delivery")
+        arrivals = read_table(spark, data_dir, "transaction_feed").select("line_id", delivery)
+        rows = enrich(feed.accepted_lines(parsed_feed(spark, data_dir))).join(arrivals, "line_id")
+        lake.write_partitioned(rows, path, [*lake.MONTH_FOLDERS, "delivery"])
+    stored = CompactedLake(spark, path, None if lake_path else FED_LAKE_SCHEMA)
+    files = stored.compact(target_bytes)
+
+    rows, month = stored.read(), lake.MONTH_FOLDERS
+    totals = rows.groupBy(*month).agg(reports.row_count("records"), reports.revenue())
+    delivered = rows.join(read_table(spark, data_dir, "transaction_feed"), "line_id")
+    deliveries = delivered.groupBy(*month).agg(F.count_distinct("file_name").alias("deliveries"))
+    return join_groups(join_groups(files, totals, month), deliveries, month, "left").select(
+        *month,
+        F.zeroifnull("deliveries").alias("deliveries"),
+        *["files_before", "bytes_before", "files_after", "records", "revenue"],
+    )
+
+
 def external_table_publish(
     spark: SparkSession,
     data_dir: str,
