@@ -38,7 +38,7 @@ def run_stages(
 
 
 def stage_sizes(spark: SparkSession, stages: Sequence[Stage], output_dir: str) -> DataFrame:
-    """Per finished ``stage``: its ``position`` from 1, the ``folder`` of its result and its rows."""
+    """Per finished ``stage``: its ``position`` from 1, its result's ``folder`` and ``rows``."""
     sizes = [spark.createDataFrame([], "position int, stage string, folder string, rows long")]
     for position, (name, _) in enumerate(stages, start=1):
         if stored := _finished_attempt(spark, f"{output_dir}/{name}"):
