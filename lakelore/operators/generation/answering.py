@@ -81,6 +81,11 @@ class Answerer:
         setting = [*model, self.k, self.template, sorted(self.options.items())]
         return hashlib.sha256(json.dumps(setting).encode()).hexdigest()[:16]
 
+    @property
+    def is_own(self) -> Column:
+        """Whether a stored row was made under these settings, and so by this model's backend."""
+        return F.col("setting_id") == self.setting_id
+
     def _search(self) -> NearestPoints:
         points = self.chunks.select("collection_name", "vector", *CHUNK_KEY, *self.payload)
         return NearestPoints(points, CHUNK_KEY, tiling=self.tiling)
@@ -130,7 +135,7 @@ class Answerer:
 
     def answer_missing(self, questions: DataFrame, answers: LayeredTable) -> None:
         """Answer into a table the questions that it has no answer to under these settings."""
-        is_done = F.isnotnull("answer") & (F.col("setting_id") == self.setting_id)
+        is_done = F.isnotnull("answer") & self.is_own
         answers.append_missing(questions, QUESTION, self.answer_questions, is_done=is_done)
 
     def answer_questions(self, questions: DataFrame, text: Column | str = "question") -> DataFrame:

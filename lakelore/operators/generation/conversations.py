@@ -21,7 +21,7 @@ SOURCE_PREVIEW_WIDTH = 250
 EXCHANGE_SCHEMA = f"""
     session_id bigint, question_id bigint, asked_at timestamp_ntz, question string,
     standalone_question string, sources string, answer string, error string,
-    history string, memory_size bigint, last_turn bigint, prompt_tokens int,
+    history string, memory_size bigint, last_turn bigint, prompt_tokens int, setting_id string,
     rewrite_call {CALL_TYPE}, embedding_call {CALL_TYPE}, generation_call {CALL_TYPE}"""
 
 

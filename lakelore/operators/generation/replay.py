@@ -55,7 +55,7 @@ def replay_sessions(
 
     Only questions without an answer in ``exchanges`` are played, and each step is committed there.
     A failed exchange halts its session. So a replay goes on where a stop or an outage left it, and
-    picks up lines that were added since.
+    picks up lines that were added since. Exchanges of another model or setting don't count.
     """
     lines = lines.where(F.isnotnull("session_id"))
     script, opening = run_together(
@@ -65,7 +65,7 @@ def replay_sessions(
     )
 
     def answered() -> DataFrame:
-        return exchanges.read().where(F.isnotnull("answer"))
+        return exchanges.read().where(F.isnotnull("answer") & answerer.is_own)
 
     is_question = F.col("action") == "answered"
     pending = script.where(is_question).join(answered(), "question_id", "anti")

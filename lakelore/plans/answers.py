@@ -178,9 +178,9 @@ def stale_answers(
 ) -> DataFrame:
     """Apply the revisions, and answer again the questions whose context they changed.
 
-    Questions that ``current_answers`` has no answer to are first answered from the index as it is.
-    Afterwards only those in a collection that a revision touched are searched again. Returns the
-    old and new sources and answer of every question that was answered anew.
+    Questions without this model's answer in ``current_answers`` are first answered from the index
+    as it is. Afterwards only those in a collection that a revision touched are searched again.
+    Returns the old and new sources and answer of every question that was answered anew.
 
     A rerun makes up for failed calls. The revisions wait until every question's old context is
     known, so the job fails if a chunk or a question can't be embedded before then.
@@ -193,7 +193,8 @@ def stale_answers(
     staleness.finish_answers(answers, answerer)
     questions = real_questions(read_table(spark, data_dir, "kb_questions"))
     is_searched = F.isnull("embedding_call.error")
-    answers.append_missing(questions, QUESTION, answerer.answer_questions, is_done=is_searched)
+    is_done = is_searched & answerer.is_own
+    answers.append_missing(questions, QUESTION, answerer.answer_questions, is_done=is_done)
     unsearched = answers.read().where(~is_searched).join(questions, "question_id", "semi")
     if failures := unsearched.count():
         raise IncompleteIndex(f"{failures} questions could not be embedded; run again")

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelore.execution import materialize, run_together
+from lakelore.execution import materialize
 from lakelore.models import STAND_IN_EMBEDDER, STAND_IN_MODEL, Embedder, LanguageModel
 from lakelore.operators.calls import Pacing
 from lakelore.operators.generation import conversations, memory, replay
@@ -57,26 +57,22 @@ def conversation_answer_run(
 ) -> DataFrame:
     """Answer the first waiting question of each session, and add the exchange to its memory.
 
-    Exchanges gather in ``exchanges``, where a rerun finds those it needn't repeat. ``memory`` holds
-    all sessions' messages afterwards, and ``spans`` the calls.
+    Exchanges gather in ``exchanges``, where a rerun with the same model and settings finds those it
+    needn't repeat. ``memory`` holds all sessions' messages afterwards, and ``spans`` the calls.
     """
     out = output_folder(spark, output_dir)
     messages = read_table(spark, data_dir, "chat_messages")
     waiting = conversations.next_questions(read_table(spark, data_dir, "kb_questions"))
     exchanges = LayeredTable(spark, f"{out}/exchanges", EXCHANGE_SCHEMA, newest_wins("question_id"))
 
-    earlier = exchanges.read().where(F.isnotnull("answer"))
+    settings = {"template": template, "options": options, "payload": ["text"]}
+    answerer = indexed_answerer(spark, data_dir, out, embedder, model, pacing, **settings)
+    earlier = exchanges.read().where(F.isnotnull("answer") & answerer.is_own)
     asked = conversations.with_history(
         waiting.join(earlier, "question_id", "anti"),
         messages.unionByName(conversations.messages_of(earlier)),
     )
-    settings = {"template": template, "options": options, "payload": ["text"]}
-    answerer, asked = run_together(
-        spark,
-        lambda: indexed_answerer(spark, data_dir, out, embedder, model, pacing, **settings),
-        lambda: materialize(asked),
-    )
-    exchanges.append(conversations.answer_conversations(asked, answerer, rewrite))
+    exchanges.append(conversations.answer_conversations(materialize(asked), answerer, rewrite))
 
     stored = exchanges.read()
     write_parquet(conversations.memory_after(messages, stored), f"{out}/memory")
@@ -145,15 +141,12 @@ def chat_session_replay(
     messages = read_table(spark, data_dir, "chat_messages")
     exchanges = LayeredTable(spark, f"{out}/replay", replay.REPLAY_SCHEMA)
     settings = {"template": template, "options": options, "payload": ["text"]}
-    played = replay.replay_sessions(
-        read_table(spark, data_dir, "kb_questions"),
-        messages,
-        indexed_answerer(spark, data_dir, out, embedder, model, pacing, **settings),
-        exchanges,
-        rewrite,
-    )
-    write_parquet(conversations.memory_after(messages, exchanges.read()), f"{out}/memory")
-    traces = spans.exchange_spans(replay.latest_attempts(exchanges.read()), embedder, model)
+    answerer = indexed_answerer(spark, data_dir, out, embedder, model, pacing, **settings)
+    lines = read_table(spark, data_dir, "kb_questions")
+    played = replay.replay_sessions(lines, messages, answerer, exchanges, rewrite)
+    stored = exchanges.read().where(answerer.is_own)
+    write_parquet(conversations.memory_after(messages, stored), f"{out}/memory")
+    traces = spans.exchange_spans(replay.latest_attempts(stored), embedder, model)
     spans.TraceLog(spark, f"{out}/spans", project).record(traces)
     return played
 

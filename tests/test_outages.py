@@ -142,6 +142,21 @@ def test_a_rehearsal_is_not_taken_for_real_replies(spark, handmade, out):
     assert "Timed out" in {row.error for row in real}
 
 
+@pytest.mark.parametrize("job", [chats.conversation_answer_run, chats.chat_session_replay])
+def test_a_rehearsed_chat_leaves_nothing_in_a_real_one(spark, tmp_path, out, job):
+    # A chat line and a reply made up for the test.
+    line = {"question_id": 1, "collection_name": "guides", "session_id": 81, "question": "files?"}
+    data = write_tables(tmp_path / "data", **odd_rows.TABLES | {"kb_questions": [line]}).path
+    reply = b'{"response": "real"}'
+    model = ServedModel(
+        url="http://models.example/api", name="m", opener=lambda request, timeout: io.BytesIO(reply)
+    )
+    job(spark, data, out)
+    assert_same_rows(job(spark, data, out, model=model).select("answer"), [("real",)])
+    remembered = spark.read.parquet(f"{out}/memory").where("session_id = 81")
+    assert_same_rows(remembered.select("turn", "content"), [(0, "files?"), (1, "real")])
+
+
 def test_only_a_changed_setting_is_compared_again(spark, handmade, clean_answers, tmp_path, out):
     first = answers.answer_prompt_comparison(spark, handmade.path, out)
     assert_same_rows(
