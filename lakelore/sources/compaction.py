@@ -1,6 +1,6 @@
 """Merging the small files of a lake's year and month folders, without touching any stored file.
 
-A run writes the merged files under ``_compaction``, and takes effect when its list of replaced files
+A run writes merged files under ``_compaction``, and takes effect when its list of replaced files
 is committed. :class:`CompactedLake` then reads the merged files in their place. Other readers don't
 see that folder, and get the same rows from the small files for as long as these are kept. Files may
 be added between runs, but none may be rewritten, and one run at a time is assumed.
