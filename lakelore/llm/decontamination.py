@@ -4,11 +4,16 @@ By the q-gram lemma, a text within k edits of a passage of m characters shares a
 ``m + 1 - q * (k + 1)`` q-grams with it, and they lie on at most k + 1 neighbouring diagonals of the
 alignment matrix. Shared q-grams are counted in overlapping bands of diagonals, and only bands that
 reach the bound are aligned. No match within the budget is lost.
+
+An excerpt may begin and end anywhere in an item. If it is within the error rate, so is one of its
+halves, and in the end a part of less than twice the least length. Each passage is therefore indexed
+with that much of the text after it, and aligned locally where it isn't found whole.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 from itertools import pairwise
 
@@ -31,30 +36,41 @@ _LAST_CASED = 0x1E921
 _CACHE_POSITIONS = 2**16
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 2**12
+_CACHE_BANDS = 2**9
 
+_PASSAGES = "item_id long, passage int, size int, text string"
 _MATCHES = """doc_id long, text_hash long, item_id long, passage int, passage_chars int, edits int,
     start long, end long"""
 
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a leak: a passage of an item with at most ``error_rate`` edits a character.
+    """What counts as a leak: text of an item with at most ``error_rate`` edits a character.
 
-    Items are cut into equal passages of at most ``passage_chars``, so that an excerpt of a long one
-    is found. Items under ``min_chars`` would match innocent text and are not looked for. A very
-    short passage gets no more edits than leave one of its q-grams whole.
+    That is the whole item, or any excerpt of ``excerpt_chars`` or more, wherever it lies. Finds are
+    reported by passage: items are cut into equal ones of at most ``passage_chars``. Items under
+    ``min_chars`` would match innocent text and are not looked for. A very short passage gets no
+    more edits than leave one of its q-grams whole.
     """
 
     error_rate: float = 0.1
     q: int = 8
     passage_chars: int = 256
     min_chars: int = 24
+    excerpt_chars: int = 80
 
     def __post_init__(self):
         if not 1 <= self.q <= min(self.min_chars, self.passage_chars // 2):
             raise ValueError("q must be positive, and at most min_chars and half of passage_chars")
         if not 0 <= self.error_rate * self.q < 1:
             raise ValueError("the error rate must be below 1 / q")
+        if self.excerpt_chars < self.q:
+            raise ValueError("excerpt_chars must be at least q")
+
+    @property
+    def rate(self) -> Fraction:
+        """The error rate in whole numbers, so that alignments compare exactly."""
+        return Fraction(self.error_rate).limit_denominator(10**6)
 
     def budgets(self, sizes: np.ndarray) -> np.ndarray:
         """How many edits passages of these sizes may have."""
@@ -67,12 +83,15 @@ def find_contamination(
     matching: Matching = Matching(),
     shard_chars: int = 2**21,
 ) -> DataFrame:
-    """A row for each document and benchmark passage that it holds, ignoring case and spacing.
+    """A row for each document and benchmark passage that it quotes, ignoring case and spacing.
+
+    The match is the whole passage if the document holds it. Otherwise it is the excerpt with most
+    edits to spare that begins in the passage and ends less than two ``excerpt_chars`` after it.
 
-    Returns doc_id, text_hash, item_id, the number of the ``passage`` in its item, passage_chars,
-    and of the best match its ``edits``, ``start`` and ``end`` (code points of the document, end
-    exclusive; the earliest end on ties). The benchmark is broadcast in shards of about
-    ``shard_chars``, with one scan of the documents for each. Documents are not shuffled.
+    Returns doc_id, text_hash, item_id, the number of the ``passage`` in its item, and of the best
+    match its length in the item (passage_chars), ``edits``, ``start`` and ``end`` (code points of
+    the document, end exclusive; the earliest end on ties). The benchmark is broadcast in shards of
+    about ``shard_chars``, with one scan of the documents for each. Documents are not shuffled.
 
     Null and empty texts match nothing, on either side. Null ids are reported as null. Repeated
     items count once; repeated documents give repeated rows. Other columns are ignored.
@@ -80,11 +99,7 @@ def find_contamination(
     spark = docs.sparkSession
     limit_arrow_batches(spark)
     items = benchmark.select(F.col("item_id").cast("long"), utf8().alias("text")).distinct()
-    passages = materialize(
-        items.mapInArrow(
-            lambda batches: _passages(batches, matching), "item_id long, passage int, text string"
-        )
-    )
+    passages = materialize(items.mapInArrow(lambda rows: _passages(rows, matching), _PASSAGES))
     shards = math.ceil((passages.agg(F.sum(F.length("text"))).first()[0] or 0) / shard_chars)
     texts = docs.select(*key_columns(), utf8().alias("text"))
 
@@ -126,8 +141,11 @@ def _code_points(text: str) -> np.ndarray:
 
 
 def _passages(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
-    folding = _folding_table()
-    schema = pa.schema({"item_id": pa.int64(), "passage": pa.int32(), "text": pa.string()})
+    """Passages of ``size`` characters, each with a ``text`` that runs on into the next ones."""
+    folding, overlap = _folding_table(), 2 * matching.excerpt_chars - 1
+    schema = pa.schema(
+        {"item_id": pa.int64(), "passage": pa.int32(), "size": pa.int32(), "text": pa.string()}
+    )
     for batch in batches:
         rows = []
         for item in batch.to_pylist():
@@ -136,24 +154,33 @@ def _passages(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator
             if len(text) >= matching.min_chars:
                 count = math.ceil(len(text) / matching.passage_chars)
                 edges = pairwise(len(text) * n // count for n in range(count + 1))
-                rows += [item | {"passage": n, "text": text[a:b]} for n, (a, b) in enumerate(edges)]
+                rows += [
+                    item | {"passage": n, "size": b - a, "text": text[a : b + overlap]}
+                    for n, (a, b) in enumerate(edges)
+                ]
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 class _Index:
     """Passages and their q-grams. Band b covers ``2 * stride`` diagonals from ``b * stride``."""
 
-    def __init__(self, texts: Sequence[str], matching: Matching):
-        self.q = matching.q
-        self.sizes = np.array([len(text) for text in texts])
-        self.budgets = matching.budgets(self.sizes)
-        self.stride = int(self.budgets.max()) + 1
+    def __init__(self, texts: Sequence[str], sizes: Sequence[int], matching: Matching):
+        self.sizes, self.reaches = np.array(sizes), np.array([len(text) for text in texts])
+        self.budgets, self.rate = matching.budgets(self.sizes), matching.rate
+        self.stride = int(int(self.reaches.max()) * self.rate) + 1
+        self._codes, self._offsets = _code_points("".join(texts)), offsets_of(self.reaches)
+
+        self._least = matching.excerpt_chars
+        lengths = np.arange(self._least, 2 * self._least)
+        pieces = lengths * self.rate.numerator // self.rate.denominator + 1
+        # At a high error rate, only shorter q-grams are sure to be left whole in an excerpt.
+        self.q = min(matching.q, int((lengths // pieces).min()))
         self._needed = self.sizes + 1 - self.q * (self.budgets + 1)
-        self._codes, self._offsets = _code_points("".join(texts)), offsets_of(self.sizes)
+        self._needed_in_part = (lengths + 1 - self.q * pieces).min()
 
         # Different q-grams may share a slot. That only raises counts, so it loses no match.
         self._slot_bits = min(len(self._codes).bit_length() + 4, 24)
-        counts = self.sizes - self.q + 1
+        counts = self.reaches - self.q + 1
         slots = self._slots(self._codes)[expand(self._offsets[:-1], counts)]
         order = np.argsort(slots)
         self._passages = np.repeat(np.arange(len(texts)), counts)[order]
@@ -163,6 +190,17 @@ class _Index:
         self._is_used = self._entries[1:] > 0
         np.cumsum(self._entries, out=self._entries)
 
+    def matches(self, codes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Rows of document, passage, size, edits, start and end; documents lie between edges."""
+        best = np.zeros((0, 6), np.int64)
+        whole, partial = self.candidates(codes)
+        for first in range(0, len(whole), _BANDS_AT_ONCE):
+            for found in self.align(codes, whole[first : first + _BANDS_AT_ONCE]):
+                best = _with_best(best, found, edges, self.rate)
+        for found in self.excerpts(codes, partial, edges, best[:, 1] << 32 | best[:, 0]):
+            best = _with_best(best, found, edges, self.rate)
+        return best
+
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(len(codes) - self.q + 1, 0), np.uint32)
         for place in range(self.q):
@@ -182,21 +220,25 @@ class _Index:
             ahead = np.repeat(positions[start:end] + origin, counts[start:end])
             yield self._passages[hits] << 32 | (ahead - self._places[hits]) // self.stride
 
-    def candidates(self, codes: np.ndarray) -> np.ndarray:
-        """The bands that meet the bound of the q-gram lemma, each as ``passage << 32 | band``."""
-        reach = int(self.sizes.max()) + 2 * self.stride
-        found = [np.zeros(0, np.int64)]
+    def candidates(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bands that meet the bound of the q-gram lemma for a passage, and for an excerpt.
+
+        Each is given as ``passage << 32 | band``.
+        """
+        reach = int(self.reaches.max()) + 2 * self.stride
+        whole, partial = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         # Stretches overlap by so much that all hits of a band lie within one of them.
         for origin in range(0, len(codes), _CACHE_POSITIONS):
             stretch = codes[origin : origin + _CACHE_POSITIONS + reach]
             cells, counts = _tally(self._hit_cells(stretch, origin))
             following = np.append(np.where(np.diff(cells) == 1, counts[1:], 0), 0)
-            needed = self._needed[cells >> 32]
-            found += [cells[counts + following >= needed], cells[counts >= needed] - 1]
-        return np.unique(np.concatenate(found))
+            bounds = self._needed[cells >> 32], self._needed_in_part
+            for found, needed in zip((whole, partial), bounds):
+                found += [cells[counts + following >= needed], cells[counts >= needed] - 1]
+        return np.unique(np.concatenate(whole)), np.unique(np.concatenate(partial))
 
     def align(self, codes: np.ndarray, bands: np.ndarray) -> Iterator[np.ndarray]:
-        """Align passages within bands; give rows of passage, edits, start and end within budget.
+        """Align passages within bands; give passage, size, edits, start and end within budget.
 
         All bands advance by a character of their passages at once. A cell holds its edits times
         the width, plus the diagonal on which its alignment began.
@@ -219,11 +261,98 @@ class _Index:
             if is_done.any():
                 band, last = np.nonzero(within & is_done[:, None])
                 edits, first = np.divmod(cells[band, last], width)
-                left = lefts[band]
-                yield np.column_stack([passages[band], edits, left + first, left + row + last])
+                found, starts, ends = passages[band], lefts[band] + first, lefts[band] + row + last
+                yield np.column_stack([found, self.sizes[found], edits, starts, ends])
             alive = within.any(axis=1) & ~is_done
             cells, passages, lefts = cells[alive], passages[alive], lefts[alive]
 
+    def excerpts(
+        self, codes: np.ndarray, bands: np.ndarray, edges: np.ndarray, settled: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Rows like those of :meth:`align`, for the best excerpt of each band in each document.
+
+        Documents lie between ``edges``. Each ``passage << 32 | document`` in ``settled`` is done.
+        """
+        width = 2 * self.stride
+        bands = bands[self.reaches[bands >> 32] >= self._least]
+        bands = bands[np.argsort(self.reaches[bands >> 32])]
+        passages, lefts = bands >> 32, (bands & 0xFFFFFFFF) * self.stride
+        rights = lefts + self.reaches[passages] + width
+        firsts, lasts = np.searchsorted(edges[1:-1], [lefts, rights], "right")
+        counts = lasts - firsts + 1
+        searches = np.vstack([np.repeat([passages, lefts], counts, axis=1), expand(firsts, counts)])
+        searches = searches[:, ~np.isin(searches[0] << 32 | searches[2], settled)]
+
+        for first in range(0, searches.shape[1], _CACHE_BANDS):
+            passages, lefts, owners = searches[:, first : first + _CACHE_BANDS]
+            rows = np.arange(self.reaches[passages].max())[:, None]
+            letters = self._codes.take(self._offsets[passages] + rows, mode="clip")
+            places = lefts + np.arange(len(rows) + width - 1)[:, None]
+            is_own = (edges[owners] <= places) & (places < edges[owners + 1])
+            stretches = np.where(is_own, codes.take(places, mode="clip"), _GAP)
+            stretches = np.lib.stride_tricks.sliding_window_view(stretches, width, axis=0)
+            may_end = self._may_end(letters, stretches)
+            may_end &= (self._least <= rows + 1) & (rows < self.reaches[passages])
+            found = []
+            for band in np.flatnonzero(may_end.any(axis=0)):
+                differs = stretches[:, band].T != letters[:, band]
+                ends = np.flatnonzero(may_end[:, band]) + 1
+                if best := self._best_excerpt(differs, self.sizes[passages[band]], ends):
+                    size, edits, *span = best
+                    found.append([passages[band], size, edits, *(lefts[band] + np.array(span))])
+            if found:
+                yield np.array(found)
+
+    def _may_end(self, letters: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+        """For each character of each band's passage, whether an excerpt can end with it.
+
+        A local alignment earns 1 a character and pays ``cost`` an edit. Every excerpt within the
+        error rate earns a certain sum, which the few words that texts share by chance do not.
+        """
+        cost, (rows, bands, width) = min(3, self.q), stretches.shape
+        cells = np.zeros((width, bands), np.min_scalar_type(-rows - cost * (width + 1)))
+        fresh, earned = np.zeros_like(cells), np.zeros((rows, bands), cells.dtype)
+        for row in range(rows):
+            cells = np.minimum(_advance(cells, stretches[row].T != letters[row], cost) - 1, fresh)
+            earned[row] = -cells.min(axis=0)
+        return earned >= math.ceil(self._least * (1 - cost * self.rate))
+
+    def _best_excerpt(self, differs: np.ndarray, size: int, ends: np.ndarray) -> tuple | None:
+        """Size, edits and span of the best excerpt from a row under ``size`` to one of ``ends``.
+
+        An excerpt is a head of any length, followed by the least length. A cell holds the edits in
+        excess of the rate, in multiples of ``unit``, plus the cell in which its alignment began.
+        """
+        width, unit = len(differs), differs.size
+        allowed, per = self.rate.as_integer_ratio()
+        heads, joints = [np.arange(width)], ends - self._least
+        for row in range(1, joints[-1] + 1):
+            cells = _advance(heads[-1], differs[:, row - 1], per * unit) - allowed * unit
+            heads.append(np.minimum(cells, heads[0] + row * width) if row < size else cells)
+        cells = np.column_stack(heads).take(joints, axis=1)
+        for row in range(self._least):
+            cells = _advance(cells, differs.take(joints + row, axis=1), per * unit) - allowed * unit
+
+        last, column = np.nonzero(cells < unit)
+        if not len(last):
+            return None
+        excess, origins = np.divmod(cells[last, column], unit)
+        tops, first = np.divmod(origins, width)
+        sizes, starts, stops = ends[column] - tops, tops + first, ends[column] + last
+        best = np.lexsort([starts, -sizes, stops, excess])[0]
+        return sizes[best], (excess[best] + sizes[best] * allowed) // per, starts[best], stops[best]
+
+
+def _advance(above: np.ndarray, differs: np.ndarray, cost: int) -> np.ndarray:
+    """The next row of banded alignments, whose diagonals lie along the first axis."""
+    cells = above + differs * above.dtype.type(cost)
+    np.minimum(cells[:-1], above[1:] + cost, out=cells[:-1])
+    shift = 1
+    while shift < len(cells):
+        np.minimum(cells[shift:], cells[:-shift] + shift * cost, out=cells[shift:])
+        shift *= 2
+    return cells
+
 
 def _tally(batches: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of all batches in ascending order, and how often each occurs."""
@@ -242,9 +371,10 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     if not len(passages):
         return
-    index, folding = _Index(passages["text"].to_pylist(), matching), _folding_table()
+    index = _Index(passages["text"].to_pylist(), passages["size"].to_pylist(), matching)
+    folding = _folding_table()
     # No alignment within budget crosses a gap, and no band reaches beyond the margins.
-    gap, margin = "_" * index.stride, "_" * (matching.passage_chars + 4 * index.stride)
+    gap, margin = "_" * index.stride, "_" * (int(index.reaches.max()) + 4 * index.stride)
     for batch in batches:
         texts = [text.decode(errors="replace") for text in batch["text"].to_pylist()]
         sizes = np.array([len(text) for text in texts], np.int64)
@@ -257,25 +387,23 @@ def _search(
         codes = np.delete(codes, surplus)
         shifts = surplus - np.arange(len(surplus))
 
-        best = np.zeros((0, 5), np.int64)
-        bands = index.candidates(codes)
-        for first in range(0, len(bands), _BANDS_AT_ONCE):
-            for matches in index.align(codes, bands[first : first + _BANDS_AT_ONCE]):
-                spans = matches[:, 2:] + np.searchsorted(shifts, matches[:, 2:], "right")
-                owners = np.searchsorted(origins, spans[:, 1]) - 1
-                spans = (spans - origins[owners, None]).clip(0, sizes[owners, None])
-                best = _best(np.vstack([best, np.column_stack([owners, matches[:, :2], spans])]))
+        edges = np.append(origins - np.searchsorted(surplus, origins), len(codes))
+        best = index.matches(codes, edges)
+        owners, found, lengths, edits = best[:, :4].T
+        spans = best[:, 4:] + np.searchsorted(shifts, best[:, 4:], "right")
+        starts, ends = (spans - origins[owners, None]).clip(0, sizes[owners, None]).T
 
-        owners, found, edits, starts, ends = best.T
         columns = {name: batch[name].take(owners) for name in ("doc_id", "text_hash")}
         columns |= {name: passages[name].take(found) for name in ("item_id", "passage")}
-        columns["passage_chars"] = index.sizes[found].astype(np.int32)
+        columns["passage_chars"] = lengths.astype(np.int32)
         columns |= {"edits": edits.astype(np.int32), "start": starts, "end": ends}
         yield from pa.table(columns).to_batches()
 
 
-def _best(matches: np.ndarray) -> np.ndarray:
-    """Of rows of document, passage, edits, start and end, the best per document and passage."""
-    owners, passages, edits, starts, ends = matches.T
-    order = np.lexsort([starts, ends, edits, passages, owners])
+def _with_best(best: np.ndarray, new: np.ndarray, edges: np.ndarray, rate: Fraction) -> np.ndarray:
+    """Give new matches their document, add them, and keep the best per document and passage."""
+    matches = np.vstack([best, np.column_stack([np.searchsorted(edges, new[:, -1]) - 1, new])])
+    owners, passages, sizes, edits, starts, ends = matches.T
+    excess = edits * rate.denominator - sizes * rate.numerator
+    order = np.lexsort([starts, -sizes, ends, excess, passages, owners])
     return matches[order[opens_run(owners[order]) | opens_run(passages[order])]]

@@ -23,6 +23,32 @@ def least_edits(passage, text):
     return int(row.min())
 
 
+def best_excerpt(item, text, firsts=None):
+    """Size and edits of the best excerpt of 80 characters or more, trying every start and end."""
+    codes = np.array([*map(ord, text)])
+    columns, firsts = np.arange(len(text) + 1), np.arange(firsts or len(item))
+    letters, rows = np.array([*map(ord, item)]), np.zeros((len(firsts), len(columns)), int)
+    found = []
+    for size in range(1, len(item) + 1):
+        goes_on = (firsts + size <= len(item)) & (rows.min(axis=1) <= len(item) // 10)
+        firsts, rows = firsts[goes_on], rows[goes_on]
+        differs = codes != letters[firsts + size - 1, None]
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, :-1] + differs, rows[:, 1:] + 1)])
+        rows = np.minimum.accumulate(rows - columns, axis=1) + columns
+        if size >= 80 and len(rows) and (edits := int(rows.min())) <= size // 10:
+            found.append((10 * edits - size, rows.min(axis=0).argmin(), -size, edits))
+    return (-min(found)[2], min(found)[3]) if found else None
+
+
+def best_match(item, text, size):
+    """Size and edits of the passage that opens an item, or else of an excerpt that begins in it."""
+    text = " ".join(text.split())
+    edits = least_edits(item[:size], text)
+    if edits <= Matching().budgets(np.array(size)):
+        return size, edits
+    return best_excerpt(item[: size + 159], text, size)
+
+
 def with_edits(text, count, draw):
     """A deliberately corrupted copy, made up for the test."""
     characters = list(text)
@@ -56,9 +82,48 @@ def test_every_match_within_the_budget_is_found_and_no_other(spark, monkeypatch)
     benchmark = frame(spark, ITEMS, items)
     found = find_contamination(documents(spark, rows), benchmark, shard_chars=200)
     assert 60 < len(expected) < 140
+    expected += [
+        (doc_id, item_id, match[1])
+        for doc_id, text in rows
+        for item_id, item in items
+        if (match := best_match(item, text, len(item))) and match[0] < len(item)
+    ]
     assert_same_rows(found.select("doc_id", "item_id", "edits"), expected)
 
 
+def test_verbatim_excerpts_are_found_wherever_they_lie(spark):
+    items = [(1, prose(60, 60)[:200]), (2, prose(61, 200)[:1024])]
+    quotes = [
+        f"<{item[start : start + size]}>"
+        for _, item in items
+        for size, step in {71: 9, 80: 1, 160: 20, 444: 29}.items()
+        for start in range(0, len(item) - size + 1, step)
+    ]
+    rows = list(enumerate(quotes))
+    kept = drop_contaminated(documents(spark, rows), frame(spark, ITEMS, items))
+    assert_same_rows(kept.select("doc_id", "text"), [row for row in rows if len(row[1]) < 80])
+
+
+def test_edited_excerpts_match_brute_force(spark):
+    draw, item = random.Random(8), prose(62, 120)[:599] + "?"
+    rows = []
+    for doc_id in range(90):
+        size = draw.randint(70, 190)
+        start = draw.choice([0, 200 - size // 2, 600 - size, draw.randint(0, 600 - size)])
+        leak = with_edits(item[start : start + size], draw.randint(size // 20, size // 6), draw)
+        rows.append((doc_id, (prose(doc_id, doc_id % 3) + leak + prose(9, doc_id % 2)).strip()))
+    expected = [
+        (doc_id, passage, *match)
+        for doc_id, text in rows
+        for passage in range(3)
+        if (match := best_match(item[200 * passage :], text, 200))
+    ]
+    quoting = {doc_id for doc_id, text in rows if best_excerpt(item, " ".join(text.split()))}
+    assert 30 < len(quoting) < 85 and quoting == {row[0] for row in expected}
+    found = find_contamination(documents(spark, rows), frame(spark, ITEMS, [(1, item)]))
+    assert_same_rows(found.select("doc_id", "passage", "passage_chars", "edits"), expected)
+
+
 def test_spans_point_into_the_original_text_whatever_its_case_and_spacing(spark):
     item = prose(80, 20)
     leak = item.upper().replace(" ", " \n\u00a0")
