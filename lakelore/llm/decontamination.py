@@ -14,7 +14,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import cache, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -32,13 +32,15 @@ _GAP = 0x110000
 _SPACE = 0x20
 # No character beyond this one has a lower case or is white space.
 _LAST_CASED = 0x1E921
+# Thai, Lao, Myanmar, Khmer, kana and Han have no spaces, so a word can end after any character.
+_UNSPACED = (0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0xA000), (0x20000, 0x40000)
 
 _CACHE_POSITIONS = 2**16
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 2**12
 _CACHE_BANDS = 2**9
 
-_PASSAGES = "item_id long, passage int, size int, text string"
+_PASSAGES = "item_id long, passage int, size int, text string, is_short boolean"
 _MATCHES = """doc_id long, text_hash long, item_id long, passage int, passage_chars int, edits int,
     start long, end long"""
 
@@ -49,8 +51,9 @@ class Matching:
 
     That is the whole item, or any excerpt of ``excerpt_chars`` or more, wherever it lies. Finds are
     reported by passage: items are cut into equal ones of at most ``passage_chars``. Items under
-    ``min_chars`` would match innocent text and are not looked for. A very short passage gets no
-    more edits than leave one of its q-grams whole.
+    ``min_chars`` get no edits and must begin and end at word boundaries; one that is a common word
+    matches every text with that word. A very short passage gets no more edits than leave one of
+    its q-grams whole.
     """
 
     error_rate: float = 0.1
@@ -136,6 +139,15 @@ def _folding_table() -> np.ndarray:
     return table
 
 
+@cache
+def _word_table() -> np.ndarray:
+    """For each code point, whether it forms one word with a neighbour that does too."""
+    table = np.append(np.strings.isalnum(np.arange(_GAP, dtype=np.uint32).view("U1")), False)
+    for start, end in _UNSPACED:
+        table[start:end] = False
+    return table
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
@@ -143,16 +155,16 @@ def _code_points(text: str) -> np.ndarray:
 def _passages(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
     """Passages of ``size`` characters, each with a ``text`` that runs on into the next ones."""
     folding, overlap = _folding_table(), 2 * matching.excerpt_chars - 1
-    schema = pa.schema(
-        {"item_id": pa.int64(), "passage": pa.int32(), "size": pa.int32(), "text": pa.string()}
-    )
+    numbers = {"item_id": pa.int64(), "passage": pa.int32(), "size": pa.int32()}
+    schema = pa.schema(numbers | {"text": pa.string(), "is_short": pa.bool_()})
     for batch in batches:
         rows = []
         for item in batch.to_pylist():
             spaced = " ".join(item["text"].decode(errors="replace").split())
             text = folding[_code_points(spaced)].astype("<u4").tobytes().decode("utf-32-le")
-            if len(text) >= matching.min_chars:
-                count = math.ceil(len(text) / matching.passage_chars)
+            if text:
+                item["is_short"] = len(text) < matching.min_chars
+                count = 1 if item["is_short"] else math.ceil(len(text) / matching.passage_chars)
                 edges = pairwise(len(text) * n // count for n in range(count + 1))
                 rows += [
                     item | {"passage": n, "size": b - a, "text": text[a : b + overlap]}
@@ -161,6 +173,49 @@ def _passages(batches: Iterable[pa.RecordBatch], matching: Matching) -> Iterator
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+class _Phrases:
+    """Short items in a trie, which is walked from all word boundaries at once."""
+
+    def __init__(self, texts: Sequence[str]):
+        sizes = np.array([len(text) for text in texts])
+        codes, offsets = _code_points("".join(texts)), offsets_of(sizes)
+        items, nodes = np.arange(len(texts)), np.zeros(len(texts), np.int64)
+        # For each depth: its branches, the items that end there, and their nodes, all sorted.
+        self._levels = []
+        for depth in range(sizes.max()):
+            steps = nodes << 32 | codes[offsets[items] + depth]
+            branches, nodes = np.unique(steps, return_inverse=True)
+            is_done = sizes[items] == depth + 1
+            order = np.argsort(nodes[is_done])
+            self._levels.append((branches, items[is_done][order], nodes[is_done][order]))
+            items, nodes = items[~is_done], nodes[~is_done]
+
+    def matches(self, codes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Rows like those of :meth:`_Index.matches`, for the first occurrence in each document."""
+        in_word = _word_table().take(codes)
+        is_boundary = np.append(True, ~(in_word[:-1] & in_word[1:]))
+        openings = np.flatnonzero(is_boundary & (codes != _SPACE) & (codes != _GAP))
+        best = np.zeros((0, 6), np.int64)
+        for first in range(0, len(openings), _CACHE_POSITIONS):
+            found = self._walk(codes, openings[first : first + _CACHE_POSITIONS])
+            best = _with_best(best, found[is_boundary[found[:, -1]]], edges, Fraction(0))
+        return best
+
+    def _walk(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        nodes, found = np.zeros(len(starts), np.int64), []
+        for size, (branches, items, leaves) in enumerate(self._levels, 1):
+            steps = nodes << 32 | codes[starts + size - 1]
+            nodes = np.searchsorted(branches, steps)
+            goes_on = branches.take(nodes, mode="clip") == steps
+            nodes, starts = nodes[goes_on], starts[goes_on]
+            firsts = np.searchsorted(leaves, nodes)
+            counts = np.searchsorted(leaves, nodes, "right") - firsts
+            begins = np.repeat(starts, counts)
+            columns = items[expand(firsts, counts)], size, 0, begins, begins + size
+            found.append(np.column_stack(np.broadcast_arrays(*columns)))
+        return np.vstack(found)
+
+
 class _Index:
     """Passages and their q-grams. Band b covers ``2 * stride`` diagonals from ``b * stride``."""
 
@@ -371,10 +426,16 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     if not len(passages):
         return
-    index = _Index(passages["text"].to_pylist(), passages["size"].to_pylist(), matching)
+    is_short = passages["is_short"].to_numpy()
+    short, long = passages.filter(is_short), passages.filter(~is_short)
+    finders = [(_Phrases(short["text"].to_pylist()), short)] if len(short) else []
+    gap = margin = "_"
+    if len(long):
+        index = _Index(long["text"].to_pylist(), long["size"].to_pylist(), matching)
+        finders.append((index, long))
+        # No alignment within budget crosses a gap, and no band reaches beyond the margins.
+        gap, margin = "_" * index.stride, "_" * (int(index.reaches.max()) + 4 * index.stride)
     folding = _folding_table()
-    # No alignment within budget crosses a gap, and no band reaches beyond the margins.
-    gap, margin = "_" * index.stride, "_" * (int(index.reaches.max()) + 4 * index.stride)
     for batch in batches:
         texts = [text.decode(errors="replace") for text in batch["text"].to_pylist()]
         sizes = np.array([len(text) for text in texts], np.int64)
@@ -388,16 +449,17 @@ def _search(
         shifts = surplus - np.arange(len(surplus))
 
         edges = np.append(origins - np.searchsorted(surplus, origins), len(codes))
-        best = index.matches(codes, edges)
-        owners, found, lengths, edits = best[:, :4].T
-        spans = best[:, 4:] + np.searchsorted(shifts, best[:, 4:], "right")
-        starts, ends = (spans - origins[owners, None]).clip(0, sizes[owners, None]).T
-
-        columns = {name: batch[name].take(owners) for name in ("doc_id", "text_hash")}
-        columns |= {name: passages[name].take(found) for name in ("item_id", "passage")}
-        columns["passage_chars"] = lengths.astype(np.int32)
-        columns |= {"edits": edits.astype(np.int32), "start": starts, "end": ends}
-        yield from pa.table(columns).to_batches()
+        for finder, own in finders:
+            best = finder.matches(codes, edges)
+            owners, found, lengths, edits = best[:, :4].T
+            spans = best[:, 4:] + np.searchsorted(shifts, best[:, 4:], "right")
+            starts, ends = (spans - origins[owners, None]).clip(0, sizes[owners, None]).T
+
+            columns = {name: batch[name].take(owners) for name in ("doc_id", "text_hash")}
+            columns |= {name: own[name].take(found) for name in ("item_id", "passage")}
+            columns["passage_chars"] = lengths.astype(np.int32)
+            columns |= {"edits": edits.astype(np.int32), "start": starts, "end": ends}
+            yield from pa.table(columns).to_batches()
 
 
 def _with_best(best: np.ndarray, new: np.ndarray, edges: np.ndarray, rate: Fraction) -> np.ndarray:

@@ -141,7 +141,19 @@ def test_odd_rows_on_both_sides(spark):
     docs = documents(spark, odd_documents() + leaks * 2)
     kept = drop_contaminated(docs, frame(spark, ITEMS, items))
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id", "text"), odd_documents())
+    innocent = [row for row in odd_documents() if not (row[1] or "").startswith("a a a ")]
+    assert_same_rows(kept.select("doc_id", "text"), innocent)
+
+
+def test_short_items_match_exactly_between_word_boundaries(spark):
+    items = [(1, "Who wrote Hamlet?"), (2, "who wrote"), (3, "2+2"), (4, "2+2"), (5, "首都是哪里")]
+    texts = ["So  WHO\nwrote Hamlet? Who wrote it?", "Who wrot Hamlet?", "anywho wrote", "who"]
+    texts += ["wrote", "2+2", "12+2, 2+22, (2+2)", "法国的首都是哪里呢", " ", None]
+    benchmark = frame(spark, ITEMS, [*items, (6, " ")])
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark)
+    expected = [(0, 1, 4, 21), (0, 2, 4, 13), (7, 5, 3, 8)]
+    expected += [(5, 3, 0, 3), (5, 4, 0, 3), (6, 3, 13, 16), (6, 4, 13, 16)]
+    assert_same_rows(found.select("doc_id", "item_id", "start", "end"), expected)
 
 
 @pytest.mark.parametrize("rows, items", [([], [(1, prose(1, 20))]), ([(1, prose(1, 20))], [])])
