@@ -11,6 +11,8 @@ from lakelore.operators.joins import Lookup
 _STEPS_PER_DOUBLING = 1024
 # Shorter sentences turn up in unrelated texts.
 _SENTENCE_BYTES = 24
+# Unrelated texts can share a sentence or two, such as a footer.
+_FAMILY_SENTENCES = 3
 # About what it costs to predict where a text ends, if texts have a few thousand bytes.
 _END_BITS = 12
 
@@ -24,10 +26,16 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def text_family(text: Column) -> Column:
-    """The least hash among a text's longer sentences: copies share it, as do most near copies."""
-    sentences = F.filter(F.split(text, r"\."), lambda s: F.octet_length(s) >= _SENTENCE_BYTES)
-    hashes = F.transform(sentences, lambda sentence: F.xxhash64(sentence))
-    return F.coalesce(F.array_min(hashes), F.xxhash64(text))
+    """A key that copies share, as do most near copies: the least hashes of the longer sentences.
+
+    Texts must agree in all of these. One with too few different sentences is keyed by its whole
+    text, so that a line of boilerplate never stands for it.
+    """
+    parts = F.transform(F.split(text, r"\."), lambda part: F.btrim(part, F.lit(" \t\r\n")))
+    sentences = F.filter(parts, lambda part: F.octet_length(part) >= _SENTENCE_BYTES)
+    hashes = F.array_distinct(F.transform(sentences, lambda sentence: F.xxhash64(sentence)))
+    ranked = F.array_append(F.sort_array(hashes), F.xxhash64(text))
+    return F.xxhash64(F.slice(ranked, 1, _FAMILY_SENTENCES))
 
 
 def language_quantiles(scores: DataFrame, quantile: float) -> DataFrame:

@@ -13,6 +13,7 @@ from lakelore.llm.quality import (
     classify_quality,
     drop_low_quality,
     language_quantiles,
+    text_family,
     trusted_documents,
 )
 from tests.llm.corpora import CLASHING, documents, in_id_order, odd_documents, prose
@@ -124,6 +125,23 @@ def test_a_much_copied_trusted_text_does_not_set_the_standard(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean + copies)
 
 
+def test_a_shared_footer_does_not_make_a_family(spark):
+    footers = [f"Made-up notice number {n} of this site." for n in range(12)]
+    texts = [f"{n} {prose(n, n % 61)}. {line}\n{line}" for n, line in enumerate(footers * 60)]
+    families = frame(spark, "text string", zip(texts * 2)).select(text_family(F.col("text")))
+    assert families.distinct().count() == len(texts)
+
+
+def test_every_document_of_a_hot_source_counts_for_the_quantile(spark, model):
+    hot = [(n, f"{prose(n, 9)[:20]}. Made-up footer of a busy site.") for n in range(90)]
+    docs = documents(spark, hot + [(n, prose(n, 80)) for n in range(90, 100)])
+    verdicts = classify_quality(docs, model).collect()
+    quantile = sorted(row.perplexity for row in verdicts)[69]
+    for row in verdicts:
+        margin = 1.15 * 2 ** (3 / math.sqrt(row.n_bytes + 1) + 12 / (row.n_bytes + 1))
+        assert row.threshold == pytest.approx(quantile * margin, rel=1e-3)
+
+
 def test_a_saved_model_judges_a_corpus_without_labels(spark, model, tmp_path):
     docs = documents(spark, [(n, prose(n, 50)) for n in range(10)] + [(10, None), (11, "#" * 99)])
     docs.drop(*CLASHING).write.parquet(str(tmp_path / "documents.parquet"))
