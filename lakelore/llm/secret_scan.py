@@ -63,11 +63,13 @@ FORMATS = (
     Format("hex", "[0-9a-f]{24,}", hint=_LONG_RUN),
 )
 
+# Each threshold is the highest multiple of 0.05 that at most one in 1,000 random windows falls
+# below: windows of hex digits in one case, of base32, and of letters and digits in both cases.
 CHARACTER_CLASSES = (
-    CharacterClass("entropy_hex", string.hexdigits, 20, 3.0, _LONG_RUN),
-    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 26, 3.9, _LONG_RUN),
+    CharacterClass("entropy_hex", string.hexdigits, 20, 2.7, _LONG_RUN),
+    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 20, 3.1, _LONG_RUN),
     CharacterClass(
-        "entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0, _LONG_RUN
+        "entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.45, _LONG_RUN
     ),
 )
 
