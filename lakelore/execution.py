@@ -14,6 +14,9 @@ from lakelore.sources import folders
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 16 * 2**20
+ARROW_BATCH_BYTES = 4 * 2**20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -113,6 +116,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Have the rows' session hand Python a few MB at a time, unless it has a bound of its own.
+
+    Spark's default batch of 10,000 long texts takes hundreds of MB in every worker.
+    """
+    settings = df.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, ARROW_BATCH_BYTES)
+    return df
+
+
 def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

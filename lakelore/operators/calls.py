@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakelore.execution import in_small_batches
 from lakelore.models.interfaces import Embedder, LanguageModel, ModelError, describe_failure
 from lakelore.operators.arrays import to_vectors
 
@@ -124,7 +125,8 @@ def embed_text(
         return _with_calls(*embed_texts(embedder, column.to_pylist(), batch_size, pacing))
 
     outcome = embed.asNondeterministic()(text)
-    return _unpack(in_paced_tasks(df, pacing), outcome, "vector", "embedding_call")
+    rows = in_paced_tasks(in_small_batches(df), pacing)
+    return _unpack(rows, outcome, "vector", "embedding_call")
 
 
 def embed_batches(
@@ -196,4 +198,5 @@ def generate_text(
     name = F.lit(model.name) if model_name is None else model_name
     settings = F.lit("{}") if options is None else F.coalesce(F.to_json(options), F.lit("{}"))
     outcome = generate.asNondeterministic()(prompt, name, settings)
-    return _unpack(in_paced_tasks(df, pacing), outcome, "response", "generation_call")
+    rows = in_paced_tasks(in_small_batches(df), pacing)
+    return _unpack(rows, outcome, "response", "generation_call")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakelore.execution import in_small_batches
 from lakelore.functions.text import WHITE_SPACE
 
 CHUNK_KEY = ("doc_id", "chunk_no")
@@ -90,14 +91,16 @@ def chunk_documents(
     explode = F.posexplode_outer if keep_empty else F.posexplode
     others = [column for column in documents.columns if column != "page_content"]
     chunks = explode(splitter.chunks_of("page_content")).alias("chunk_no", "chunk")
-    return documents.select(*others, chunks).select(*others, "chunk_no", "chunk.*")
+    split = in_small_batches(documents).select(*others, chunks)
+    return split.select(*others, "chunk_no", "chunk.*")
 
 
 def chunk_stats(documents: DataFrame, splitter: Splitter = DEFAULT_SPLITTER) -> DataFrame:
     """The number and the mean, least and greatest length of every document's chunks."""
     lengths = F.transform(splitter.chunks_of("page_content"), lambda chunk: F.length(chunk["text"]))
     total = F.aggregate("lengths", F.lit(0.0), lambda so_far, length: so_far + length)
-    return documents.withColumn("lengths", lengths).select(
+    measured = in_small_batches(documents).withColumn("lengths", lengths)
+    return measured.select(
         "doc_id",
         F.length("page_content").alias("doc_length"),
         F.size("lengths").cast("long").alias("chunk_count"),
@@ -134,7 +137,8 @@ def chunk_overlap(
     before, after = F.col("pair.before"), F.col("pair.after")
     shared = before["start_index"] + F.length(before["text"]) - after["start_index"]
     return (
-        documents.select("doc_id", splitter.chunks_of("page_content").alias("chunks"))
+        in_small_batches(documents)
+        .select("doc_id", splitter.chunks_of("page_content").alias("chunks"))
         .select("doc_id", F.posexplode(neighbours).alias("place", "pair"))
         .where(after.isNotNull())
         .select(
