@@ -47,11 +47,11 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 @contextmanager
-def staged(df: DataFrame) -> Iterator[DataFrame]:
+def staged(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Materialize a DataFrame just for a block, so that a long-running stream piles nothing up."""
     folder = folders.TemporaryFolder(df.sparkSession, _shared_folder(df.sparkSession))
     try:
-        yield _written(df, folder.path)
+        yield _written(df, folder.path, partition_by)
     finally:
         folder.remove()
 

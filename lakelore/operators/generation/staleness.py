@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakelore.execution import lookup_table
 from lakelore.operators.generation.answering import ANSWER_SCHEMA, QUESTION, Answerer, context_of
+from lakelore.operators.ordering import first_per_group
 from lakelore.sources.layers import LayeredTable, newest_wins
 
 _OUTCOME = ("answer", "generation_call", "prompt_tokens", "setting_id", "replaced")
@@ -45,7 +46,10 @@ def refresh_answers(answers: DataFrame, revisions: DataFrame, revised: Answerer)
     touched = lookup_table(_touched_collections(answers, revisions))
     old = F.struct(*_RETRIEVAL, *_OUTCOME, "error").alias("old")
     answered = answers.where(F.isnotnull("answer"))
-    suspects = answered.join(touched, "collection_name", "semi").select(*QUESTION, old)
+    suspects = answered.join(touched, "collection_name", "semi")
+    # The old hits are joined after the search, which would drag their texts through every shuffle.
+    asked = F.struct(*QUESTION).alias("asked")
+    earlier = first_per_group(suspects.select(asked, old), ["asked"], ["old.answer"])
 
     def new_if(condition: Column, names: Sequence[str]) -> dict[str, Column]:
         return {n: F.when(condition, F.col(n)).otherwise(F.col("old")[n]) for n in names}
@@ -53,7 +57,10 @@ def refresh_answers(answers: DataFrame, revisions: DataFrame, revised: Answerer)
     is_searched, is_stale = F.isnull("embedding_call.error"), F.col("is_stale")
     has_moved = F.col("sources") != F.col("old.sources")
     changed = (
-        revised.with_hits(suspects)
+        revised.with_hits(suspects.select(*QUESTION))
+        .withColumn("asked", asked)
+        .join(earlier, "asked")
+        .drop("asked")
         .withColumn("is_stale", is_searched & (context_of() != context_of("old.hits")))
         .where(is_stale | has_moved | ~is_searched | F.isnotnull("old.error"))
         .withColumn("replaced", F.struct("old.sources", "old.answer"))

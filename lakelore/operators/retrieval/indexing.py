@@ -1,12 +1,11 @@
 """Filling vector collections from documents, and keeping them current."""
 
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelore.execution import computed_once, spread, staged
+from lakelore.execution import computed_once, lookup_table, spread, staged
 from lakelore.functions.vectors import all_zero
 from lakelore.models import STAND_IN_EMBEDDER, Embedder
 from lakelore.operators.calls import EMBEDDING_BATCH, Pacing, embed_text
@@ -122,11 +121,16 @@ class Indexer:
         """Commit new versions of documents. If there are none, the store isn't touched."""
 
         def embed(share: DataFrame) -> DataFrame:
-            return self._embed_chunks(share, stored.join(share.select("doc_id"), "doc_id", "semi"))
+            # Broadcasting a share's ids spares shuffling the whole store for every commit.
+            own = lookup_table(share.select("doc_id"))
+            return self._embed_chunks(share, stored.join(own, "doc_id", "semi"))
 
-        table = self.store.documents
-        with staged(documents) if table.exists() else nullcontext(documents) as changed:
-            table.append_in_shares(changed, ["collection_name"], embed)
+        table, key = self.store.documents, ["collection_name"]
+        if not table.exists():
+            table.append_in_shares(documents, key, lambda share: self._embed_chunks(share, stored))
+            return
+        with staged(documents) as changed:
+            table.append_in_shares(changed, key, embed)
 
     def _embed_chunks(self, documents: DataFrame, known: DataFrame) -> DataFrame:
         """Chunk documents, and embed the chunks whose text isn't among their ``known`` ones."""

@@ -194,7 +194,9 @@ def stale_answers(
     questions = real_questions(read_table(spark, data_dir, "kb_questions"))
     is_searched = F.isnull("embedding_call.error")
     is_done = is_searched & answerer.is_own
-    answers.append_missing(questions, QUESTION, answerer.answer_questions, is_done=is_done)
+    answers.append_missing(
+        questions, QUESTION, answerer.with_answer, is_done=is_done, prepare=answerer.with_hits
+    )
     unsearched = answers.read().where(~is_searched).join(questions, "question_id", "semi")
     if failures := unsearched.count():
         raise IncompleteIndex(f"{failures} questions could not be embedded; run again")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lakelore.execution import lookup_table, materialize, staged
+from lakelore.execution import lookup_table, staged
 from lakelore.operators.ordering import join_groups
 from lakelore.sources import folders
 
@@ -109,13 +109,15 @@ class LayeredTable:
         work: Callable[[DataFrame], DataFrame],
         commits: int | None = None,
         is_done: Column | None = None,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Do costly ``work`` for the items whose key has no stored row yet, and store the results.
 
         With ``is_done``, only stored rows that meet it count.
         """
         done = self.read() if is_done is None else self.read().where(is_done)
-        self.append_in_shares(items.join(done.select(*key), list(key), "anti"), key, work, commits)
+        missing = items.join(done.select(*key), list(key), "anti")
+        self.append_in_shares(missing, key, work, commits, prepare)
 
     def append_in_shares(
         self,
@@ -123,20 +125,26 @@ class LayeredTable:
         key: Sequence[str],
         work: Callable[[DataFrame], DataFrame],
         commits: int | None = None,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Do costly ``work`` for all items, in ``commits`` layers one after another.
 
         By default their number follows that of the items. Items with one key are committed
-        together, and a stop loses only the layer that was under way.
+        together, and a stop loses only the layer that was under way. ``prepare`` is applied to all
+        items at once beforehand. It is the place for a search or a join, which would otherwise
+        shuffle its other side again for every layer; a rerun repeats it for the items it is given.
         """
         if commits is None:
             cores = self.spark.sparkContext.defaultParallelism
             commits = math.ceil(items.count() / (cores * COMMIT_ITEMS_PER_CORE))
+        if commits < 1:
+            return
+        items = prepare(items) if prepare else items
         if commits == 1:
             self.append(work(items))
-        elif commits > 1:
-            share = F.pmod(F.xxhash64(*key), F.lit(commits))
-            shares = materialize(items.withColumn("_share", share), partition_by=["_share"])
+            return
+        share = F.pmod(F.xxhash64(*key), F.lit(commits))
+        with staged(items.withColumn("_share", share), partition_by=["_share"]) as shares:
             for number in range(commits):
                 self.append(work(shares.where(F.col("_share") == number).drop("_share")))
 

@@ -3,11 +3,21 @@
 All texts and chat lines are made up for the tests.
 """
 
+import random
+from contextlib import contextmanager, suppress
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lakelore.models import STAND_IN_EMBEDDER
 from lakelore.operators.retrieval.chunking import chunk_documents
+from lakelore.operators.retrieval.search import NearestPoints
+from lakelore.plans import answers
+from lakelore.plans.steps import index_corpus
+from lakelore.sources.tables import read_table
+from tests.support import assert_same_rows, write_tables
 
 MB = 2**20
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -43,3 +53,87 @@ def test_a_batch_size_of_the_users_own_is_kept(spark, long_documents):
     spark.conf.set(BATCH_BYTES, MB)
     chunks = chunk_documents(long_documents.withColumn("held", batch_bytes("page_content")))
     assert chunks.agg(F.max("held")).first()[0] < 2 * MB
+
+
+def noise(seed: int, length: int) -> str:
+    """One word that a shuffle can't compress."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
+def large_collection() -> list[dict]:
+    """2 MB of one-chunk documents, too many for a single tile."""
+    return [
+        {"doc_id": n, "collection_name": "large", "page_content": noise(n, 1000)}
+        for n in range(2100)
+    ]
+
+
+@contextmanager
+def shuffling_under(spark, limit: int):
+    """Fail if the block's jobs leave ``limit`` bytes of shuffle files, or none at all."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disk.localDirs()]
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    before, size = files(), 0
+    yield
+    for file in files() - before:
+        with suppress(FileNotFoundError):
+            size += file.stat().st_size
+    assert 0 < size < limit
+
+
+@pytest.fixture
+def explicit_broadcasts(spark):
+    """Keep Spark from broadcasting a table just because the test's is small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def searches(monkeypatch):
+    """The searches that are made, when a commit holds only a few items."""
+    made, search = [], NearestPoints.with_hits
+
+    def watched(*arguments):
+        made.append(arguments)
+        return search(*arguments)
+
+    monkeypatch.setattr("lakelore.sources.layers.COMMIT_ITEMS_PER_CORE", 2)
+    monkeypatch.setattr(NearestPoints, "with_hits", watched)
+    return made
+
+
+@pytest.fixture
+def many_questions(spark, tmp_path):
+    """Three commits' worth of questions about one document, which is then joined by another."""
+    notes = {"collection_name": "notes"}
+    return write_tables(
+        tmp_path / "data",
+        kb_documents=[notes | {"doc_id": 1, "page_content": "old files"}],
+        kb_revisions=[notes | {"revision_id": 1, "doc_id": 2, "page_content": "files"}],
+        kb_questions=[notes | {"question_id": n, "question": "files?"} for n in range(24)],
+    ).path
+
+
+def test_stale_answers_search_each_corpus_once(spark, many_questions, searches, out):
+    stale = answers.stale_answers(spark, many_questions, out)
+    sources = stale.select("question_id", "old_sources", "new_sources")
+    assert_same_rows(sources, [(n, "1:0", "2:0,1:0") for n in range(24)])
+    assert len(list(Path(out, "current_answers").glob("layers=*"))) == 4
+    assert len(searches) == 2
+    assert not any("hits" in queries.schema.simpleString() for _, queries, *_ in searches)
+
+
+def test_a_revision_does_not_shuffle_other_documents(spark, explicit_broadcasts, tmp_path, out):
+    documents = large_collection()
+    revisions = [documents[7] | {"revision_id": 1}]
+    data = write_tables(tmp_path / "data", kb_documents=documents, kb_revisions=revisions).path
+    indexer = index_corpus(spark, data, out, STAND_IN_EMBEDDER)
+    with shuffling_under(spark, MB):
+        indexer.apply_revisions(read_table(spark, data, "kb_revisions"))
+    revised = indexer.store.chunks().where("revision_id = 1")
+    assert_same_rows(revised.select("doc_id", "reused"), [(7, True)])
