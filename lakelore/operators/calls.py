@@ -136,12 +136,13 @@ def embed_batches(
 
     @F.arrow_udf(f"array<struct<value: array<float>, call: {CALL_TYPE}>>")
     def embed(column: pa.Array) -> pa.Array:
-        batches = column.to_pylist()
+        batches = (row.as_py() for row in column)
         parts = [_with_calls(*embed_texts(embedder, some, len(some), pacing)) for some in batches]
-        offsets = np.cumsum([0, *map(len, batches)], dtype=np.int32)
+        offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts))
 
-    return in_paced_tasks(df, pacing).withColumn("embedded", embed.asNondeterministic()(texts))
+    rows = in_paced_tasks(in_small_batches(df), pacing)
+    return rows.withColumn("embedded", embed.asNondeterministic()(texts))
 
 
 def complete_prompt(

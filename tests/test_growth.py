@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakelore.models import STAND_IN_EMBEDDER
+from lakelore.operators.calls import embed_batches
 from lakelore.operators.retrieval.chunking import chunk_documents
 from lakelore.operators.retrieval.search import NearestPoints
 from lakelore.plans import answers
@@ -137,3 +138,11 @@ def test_a_revision_does_not_shuffle_other_documents(spark, explicit_broadcasts,
         indexer.apply_revisions(read_table(spark, data, "kb_revisions"))
     revised = indexer.store.chunks().where("revision_id = 1")
     assert_same_rows(revised.select("doc_id", "reused"), [(7, True)])
+
+
+def test_numbered_batches_are_embedded_a_few_megabytes_at_a_time(long_documents):
+    rows = long_documents.withColumn("held", batch_bytes("page_content"))
+    sent = embed_batches(rows, F.array("page_content", F.lit("short")), STAND_IN_EMBEDDER)
+    embedded = F.size(F.array_compact("embedded.value"))
+    held, vectors = sent.agg(F.max("held"), F.sum(embedded)).first()
+    assert held < 5 * MB and vectors == 2000
