@@ -134,9 +134,14 @@ class Answerer:
         return answered.withColumns(outcome).drop("prompt", "unembedded")
 
     def answer_missing(self, questions: DataFrame, answers: LayeredTable) -> None:
-        """Answer into a table the questions that it has no answer to under these settings."""
+        """Answer into a table the questions that it has no answer to under these settings.
+
+        They are searched together, once, and then answered and committed in shares.
+        """
         is_done = F.isnotnull("answer") & self.is_own
-        answers.append_missing(questions, QUESTION, self.answer_questions, is_done=is_done)
+        answers.append_missing(
+            questions, QUESTION, self.with_answer, is_done=is_done, prepare=self.with_hits
+        )
 
     def answer_questions(self, questions: DataFrame, text: Column | str = "question") -> DataFrame:
         """Retrieve and answer: add the columns of ``ANSWER_SCHEMA`` to every question."""

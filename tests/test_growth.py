@@ -18,6 +18,7 @@ from lakelore.operators.retrieval.search import NearestPoints
 from lakelore.plans import answers
 from lakelore.plans.steps import index_corpus
 from lakelore.sources.tables import read_table
+from tests import brute_force
 from tests.support import assert_same_rows, write_tables
 
 MB = 2**20
@@ -146,3 +147,11 @@ def test_numbered_batches_are_embedded_a_few_megabytes_at_a_time(long_documents)
     embedded = F.size(F.array_compact("embedded.value"))
     held, vectors = sent.agg(F.max("held"), F.sum(embedded)).first()
     assert held < 5 * MB and vectors == 2000
+
+
+def test_answers_of_several_commits_share_one_search(spark, many_questions, searches, out):
+    result = answers.rag_answer_run(spark, many_questions, out)
+    answer = brute_force.digest("Context: old files\n\nQuestion: files?\nAnswer:")
+    assert_same_rows(result, [(n, "files?", answer, 1, "1:0") for n in range(24)])
+    assert len(list(Path(out, "answers").glob("layers=*"))) == 3
+    assert len(searches) == 1
