@@ -10,6 +10,30 @@ from pyspark.sql import functions as F
 
 from lakelore.execution import materialize_checked
 
+# The 64-bit words of the bitmap that stands for a set of keys, however many there are.
+_BITMAP_WORDS = 2**17
+
+
+def possible_matches(
+    rows: DataFrame, key_hash: Column, others: DataFrame, other_hash: Column
+) -> DataFrame:
+    """Drop, without shuffling them, most ``rows`` whose key none of the ``others`` has.
+
+    The others' 64-bit key hashes set bits in a broadcast bitmap of bounded size. Every match
+    passes, and so do a few more rows, so an exact join must follow.
+    """
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+
+    def bit(hashed: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+
+    words = others.groupBy(word(other_hash).alias("_word"))
+    bitmap = words.agg(F.bit_or(bit(other_hash)).alias("_bits"))
+    is_set = [word(key_hash) == F.col("_word"), F.col("_bits").bitwiseAND(bit(key_hash)) != 0]
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
+
 
 @dataclass(frozen=True)
 class Lookup:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from lakelore.execution import computed_once
-from lakelore.operators.joins import Lookup
+from lakelore.operators.joins import Lookup, possible_matches
 from lakelore.operators.retrieval.matching import PointBlock
 
 TOP_K = 4
@@ -24,6 +24,8 @@ TOP_K = 4
 _TILE = ("_query_block", "_point_block")
 # Up to so many searched groups are named in the scan of the points, which can then skip data.
 _PUSHED_GROUPS = 100
+# Up to so many hits wait for their texts in memory, so a small search leaves no scratch files.
+_HELD_HITS = 10_000
 
 
 class _Found(NamedTuple):
@@ -106,7 +108,7 @@ class NearestPoints:
         # Against a constant, Spark cuts each query's rows before the shuffle.
         best = rows.withColumn("rank", rank).where(F.col("rank") <= found.most_hits)
         best = best.where(F.col("rank") <= F.col("_k"))
-        best = self._with_payload(best, query_key) if found.is_tiled else best
+        best = self._with_payload(best, query_key, self.points) if found.is_tiled else best
         return best.select(*rows.columns, "_hit.*", "rank").drop("_k", "_place", "_hit")
 
     def with_hits(
@@ -132,9 +134,16 @@ class NearestPoints:
             .where(F.col("rank") <= found.most_hits + 1)
             .where(is_carrier | (F.col("rank") - 1 <= F.col("_k")))
         )
+        points = self.points
+        if self._payload() != list(self.point_key):
+            # Knowing the hits first spares shuffling the texts of all the other points.
+            best = computed_once(best, _HELD_HITS)
+            offered = F.xxhash64(*self.within, *self.point_key)
+            wanted = F.xxhash64(*self._hit_key())
+            points = possible_matches(points, offered, best.where(~is_carrier), wanted)
         hits = F.collect_list(F.when(F.col("rank") > 1, F.struct("rank", "_hit")))
         return (
-            self._with_payload(best, query_key)
+            self._with_payload(best, query_key, points)
             .groupBy(*query_key)
             .agg(
                 F.first("_query", ignorenulls=True).alias("_query"),
@@ -150,16 +159,21 @@ class NearestPoints:
     def _payload(self) -> list[str]:
         return [name for name in self.points.columns if name not in ("vector", *self.within)]
 
-    def _with_payload(self, rows: DataFrame, query_key: Sequence[str]) -> DataFrame:
+    def _hit_key(self) -> list[Column]:
+        return [*map(F.col, self.within), *[F.col("_hit")[name] for name in self.point_key]]
+
+    def _with_payload(
+        self, rows: DataFrame, query_key: Sequence[str], points: DataFrame
+    ) -> DataFrame:
         """Complete each ``_hit``, which has only its key and score, from the points."""
         if self._payload() == list(self.point_key):
             return rows
-        wanted = [*map(F.col, self.within), *[F.col("_hit")[name] for name in self.point_key]]
+        wanted = self._hit_key()
         offered = [F.col("_point")[name] for name in (*self.within, *self.point_key)]
         # The hashes scatter the rows without a hit, which would all meet under the null key.
         scatter = F.nvl2("_hit", F.xxhash64(*wanted), F.xxhash64(*query_key))
         same = [scatter == F.xxhash64(*offered), *[a == b for a, b in zip(wanted, offered)]]
-        points = self.points.select(F.struct(*self.within, *self._payload()).alias("_point"))
+        points = points.select(F.struct(*self.within, *self._payload()).alias("_point"))
         hit = F.struct(*[f"_point.{name}" for name in self._payload()], "_hit.score")
         return rows.join(points, same, "left").withColumn("_hit", hit).drop("_point")
 

@@ -18,6 +18,7 @@ from lakelore.operators.retrieval.search import NearestPoints
 from lakelore.plans import answers
 from lakelore.plans.steps import index_corpus
 from lakelore.sources.tables import read_table
+from lakelore.streaming import jobs as streams
 from tests import brute_force
 from tests.support import assert_same_rows, write_tables
 
@@ -155,3 +156,27 @@ def test_answers_of_several_commits_share_one_search(spark, many_questions, sear
     assert_same_rows(result, [(n, "files?", answer, 1, "1:0") for n in range(24)])
     assert len(list(Path(out, "answers").glob("layers=*"))) == 3
     assert len(searches) == 1
+
+
+@pytest.fixture
+def short_chat(spark, tmp_path, out):
+    """A session that quotes three documents of a large collection, which is indexed already."""
+    documents, session = large_collection(), {"collection_name": "large", "session_id": 1}
+    lines = [session | {"question_id": n, "question": noise(n, 1000)} for n in range(3)]
+    data = write_tables(
+        tmp_path / "data", kb_documents=documents, kb_questions=lines, chat_messages=[]
+    ).path
+    index_corpus(spark, data, out, STAND_IN_EMBEDDER)
+    return data
+
+
+def test_arriving_questions_shuffle_only_the_texts_they_find(
+    spark, short_chat, explicit_broadcasts, out
+):
+    with shuffling_under(spark, MB):
+        streams.stream_question_answers(spark, short_chat, out, batches=2)
+    stored = spark.read.parquet(f"{out}/answers").collect()
+    assert [len(row.hits) for row in stored] == [4] * 3
+    for row in stored:
+        assert row.question_id in [hit.doc_id for hit in row.hits]
+        assert all(hit.text == noise(hit.doc_id, 1000) for hit in row.hits)
