@@ -119,7 +119,7 @@ class NearestPoints:
         keep_vector: bool = False,
     ) -> DataFrame:
         """Every query with the array of its ``hits``, best first, in place of its vector."""
-        found = self._search(queries, query_key, k, keep_vector)
+        found = self._search(queries, query_key, k, keep_vector, carry_once=True)
         if not found.is_tiled:
             return found.rows.select("_query.*", "hits")
 
@@ -194,8 +194,14 @@ class NearestPoints:
         )
 
     def _search(
-        self, queries: DataFrame, query_key: Sequence[str], k: int | Column, keep_vector: bool
+        self,
+        queries: DataFrame,
+        query_key: Sequence[str],
+        k: int | Column,
+        keep_vector: bool,
+        carry_once: bool = False,
     ) -> _Found:
+        """With ``carry_once``, columns that the search doesn't use go to a query's first tile."""
         tile, point_key = [*self.within, *_TILE], self.point_key
         own = [name for name in queries.columns if keep_vector or name != "vector"]
         queries = queries.withColumn("_k", F.lit(k))
@@ -215,6 +221,10 @@ class NearestPoints:
             return _in_tiles(blocks.join(rows, group, "inner", F.xxhash64(*key)), key, *sides)
 
         asked = in_tiles(queries, query_key, *_TILE)
+        if carry_once and is_tiled:
+            carried = [name for name in own if name not in (*query_key, *self.within, "vector")]
+            is_first = F.col("_point_block") == 0
+            asked = asked.withColumns({name: F.when(is_first, F.col(name)) for name in carried})
         held = in_tiles(points, point_key, *reversed(_TILE))
 
         passed = [*own, "_k", "_point_block"]

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from lakelore.models import STAND_IN_EMBEDDER
 from lakelore.operators.calls import embed_batches
 from lakelore.operators.retrieval.chunking import chunk_documents
-from lakelore.operators.retrieval.search import NearestPoints
+from lakelore.operators.retrieval.search import NearestPoints, Tiling
 from lakelore.plans import answers
 from lakelore.plans.steps import index_corpus
 from lakelore.sources.tables import read_table
 from lakelore.streaming import jobs as streams
 from tests import brute_force
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, frame, write_tables
 
 MB = 2**20
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -180,3 +180,16 @@ def test_arriving_questions_shuffle_only_the_texts_they_find(
     for row in stored:
         assert row.question_id in [hit.doc_id for hit in row.hits]
         assert all(hit.text == noise(hit.doc_id, 1000) for hit in row.hits)
+
+
+def test_a_history_is_not_copied_to_every_tile(spark):
+    place = "collection_name string, vector array<float>"
+    held = [("hot", [1, n], n, f"t{n}") for n in range(90)]
+    asked = [("hot", [1, n], n, noise(n, 100_000)) for n in range(10)]
+    points = frame(spark, f"{place}, point_id long, text string", held)
+    queries = frame(spark, f"{place}, question_id long, history string", asked)
+    search = NearestPoints(points, ["point_id"], tiling=Tiling(points=3))
+    with shuffling_under(spark, 8 * MB):
+        found = search.with_hits(queries, ["question_id"], 1)
+        rows = found.select("question_id", "history", "hits.text").collect()
+    assert_same_rows(rows, [(n, history, [f"t{n}"]) for *_, n, history in asked])
