@@ -15,7 +15,7 @@ from lakelore.models import STAND_IN_EMBEDDER
 from lakelore.operators.calls import embed_batches
 from lakelore.operators.retrieval.chunking import chunk_documents
 from lakelore.operators.retrieval.search import NearestPoints, Tiling
-from lakelore.plans import answers
+from lakelore.plans import answers, chats
 from lakelore.plans.steps import index_corpus
 from lakelore.sources.tables import read_table
 from lakelore.streaming import jobs as streams
@@ -193,3 +193,12 @@ def test_a_history_is_not_copied_to_every_tile(spark):
         found = search.with_hits(queries, ["question_id"], 1)
         rows = found.select("question_id", "history", "hits.text").collect()
     assert_same_rows(rows, [(n, history, [f"t{n}"]) for *_, n, history in asked])
+
+
+def test_a_traced_chat_does_not_shuffle_the_corpus_for_every_line(
+    spark, short_chat, explicit_broadcasts, out
+):
+    with shuffling_under(spark, MB):
+        spans = chats.traced_chat_run(spark, short_chat, out)
+    counts = dict.fromkeys(["chat", "retrieve", "embed", "answer"], 3) | {"rewrite": 2}
+    assert_same_rows(spans.groupBy("span_name").count(), counts.items())
