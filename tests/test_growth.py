@@ -10,14 +10,15 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakelore.models import STAND_IN_EMBEDDER
 from lakelore.operators.calls import embed_batches
-from lakelore.operators.retrieval.chunking import chunk_documents
+from lakelore.operators.retrieval.chunking import Splitter, chunk_documents
 from lakelore.operators.retrieval.search import NearestPoints, Tiling
 from lakelore.plans import answers, chats
 from lakelore.plans.steps import index_corpus
-from lakelore.sources.tables import read_table
+from lakelore.sources.tables import SCHEMAS, read_table
 from lakelore.streaming import jobs as streams
 from tests import brute_force
 from tests.support import assert_same_rows, frame, write_tables
@@ -202,3 +203,20 @@ def test_a_traced_chat_does_not_shuffle_the_corpus_for_every_line(
         spans = chats.traced_chat_run(spark, short_chat, out)
     counts = dict.fromkeys(["chat", "retrieve", "embed", "answer"], 3) | {"rewrite": 2}
     assert_same_rows(spans.groupBy("span_name").count(), counts.items())
+
+
+def test_arriving_revisions_are_split_a_few_megabytes_at_a_time(
+    spark, long_documents, tmp_path, out, monkeypatch
+):
+    def one_measuring_chunk(_, text):
+        return F.array(F.struct(batch_bytes(text).alias("start_index"), F.lit("a").alias("text")))
+
+    monkeypatch.setattr(Splitter, "chunks_of", one_measuring_chunk)
+    # With nothing to index first, as after a restart, the stream starts from Spark's own settings.
+    data = write_tables(tmp_path / "data", kb_documents=[]).path
+    revisions = long_documents.selectExpr("*", "doc_id revision_id", "'notes' collection_name")
+    revisions = revisions.to(StructType.fromDDL(SCHEMAS["kb_revisions"]))
+    revisions.write.parquet(f"{data}/kb_revisions.parquet")
+    chunks = streams.stream_document_index(spark, data, out)
+    held, documents = chunks.agg(F.max("start_index"), F.count("*")).first()
+    assert held < 5 * MB and documents == 1000
