@@ -41,12 +41,17 @@ _PUBLISHED_REPORTS = (
 
 
 def transaction_lake_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files: int | None = None,
+    json_compression: str = "gzip",
 ) -> DataFrame:
     """Store the enriched transactions in three layouts, and count what each gives back.
 
     Writes ``parquet``, ``partitioned`` and ``json``. ``files`` fixes the number of files of the two
-    flat layouts.
+    flat layouts. With ``json_compression="none"`` the JSON Lines are plain text.
     """
     out = output_folder(spark, output_dir)
     enriched = enrich_transactions(spark, data_dir)
@@ -55,7 +60,7 @@ def transaction_lake_load(
         enriched.count,
         lambda: lake.write_parquet(enriched, f"{out}/parquet", files),
         lambda: lake.write_partitioned(enriched, f"{out}/partitioned"),
-        lambda: lake.write_json(enriched, f"{out}/json", files),
+        lambda: lake.write_json(enriched, f"{out}/json", files, json_compression),
     )
     layouts = dict(zip(("parquet", "partitioned", "json"), copies))
     undated = F.count_if(F.isnull("date")).alias("undated_records")

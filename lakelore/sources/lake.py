@@ -19,6 +19,8 @@ MONTH_FOLDERS = ("year", "month")
 # Quotes are doubled inside quoted fields, as RFC 4180 has it and spreadsheets expect. Left at its
 # default, the second escape character would be NUL, and those would vanish from labels.
 _CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+# A gzip file is read by a single task, so a large JSON dataset is cut into files of so many lines.
+_JSON_FILE_LINES = 500_000
 
 Schema = StructType | str
 
@@ -87,9 +89,17 @@ def read_json(spark: SparkSession, path: str, schema: Schema | None = None) -> D
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def write_json(df: DataFrame, path: str, files: int | None = None) -> DataFrame:
-    """Replace a JSON Lines dataset and return it, read back. Null fields are left out."""
-    _in_files(df, files).write.json(path, mode="overwrite")
+def write_json(
+    df: DataFrame, path: str, files: int | None = None, compression: str = "gzip"
+) -> DataFrame:
+    """Replace a JSON Lines dataset and return it, read back. Null fields are left out.
+
+    Every line repeats the field names, so plain text (``compression="none"``) is many times larger.
+    """
+    writer = _in_files(df, files).write.option("zlib.compress.level", "BEST_SPEED")
+    if files is None:
+        writer.option("maxRecordsPerFile", _JSON_FILE_LINES)
+    writer.json(path, mode="overwrite", compression=compression)
     return read_json(df.sparkSession, path, df.schema)
 
 

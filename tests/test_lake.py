@@ -1,6 +1,7 @@
 """What the lake jobs leave on disk and in the catalog, also when they are run again."""
 
 import csv
+import gzip
 import json
 from pathlib import Path
 
@@ -69,6 +70,26 @@ def test_a_load_replaces_stale_and_half_written_output(spark, handmade, out):
         assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_a_load_compresses_its_json_lines_unless_told_not_to(spark, handmade, tmp_path, out):
+    jobs.transaction_lake_load(spark, handmade.path, out, files=1)
+    (packed,) = data_files(f"{out}/json")
+    lines = gzip.decompress(packed.read_bytes()).splitlines()
+    assert len(lines) == len(handmade.rows("retail_transactions"))
+
+    other = f"{tmp_path}/plain"
+    jobs.transaction_lake_load(spark, handmade.path, other, files=1, json_compression="none")
+    (plain,) = data_files(f"{other}/json")
+    assert sorted(lines) == sorted(plain.read_bytes().splitlines())
+    assert packed.stat().st_size < plain.stat().st_size / 4
+
+
+def test_long_json_datasets_are_cut_into_files_for_parallel_reading(spark, out, monkeypatch):
+    monkeypatch.setattr(lake, "_JSON_FILE_LINES", 4)
+    stored = lake.write_json(spark.range(10, numPartitions=1), out)
+    assert_same_rows(stored, [(n,) for n in range(10)])
+    assert len(data_files(out)) == 3
+
+
 def test_a_load_refuses_input_of_another_shape(spark, handmade, tmp_path, out):
     wrong = read_table(spark, handmade.path, "retail_transactions").drop("city")
     wrong.withColumn("price", F.lit("1")).write.parquet(f"{tmp_path}/retail_transactions.parquet")
