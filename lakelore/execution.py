@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +56,7 @@ def staged(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFram
         folder.remove()
 
 
-def _row_bytes(df: DataFrame) -> Column:
+def row_bytes(df: DataFrame) -> Column:
     """About what a row takes in memory."""
     size = F.lit(8 * (len(df.columns) + 1)).cast("long")
     for name, kind in df.dtypes:
@@ -69,7 +69,7 @@ def _row_bytes(df: DataFrame) -> Column:
 def _written_and_measured(df: DataFrame, folder: str) -> tuple[DataFrame, int, int]:
     """Write a table; also return its rows and bytes, which are counted on the way."""
     size = Observation()
-    counted = df.observe(size, F.count("*").alias("rows"), F.sum(_row_bytes(df)).alias("bytes"))
+    counted = df.observe(size, F.count("*").alias("rows"), F.sum(row_bytes(df)).alias("bytes"))
     return _written(counted, folder), size.get["rows"], size.get["bytes"] or 0
 
 
@@ -138,9 +138,11 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep a DataFrame cached while several outputs are written from it."""
-    df.persist()
+    df.persist(level)
     try:
         yield df
     finally:

@@ -2,8 +2,10 @@
 
 import hashlib
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +75,7 @@ class Answerer:
     model_name: str | None = None
     pacing: Pacing | None = None
     incomplete: Lookup | None = None
+    prepared: NearestPoints | None = None
 
     @property
     def setting_id(self) -> str:
@@ -86,7 +89,15 @@ class Answerer:
         """Whether a stored row was made under these settings, and so by this model's backend."""
         return F.col("setting_id") == self.setting_id
 
+    @contextmanager
+    def in_steps(self, questions: DataFrame, step: str) -> Iterator[Self]:
+        """An answerer for a block that asks these questions one ``step`` after another."""
+        with self._search().in_place(questions, step, self.k) as search:
+            yield replace(self, prepared=search)
+
     def _search(self) -> NearestPoints:
+        if self.prepared:
+            return self.prepared
         points = self.chunks.select("collection_name", "vector", *CHUNK_KEY, *self.payload)
         return NearestPoints(points, CHUNK_KEY, tiling=self.tiling)
 

@@ -1,7 +1,7 @@
 """Playing chat sessions line by line, so that each answer builds on the ones before it.
 
 A session is sequential, but sessions are independent, so they advance together: step *n* is one
-distributed search for the *n*-th question of all of them.
+distributed search for the *n*-th question of all of them. The index is laid out once for all steps.
 """
 
 from pyspark.sql import DataFrame
@@ -70,11 +70,13 @@ def replay_sessions(
     is_question = F.col("action") == "answered"
     pending = script.where(is_question).join(answered(), "question_id", "anti")
     first, last = pending.agg(F.min("step"), F.max("step")).first()
-    for step in range(first, last + 1) if first else ():
-        before = opening if step == 1 else answered().where(F.col("step") == step - 1)
-        states = before.select("session_id", *_STATE)
-        asked = pending.where(F.col("step") == step).join(states, "session_id")
-        exchanges.append(answer_conversations(asked, answerer, rewrite))
+    if first:
+        with answerer.in_steps(pending, "step") as prepared:
+            for step in range(first, last + 1):
+                before = opening if step == 1 else answered().where(F.col("step") == step - 1)
+                states = before.select("session_id", *_STATE)
+                asked = pending.where(F.col("step") == step).join(states, "session_id")
+                exchanges.append(answer_conversations(asked, prepared, rewrite))
 
     progress = answered().groupBy("session_id").agg(F.max("step").alias("played"))
     added = 2 * F.least("step", F.zeroifnull("played"))

@@ -4,18 +4,23 @@ Each collection's queries and points are hashed into blocks of bounded size. A *
 each, is scored in one task by matrix products and gives back only its best points per query. So no
 pair is ever a row, no vector is broadcast, and a large collection is spread over the cluster. Where
 points go to several tiles, they go without their texts, which are joined to the final hits.
+
+For a series of searches, the collections that fit one tile are shuffled once and stay in place.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lakelore.execution import computed_once
+from lakelore.execution import cached, computed_once, materialize, row_bytes
 from lakelore.operators.joins import Lookup, possible_matches
 from lakelore.operators.retrieval.matching import PointBlock
 
@@ -26,14 +31,28 @@ _TILE = ("_query_block", "_point_block")
 _PUSHED_GROUPS = 100
 # Up to so many hits wait for their texts in memory, so a small search leaves no scratch files.
 _HELD_HITS = 10_000
+# About so many points that stay in place share a partition.
+_PARTITION_POINTS = 65_536
 
 
 class _Found(NamedTuple):
-    """Each query's hits in each of its tiles, the greatest ``k``, and whether any group was cut."""
+    """Each query's hits in each of its tiles, the greatest ``k``, and whether any group was cut.
+
+    ``points`` holds at least those of the searched groups.
+    """
 
     rows: DataFrame
     most_hits: int
     is_tiled: bool
+    points: DataFrame
+
+
+class _Placed(NamedTuple):
+    """Cached points, hashed by group into ``partitions``, and any ``large`` groups left out."""
+
+    points: DataFrame
+    partitions: int
+    large: Lookup | None
 
 
 @dataclass(frozen=True)
@@ -89,6 +108,37 @@ class NearestPoints:
     within: Sequence[str] = ("collection_name",)
     tiling: Tiling = DEFAULT_TILING
     at_most: DataFrame | None = None
+    placed: _Placed | None = None
+
+    @contextmanager
+    def in_place(self, queries: DataFrame, step: str, k: int = TOP_K) -> Iterator[Self]:
+        """Lay the points out for a block that calls :meth:`with_hits` once for each ``step``.
+
+        ``queries`` has the group and the step of all that the block may ask. Groups that fit one
+        tile in every step are cached on the executors' disks, so that only their queries move.
+        Nothing is laid out if that would move more bytes than the steps' vectors and hits do.
+        """
+        within, sizes = list(self.within), self._group_sizes(queries, step)
+        held, vectors, payload = F.col("held"), F.col("vector_bytes"), F.col("payload_bytes")
+        fits = (F.col("most_asked") <= self.tiling.queries) & (held <= self.tiling.points)
+        once = vectors + held * payload
+        stepwise = F.col("steps") * vectors + F.col("asked") * F.least(held, F.lit(k)) * payload
+        count, pays, has_large = sizes.agg(
+            F.sum(F.when(fits, held)), F.sum(F.when(fits, stepwise - once)) > 0, F.bool_or(~fits)
+        ).first()
+        if not pays:
+            yield self
+            return
+
+        small, large = (Lookup(sizes.where(side), sizes.isLocal()) for side in (fits, ~fits))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        partitions = max(math.ceil(count / _PARTITION_POINTS), cores)
+        whole = small.join(self.points, self._group(), "semi")
+        whole = whole.repartition(partitions, *within).sortWithinPartitions(*within)
+        with cached(whole, StorageLevel.DISK_ONLY):
+            # Spark knows how a cache is partitioned only once it is filled.
+            whole.count()
+            yield replace(self, placed=_Placed(whole, partitions, large if has_large else None))
 
     def ranked(
         self,
@@ -119,6 +169,8 @@ class NearestPoints:
         keep_vector: bool = False,
     ) -> DataFrame:
         """Every query with the array of its ``hits``, best first, in place of its vector."""
+        if self.placed:
+            return self._with_placed_hits(queries, query_key, k, keep_vector)
         found = self._search(queries, query_key, k, keep_vector, carry_once=True)
         if not found.is_tiled:
             return found.rows.select("_query.*", "hits")
@@ -134,7 +186,7 @@ class NearestPoints:
             .where(F.col("rank") <= found.most_hits + 1)
             .where(is_carrier | (F.col("rank") - 1 <= F.col("_k")))
         )
-        points = self.points
+        points = found.points
         if self._payload() != list(self.point_key):
             # Knowing the hits first spares shuffling the texts of all the other points.
             best = computed_once(best, _HELD_HITS)
@@ -152,6 +204,47 @@ class NearestPoints:
             .select("_query.*", F.col("hits._hit").alias("hits"))
         )
 
+    def _with_placed_hits(
+        self, queries: DataFrame, query_key: Sequence[str], k: int | Column, keep_vector: bool
+    ) -> DataFrame:
+        """Send queries to the partitions of their points. Those of large groups go by tiles."""
+        points, partitions, large = self.placed
+        within = list(self.within)
+        own = [name for name in queries.columns if keep_vector or name != "vector"]
+
+        def sent(asked: DataFrame) -> DataFrame:
+            asked = asked.dropna(subset=within).withColumn("_k", F.lit(k))
+            asked = asked.repartition(partitions, *within)
+            held = points.join(asked.select(*within), within, "semi")
+            return self._search_tiles(asked, held, within, own, self._payload())
+
+        if large is None:
+            return sent(queries)
+        # Both parts need the vectors, which a model may have to compute.
+        queries = materialize(queries)
+        few, many = (large.join(queries, self._group(), how) for how in ("anti", "semi"))
+        tiled = replace(self, placed=None).with_hits(many, query_key, k, keep_vector)
+        return sent(few).unionByName(tiled)
+
+    def _group_sizes(self, queries: DataFrame, step: str) -> DataFrame:
+        """Per searched group: its queries and steps, its points, their vectors and mean payload."""
+        within = list(self.within)
+        per_step = queries.dropna(subset=within).groupBy(*within, step).count()
+        asked = per_step.groupBy(*within).agg(
+            F.sum("count").alias("asked"),
+            F.max("count").alias("most_asked"),
+            F.count("*").alias("steps"),
+        )
+        held = self.points.groupBy(*within).agg(
+            F.count("*").alias("held"),
+            F.sum(4 * F.array_size("vector")).alias("vector_bytes"),
+            F.avg(row_bytes(self.points.select(self._payload()))).alias("payload_bytes"),
+        )
+        return computed_once(asked.join(held, within, "left").fillna(0))
+
+    def _group(self) -> dict[str, Column]:
+        return {name: F.col(name) for name in self.within}
+
     def _standing(self, query_key: Sequence[str]) -> Column:
         order = [F.desc_nulls_first("_hit.score"), *[f"_hit.{name}" for name in self.point_key]]
         return F.row_number().over(Window.partitionBy(*query_key).orderBy(*order))
@@ -210,24 +303,38 @@ class NearestPoints:
         groups, most_hits, is_tiled = counts.agg(F.count("*"), F.max("_k"), has_tiles).first()
 
         payload = list(point_key) if is_tiled else self._payload()
-        points = self.points.select(*self.within, "vector", *payload)
+        points = self.points
         if groups <= _PUSHED_GROUPS:
             names = [name for (name,) in counts.select(self.within[0]).collect()]
             points = points.where(F.col(self.within[0]).isin(names))
         blocks = Lookup(counts.drop("_k"), is_small=counts.isLocal())
 
         def in_tiles(rows: DataFrame, key: Sequence[str], *sides: str) -> DataFrame:
-            group = {name: F.col(name) for name in self.within}
-            return _in_tiles(blocks.join(rows, group, "inner", F.xxhash64(*key)), key, *sides)
+            counted = blocks.join(rows, self._group(), "inner", F.xxhash64(*key))
+            return _in_tiles(counted, key, *sides)
 
         asked = in_tiles(queries, query_key, *_TILE)
         if carry_once and is_tiled:
             carried = [name for name in own if name not in (*query_key, *self.within, "vector")]
             is_first = F.col("_point_block") == 0
             asked = asked.withColumns({name: F.when(is_first, F.col(name)) for name in carried})
-        held = in_tiles(points, point_key, *reversed(_TILE))
+        offered = points.select(*self.within, "vector", *payload)
+        held = in_tiles(offered, point_key, *reversed(_TILE))
+
+        found = self._search_tiles(asked, held, tile, [*own, "_k", "_point_block"], payload)
+        rows = found.select(F.struct(*own).alias("_query"), "_k", "_point_block", "hits")
+        return _Found(rows, max(most_hits or 0, 0), bool(is_tiled), points)
 
-        passed = [*own, "_k", "_point_block"]
+    def _search_tiles(
+        self,
+        asked: DataFrame,
+        held: DataFrame,
+        tile: Sequence[str],
+        passed: Sequence[str],
+        payload: Sequence[str],
+    ) -> DataFrame:
+        """The ``passed`` columns of each query, with its ``hits`` among the points of its tile."""
+        point_key = self.point_key
         hit = StructType([held.schema[name] for name in payload]).add("score", "double")
         schema = StructType([asked.schema[name] for name in passed]).add("hits", ArrayType(hit))
 
@@ -237,9 +344,7 @@ class NearestPoints:
             return tile_queries.select(passed).append_column("hits", hits)
 
         tiles = asked.groupBy(*tile).cogroup(held.groupBy(*tile))
-        found = tiles.applyInArrow(search_tile, schema.toNullable())
-        rows = found.select(F.struct(*own).alias("_query"), "_k", "_point_block", "hits")
-        return _Found(rows, max(most_hits or 0, 0), bool(is_tiled))
+        return tiles.applyInArrow(search_tile, schema.toNullable())
 
 
 def as_queries(requests: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lakelore.execution import lookup_table, staged
+from lakelore.execution import broadcast_if_small, computed_once, staged
 from lakelore.operators.ordering import join_groups
 from lakelore.sources import folders
 
@@ -30,12 +30,18 @@ def newest_wins(*key: str) -> Merge:
     """The merge rule under which a layer's rows replace all earlier ones with their key.
 
     The oldest folder, usually by far the largest, is only filtered against the keys of the others.
+    If those are too many to broadcast, only the keys that several folders hold are looked up, so
+    that a table which was merely loaded in parts is read without shuffling its other columns.
     """
 
     def merge(rows: DataFrame) -> DataFrame:
         layer = F.col("layer")
-        newest = rows.where(layer > 0).groupBy(*key).agg(F.max(layer).alias("newest"))
-        compared = join_groups(rows, lookup_table(newest), key, "left")
+        last = F.max(layer).alias("newest")
+        newest = computed_once(rows.where(layer > 0).groupBy(*key).agg(last))
+        if not newest.isLocal():
+            held = rows.groupBy(*key).agg(F.min(layer).alias("oldest"), last)
+            newest = computed_once(held.where(F.col("oldest") < F.col("newest")).drop("oldest"))
+        compared = join_groups(rows, broadcast_if_small(newest), key, "left")
         return compared.where(F.isnull("newest") | (layer == F.col("newest")))
 
     return merge
@@ -133,6 +139,7 @@ class LayeredTable:
         together, and a stop loses only the layer that was under way. ``prepare`` is applied to all
         items at once beforehand. It is the place for a search or a join, which would otherwise
         shuffle its other side again for every layer; a rerun repeats it for the items it is given.
+        Compaction waits for the last layer, so that it rewrites a row at most once.
         """
         if commits is None:
             cores = self.spark.sparkContext.defaultParallelism
@@ -146,7 +153,10 @@ class LayeredTable:
         share = F.pmod(F.xxhash64(*key), F.lit(commits))
         with staged(items.withColumn("_share", share), partition_by=["_share"]) as shares:
             for number in range(commits):
-                self.append(work(shares.where(F.col("_share") == number).drop("_share")))
+                rows = work(shares.where(F.col("_share") == number).drop("_share"))
+                layer = self.last_layer() + 1
+                self._write(rows, (layer, layer))
+        self._compact_if_due()
 
     @cached_property
     def _columns(self) -> StructType:

@@ -12,15 +12,20 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakelore.execution import materialize
 from lakelore.models import STAND_IN_EMBEDDER
 from lakelore.operators.calls import embed_batches
+from lakelore.operators.generation.answering import Answerer
+from lakelore.operators.generation.replay import REPLAY_SCHEMA, replay_sessions
 from lakelore.operators.retrieval.chunking import Splitter, chunk_documents
 from lakelore.operators.retrieval.search import NearestPoints, Tiling
 from lakelore.plans import answers, chats
 from lakelore.plans.steps import index_corpus
+from lakelore.sources.layers import LayeredTable, newest_wins
 from lakelore.sources.tables import SCHEMAS, read_table
 from lakelore.streaming import jobs as streams
 from tests import brute_force
+from tests.fakes import WatchedEmbedder
 from tests.support import assert_same_rows, frame, write_tables
 
 MB = 2**20
@@ -205,6 +210,65 @@ def test_a_traced_chat_does_not_shuffle_the_corpus_for_every_line(
     assert_same_rows(spans.groupBy("span_name").count(), counts.items())
 
 
+def test_a_longer_chat_does_not_shuffle_the_vectors_more_often(spark, explicit_broadcasts, out):
+    # 1 MB of vectors that a shuffle can't compress.
+    vector = F.array(*[F.rand(n).cast("float") for n in range(64)])
+    place = ("'large' collection_name", "id doc_id", "0 chunk_no", "'files' text")
+    answerer = Answerer(
+        materialize(spark.range(4000).selectExpr(*place).withColumn("vector", vector)),
+        payload=["text"],
+    )
+    asked = [(n, "large", 1, "files?") for n in range(4)]
+    lines = frame(spark, SCHEMAS["kb_questions"], asked)
+    messages = frame(spark, SCHEMAS["chat_messages"], [])
+    with shuffling_under(spark, 2 * MB):
+        played = replay_sessions(lines, messages, answerer, LayeredTable(spark, out, REPLAY_SCHEMA))
+    found = played.selectExpr("question_id", "size(split(sources, ','))", "memory_size")
+    assert_same_rows(found, [(n, 4, 2 * n + 2) for n in range(4)])
+
+
+def test_steps_search_collections_of_any_size_and_embed_once(spark, tmp_path):
+    words = ["files", "vectors", "lakes", "spans", "chunks", "prompts"]
+    vectors = [vector.tolist() for vector in STAND_IN_EMBEDDER.embed(words)]
+    held = [("small" if n < 2 else "large", n, 0, words[n], vectors[n]) for n in range(6)]
+    schema = "collection_name string, doc_id long, chunk_no int, text string, vector array<float>"
+    asked = [(n, name, text, 1) for name, n, _, text, _ in held] + [(6, "absent", "why", 1)]
+    columns = "question_id long, collection_name string, question string, step int"
+    questions, embedder = frame(spark, columns, asked), WatchedEmbedder(tmp_path)
+    settings = {"k": 1, "payload": ["text"], "tiling": Tiling(points=2)}
+    answerer = Answerer(frame(spark, schema, held), embedder, **settings)
+    with answerer.in_steps(questions, "step") as prepared:
+        found = prepared.with_hits(questions).select("question_id", "hits.text").collect()
+    assert_same_rows(found, [(n, [word]) for n, word in enumerate(words)] + [(6, [])])
+    assert embedder.texts() == sorted([*words, "why"])
+
+
+def test_a_table_of_many_keys_is_read_without_shuffling_its_texts(
+    spark, explicit_broadcasts, out, monkeypatch
+):
+    monkeypatch.setattr("lakelore.execution.BROADCAST_BYTES", 1000)
+    schema, rows = "key long, text string", [(n or None, noise(n, 1000)) for n in range(2000)]
+    table = LayeredTable(spark, out, schema, newest_wins("key"))
+    for layer in (rows[:1000], rows[1000:], [(None, "new"), (1999, "new")]):
+        table.append(frame(spark, schema, layer))
+    with shuffling_under(spark, MB):
+        # Spark keeps a shuffle's files only as long as its DataFrame is held.
+        current = table.read()
+        counted = current.agg(F.count("*"))
+        found, count = current.collect(), counted.collect()
+    assert_same_rows(count, [(2000,)])
+    assert_same_rows(found, [(None, "new"), *rows[1:-1], (1999, "new")])
+
+
+def test_a_load_of_many_commits_is_compacted_once(spark, out, monkeypatch):
+    monkeypatch.setattr("lakelore.sources.layers.MAX_LIVE_FOLDERS", 2)
+    table = LayeredTable(spark, out, "id long")
+    table.append_in_shares(spark.range(600), ["id"], lambda share: share, commits=7)
+    assert len(list(Path(out).glob("layers=*"))) == 8
+    assert len(table.live_folders()) == 1
+    assert_same_rows(table.read(), spark.range(600))
+
+
 def test_arriving_revisions_are_split_a_few_megabytes_at_a_time(
     spark, long_documents, tmp_path, out, monkeypatch
 ):
