@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import sys
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -13,15 +14,21 @@ from lakelore.models.interfaces import ModelError
 # Runs of Unicode letters and numbers, and runs of anything but white space.
 _TOKEN = re.compile(r"[^\W_]+")
 _WORD = re.compile(f"[^{WHITE_SPACE}]+")
-_CACHED_TOKENS = 500_000
+_CACHE_BYTES = 8 * 2**20
+# About what a remembered token takes besides its string.
+_ENTRY_BYTES = 64
 
 
 class _TokenHashes(dict):
-    """The first 32 bits of each token's MD5, remembered for a bounded number of tokens."""
+    """The first 32 bits of each token's MD5, remembered within a bounded number of bytes."""
+
+    held_bytes = 0
 
     def __missing__(self, token: str) -> int:
-        if len(self) >= _CACHED_TOKENS:
+        if self.held_bytes >= _CACHE_BYTES:
             self.clear()
+            self.held_bytes = 0
+        self.held_bytes += sys.getsizeof(token) + _ENTRY_BYTES
         digest = hashlib.md5(token.encode(), usedforsecurity=False).digest()
         return self.setdefault(token, int.from_bytes(digest[:4]))
 

@@ -72,7 +72,10 @@ class Splitter:
         @F.arrow_udf("array<struct<start_index:int, text:string>>")
         def split_text(texts: pa.Array) -> pa.Array:
             chunk = pa.struct([("start_index", pa.int32()), ("text", pa.string())])
-            return pa.array([self.split(text or "") for text in texts.to_pylist()], pa.list_(chunk))
+            kind = pa.list_(chunk)
+            # Python strings take up to four times their UTF-8, so documents go one by one.
+            split = [pa.array([self.split(text.as_py() or "")], kind) for text in texts]
+            return pa.concat_arrays(split)
 
         return split_text(text)
 

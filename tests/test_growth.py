@@ -4,8 +4,10 @@ All texts and chat lines are made up for the tests.
 """
 
 import random
+import tracemalloc
 from contextlib import contextmanager, suppress
 from pathlib import Path
+from weakref import WeakSet
 
 import pyarrow as pa
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakelore.execution import materialize
-from lakelore.models import STAND_IN_EMBEDDER
+from lakelore.models import STAND_IN_EMBEDDER, HashingEmbedder
 from lakelore.operators.calls import embed_batches
 from lakelore.operators.generation.answering import Answerer
 from lakelore.operators.generation.replay import REPLAY_SCHEMA, replay_sessions
@@ -284,3 +286,32 @@ def test_arriving_revisions_are_split_a_few_megabytes_at_a_time(
     chunks = streams.stream_document_index(spark, data, out)
     held, documents = chunks.agg(F.max("start_index"), F.count("*")).first()
     assert held < 5 * MB and documents == 1000
+
+
+def test_a_task_holds_one_documents_chunks_as_python_objects(long_documents):
+    alive = WeakSet()
+
+    class Chunk(str):
+        pass
+
+    class CountingSplitter(Splitter):
+        def split(self, text):
+            alive.add(chunk := Chunk(text[:8]))
+            return [(len(alive), chunk)]
+
+    chunks = chunk_documents(long_documents, CountingSplitter())
+    assert_same_rows(chunks.agg(F.max("start_index"), F.count_distinct("text")), [(1, 1000)])
+
+
+def test_an_embedder_does_not_grow_with_the_vocabulary():
+    embedder = HashingEmbedder()
+    (before,) = embedder.embed([noise(0, 1000)])
+    tracemalloc.start()
+    try:
+        for n in range(20_000):
+            embedder.embed([noise(n, 1000)])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    (after,) = embedder.embed([noise(0, 1000)])
+    assert peak < 10 * MB and after.tolist() == before.tolist()
