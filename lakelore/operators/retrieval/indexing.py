store_and_query_corpus: write a single collection in one pass

Symptom: Storing a corpus as one collection copied it to scratch space, wrote empty layers, and then read and rewrote the whole store.
Evidence: The number of commits followed the documents, but a collection is committed whole. On 0.51 GB, 21 of 22 layers were empty and set off a compaction that scanned all chunks three times. The chunks were shuffled twice by their one collection name, 781 MB each time.
Fix: Count each collection's documents in the pass that opens the collections, and plan the load from that: no more commits than collections, and no clustering shuffle for a single one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 739 -> 669 s, shuffle 4.41 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.12 GB, longest task 34 -> 43 s, peak JVM execution memory of a task 277 -> 176 MB; at 6 GB of input CPU 3162 -> 2868 s, shuffle 11.17 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 19.00 -> 12.85 GB, longest task 56 -> 63 s, peak JVM execution memory of a task 377 -> 252 MB; with hot keys, at 1 GB of input CPU 340 -> 331 s, shuffle 0.56 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.40 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -67,7 +67,7 @@ class Indexer:
 
         ``connection`` is ``existing`` or ``new``. ``action`` is ``skipped`` for a collection that
         holds points, unless ``reindex`` is set; ``mismatch`` for one that can't take this model's
-        vectors; else ``indexed``.
+        vectors; else ``indexed``. ``count`` is the number of its documents.
         """
         holds_points = F.col("points").isNotNull()
         other_model = holds_points & (F.col("embedding_model") != self.embedder.name)
@@ -77,8 +77,8 @@ class Indexer:
             .otherwise("indexed")
         )
         return computed_once(
-            documents.select("collection_name")
-            .distinct()
+            documents.groupBy("collection_name")
+            .count()
             .join(self.store.collections.read(), "collection_name", "left")
             .join(self.store.point_counts(), "collection_name", "left")
             .select(
@@ -87,6 +87,7 @@ class Indexer:
                 F.coalesce("dimension", F.lit(self.embedder.dimension)).alias("dimension"),
                 action.alias("action"),
                 "embedding_model",
+                "count",
             )
         )
 
@@ -106,8 +107,9 @@ class Indexer:
             first_versions, same_collection, "inner", salt=F.col("doc_id")
         )
         stored = self.store.documents.read()
-        self._put(_due(candidates, stored, is_chosen, reindex), stored)
-        return decisions.drop("embedding_model")
+        chosen = decisions.where(is_chosen & F.isnotnull("collection_name"))
+        self._put(_due(candidates, stored, is_chosen, reindex), stored, first_sizes=chosen)
+        return decisions.drop("embedding_model", "count")
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Replace each document by its latest revision, unless that or a later one is stored."""
@@ -117,8 +119,13 @@ class Indexer:
         affected = stored.join(revisions.select("doc_id"), "doc_id", "semi")
         self._put(_due(latest, affected, F.lit(True), replace_equal=False), stored)
 
-    def _put(self, documents: DataFrame, stored: DataFrame) -> None:
-        """Commit new versions of documents. If there are none, the store isn't touched."""
+    def _put(
+        self, documents: DataFrame, stored: DataFrame, first_sizes: DataFrame | None = None
+    ) -> None:
+        """Commit new versions of documents. If there are none, the store isn't touched.
+
+        ``first_sizes`` has each collection's ``count`` of documents in case the store is empty.
+        """
 
         def embed(share: DataFrame) -> DataFrame:
             # Broadcasting a share's ids spares shuffling the whole store for every commit.
@@ -127,10 +134,13 @@ class Indexer:
 
         table, key = self.store.documents, ["collection_name"]
         if not table.exists():
-            table.append_in_shares(documents, key, lambda share: self._embed_chunks(share, stored))
+            sizes = documents.groupBy(key).count() if first_sizes is None else first_sizes
+            table.append_in_shares(
+                documents, key, lambda share: self._embed_chunks(share, stored), sizes=sizes
+            )
             return
         with staged(documents) as changed:
-            table.append_in_shares(changed, key, embed)
+            table.append_in_shares(changed, key, embed, sizes=changed.groupBy(key).count())
 
     def _embed_chunks(self, documents: DataFrame, known: DataFrame) -> DataFrame:
         """Chunk documents, and embed the chunks whose text isn't among their ``known`` ones."""

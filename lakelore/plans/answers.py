@@ -158,11 +158,12 @@ def store_and_query_corpus(
     corpus = corpus.select("doc_id", name, F.col("text").alias("page_content"), "metadata")
     store.require_model(corpus, embedder)
     Indexer(store, embedder).index_documents(corpus, reindex=True)
-    require_embedded(store.chunks())
+    chunks = store.chunks()
+    require_embedded(chunks)
 
     items = read_table(spark, data_dir, "benchmark")
     questions = items.toDF("question_id", "question").select("*", name)
-    answerer = Answerer(store.chunks(), embedder, model, k, payload=["text"])
+    answerer = Answerer(chunks, embedder, model, k, payload=["text"])
     return answerer.answer_questions(questions).select(
         F.col("question_id").alias("item_id"), "sources", context_of().alias("context"), "answer"
     )

@@ -87,16 +87,17 @@ class LayeredTable:
         """Whether anything was committed yet."""
         return bool(self._live())
 
-    def append(self, rows: DataFrame, layer: int | None = None) -> None:
+    def append(self, rows: DataFrame, layer: int | None = None, is_clustered: bool = False) -> None:
         """Commit rows as the next layer. Columns beyond the table's are dropped.
 
         A caller that may repeat itself, like a stream after a restart, gives the layer's number:
-        one that is already committed is not written again.
+        one that is already committed is not written again. With ``is_clustered``, the rows are
+        written where they are, without being gathered by ``cluster_by``.
         """
         last = self.last_layer()
         layer = last + 1 if layer is None else layer
         if layer > last:
-            self._write(rows, (layer, layer))
+            self._write(rows, (layer, layer), is_clustered)
             self._compact_if_due()
 
     def append_changes(self, rows: DataFrame) -> None:
@@ -132,6 +133,7 @@ class LayeredTable:
         work: Callable[[DataFrame], DataFrame],
         commits: int | None = None,
         prepare: Callable[[DataFrame], DataFrame] | None = None,
+        sizes: DataFrame | None = None,
     ) -> None:
         """Do costly ``work`` for all items, in ``commits`` layers one after another.
 
@@ -140,15 +142,24 @@ class LayeredTable:
         items at once beforehand. It is the place for a search or a join, which would otherwise
         shuffle its other side again for every layer; a rerun repeats it for the items it is given.
         Compaction waits for the last layer, so that it rewrites a row at most once.
+
+        Where many items share a key, give each key's ``count`` in ``sizes``. The items are then not
+        counted again, and there are no more layers than keys.
         """
+        is_clustered = False
         if commits is None:
+            if sizes is None:
+                count = keys = items.count()
+            else:
+                count, keys = sizes.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+                is_clustered = keys == 1 and set(self.cluster_by) <= set(key)
             cores = self.spark.sparkContext.defaultParallelism
-            commits = math.ceil(items.count() / (cores * COMMIT_ITEMS_PER_CORE))
+            commits = min(math.ceil(count / (cores * COMMIT_ITEMS_PER_CORE)), keys)
         if commits < 1:
             return
         items = prepare(items) if prepare else items
         if commits == 1:
-            self.append(work(items))
+            self.append(work(items), is_clustered=is_clustered)
             return
         share = F.pmod(F.xxhash64(*key), F.lit(commits))
         with staged(items.withColumn("_share", share), partition_by=["_share"]) as shares:
@@ -189,9 +200,9 @@ class LayeredTable:
             rows = self.merge(rows.withColumn("layer", layer))
         return rows.selectExpr(*self._columns.names)
 
-    def _write(self, rows: DataFrame, layers: Layers) -> None:
+    def _write(self, rows: DataFrame, layers: Layers, is_clustered: bool = False) -> None:
         rows = rows.to(self._columns)
-        if self.cluster_by:
+        if self.cluster_by and not is_clustered:
             rows = rows.hint("rebalance", *self.cluster_by).sortWithinPartitions(*self.cluster_by)
         writer = rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
