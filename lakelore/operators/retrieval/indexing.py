stale_answers: stop reading hits, answers and the index back

Symptom: Refreshing answers read 1.86 million rows for 56,000 rows of input.
Evidence: Both searches stored their hits and read them twice (511,042 rows) only to narrow a text join that needed most texts anyway. Unchanged layers of the index and the answers were merged again, all questions were scanned to match no failures, and each commit of revisions scanned the whole store for known vectors.
Fix: Reuse what the run already has. Where hits outnumber the searched chunks they go straight into the text join, merged views are shared, questions are joined only if a search failed, and known vectors are looked up once for all commits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1043 -> 1181 s, shuffle 4.38 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.84 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 4205 -> 4076 s, shuffle 27.86 -> 28.86 GB, spill 0.00 -> 0.00 GB, read 34.05 -> 20.60 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 415 -> 415 MB; with hot keys, at 1 GB of input CPU 1107 -> 1048 s, shuffle 4.29 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.80 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -9,7 +9,7 @@ from lakelore.execution import computed_once, lookup_table, spread, staged
 from lakelore.functions.vectors import all_zero
 from lakelore.models import STAND_IN_EMBEDDER, Embedder
 from lakelore.operators.calls import EMBEDDING_BATCH, Pacing, embed_text
-from lakelore.operators.joins import Lookup
+from lakelore.operators.joins import Lookup, possible_matches
 from lakelore.operators.ordering import first_per_group
 from lakelore.operators.retrieval.chunking import (
     CHUNK_KEY,
@@ -127,33 +127,40 @@ class Indexer:
         ``first_sizes`` has each collection's ``count`` of documents in case the store is empty.
         """
 
-        def embed(share: DataFrame) -> DataFrame:
-            # Broadcasting a share's ids spares shuffling the whole store for every commit.
-            own = lookup_table(share.select("doc_id"))
-            return self._embed_chunks(share, stored.join(own, "doc_id", "semi"))
+        def split(changed: DataFrame) -> DataFrame:
+            # The ids, or a bitmap if they are too many to broadcast, spare shuffling the store.
+            own = lookup_table(changed.select("doc_id"))
+            is_broadcast, id_hash = not own.inputFiles(), F.xxhash64(F.col("doc_id").cast("long"))
+            near = stored if is_broadcast else possible_matches(stored, id_hash, own, id_hash)
+            return self._chunks_of(changed, near.join(own, "doc_id", "semi"))
+
+        def split_and_embed(share: DataFrame) -> DataFrame:
+            return self._embed_chunks(self._chunks_of(share, stored))
 
         table, key = self.store.documents, ["collection_name"]
         if not table.exists():
             sizes = documents.groupBy(key).count() if first_sizes is None else first_sizes
-            table.append_in_shares(
-                documents, key, lambda share: self._embed_chunks(share, stored), sizes=sizes
-            )
+            table.append_in_shares(documents, key, split_and_embed, sizes=sizes)
             return
         with staged(documents) as changed:
-            table.append_in_shares(changed, key, embed, sizes=changed.groupBy(key).count())
+            sizes = changed.groupBy(key).count()
+            table.append_in_shares(changed, key, self._embed_chunks, prepare=split, sizes=sizes)
 
-    def _embed_chunks(self, documents: DataFrame, known: DataFrame) -> DataFrame:
-        """Chunk documents, and embed the chunks whose text isn't among their ``known`` ones."""
+    def _chunks_of(self, documents: DataFrame, known: DataFrame) -> DataFrame:
+        """Chunk documents, with the ``known_vector`` of each text among their ``known`` chunks."""
         vectors = (
             known.where(F.col("vector").isNotNull())
             .select("doc_id", "text", F.col("vector").alias("known_vector"))
             .dropDuplicates(["doc_id", "text"])
         )
-        chunks = (
+        return (
             chunk_documents(documents, self.splitter, keep_empty=True)
             .join(vectors, ["doc_id", "text"], "left")
             .withColumn("reused", F.col("known_vector").isNotNull())
         )
+
+    def _embed_chunks(self, chunks: DataFrame) -> DataFrame:
+        """Embed the chunks that have no ``known_vector``."""
         is_new = F.col("text").isNotNull() & ~F.col("reused")
         new_text = F.when(is_new, F.col("text"))
         embedded = embed_text(chunks, new_text, self.embedder, self.batch_size, self.pacing)

@@ -38,13 +38,16 @@ _PARTITION_POINTS = 65_536
 class _Found(NamedTuple):
     """Each query's hits in each of its tiles, the greatest ``k``, and whether any group was cut.
 
-    ``points`` holds at least those of the searched groups.
+    ``points`` holds at least those of the searched ``groups``. The search ``is_dense`` if it gives
+    at least as many hits as these groups have points.
     """
 
     rows: DataFrame
     most_hits: int
     is_tiled: bool
     points: DataFrame
+    groups: DataFrame
+    is_dense: bool
 
 
 class _Placed(NamedTuple):
@@ -187,7 +190,12 @@ class NearestPoints:
             .where(is_carrier | (F.col("rank") - 1 <= F.col("_k")))
         )
         points = found.points
-        if self._payload() != list(self.point_key):
+        has_payload = self._payload() != list(self.point_key)
+        if has_payload and found.is_dense:
+            # The groups' texts are fewer than the hits, so the hits aren't stored and read back.
+            group = F.xxhash64(*self.within)
+            points = possible_matches(points, group, found.groups, group)
+        elif has_payload:
             # Knowing the hits first spares shuffling the texts of all the other points.
             best = computed_once(best, _HELD_HITS)
             offered = F.xxhash64(*self.within, *self.point_key)
@@ -271,7 +279,10 @@ class NearestPoints:
         return rows.join(points, same, "left").withColumn("_hit", hit).drop("_point")
 
     def _block_counts(self, queries: DataFrame) -> DataFrame:
-        """Per searched group, into how many blocks each side is cut, and the greatest ``k``."""
+        """Per searched group, into how many blocks each side is cut, and the greatest ``k``.
+
+        ``_surplus`` is by how many its hits can outnumber its points.
+        """
         points = self.points if self.at_most is None else self.at_most
         cores = queries.sparkSession.sparkContext.defaultParallelism
         asked, held = F.col("asked"), F.col("rows") - F.col("asked")
@@ -280,10 +291,16 @@ class NearestPoints:
             .union(points.select(*self.within, F.lit(0), F.lit(0)))
             .dropna(subset=list(self.within))
             .groupBy(*self.within)
-            .agg(F.sum(asked).alias("asked"), F.count("*").alias("rows"), F.max("_k").alias("_k"))
+            .agg(
+                F.sum(asked).alias("asked"),
+                F.count("*").alias("rows"),
+                F.max("_k").alias("_k"),
+                F.try_sum("_k").alias("wanted"),
+            )
             .where(asked > 0)
             .withColumns(self.tiling.block_counts(asked, held, cores))
-            .drop("asked", "rows")
+            .withColumn("_surplus", F.least("wanted", asked * held) - held)
+            .drop("asked", "rows", "wanted")
         )
 
     def _search(
@@ -300,14 +317,16 @@ class NearestPoints:
         queries = queries.withColumn("_k", F.lit(k))
         counts = self._block_counts(queries)
         has_tiles = F.bool_or(F.col("_query_blocks") * F.col("_point_blocks") > 1)
-        groups, most_hits, is_tiled = counts.agg(F.count("*"), F.max("_k"), has_tiles).first()
+        groups, most_hits, is_tiled, is_dense = counts.agg(
+            F.count("*"), F.max("_k"), has_tiles, F.sum("_surplus") >= 0
+        ).first()
 
         payload = list(point_key) if is_tiled else self._payload()
         points = self.points
         if groups <= _PUSHED_GROUPS:
             names = [name for (name,) in counts.select(self.within[0]).collect()]
             points = points.where(F.col(self.within[0]).isin(names))
-        blocks = Lookup(counts.drop("_k"), is_small=counts.isLocal())
+        blocks = Lookup(counts.drop("_k", "_surplus"), is_small=counts.isLocal())
 
         def in_tiles(rows: DataFrame, key: Sequence[str], *sides: str) -> DataFrame:
             counted = blocks.join(rows, self._group(), "inner", F.xxhash64(*key))
@@ -323,7 +342,7 @@ class NearestPoints:
 
         found = self._search_tiles(asked, held, tile, [*own, "_k", "_point_block"], payload)
         rows = found.select(F.struct(*own).alias("_query"), "_k", "_point_block", "hits")
-        return _Found(rows, max(most_hits or 0, 0), bool(is_tiled), points)
+        return _Found(rows, max(most_hits or 0, 0), bool(is_tiled), points, counts, bool(is_dense))
 
     def _search_tiles(
         self,

@@ -188,9 +188,9 @@ def stale_answers(
     """
     out = output_folder(spark, output_dir)
     indexer = index_corpus(spark, data_dir, out, embedder)
-    require_embedded(indexer.store.chunks())
-    answers = staleness.answer_table(spark, f"{out}/current_answers")
     answerer = Answerer(indexer.store.chunks(), embedder, model)
+    require_embedded(answerer.chunks)
+    answers = staleness.answer_table(spark, f"{out}/current_answers")
     staleness.finish_answers(answers, answerer)
     questions = real_questions(read_table(spark, data_dir, "kb_questions"))
     is_searched = F.isnull("embedding_call.error")
@@ -198,8 +198,10 @@ def stale_answers(
     answers.append_missing(
         questions, QUESTION, answerer.with_answer, is_done=is_done, prepare=answerer.with_hits
     )
-    unsearched = answers.read().where(~is_searched).join(questions, "question_id", "semi")
-    if failures := unsearched.count():
+    old_answers = answers.read()
+    unsearched = old_answers.where(~is_searched)
+    still_asked = unsearched.join(questions, "question_id", "semi")
+    if not unsearched.isEmpty() and (failures := still_asked.count()):
         raise IncompleteIndex(f"{failures} questions could not be embedded; run again")
 
     revisions = read_table(spark, data_dir, "kb_revisions")
@@ -207,7 +209,7 @@ def stale_answers(
         indexer.apply_revisions(revisions)
     revised = Answerer(indexer.store.chunks(), embedder, model)
     require_embedded(revised.chunks)
-    answers.append(staleness.refresh_answers(answers.read(), revisions, revised))
+    answers.append(staleness.refresh_answers(old_answers, revisions, revised))
     return (
         answers.read()
         .where(F.isnotnull("replaced"))

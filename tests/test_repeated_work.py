@@ -8,12 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lakelore.operators.retrieval.indexing import Indexer
+from lakelore.operators.retrieval import search
+from lakelore.operators.retrieval.indexing import IncompleteIndex, Indexer
 from lakelore.plans import answers
+from lakelore.sources.layers import LayeredTable
 from lakelore.sources.tables import SCHEMAS
 from lakelore.sources.vector_store import VectorStore
 from tests import brute_force
-from tests.support import assert_same_rows, data_files, frame, write_tables
+from tests.fakes import WatchedEmbedder
+from tests.support import assert_same_rows, data_files, frame, physical_plan, write_tables
 
 
 @pytest.fixture
@@ -84,3 +87,80 @@ def test_compaction_still_gathers_each_collection(spark, small_commits, out):
     files = merged.select("collection_name", F.input_file_name()).distinct()
     assert files.count() == merged.select("collection_name").distinct().count() > 1
     assert len(layers_of(out, "documents")) == 4
+
+
+def test_dense_hits_get_their_texts_without_being_stored_first(spark):
+    place = "collection_name string, vector array<float>"
+    held = [("a", [1, n], n, f"t{n}") for n in range(5)]
+    held += [("a", [1, 0], 0, "again"), ("a", [1, 9], None, "no id"), ("b", [1, 1], 7, None)]
+    held += [(None, [1, 1], 8, "nowhere"), ("unasked", [1, 1], 9, "idle")]
+    asked = [("a", [1, n], n) for n in (0, 3, 4, 4, 9)]
+    asked += [("b", [1, 1], None), ("a", None, 10), (None, [1, 1], 11), ("absent", [1, 1], 12)]
+    queries = frame(spark, f"{place}, question_id long", asked)
+
+    def found(rows):
+        points = frame(spark, f"{place}, point_id long, text string", rows)
+        nearest = search.NearestPoints(points, ["point_id"], tiling=search.Tiling(points=3))
+        return nearest.with_hits(queries, ["question_id"], 2).select("question_id", "hits")
+
+    # Points that are never found make the same search a sparse one.
+    dense, sparse = found(held), found(held + [("a", [0, 0], n, "") for n in range(20, 40)])
+    assert "CoGroups" in physical_plan(dense) and "CoGroups" not in physical_plan(sparse)
+    hits = dict(dense.collect())
+    assert hits == dict(sparse.collect())
+    assert [hit.text for hit in hits[3]] == ["t3", "t4"] and hits[10] == hits[12] == []
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_revisions_of_many_commits_look_up_known_vectors_once(
+    spark, tmp_path, out, monkeypatch, broadcast_bytes
+):
+    store, documents = VectorStore(spark, out), [(n, f"c{n}", f"text {n}") for n in range(10)]
+    Indexer(store).index_documents(frame(spark, SCHEMAS["kb_documents"], documents))
+    stored, seen = watched(store.documents.read(), "doc_id")
+    revised = [*documents[:8], (8, "c8", None), (9, "c9", "new"), (9, "c9", "new")]
+    revisions = frame(spark, SCHEMAS["kb_revisions"], [(row[0], *row) for row in revised])
+    embedder = WatchedEmbedder(tmp_path)
+    with monkeypatch.context() as patch:
+        patch.setattr("lakelore.sources.layers.COMMIT_ITEMS_PER_CORE", 1)
+        patch.setattr("lakelore.execution.BROADCAST_BYTES", broadcast_bytes)
+        patch.setattr(store.documents, "read", lambda: stored)
+        Indexer(store, embedder).apply_revisions(revisions)
+    # Once for the versions and once for the vectors, in three commits.
+    assert (seen.value, store.documents.last_layer()) == (2 * 10, 3)
+    assert embedder.texts() == ["new"]
+    expected = [(n, text, True) for n, _, text in documents[:8]] + [(9, "new", False)]
+    assert_same_rows(store.chunks().select("doc_id", "text", "reused"), expected)
+
+
+@pytest.fixture
+def revised_notes(spark, tmp_path):
+    notes = {"collection_name": "notes"}
+    asked = [(1, "files?"), (None, "old?"), (2, None), (3, " ")]
+    return write_tables(
+        tmp_path / "data",
+        kb_documents=[notes | {"doc_id": 1, "page_content": "old files"}, notes | {"doc_id": 3}],
+        kb_revisions=[notes | {"revision_id": 1, "doc_id": 2, "page_content": "files"}] * 2,
+        kb_questions=[notes | {"question_id": n, "question": text} for n, text in asked],
+    ).path
+
+
+def test_stale_answers_merge_each_state_of_the_answers_once(spark, revised_notes, out, monkeypatch):
+    states, read = [], LayeredTable.read
+
+    def noted(table):
+        states.append((Path(table.path).name, table.last_layer()))
+        return read(table)
+
+    monkeypatch.setattr(LayeredTable, "read", noted)
+    stale = answers.stale_answers(spark, revised_notes, out)
+    sources = stale.select("question_id", "old_sources", "new_sources")
+    assert_same_rows(sources, [(1, "1:0", "2:0,1:0"), (None, "1:0", "1:0,2:0")])
+    assert states.count(("current_answers", 0)) == 1 and states.count(("documents", 0)) <= 2
+
+
+def test_revisions_wait_for_a_question_that_was_not_searched(spark, revised_notes, tmp_path, out):
+    failing = WatchedEmbedder(tmp_path, poison="files?")
+    with pytest.raises(IncompleteIndex, match="1 questions"):
+        answers.stale_answers(spark, revised_notes, out, embedder=failing)
+    assert layers_of(out, "store/documents") == ["layers=0-0"]
