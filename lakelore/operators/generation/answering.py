@@ -95,6 +95,10 @@ class Answerer:
         with self._search().in_place(questions, step, self.k) as search:
             yield replace(self, prepared=search)
 
+    def expecting(self, lines: DataFrame) -> Self:
+        """The answerer for one of those steps, which asks only the collections of ``lines``."""
+        return replace(self, prepared=self._search().expecting(lines))
+
     def _search(self) -> NearestPoints:
         if self.prepared:
             return self.prepared

@@ -7,7 +7,7 @@ distributed search for the *n*-th question of all of them. The index is laid out
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelore.execution import lookup_table, materialize, run_together
+from lakelore.execution import lookup_table, materialize, run_together, staged
 from lakelore.functions.text import or_empty, strip
 from lakelore.operators.generation.answering import Answerer
 from lakelore.operators.generation.conversations import (
@@ -71,12 +71,17 @@ def replay_sessions(
     pending = script.where(is_question).join(answered(), "question_id", "anti")
     first, last = pending.agg(F.min("step"), F.max("step")).first()
     if first:
-        with answerer.in_steps(pending, "step") as prepared:
+        # With a folder for each step, a step reads only its own lines.
+        with (
+            staged(pending, partition_by=["step"]) as by_step,
+            answerer.in_steps(by_step, "step") as prepared,
+        ):
             for step in range(first, last + 1):
                 before = opening if step == 1 else answered().where(F.col("step") == step - 1)
                 states = before.select("session_id", *_STATE)
-                asked = pending.where(F.col("step") == step).join(states, "session_id")
-                exchanges.append(answer_conversations(asked, prepared, rewrite))
+                due = by_step.where(F.col("step") == step)
+                asked = due.join(states, "session_id")
+                exchanges.append(answer_conversations(asked, prepared.expecting(due), rewrite))
 
     progress = answered().groupBy("session_id").agg(F.max("step").alias("played"))
     added = 2 * F.least("step", F.zeroifnull("played"))

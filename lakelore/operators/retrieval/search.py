@@ -51,11 +51,15 @@ class _Found(NamedTuple):
 
 
 class _Placed(NamedTuple):
-    """Cached points, hashed by group into ``partitions``, and any ``large`` groups left out."""
+    """Cached points, hashed by group into ``partitions``, and any ``large`` groups left out.
+
+    ``expected`` names at least the groups of the next search, if they are known.
+    """
 
     points: DataFrame
     partitions: int
     large: Lookup | None
+    expected: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -126,8 +130,8 @@ class NearestPoints:
         fits = (F.col("most_asked") <= self.tiling.queries) & (held <= self.tiling.points)
         once = vectors + held * payload
         stepwise = F.col("steps") * vectors + F.col("asked") * F.least(held, F.lit(k)) * payload
-        count, pays, has_large = sizes.agg(
-            F.sum(F.when(fits, held)), F.sum(F.when(fits, stepwise - once)) > 0, F.bool_or(~fits)
+        count, pays, large_groups = sizes.agg(
+            F.sum(F.when(fits, held)), F.sum(F.when(fits, stepwise - once)) > 0, F.count_if(~fits)
         ).first()
         if not pays:
             yield self
@@ -138,10 +142,23 @@ class NearestPoints:
         partitions = max(math.ceil(count / _PARTITION_POINTS), cores)
         whole = small.join(self.points, self._group(), "semi")
         whole = whole.repartition(partitions, *within).sortWithinPartitions(*within)
+        rest = self.points
+        if 0 < large_groups <= _PUSHED_GROUPS:
+            # Every step counts the large groups' points, and needn't scan the others for that.
+            names = [name for (name,) in large.table.select(within[0]).collect()]
+            rest = rest.where(F.col(within[0]).isin(names))
         with cached(whole, StorageLevel.DISK_ONLY):
             # Spark knows how a cache is partitioned only once it is filled.
             whole.count()
-            yield replace(self, placed=_Placed(whole, partitions, large if has_large else None))
+            placed = _Placed(whole, partitions, large if large_groups else None)
+            yield replace(self, points=rest, placed=placed)
+
+    def expecting(self, rows: DataFrame) -> Self:
+        """For one step of :meth:`in_place`, take the groups to search from cheap ``rows``.
+
+        These must name all groups of its queries, which are then not computed a second time.
+        """
+        return replace(self, placed=self.placed._replace(expected=rows)) if self.placed else self
 
     def ranked(
         self,
@@ -216,23 +233,24 @@ class NearestPoints:
         self, queries: DataFrame, query_key: Sequence[str], k: int | Column, keep_vector: bool
     ) -> DataFrame:
         """Send queries to the partitions of their points. Those of large groups go by tiles."""
-        points, partitions, large = self.placed
+        points, partitions, large, expected = self.placed
         within = list(self.within)
         own = [name for name in queries.columns if keep_vector or name != "vector"]
 
-        def sent(asked: DataFrame) -> DataFrame:
+        def sent(asked: DataFrame, groups: DataFrame) -> DataFrame:
             asked = asked.dropna(subset=within).withColumn("_k", F.lit(k))
             asked = asked.repartition(partitions, *within)
-            held = points.join(asked.select(*within), within, "semi")
+            groups = groups.select(*within).dropna().repartition(partitions, *within)
+            held = points.join(groups, within, "semi")
             return self._search_tiles(asked, held, within, own, self._payload())
 
         if large is None:
-            return sent(queries)
+            return sent(queries, queries if expected is None else expected)
         # Both parts need the vectors, which a model may have to compute.
         queries = materialize(queries)
         few, many = (large.join(queries, self._group(), how) for how in ("anti", "semi"))
         tiled = replace(self, placed=None).with_hits(many, query_key, k, keep_vector)
-        return sent(few).unionByName(tiled)
+        return sent(few, few).unionByName(tiled)
 
     def _group_sizes(self, queries: DataFrame, step: str) -> DataFrame:
         """Per searched group: its queries and steps, its points, their vectors and mean payload."""

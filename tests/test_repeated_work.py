@@ -3,11 +3,15 @@
 All texts and chat lines are made up for the tests.
 """
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakelore.models import STAND_IN_EMBEDDER
+from lakelore.operators.generation import replay
+from lakelore.operators.generation.answering import Answerer
 from lakelore.operators.retrieval import search
 from lakelore.operators.retrieval.indexing import IncompleteIndex, Indexer
 from lakelore.plans import answers
@@ -15,7 +19,7 @@ from lakelore.sources.layers import LayeredTable
 from lakelore.sources.tables import SCHEMAS
 from lakelore.sources.vector_store import VectorStore
 from tests import brute_force
-from tests.fakes import WatchedEmbedder
+from tests.fakes import WatchedEmbedder, WatchedModel
 from tests.support import assert_same_rows, data_files, frame, physical_plan, write_tables
 
 
@@ -164,3 +168,49 @@ def test_revisions_wait_for_a_question_that_was_not_searched(spark, revised_note
     with pytest.raises(IncompleteIndex, match="1 questions"):
         answers.stale_answers(spark, revised_notes, out, embedder=failing)
     assert layers_of(out, "store/documents") == ["layers=0-0"]
+
+
+def chunks_in(spark, *collections):
+    """One chunk that reads "files" for each mention of a collection."""
+    vector = STAND_IN_EMBEDDER.embed(["files"])[0].tolist()
+    schema = "collection_name string, doc_id long, chunk_no int, text string, vector array<float>"
+    return frame(spark, schema, [(c, n, 0, "files", vector) for n, c in enumerate(collections)])
+
+
+def test_a_step_reads_only_its_own_lines_and_computes_them_once(spark, tmp_path, out, monkeypatch):
+    plans, counters, answer = [], [], replay.answer_conversations
+
+    def noted(asked, *settings):
+        plans.append(physical_plan(asked))
+        asked, seen = watched(asked, "question_id")
+        counters.append(seen)
+        return answer(asked, *settings)
+
+    monkeypatch.setattr(replay, "answer_conversations", noted)
+    said = [(1, "a", 1, "files"), (2, "a", 1, None), (3, "a", 1, "files"), (4, "a", None, "files")]
+    said += [(5, "b", 2, "refused"), (6, "b", 2, "files"), (7, None, 3, "files")]
+    said += [(8, "absent", 4, "files"), (9, "a", 4, "quit"), (9, "a", 4, "quit")]
+    model = WatchedModel(tmp_path, poison="refused")
+    played = replay.replay_sessions(
+        frame(spark, SCHEMAS["kb_questions"], said),
+        frame(spark, SCHEMAS["chat_messages"], [(1, 0, "user", None)] * 2),
+        Answerer(chunks_in(spark, *"ab"), model=model, payload=["text"]),
+        LayeredTable(spark, out, replay.REPLAY_SCHEMA),
+    )
+    expected = [(1, "0:0", 3), (2, None, 3), (3, "0:0", 5), (5, None, 0), (6, None, 0)]
+    expected += [(7, None, 0), (8, "", 2), (9, None, 2), (9, None, 2)]
+    assert_same_rows(played.select("question_id", "sources", "memory_size"), expected)
+    assert all(re.search(r"PartitionFilters: \[[^]]*step", plan) for plan in plans)
+    assert [seen.value for seen in counters] == [4, 1]
+
+
+def test_steps_scan_only_the_collections_that_are_not_laid_out(spark):
+    points = chunks_in(spark, "small", "large", "large", "large", None)
+    nearest = search.NearestPoints(points, ["doc_id"], tiling=search.Tiling(points=2))
+    asked = [(name, step) for name in ("small", "large", None) for step in (1, 2)]
+    queries = points.select("collection_name", "vector", F.col("doc_id").alias("question_id"))
+    with nearest.in_place(frame(spark, "collection_name string, step int", asked), "step") as ready:
+        assert_same_rows(ready.points.select("doc_id"), [(1,), (2,), (3,)])
+        found = ready.expecting(queries).with_hits(queries, ["question_id"], 2)
+        hits = found.select("question_id", "hits.doc_id")
+        assert_same_rows(hits, [(0, [0]), (1, [1, 2]), (2, [1, 2]), (3, [1, 2])])
